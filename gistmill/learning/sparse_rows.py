@@ -1,0 +1,143 @@
+"""A tall sparse matrix held by Spark, and its truncated singular value decomposition.
+
+The method is subspace iteration (Halko, Martinsson and Tropp, 2011). Rows stay where they are; only a thin
+basis, whose size is fixed by the number of columns, is broadcast and collected.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from gistmill.sources.scratch import Stored
+
+OWN_COLUMNS = 1 << 17
+
+_SPARE_DIRECTIONS = 22
+_MIN_PASSES = 4
+_NEGLIGIBLE_EIGENVALUE = 1e-13
+
+
+def assign_columns(words: Stored, frequency: str, own_columns: int = OWN_COLUMNS) -> tuple[DataFrame, int]:
+    """Give each ``word`` a ``column`` and a ``sign``, and return the number of columns as well.
+
+    The most frequent words get a column each. Any others are hashed, with random signs, into as many again.
+    That keeps every word and, on average, every inner product, while bounding the width for any vocabulary.
+    """
+    order = (F.desc(frequency), F.asc("word"))
+    # The limit bounds what this single window partition has to sort.
+    position = F.row_number().over(Window.partitionBy(F.col("word").isNull()).orderBy(*order)) - 1
+    frequent = words.frame.orderBy(*order).limit(own_columns).withColumn("column", position)
+    if words.rows <= own_columns:
+        return frequent.withColumn("sign", F.lit(1)), max(words.rows, 1)
+
+    has_own, hashed = F.col("column").isNotNull(), F.xxhash64("word")
+    placed = words.frame.join(frequent.select("word", "column"), "word", "left").withColumns(
+        {
+            "sign": F.when(has_own | (hashed < 0), 1).otherwise(-1),
+            "column": F.coalesce("column", (own_columns + F.pmod(hashed, own_columns)).cast("int")),
+        }
+    )
+    return placed, 2 * own_columns
+
+
+def unit_length(vector: Column | str) -> Column:
+    """A dense or sparse list of weights scaled to length 1; all zeros stay zeros."""
+
+    def scale(squares: Column) -> Column:
+        return F.transform(vector, lambda value: F.coalesce(F.try_divide(value, F.sqrt(squares)), F.lit(0.0)))
+
+    return F.aggregate(vector, F.lit(0.0), lambda squares, value: squares + value * value, scale)
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """A stored frame whose list columns ``columns`` and ``weights`` hold one matrix row each."""
+
+    frame: DataFrame
+    width: int
+
+    def leading_directions(
+        self, count: int, *, tolerance: float = 0.01, max_passes: int = 30, seed: int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``count`` largest singular values, and their right singular vectors as rows.
+
+        Passes over the matrix go on until the values grow by less than ``tolerance`` and their growth slows.
+        Directions beyond the rank of the matrix are zero.
+        """
+        block = min(count + _SPARE_DIRECTIONS, self.width)
+        candidates = np.random.default_rng(seed).standard_normal((block, self.width))
+        values, growth = np.zeros(min(count, block)), np.inf
+        for passes in range(1, max_passes + 1):
+            basis = np.ascontiguousarray(np.linalg.qr(candidates.T)[0].T)
+            image = self._times_gram_matrix(basis)
+            eigenvalues, rotation = np.linalg.eigh(basis @ image.T)
+            eigenvalues[eigenvalues <= _NEGLIGIBLE_EIGENVALUE * eigenvalues[-1]] = 0.0
+
+            previous_values, values = values, np.sqrt(eigenvalues[::-1][:count])
+            relative = np.divide(values - previous_values, values, out=np.zeros_like(values), where=values > 0)
+            previous_growth, growth = growth, relative.max()
+            if passes >= _MIN_PASSES and growth <= min(tolerance, max(previous_growth, tolerance**2)):
+                break
+            # Centring the unwanted eigenvalues on zero lets the wanted ones pull ahead faster.
+            candidates = image - eigenvalues[0] / 2 * basis
+
+        directions = (rotation.T[::-1][:count] @ basis) * (values > 0)[:, None]
+        absent = count - len(values)
+        return np.pad(values, (0, absent)), np.pad(directions, ((0, absent), (0, 0)))
+
+    def project(self, directions: np.ndarray, name: str) -> DataFrame:
+        """Replace the sparse columns by the list of each row's inner products with ``directions``."""
+        shared = self.frame.sparkSession.sparkContext.broadcast(directions)
+
+        @F.arrow_udf("ARRAY<DOUBLE>")
+        def coordinates(columns: pa.Array, weights: pa.Array) -> pa.Array:
+            batch = _Batch(columns, weights)
+            dense = np.column_stack([batch.times(direction) for direction in shared.value])
+            offsets = np.arange(0, dense.size + 1, dense.shape[1], dtype=np.int32)
+            return pa.ListArray.from_arrays(offsets, dense.ravel())
+
+        return self.frame.withColumn(name, coordinates("columns", "weights")).drop("columns", "weights")
+
+    def _times_gram_matrix(self, basis: np.ndarray) -> np.ndarray:
+        """``basis @ A.T @ A``. Each task adds up the part of its rows, and Spark sums the parts by column."""
+        context = self.frame.sparkSession.sparkContext
+        shared = context.broadcast(basis)
+        names = [f"direction_{number}" for number in range(len(basis))]
+
+        def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros_like(shared.value)
+            for rows in batches:
+                batch = _Batch(rows["columns"], rows["weights"])
+                for number, direction in enumerate(shared.value):
+                    total[number] += batch.transposed_times(batch.times(direction), total.shape[1])
+            touched = np.flatnonzero(total.any(axis=0))
+            yield pa.record_batch([touched, *total[:, touched]], ["column", *names])
+
+        # Every task emits up to a whole basis, so there should be no more tasks than keep the cluster busy.
+        rows = self.frame.select("columns", "weights").coalesce(2 * context.defaultParallelism)
+        parts = rows.mapInArrow(partial_product, ", ".join(["column BIGINT", *(f"{name} DOUBLE" for name in names)]))
+        summed = parts.groupBy("column").sum(*names).toArrow()
+        shared.destroy()
+        product = np.zeros_like(basis)
+        product[:, summed["column"].to_numpy()] = [column.to_numpy() for column in summed.columns[1:]]
+        return product
+
+
+class _Batch:
+    """The rows of one Arrow batch, in coordinate form."""
+
+    def __init__(self, columns: pa.Array, weights: pa.Array):
+        self._height = len(columns)
+        self._rows = columns.value_parent_indices().to_numpy()
+        self._columns = columns.flatten().to_numpy().astype(np.intp)
+        self._weights = weights.flatten().to_numpy()
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self._rows, self._weights * vector[self._columns], self._height).astype(float, copy=False)
+
+    def transposed_times(self, vector: np.ndarray, width: int) -> np.ndarray:
+        return np.bincount(self._columns, self._weights * vector[self._rows], width)
