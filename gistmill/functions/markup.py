@@ -6,14 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gistmill.functions.strings import count_occurrences, let, or_empty, replace_literals, trim_controls
+from gistmill.functions.strings import contains_any, count_occurrences, let, or_empty, replace_literals, trim_controls
 
 
 class Rule(NamedTuple):
-    """Replace every match of ``pattern``. Each match contains ``marker``, so texts without it are skipped."""
+    """Replace every match of ``pattern``. Each match holds one of the ``markers``, so other texts are skipped."""
 
     name: str
-    marker: str
+    markers: Sequence[str]
     pattern: str
     replacement: str = ""
 
@@ -28,30 +28,36 @@ MARKUP_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&amp;": "&"}
 
 # A cleaned body line is prose if it lacks this prefix, and holds one of these marks and one of these letters.
 FILE_LINE_PREFIX = "File:"
-LINE_PUNCTUATION = "[.|:*]"
+LINE_PUNCTUATION = (".", "|", ":", "*")
 LINE_LETTERS = "[a-zA-Z]"
 
-_MEDIA = Rule("picture or category", "[[", r"\[\[(?:File|Image|Category):[^\[\]]*\]\]")
+_HEADING_LINE = r"(?md)^==.*==[ \t]*$"
+_MEDIA = Rule("media", ["[[File:", "[[Image:", "[[Category:"], r"\[\[(?:File|Image|Category):[^\[\]]*\]\]")
 
 _RULES_BEFORE_TEMPLATES = (
-    Rule("comment", "<!--", r"(?s)<!--.*?-->"),
-    Rule("reused footnote", "/>", r"<ref[^>]*/>"),
-    Rule("footnote", "</ref>", r"(?s)<ref[^>]*>.*?</ref>"),
-    Rule("footer", HEADING_START, rf"(?s)\n==+\s*(?:{'|'.join(FOOTER_HEADINGS)})\s*==.*"),
+    Rule("comment", ["<!--"], r"(?s)<!--.*?-->"),
+    Rule("reused footnote", ["/>"], r"<ref[^>]*/>"),
+    Rule("footnote", ["</ref>"], r"(?s)<ref[^>]*>.*?</ref>"),
+    Rule("footer", [HEADING_START], rf"(?s)\n==+\s*(?:{'|'.join(FOOTER_HEADINGS)})\s*==.*"),
 )
-_INNERMOST_TEMPLATE_OR_TABLE = r"\{(?:\{[^{}]*\}|\|[^{}]*\|)\}"
 _RULES_AFTER_TEMPLATES = (
     _MEDIA,
-    Rule("link", "[[", r"\[\[(?:[^\[\]|]*\|)?([^\[\]|]*)\]\]", "$1"),
+    Rule("link", ["[["], r"\[\[(?:[^\[\]|]*\|)?([^\[\]|]*)\]\]", "$1"),
     # A picture whose caption held a link matches only now that the link is unwrapped.
     _MEDIA,
-    Rule("labelled web link", "[http", r"\[https?://[^\s\]]+\s+([^\]]*)\]", "$1"),
-    Rule("bare web link", "[http", r"\[https?://[^\]]*\]"),
-    Rule("heading line", "==", r"(?md)^==.*==[ \t]*$"),
-    Rule("emphasis", "''", r"'{2,}"),
-    Rule("tag", "<", r"<[^>]+>"),
+    Rule("labelled web link", ["[http"], r"\[https?://[^\s\]]+\s+([^\]]*)\]", "$1"),
+    Rule("bare web link", ["[http"], r"\[https?://[^\]]*\]"),
+    Rule("heading line", ["=="], _HEADING_LINE),
+    Rule("emphasis", ["''"], r"'{2,}"),
+    Rule("tag", ["<"], r"<[^>]+>"),
 )
 
+_TEMPLATE_LEVELS_PER_PASS = 4
+
+# Only in a text with one of these can a table end up between two more braces and pass for a template, so that
+# the order of deletion shows in the result.
+_AMBIGUOUS_BRACES = ("{{{", "{{|", "}{|")
+
 
 def lead(wikitext: Column) -> Column:
     """The text before the first line that opens a heading. The very first line never counts as one."""
@@ -65,7 +71,7 @@ def sections(wikitext: Column) -> Column:
 
 def headings(wikitext: Column) -> Column:
     """The non-empty section headings in text order, without their level marks."""
-    lines = F.regexp_extract_all(wikitext, F.lit(r"(?md)^==.*==[ \t]*$"), 0)
+    lines = F.regexp_extract_all(wikitext, F.lit(_HEADING_LINE), 0)
     return F.array_remove(F.transform(lines, lambda line: F.btrim(line, F.lit("= \t"))), "")
 
 
@@ -82,7 +88,7 @@ def line_kind(line: Column) -> Column:
     return (
         F.when(line == "", "empty")
         .when(line.startswith(FILE_LINE_PREFIX), "file")
-        .when(~line.rlike(LINE_PUNCTUATION), "unpunctuated")
+        .when(~contains_any(line, LINE_PUNCTUATION), "unpunctuated")
         .when(~line.rlike(LINE_LETTERS), "letterless")
         .otherwise("kept")
     )
@@ -104,7 +110,7 @@ def _apply_rules(text: Column, rules: Sequence[Rule]) -> Column:
     def apply_rule(current: Column, number: Column) -> Column:
         cases = F
         for position, rule in enumerate(rules):
-            applies = (number == position) & current.contains(rule.marker)
+            applies = (number == position) & contains_any(current, rule.markers)
             cases = cases.when(applies, F.regexp_replace(current, rule.pattern, rule.replacement))
         return cases.otherwise(current)
 
@@ -114,19 +120,29 @@ def _apply_rules(text: Column, rules: Sequence[Rule]) -> Column:
 def _without_templates(text: Column) -> Column:
     """Delete templates and tables from the inside out, at any depth.
 
-    A useful pass deletes at least one opening brace, which bounds the number of passes. Once a pass has
-    left the length unchanged, the remaining ones cost a single comparison.
+    A pass takes several levels at once, unless the braces are ambiguous. A useful pass deletes at least one
+    opening brace, which bounds the number of passes; once one has changed nothing, the others cost a comparison.
     """
 
-    def next_pass(state: Column) -> Column:
+    def next_pass(state: Column, _: Column) -> Column:
         current = state["text"]
-        shorter = F.regexp_replace(current, _INNERMOST_TEMPLATE_OR_TABLE, "")
-        advanced = F.struct(
-            F.when(current.contains("{"), shorter).otherwise(current).alias("text"),
-            F.octet_length(current).alias("length_before"),
-        )
-        return F.when(F.octet_length(current) == state["length_before"], state).otherwise(advanced)
+        length = F.octet_length(current)
+        one_level, several_levels = _template_pattern(1), _template_pattern(_TEMPLATE_LEVELS_PER_PASS)
+        pattern = F.when(contains_any(current, _AMBIGUOUS_BRACES), one_level).otherwise(several_levels)
+        shorter = F.when(current.contains("{"), F.regexp_replace(current, pattern, "")).otherwise(current)
+        advanced = F.struct(shorter.alias("text"), length.alias("length_before"))
+        return F.when(length == state["length_before"], state).otherwise(advanced)
 
     passes = F.array_repeat(F.lit(0), count_occurrences(text, "{"))
     start = F.struct(text.alias("text"), F.lit(-1).alias("length_before"))
-    return F.aggregate(passes, start, lambda state, _: next_pass(state), lambda state: state["text"])
+    return F.aggregate(passes, start, next_pass)["text"]
+
+
+def _template_pattern(levels: int) -> str:
+    """Matches a ``{{template}}`` or ``{|table|}`` whose braces are nested at most ``levels`` deep."""
+    content = "[^{}]*+"
+    if levels > 1:
+        content = f"{content}(?:{_template_pattern(levels - 1)}{content})*+"
+    template = r"\{" + content + r"\}"
+    table = r"\|(?!\})" + content + r"(?<=\|)"
+    return r"\{(?:" + template + "|" + table + r")\}"

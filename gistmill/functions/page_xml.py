@@ -38,7 +38,7 @@ def revised_at(record: Column) -> Column:
 
 def title(record: Column) -> Column:
     """The decoded page title."""
-    return decode_entities(_after_delimiter(record, r"(?s)<title(>.*?)</title>"))
+    return decode_entities(_after_delimiter(record, f"<title(>{_content('title')})</title>"))
 
 
 def redirect_title(record: Column) -> Column:
@@ -48,11 +48,16 @@ def redirect_title(record: Column) -> Column:
 
 def escaped_wikitext(record: Column) -> Column:
     """The content of the text element, still XML-escaped. A self-closing element has none."""
-    return _after_delimiter(record, r"(?s)<text(?:\s[^>]*)?(?<!/)(>.*?)</text>")
+    return _after_delimiter(record, rf"<text(?:\s[^>]*)?(?<!/)(>{_content('text')})</text>")
+
+
+def _content(tag: str) -> str:
+    """A pattern for everything up to the closing tag. It leaps from bracket to bracket, unlike a lazy dot."""
+    return f"[^<]*(?:<(?!/{tag}>)[^<]*)*+"
 
 
 def _typed_element(record: Column, tag: str, shape: str, data_type: str) -> Column:
-    content = F.regexp_extract(record, rf"(?s)<{tag}>(.*?)</{tag}>", 1)
+    content = F.regexp_extract(record, f"<{tag}>({_content(tag)})</{tag}>", 1)
     return F.regexp_extract(content, shape, 0).try_cast(data_type)
 
 

@@ -1,6 +1,9 @@
 """Small string helpers shared by the other column functions."""
 
-from collections.abc import Callable, Mapping
+import json
+import operator
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,16 +16,37 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def constant(value: list, data_type: str) -> Column:
+    """A nested literal, handed to Spark in one piece; ``lit`` would build it element by element."""
+    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as the empty string."""
     return F.coalesce(text, F.lit(""))
 
 
+def lower_case(text: Column | str) -> Column:
+    """Unicode lower case, whatever the locale of the executors. Plain ``lower`` follows that locale."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
+def contains_any(text: Column, literals: Iterable[str]) -> Column:
+    """Whether the text holds one of the literals. This searches bytes, where a pattern would decode the text."""
+    return reduce(operator.or_, map(text.contains, literals))
+
+
 def replace_literals(text: Column, replacements: Mapping[str, str]) -> Column:
-    """Apply the replacements one after another. Neither side is a pattern."""
-    for old, new in replacements.items():
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+    """Apply the replacements one after another. Neither side is a pattern.
+
+    ``contains`` scans a text about three times as fast as ``replace``, so it goes first.
+    """
+
+    def replace_one(current: Column, pair: Column) -> Column:
+        old, new = pair[0], pair[1]
+        return F.when(current.contains(old), F.replace(current, old, new)).otherwise(current)
+
+    return F.aggregate(constant(list(replacements.items()), "ARRAY<ARRAY<STRING>>"), text, replace_one)
 
 
 def trim_controls(text: Column) -> Column:

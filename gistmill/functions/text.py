@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gistmill.functions.strings import matches_whole, or_empty, replace_literals, trim_controls
+from gistmill.functions.strings import lower_case, matches_whole, or_empty, replace_literals, trim_controls
 
 # The token that stands for every number.
 NUMBER_TOKEN = "<NUMBER>"
@@ -15,7 +15,7 @@ RESPELLINGS = {"'s": "", "ß": "ss", "ø": "o", "₣": "f", "₳": "a", "㎝": "
 NUMBER_PATTERN = r"[+-]?(?:\d+(?:e\d+)?l?|(?:\d+(?:\.\d*)?|\.\d+)(?:e\d+)?f?)"
 
 # A word, or something that starts like a number. 1,000 and 3rd stay whole; well-known falls in two.
-TOKEN_PATTERN = r"\p{L}++[\p{L}\p{N}]*+|[+-]?\d[\p{L}\p{N}]*+(?:[.,]\d+)*+(?:e\d+)?[lf]?|[+-]?\.\d+"
+TOKEN_PATTERN = r"\p{L}[\p{L}\p{N}]*|[+-]?\d[\p{L}\p{N}]*(?:[.,]\d+)*+(?:e\d+)?[lf]?|[+-]?\.\d+"
 
 MIN_WORD_LENGTH = 3
 
@@ -24,7 +24,8 @@ MIN_WORD_LENGTH = 3
 _NON_ASCII_MARK = r"[\P{ASCII}&&[\p{M}\p{Lm}\p{Sk}]]"
 _ASCII_MARKS = {"^": "", "`": ""}
 
-_WORD_PATTERN = rf"[\p{{L}}&&[\x00-￿]]{{{MIN_WORD_LENGTH},}}"
+# Letters of the Basic Multilingual Plane only.
+_WORD_PATTERN = rf"[\p{{L}}&&[\x00-\x{{FFFF}}]]{{{MIN_WORD_LENGTH},}}"
 
 
 def normalize(text: Column) -> Column:
@@ -34,7 +35,7 @@ def normalize(text: Column) -> Column:
 
 def fold(text: Column) -> Column:
     """``normalize`` without the trimming, which makes no difference to tokens."""
-    unmarked = F.regexp_replace(_decompose(F.lower(or_empty(text))), _NON_ASCII_MARK, "")
+    unmarked = F.regexp_replace(_decompose(lower_case(or_empty(text))), _NON_ASCII_MARK, "")
     return replace_literals(unmarked, _ASCII_MARKS | RESPELLINGS)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gistmill.functions.strings import let, matches_whole
+from gistmill.functions.strings import let, lower_case, matches_whole
 
 # Lower-cased titles that contain this word or start with one of these prefixes are no articles.
 DISAMBIGUATION = "disambiguation"
@@ -20,12 +20,12 @@ _ANY_LINK = r"\[\[([^\[\]]*)\]\]"
 
 def is_disambiguation(title: Column) -> Column:
     """Whether the title names a page that only lists the meanings of a word."""
-    return F.lower(title).contains(DISAMBIGUATION)
+    return lower_case(title).contains(DISAMBIGUATION)
 
 
 def is_meta_title(title: Column) -> Column:
     """Whether the title names a page about the wiki itself."""
-    return _starts_with_any(F.lower(title), META_PREFIXES)
+    return _starts_with_any(lower_case(title), META_PREFIXES)
 
 
 def title_form(name: Column) -> Column:

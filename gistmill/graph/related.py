@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.graph.edges import link_lists
-from gistmill.operators.joins import lookup, shuffle_partitions
+from gistmill.operators.joins import lookup
 from gistmill.operators.ordering import top_per_group
+from gistmill.session import shuffle_partitions
 from gistmill.sources.scratch import Stored, store
 
 TILE_SIZE = 256

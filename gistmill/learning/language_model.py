@@ -1,29 +1,25 @@
 """A tagger and a lemmatizer that are trained once, saved, and then applied to any number of articles."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gistmill.functions import text
 from gistmill.learning.lemmatizer import Lemmatizer
-from gistmill.learning.tagger import Tagger
-from gistmill.operators.joins import lookup
-from gistmill.operators.preprocessing import normalize_fields
-from gistmill.operators.regrouping import CELL, rewrite_word_by_word
+from gistmill.learning.tagger import Tagger, label_tokens
+from gistmill.operators.lexicon import Lexicon, empty_dictionary
 from gistmill.schemas import TEXT_FIELDS
 from gistmill.sources import filesystem, outputs
-from gistmill.sources.scratch import store
 
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
 # The tagger also sees punctuation, which the word filter drops afterwards.
 _TOKEN_OR_PUNCTUATION = rf"{text.TOKEN_PATTERN}|[.,:;!?()]"
 
 _TABLES = {
-    "tag_clues": "clue STRING, weights MAP<STRING, DOUBLE>",
+    "tag_clues": "clue STRING, support DOUBLE, pos_tag STRING, weight DOUBLE",
     "tag_transitions": "previous STRING, following STRING, count BIGINT",
-    "lemma_rules": "clue STRING, rewrites ARRAY<STRUCT<cut: STRING, add: STRING, votes: DOUBLE>>",
+    "lemma_rules": "clue STRING, support BIGINT, cut STRING, add STRING, votes DOUBLE",
 }
 
 
@@ -57,23 +53,19 @@ class LanguageModel:
             table.write.parquet(filesystem.join(folder, name))
         outputs.mark_complete(spark, folder)
 
-    def annotate(self, sentences: DataFrame, key: Sequence[str]) -> DataFrame:
-        """``(*key, token_index, form, predicted_tag, predicted_lemma)`` for sentences with a ``forms`` list."""
-        return self.lemmatizer.lemmatize(store(self.tagger.tag(sentences, key), "tagged-tokens").frame)
+    def lemmatize(self, sentences: DataFrame) -> DataFrame:
+        """Replace the list ``forms`` by a ``(token_index, form, predicted_lemma)`` row for each non-null form."""
+        return label_tokens(sentences, self.tagger.labeller(self.lemmatizer.lemma_function()), "predicted_lemma")
 
     def preprocess(self, articles: DataFrame, stop_words: DataFrame) -> DataFrame:
         """Turn articles into token pages, with the usual tokens and word filter but this model's lemmas."""
-        stop_lemmas = stop_words.select(F.col("word").alias("predicted_lemma"), F.lit(True).alias("is_listed"))
+        lemmas = self.tagger.labeller(self.lemmatizer.lemma_function())
+        pages = articles.select("id", "title", *(_sentences(F.col(field)).alias(field) for field in TEXT_FIELDS))
+        word_filter = Lexicon(empty_dictionary(articles.sparkSession), stop_words)
+        return word_filter.keep_words(pages.withColumns({field: lemmas(field) for field in TEXT_FIELDS}), TEXT_FIELDS)
 
-        def to_words(cells: DataFrame) -> DataFrame:
-            sentences = cells.select(*CELL, F.posexplode(F.split("value", _SENTENCE_BREAK)).alias("sentence", "text"))
-            forms = F.regexp_extract_all("text", F.lit(_TOKEN_OR_PUNCTUATION), 0)
-            tokens = self.annotate(sentences.withColumn("forms", forms), [*CELL, "sentence"])
-            return lookup(tokens, stop_lemmas.distinct(), "predicted_lemma", "left").select(
-                *CELL,
-                F.struct("sentence", "token_index").alias("position"),
-                text.kept_word(F.col("predicted_lemma"), F.col("is_listed").isNotNull()).alias("word"),
-            )
 
-        normalized = normalize_fields(articles.select("id", "title", *TEXT_FIELDS))
-        return rewrite_word_by_word(normalized, TEXT_FIELDS, to_words)
+def _sentences(plain_text: Column) -> Column:
+    """The normalized text as a list of sentences, each a list of forms."""
+    sentences = F.split(text.fold(plain_text), _SENTENCE_BREAK)
+    return F.transform(sentences, lambda sentence: F.regexp_extract_all(sentence, F.lit(_TOKEN_OR_PUNCTUATION), 0))

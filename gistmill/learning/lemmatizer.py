@@ -5,12 +5,15 @@ most votes, from what was seen for the form itself and for its last letters. The
 and outvote a single mislabelled example.
 """
 
+from collections import Counter
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.operators.joins import lookup
+from gistmill.functions.strings import lower_case
+from gistmill.learning.clues import broadcast_clues
 from gistmill.operators.ordering import top_per_group
 
 # Votes are counted in sightings of the form with the same tag. Endings have 0, 1, 2, 3 and 4 characters.
@@ -25,7 +28,7 @@ _REWRITES_PER_CLUE = 4
 
 @dataclass(frozen=True)
 class Lemmatizer:
-    """``rules`` maps a clue about a tagged form to its best supported ``(cut, add, votes)`` rewrites."""
+    """``rules`` holds, for each clue about a tagged form, its best supported ``(cut, add, votes)`` rewrites."""
 
     rules: DataFrame
 
@@ -33,7 +36,7 @@ class Lemmatizer:
     def train(cls, sentences: DataFrame, lemma_forms: DataFrame) -> "Lemmatizer":
         """Learn from a ``tokens`` column of ``(form, lemma, pos_tag)`` structs and from a dictionary."""
         sighted = sentences.select(F.inline("tokens"), F.lit(1).alias("sightings"))
-        listed = lemma_forms.withColumn("lemma", F.lower("lemma")).distinct()
+        listed = lemma_forms.withColumn("lemma", lower_case("lemma")).distinct()
         form, lemma = F.col("form"), F.col("lemma")
         same_start = F.filter(
             F.sequence(F.lit(0), F.least(F.length(form), F.length(lemma))),
@@ -49,42 +52,25 @@ class Lemmatizer:
         )
 
         is_direct = F.col("trust").isNull()
-        support = (
+        ballots = (
             examples.select("cut", "add", "sightings", F.inline(_clues_of(form, F.col("pos_tag"))))
             .groupBy("clue", "trust", "cut", "add")
             .agg(F.sum(F.when(is_direct, F.col("sightings")).otherwise(1)).alias("votes"))
         )
-        scale = F.coalesce(F.col("trust") / (F.col("total") + _DOUBT), F.lit(1.0))
-        scaled = F.transform("rewrites", lambda rewrite: rewrite.withField("votes", rewrite["votes"] * scale))
+        scale = F.coalesce(F.col("trust") / (F.col("support") + _DOUBT), F.lit(1.0))
         rules = (
-            top_per_group(support, "clue", [F.desc("votes"), "cut", "add"], _REWRITES_PER_CLUE, "place")
+            top_per_group(ballots, "clue", [F.desc("votes"), "cut", "add"], _REWRITES_PER_CLUE, "place")
             .groupBy("clue", "trust")
-            .agg(F.sum("votes").alias("total"), F.collect_list(F.struct("cut", "add", "votes")).alias("rewrites"))
-            .select("clue", scaled.alias("rewrites"))
+            .agg(F.sum("votes").alias("support"), F.collect_list(F.struct("cut", "add", "votes")).alias("rewrites"))
+            .select("clue", "trust", "support", F.inline("rewrites"))
+            .select("clue", "support", "cut", "add", (F.col("votes") * scale).alias("votes"))
         )
         return cls(rules)
 
-    def lemmatize(self, tokens: DataFrame) -> DataFrame:
-        """Add ``predicted_lemma`` to rows with ``form`` and ``predicted_tag``, which are read twice.
-
-        Each distinct reading is decided once, however often it occurs.
-        """
-        form = F.col("form")
-        keyed = tokens.withColumn("tag", F.coalesce("predicted_tag", F.lit("")))
-        readings = keyed.select(form, "tag").distinct()
-        asked = readings.withColumn("clue", F.explode(_clues_of(form, F.col("tag"))["clue"]))
-        rewritten = F.concat(F.left(form, F.length(form) - F.length("cut")), "add")
-        decided = (
-            lookup(asked, self.rules, "clue")
-            .select(form, "tag", F.inline("rewrites"))
-            .where(form.endswith(F.col("cut")) & (rewritten != ""))
-            .groupBy(form, "tag", rewritten.alias("lemma"))
-            .agg((-F.round(F.sum("votes"), 9)).alias("disfavour"))
-            .groupBy(form, "tag")
-            .agg(F.min(F.struct("disfavour", "lemma"))["lemma"].alias("predicted_lemma"))
-        )
-        found = lookup(keyed, decided, ["form", "tag"], "left")
-        return found.select(*tokens.columns, F.coalesce("predicted_lemma", form).alias("predicted_lemma"))
+    def lemma_function(self) -> Callable[[str, str | None], str]:
+        """A function from a form and its tag to the lemma, which tasks can call."""
+        rules = broadcast_clues(self.rules, "cut", "add", "votes")
+        return lambda form, tag: _elect_lemma(form, tag or "", rules.value)
 
 
 def _clues_of(form: Column, tag: Column) -> Column:
@@ -97,3 +83,14 @@ def _clues_of(form: Column, tag: Column) -> Column:
     tag = F.coalesce(tag, F.lit(""))
     endings = (clue(str(size), votes, tag, F.right(form, F.lit(size))) for size, votes in enumerate(_ENDING_VOTES))
     return F.array(clue("tagged", None, tag, form), clue("form", _ANY_TAG_VOTES, form), *endings)
+
+
+def _elect_lemma(form: str, tag: str, rules: Mapping[str, list]) -> str:
+    """The lemma with the most votes from the clues that ``_clues_of`` names; without any, the form itself."""
+    endings = ((str(size), tag, form[max(len(form) - size, 0) :]) for size in range(len(_ENDING_VOTES)))
+    votes = Counter()
+    for parts in (("tagged", tag, form), ("form", form), *endings):
+        for cut, add, weight in rules.get("\t".join(parts), ()):
+            if form.endswith(cut):
+                votes[form.removesuffix(cut) + add] += weight
+    return min(filter(None, votes), key=lambda lemma: (-votes[lemma], lemma), default=form)

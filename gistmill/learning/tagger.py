@@ -1,10 +1,11 @@
 """A hidden Markov part-of-speech tagger that judges unknown words by their endings (after Brants, 2000).
 
-Training is counting, and the counts stay tables. Only the tag-to-tag transitions, whose size is fixed by the
-tag set, are collected; NumPy then finds the best path through each sentence.
+Training is counting, which Spark does. The model is then broadcast, and each task finds the best paths through
+the sentences that it holds, so tagging a corpus of any size shuffles nothing.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.operators.joins import lookup
+from gistmill.functions.token_lists import present
+from gistmill.learning.clues import broadcast_clues
 
 MAX_TAGS = 512
 
@@ -21,14 +23,20 @@ _ENDING_WEIGHTS = (0.001, 0.01, 0.05, 0.2)
 # An ending seen in only a few forms is trusted as if this many more had given no answer.
 _ENDING_DOUBT = 3.0
 
+_WHOLE_FORM = "="
+_DIGIT = "[0-9]"
+
 _UNSEEN_TRANSITION = 0.1
 _UNSEEN_EMISSION = 1e-12
-_CELLS_PER_DECODING_STEP = 1 << 22
+_CELLS_PER_DECODING_STEP = 1 << 18
+
+# Turns a list of sentences, each a list of forms, into one list with a label for every form.
+Labeller = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
 class Tagger:
-    """``clues`` maps a form or ending to tag weights; ``transitions`` counts tag pairs, null being a sentence end."""
+    """``clues`` weighs the tags of a form or ending; ``transitions`` counts tag pairs, null being a sentence end."""
 
     clues: DataFrame
     transitions: DataFrame
@@ -55,68 +63,70 @@ class Tagger:
         # Each form has one vote on its endings, since unknown words resemble the many rare ones.
         is_ending = F.col("trust").isNotNull()
         vote = F.when(is_ending, F.col("count") / F.col("sightings")).otherwise(F.col("count"))
-        scale = F.coalesce(F.col("trust") / (F.col("total") + _ENDING_DOUBT), F.lit(1.0))
+        scale = F.coalesce(F.col("trust") / (F.col("support") + _ENDING_DOUBT), F.lit(1.0))
         clues = (
             forms.groupBy("clue", "trust", "pos_tag")
             .agg(F.sum(vote).alias("votes"))
             .groupBy("clue", "trust")
-            .agg(F.sum("votes").alias("total"), F.collect_list(F.struct("pos_tag", "votes")).alias("votes"))
-            .select("clue", F.transform_values(F.map_from_entries("votes"), lambda _, n: n * scale).alias("weights"))
+            .agg(F.sum("votes").alias("support"), F.collect_list(F.struct("pos_tag", "votes")).alias("readings"))
+            .select("clue", "trust", "support", F.inline("readings"))
+            .select("clue", "support", "pos_tag", (F.col("votes") * scale).alias("weight"))
         )
         return cls(clues, transitions.count())
 
-    def tag(self, sentences: DataFrame, key: Sequence[str]) -> DataFrame:
-        """``(*key, token_index, form, predicted_tag)`` for the non-null ``forms`` of sentences with a unique key."""
-        tokens = sentences.select(*key, F.posexplode("forms").alias("token_index", "form"))
-        tokens = tokens.where(F.col("form").isNotNull())
-        tags, counts = self._transition_counts()
-        if not tags:
-            return tokens.withColumn("predicted_tag", F.lit(None).cast("string"))
+    def tag(self, sentences: DataFrame) -> DataFrame:
+        """Replace the list ``forms`` by a ``(token_index, form, predicted_tag)`` row for each non-null form."""
+        return label_tokens(sentences, self.labeller(lambda _, tag: tag), "predicted_tag")
+
+    def labeller(self, label_of: Callable[[str, str | None], str | None]) -> Labeller:
+        """Tag sentences and label each token by ``label_of(form, tag)``, asked once per batch and distinct pair.
 
+        The tag is None if training saw none.
+        """
+        tags, counts = self._transition_counts()
         log_transitions = np.log(counts / counts.sum(axis=1, keepdims=True))
+        log_tag_counts = np.log(counts.sum(axis=0)[:-1, None])
+        clues = broadcast_clues(self.clues, "pos_tag", "weight")
 
-        @F.arrow_udf("ARRAY<INT>")
-        def best_path(emissions: pa.Array) -> pa.Array:
-            step = max(_CELLS_PER_DECODING_STEP // log_transitions.size, 1)
-            pieces = (emissions.slice(start, step) for start in range(0, len(emissions), step))
-            return pa.concat_arrays([_viterbi(piece, log_transitions) for piece in pieces])
-
-        emissions = self._log_emissions(tokens.select("form").distinct(), tags, counts.sum(axis=0))
-        return (
-            lookup(tokens, emissions, "form")
-            .groupBy(*key)
-            .agg(F.sort_array(F.collect_list(F.struct("token_index", "form", "emissions"))).alias("tokens"))
-            .select(*key, "tokens.token_index", "tokens.form", best_path("tokens.emissions").alias("tag_number"))
-            .select(*key, F.inline(F.arrays_zip("token_index", "form", "tag_number")))
-            .select(*key, "token_index", "form", F.lit(tags)[F.col("tag_number")].alias("predicted_tag"))
-        )
+        @F.arrow_udf("ARRAY<STRING>")
+        def labels(texts: pa.Array) -> pa.Array:
+            sentences = texts.flatten()
+            lengths = sentences.value_lengths().to_numpy()
+            tokens = sentences.flatten().dictionary_encode()
+            forms, form_numbers = tokens.dictionary.to_pylist(), tokens.indices.to_numpy().astype(np.int64)
+
+            log_emissions = np.log(_evidence(forms, tags, clues.value)) - log_tag_counts
+            tag_numbers = _best_paths(form_numbers, lengths, log_emissions, log_transitions)
 
-    def _transition_counts(self) -> tuple[list[str], np.ndarray]:
+            readings, places = np.unique(form_numbers * len(tags) + tag_numbers, return_inverse=True)
+            found = [label_of(forms[form], tags[tag]) for form, tag in zip(*np.divmod(readings, len(tags)))]
+            text_offsets = _offsets(lengths)[_offsets(texts.value_lengths().to_numpy())]
+            return pa.ListArray.from_arrays(text_offsets, pa.array(found, pa.string()).take(places))
+
+        return labels
+
+    def _transition_counts(self) -> tuple[list[str | None], np.ndarray]:
         """The tags, and their smoothed pair counts with the sentence end as last row and column."""
         rows = self.transitions.take((MAX_TAGS + 1) ** 2 + 1)
-        tags = sorted({tag for row in rows for tag in row[:2]} - {None})
+        tags = sorted({tag for row in rows for tag in row[:2]} - {None}) or [None]
         if len(tags) > MAX_TAGS:
             raise ValueError(f"a tag set may have at most {MAX_TAGS} tags")
         numbers = {tag: number for number, tag in enumerate([*tags, None])}
-        counts = np.full((len(numbers), len(numbers)), _UNSEEN_TRANSITION)
+        counts = np.full((len(tags) + 1, len(tags) + 1), _UNSEEN_TRANSITION)
         for previous, following, count in rows:
             counts[numbers[previous], numbers[following]] += count
         return tags, counts
 
-    def _log_emissions(self, forms: DataFrame, tags: Sequence[str], tag_counts: np.ndarray) -> DataFrame:
-        """``(form, emissions)``: how well each tag explains the form, up to a factor that all tags share."""
-        asked = forms.select("form", F.explode(_clues_of(F.col("form"))["clue"]).alias("clue"))
-        evidence = (
-            lookup(asked, self.clues, "clue")
-            .groupBy("form")
-            .agg(F.array(*(F.sum(F.col("weights")[tag]) for tag in tags)).alias("evidence"))
-        )
-        emissions = F.zip_with(
-            "evidence",
-            F.lit(tag_counts[: len(tags)]),
-            lambda weight, count: F.ln(F.coalesce(weight, F.lit(_UNSEEN_EMISSION)) / count).cast("float"),
-        )
-        return evidence.select("form", emissions.alias("emissions"))
+
+def label_tokens(sentences: DataFrame, labeller: Labeller, label: str) -> DataFrame:
+    """Replace the list ``forms`` by a ``(token_index, form, label)`` row for each non-null form."""
+    others = sentences.drop("forms").columns
+    indexes = present(F.transform("forms", lambda form, index: F.when(form.isNotNull(), index)))
+    return (
+        sentences.select(*others, indexes.alias("token_index"), present("forms").alias("form"))
+        .withColumn(label, labeller(F.array("form")))
+        .select(*others, F.inline(F.arrays_zip("token_index", "form", label)))
+    )
 
 
 def _clues_of(form: Column) -> Column:
@@ -125,27 +135,50 @@ def _clues_of(form: Column) -> Column:
     def clue(kind: str, trust: float | None, text: Column) -> Column:
         return F.struct(F.concat(F.lit(kind), text).alias("clue"), F.lit(trust).cast("double").alias("trust"))
 
-    shape = F.regexp_replace(form, r"\d", "0")
-    endings = (clue(str(length), trust, F.right(shape, F.lit(length))) for length, trust in enumerate(_ENDING_WEIGHTS))
-    return F.array(clue("=", None, form), *endings)
-
-
-def _viterbi(sentences: pa.Array, log_transitions: np.ndarray) -> pa.Array:
-    """The likeliest tag numbers for each list of emission vectors, advancing all sentences together."""
-    between, opening, closing = log_transitions[:-1, :-1], log_transitions[-1, :-1], log_transitions[:-1, -1]
-    lengths = sentences.value_lengths().to_numpy()
-    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
-    first, last = offsets[:-1], offsets[1:] - 1
-    scores = sentences.flatten().flatten().to_numpy().reshape(-1, len(between)).astype(np.float64)
-
-    scores[first] += opening
-    for position in range(1, lengths.max()):
-        here = first[lengths > position] + position
-        scores[here] += (scores[here - 1, :, None] + between).max(axis=1)
-
-    path = np.empty(len(scores), dtype=np.int32)
-    path[last] = (scores[last] + closing).argmax(axis=1)
-    for position in range(lengths.max() - 1, 0, -1):
-        here = first[lengths > position] + position
-        path[here - 1] = (scores[here - 1] + between.T[path[here]]).argmax(axis=1)
-    return pa.ListArray.from_arrays(offsets, path)
+    shape = F.regexp_replace(form, _DIGIT, "0")
+    endings = (clue(str(size), trust, F.right(shape, F.lit(size))) for size, trust in enumerate(_ENDING_WEIGHTS))
+    return F.array(clue(_WHOLE_FORM, None, form), *endings)
+
+
+def _evidence(forms: Sequence[str], tags: Sequence[str | None], clues: Mapping[str, list]) -> np.ndarray:
+    """By tag and form, the summed weight of the clues that ``_clues_of`` names for the form."""
+    numbers = {tag: number for number, tag in enumerate(tags)}
+    evidence = np.empty((len(tags), len(forms)))
+    for column, form in enumerate(forms):
+        shape = re.sub(_DIGIT, "0", form)
+        endings = (f"{size}{shape[max(len(shape) - size, 0) :]}" for size in range(len(_ENDING_WEIGHTS)))
+        weights = [_UNSEEN_EMISSION] * len(tags)
+        for clue in (_WHOLE_FORM + form, *endings):
+            for tag, weight in clues.get(clue, ()):
+                weights[numbers[tag]] += weight
+        evidence[:, column] = weights
+    return evidence
+
+
+def _best_paths(
+    forms: np.ndarray, lengths: np.ndarray, log_emissions: np.ndarray, log_transitions: np.ndarray
+) -> np.ndarray:
+    """The likeliest tag of each token by Viterbi's method, advancing many sentences of similar length together."""
+    sentence_end = len(log_transitions) - 1
+    between, opening = log_transitions[:-1, :-1, None], log_transitions[-1, :-1, None]
+    path = np.empty(len(forms), dtype=np.int64)
+    starts, longest_first = _offsets(lengths), np.argsort(-lengths)
+    together = max(_CELLS_PER_DECODING_STEP // log_transitions.size, 1)
+    for first in range(0, len(lengths), together):
+        group = longest_first[first : first + together]
+        places = [starts[group[lengths[group] > step]] + step for step in range(lengths[group[0]])]
+
+        scores = []
+        for here in places:
+            arriving = (scores[-1][:, None, : len(here)] + between).max(axis=0) if scores else opening
+            scores.append(arriving + log_emissions.take(forms[here], axis=1))
+
+        following = np.full(len(group), sentence_end)
+        for here, score in zip(reversed(places), reversed(scores)):
+            path[here] = (score + log_transitions[:-1, following[: len(here)]]).argmax(axis=0)
+            following[: len(here)] = path[here]
+    return path
+
+
+def _offsets(lengths: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(lengths)).astype(np.int32)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.functions import markup, page_xml, titles
-from gistmill.functions.strings import or_empty, replace_literals
+from gistmill.functions.strings import or_empty
 from gistmill.schemas import TEXT_FIELDS
 
 ARTICLE = "article"
@@ -84,7 +84,9 @@ def is_article() -> Column:
     return F.col("verdict") == ARTICLE
 
 
-def extract_articles(records: DataFrame, *, keep_body: bool = True, newline_replacement: str | None = None) -> DataFrame:
+def extract_articles(
+    records: DataFrame, *, keep_body: bool = True, newline_replacement: str | None = None
+) -> DataFrame:
     """Replace ``page_xml`` by ``id, title, summary, body, internal_links``, keeping only the articles.
 
     The summary is the cleaned lead and the body is the prose of the sections. Without ``keep_body`` the body
@@ -96,7 +98,8 @@ def extract_articles(records: DataFrame, *, keep_body: bool = True, newline_repl
 
 def replace_newlines(articles: DataFrame, replacement: str) -> DataFrame:
     """Put ``replacement``, taken literally, in place of each LF of the summary and body."""
-    return articles.withColumns({field: replace_literals(or_empty(field), {"\n": replacement}) for field in TEXT_FIELDS})
+    replaced = {field: F.replace(or_empty(field), F.lit("\n"), F.lit(replacement)) for field in TEXT_FIELDS}
+    return articles.withColumns(replaced)
 
 
 def _with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:

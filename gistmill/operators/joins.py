@@ -1,13 +1,14 @@
 """A many-to-one join that stays balanced when one key holds a large share of the rows."""
 
 import math
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gistmill.session import broadcast_limit, shuffle_partitions
 from gistmill.sources.scratch import Stored, store
+from gistmill.sources.tables import small_table
 
 # Bounds the sketch that finds the hot keys, and with it the table of salts.
 _MAX_HOT_KEYS = 10_000
@@ -27,23 +28,11 @@ def lookup(rows: DataFrame, table: DataFrame | Stored, on: str | Sequence[str],
     return _salted_join(rows, stored.frame, keys, how)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative where broadcasts are switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session starts a shuffle with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     salts = _salts_of_hot_keys(rows, keys)
     if not salts:
         return rows.join(table, keys, how)
-    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(salts.items(), "_key_hash BIGINT, _salts INT"))
+    hot_keys = F.broadcast(small_table(rows.sparkSession, salts.items(), "_key_hash BIGINT, _salts INT"))
 
     def with_salt_counts(side: DataFrame) -> DataFrame:
         return side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot_keys, "_key_hash", "left")

@@ -1,6 +1,5 @@
 """The lemma dictionary and the stop list, and how tokens are looked up in them."""
 
-import json
 import zlib
 from collections.abc import Sequence
 from functools import cached_property
@@ -10,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gistmill import schemas
-from gistmill.functions.strings import or_empty
+from gistmill.functions.strings import constant, lower_case, or_empty
 from gistmill.functions.text import kept_word
 from gistmill.operators.joins import lookup
 from gistmill.operators.regrouping import CELL, rewrite_word_by_word
 from gistmill.sources.scratch import Stored, store
+from gistmill.sources.tables import small_table
 
 MAX_INLINE_ENTRIES = 200_000
 MAX_INLINE_CHARS = 8 << 20
@@ -26,13 +26,18 @@ _DROPPED = ""
 def english_stop_words(spark: SparkSession) -> DataFrame:
     """The English stop list that ships with Spark ML, as a ``word`` table."""
     words = StopWordsRemover.loadDefaultStopWords("english")
-    return spark.createDataFrame([(word,) for word in words], schemas.STOP_WORDS)
+    return small_table(spark, [(word,) for word in words], schemas.STOP_WORDS)
+
+
+def empty_dictionary(spark: SparkSession) -> DataFrame:
+    """A dictionary by which every token is its own lemma."""
+    return small_table(spark, [], schemas.DICTIONARY)
 
 
 def one_lemma_per_form(lemma_forms: DataFrame) -> DataFrame:
     """``(token, lemma)`` rows. Of a form's lemmas, the smallest after lower-casing wins, whatever its tag."""
     readings = lemma_forms.where(F.col("lemma").isNotNull())
-    return readings.groupBy(F.col("form").alias("token")).agg(F.min(F.lower("lemma")).alias("lemma"))
+    return readings.groupBy(F.col("form").alias("token")).agg(F.min(lower_case("lemma")).alias("lemma"))
 
 
 class Lexicon:
@@ -79,15 +84,13 @@ class Lexicon:
         """
         word = or_empty(kept_word(F.col("lemma"), F.col("is_stop_word")))
         entries = self._entries.select("token", word).limit(self._max_inline_entries + 1).collect()
-        if len(entries) > self._max_inline_entries:
+        characters = sum(len(token) + len(kept) for token, kept in entries)
+        if len(entries) > self._max_inline_entries or characters > MAX_INLINE_CHARS:
             return None
         buckets = [{} for _ in range(len(entries) // _ENTRIES_PER_BUCKET + 1)]
         for token, kept in entries:
             buckets[zlib.crc32(token.encode()) % len(buckets)][token] = kept
-        encoded = json.dumps(buckets, ensure_ascii=False)
-        if len(encoded) > MAX_INLINE_CHARS:
-            return None
-        return F.from_json(F.lit(encoded), "ARRAY<MAP<STRING, STRING>>"), len(buckets)
+        return constant(buckets, "ARRAY<MAP<STRING, STRING>>"), len(buckets)
 
     def _word_of(self, token: Column) -> Column:
         buckets, bucket_count = self._inline_buckets

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gistmill.operators.joins import shuffle_partitions
+from gistmill.session import shuffle_partitions
 
 
 def top_per_group(frame: DataFrame, group: str, order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:

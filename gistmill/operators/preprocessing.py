@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.functions import text
-from gistmill.functions.strings import replace_literals
 from gistmill.operators.lexicon import Lexicon, one_lemma_per_form
 from gistmill.schemas import TEXT_FIELDS
 
@@ -44,7 +43,7 @@ def count_chunks(articles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     others = [name for name in by if name != "field"]
     texts = articles.unpivot(others, list(TEXT_FIELDS), "field", "text")
-    chunks = F.split(replace_literals(F.col("text"), {"\n": " "}), " ")
+    chunks = F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
     return (
         texts.select(*by, F.explode(chunks).alias("chunk")).groupBy(*by, "chunk").agg(F.count("*").alias("occurrences"))
     )

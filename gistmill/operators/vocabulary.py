@@ -10,6 +10,7 @@ from gistmill.operators.ordering import in_slices
 from gistmill.operators.preprocessing import count_chunks, lemmatize_fields
 from gistmill.schemas import TEXT_FIELDS
 from gistmill.sources.scratch import store
+from gistmill.sources.tables import small_table
 
 
 def all_words(token_pages: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def rank_words(counts: DataFrame) -> DataFrame:
     for number, slice_words, slice_tokens in slice_totals:
         offsets.append((number, words, tokens))
         words, tokens = words + slice_words, tokens + slice_tokens
-    earlier = counts.sparkSession.createDataFrame(offsets, "slice INT, earlier_words BIGINT, earlier_tokens BIGINT")
+    earlier = small_table(counts.sparkSession, offsets, "slice INT, earlier_words BIGINT, earlier_tokens BIGINT")
 
     so_far = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return sliced.join(F.broadcast(earlier), "slice").select(

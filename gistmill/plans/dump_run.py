@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gistmill import schemas
 from gistmill.learning.language_model import LanguageModel
 from gistmill.operators.extraction import extract_articles
-from gistmill.operators.lexicon import Lexicon, english_stop_words
+from gistmill.operators.lexicon import Lexicon, empty_dictionary, english_stop_words
 from gistmill.operators.preprocessing import preprocess
 from gistmill.operators.vocabulary import article_word_counts, joined_word_counts, word_counts
 from gistmill.plans import publishing
@@ -117,6 +117,6 @@ class _Run:
 
     @cached_property
     def _lexicon(self) -> Lexicon:
-        path, schema = self._settings.dictionary_path, "form STRING, lemma STRING"
-        forms = read_checked(self._spark, path, schema) if path else self._spark.createDataFrame([], schema)
+        path = self._settings.dictionary_path
+        forms = read_checked(self._spark, path, schemas.DICTIONARY) if path else empty_dictionary(self._spark)
         return Lexicon(forms, self._stop_words)

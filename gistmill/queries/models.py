@@ -18,14 +18,14 @@ from gistmill.sources.tables import read_table
 def pos_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Part-of-speech tags for the held-out sentences, from a tagger trained on the others."""
     training, held_out = _split_sentences(spark, data_dir)
-    return Tagger.train(training).tag(held_out, ["sentence_id"])
+    return Tagger.train(training).tag(held_out)
 
 
 def context_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lemmas chosen by context for the held-out sentences, beside those that the plain dictionary gives."""
     training, held_out = _split_sentences(spark, data_dir)
     lemma_forms = read_table(spark, data_dir, "lemma_forms")
-    tokens = LanguageModel.train(training, lemma_forms).annotate(held_out, ["sentence_id"])
+    tokens = LanguageModel.train(training, lemma_forms).lemmatize(held_out)
     dictionary = one_lemma_per_form(lemma_forms).withColumnRenamed("token", "form")
     return lookup(tokens, dictionary, "form", "left").select(
         "sentence_id", "token_index", "form", F.coalesce("lemma", "form").alias("dictionary_lemma"), "predicted_lemma"

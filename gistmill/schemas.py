@@ -16,7 +16,8 @@ PAGE_STATES = (
 )
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING"
-LEMMA_FORMS = "form STRING, lemma STRING, pos_tag STRING"
+DICTIONARY = "form STRING, lemma STRING"
+LEMMA_FORMS = f"{DICTIONARY}, pos_tag STRING"
 STOP_WORDS = "word STRING"
 TAGGED_SENTENCES = (
     "sentence_id BIGINT, split_name STRING, tokens ARRAY<STRUCT<form: STRING, lemma: STRING, pos_tag: STRING>>"

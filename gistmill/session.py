@@ -1,5 +1,6 @@
-"""The Spark session of the command line. Library functions work with any session they are given."""
+"""Starting a session and reading its settings. Library functions work with any session they are given."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -16,3 +17,15 @@ DEFAULT_OPTIONS = {
 def build_session(master: str, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session on ``master``; ``options`` win over the defaults."""
     return SparkSession.builder.master(master).config(map={**DEFAULT_OPTIONS, **(options or {})}).getOrCreate()
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative where broadcasts are switched off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session starts a shuffle with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

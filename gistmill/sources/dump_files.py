@@ -2,11 +2,12 @@
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gistmill.session import shuffle_partitions
 from gistmill.sources import filesystem
 
 PAGE_START = "<page>"
@@ -21,12 +22,13 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
     Plain and bzip2 files are both read in splits, so one huge file keeps the whole cluster busy. Files are
     cut at every opening tag, which keeps a page that breaks off from swallowing the page after it.
     """
-    pieces = spark.read.text(path, lineSep=PAGE_START, recursiveFileLookup=True).select(
-        "value",
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-        (F.col("_metadata.file_block_start") == 0).alias("split_opens_file"),
+    pieces = spark.read.text(path, lineSep=PAGE_START, recursiveFileLookup=True)
+    # The first piece of a file follows no opening tag, yet looks like a page if the file begins inside one.
+    opened_file = F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")).otherwise("")
+    is_preamble = F.arrow_udf(_first_of_file, "BOOLEAN").asNondeterministic()
+    pages = pieces.withColumn("is_preamble", is_preamble(opened_file)).where(
+        ~F.col("is_preamble") & F.col("value").contains(PAGE_END)
     )
-    pages = pieces.mapInArrow(_skip_preambles, "value STRING").where(F.col("value").contains(PAGE_END))
     content = F.substring_index("value", PAGE_END, 1)
     return pages.select(F.concat(F.lit(PAGE_START), content, F.lit(PAGE_END)).alias("page_xml"))
 
@@ -37,29 +39,28 @@ def restore_dump_files(blocks: DataFrame, folder: str, blocks_per_part: int = BL
     Each file gets a folder of its own. No task assembles a large file alone: it is written in parts of about
     ``blocks_per_part`` blocks that start at a page, so the parts hold exactly the pages of the whole.
     """
+    parts = _file_parts(blocks, blocks_per_part)
     is_compressed = F.col("file_name").endswith(".bz2")
     for name, codec, wanted in (("plain", "none", ~is_compressed), ("compressed", "bzip2", is_compressed)):
-        parts = _file_parts(blocks.where(wanted), blocks_per_part)
-        parts.write.partitionBy("file_name").text(filesystem.join(folder, name), compression=codec)
+        # The start of a file, whose part is null, has to stay ahead of any other part written with it.
+        in_order = parts.where(wanted).sortWithinPartitions("file_name", "part").select("file_name", "text")
+        in_order.write.partitionBy("file_name").text(filesystem.join(folder, name), compression=codec)
 
 
-def _skip_preambles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the first piece of each file, the only one that no opening tag precedes.
+def _first_of_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether each row names a file, and another one than the row before it in the same task.
 
-    In a file that begins inside a page, that piece looks like a page. Only its position gives it away, and
-    no column expression can see the previous row without a shuffle.
+    No column expression can see the previous row without a shuffle. The page text itself stays in the JVM.
     """
-    previous_split = None
-    for batch in filter(len, batches):
-        splits = batch["split"].to_numpy()
-        first_of_split = np.append(splits[0] != previous_split, splits[1:] != splits[:-1])
-        is_preamble = first_of_split & batch["split_opens_file"].to_numpy(zero_copy_only=False)
-        previous_split = splits[-1]
-        yield batch.select(["value"]).filter(~is_preamble)
+    last = pa.array([""])
+    for files in batches:
+        shifted = pa.concat_arrays([last.cast(files.type), files])
+        last = shifted[-1:]
+        yield pc.and_(pc.not_equal(files, shifted[:-1]), pc.not_equal(files, ""))
 
 
 def _file_parts(blocks: DataFrame, blocks_per_part: int) -> DataFrame:
-    """``(file_name, text)`` rows: the files, cut before one opening tag in each stretch of block numbers."""
+    """``(file_name, part, text)`` rows: the files, cut before one opening tag in each stretch of block numbers."""
     blocks = blocks.withColumn("stretch", F.expr(f"block_no DIV {blocks_per_part}"))
     text = F.col("block_text")
     in_file_order = Window.partitionBy("file_name").orderBy("stretch")
@@ -82,12 +83,9 @@ def _file_parts(blocks: DataFrame, blocks_per_part: int) -> DataFrame:
     return (
         blocks.join(cuts, ["file_name", "stretch"])
         .select("file_name", "block_no", F.inline(pieces))
-        .repartition("file_name", "part")
+        .repartition(shuffle_partitions(blocks.sparkSession), "file_name", "part")
         .groupBy("file_name", "part")
         .agg(F.array_join(pieces_in_order, "").alias("text"))
-        # The start of a file, whose part is null, has to stay ahead of any other part written with it.
-        .sortWithinPartitions("file_name", "part")
-        .select("file_name", "text")
     )
 
 

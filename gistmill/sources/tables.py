@@ -1,6 +1,10 @@
 """Parquet tables with declared schemas, read at once or as a stream."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gistmill import schemas
@@ -69,6 +73,13 @@ def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return stored.select(*expected)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a table. Sent through Arrow, they become part of the plan and need no Python worker."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns), schema)
+
+
 def _spread_if_small(table: DataFrame, path: str) -> DataFrame:
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
