@@ -4,6 +4,8 @@ import argparse
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from gistmill.plans.dump_run import run_dump
 from gistmill.plans.settings import Settings, SettingsError
 from gistmill.session import build_session
@@ -24,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         settings = Settings.load(options.settings)
         spark = build_session(settings.master, settings.spark_options)
         print(run_dump(spark, settings, resume=options.resume))
-    except (SettingsError, SchemaMismatchError, FileExistsError, FileNotFoundError) as problem:
+    except (SettingsError, SchemaMismatchError, FileExistsError, FileNotFoundError, AnalysisException) as problem:
         print(f"gistmill: {problem}", file=sys.stderr)
         return 1
     return 0

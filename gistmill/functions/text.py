@@ -48,12 +48,19 @@ def singular(token: Column) -> Column:
     """The singular of an a-z token that looks like a regular English plural, otherwise null."""
     length = F.length(token)
     return (
-        F.when(matches_whole(token, "[a-z]{2,}ies"), F.concat(F.left(token, length - 3), F.lit("y")))
+        F.when(~token.endswith("s"), None)
+        .when(matches_whole(token, "[a-z]{2,}ies"), F.concat(F.left(token, length - 3), F.lit("y")))
         .when(matches_whole(token, "[a-z]*(?:ss|sh|ch|x|z)es"), F.left(token, length - 2))
         .when(matches_whole(token, "[a-z]{3,}(?<![sui])s"), F.left(token, length - 1))
     )
 
 
+def plurals(word: Column) -> Column:
+    """All the tokens whose ``singular`` is this word."""
+    endings = (F.concat(word, F.lit("s")), F.concat(word, F.lit("es")), F.regexp_replace(word, r"y\z", "ies"))
+    return F.filter(F.array(*endings), lambda token: singular(token) == word)
+
+
 def lemma_outcome(lemma: Column, is_stop_word: Column) -> Column:
     """``word`` or ``number`` for a lemma that stays in the data set, otherwise the first reason to drop it."""
     return (

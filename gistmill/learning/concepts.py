@@ -5,11 +5,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.functions.token_lists import page_tokens, tally
+from gistmill.functions.token_lists import page_tokens
+from gistmill.learning.refinement import refine_coordinates
 from gistmill.learning.sparse_rows import OWN_COLUMNS, SparseRows, assign_columns, unit_length
-from gistmill.operators.joins import lookup
+from gistmill.operators.joins import lookup, lookup_by_frequency
 from gistmill.operators.ordering import top_per_group
-from gistmill.operators.word_statistics import word_rarities
+from gistmill.operators.word_statistics import term_counts, word_rarities
 from gistmill.sources.scratch import Stored, store
 
 # Clustering needs the leading subspace only roughly.
@@ -18,9 +19,19 @@ _TOPIC_PASSES = 4
 
 def page_coordinates(token_pages: DataFrame, dimensions: int = 10, own_columns: int = OWN_COLUMNS) -> DataFrame:
     """``(id, distinct_words, coordinates)``: unit TF-IDF vectors projected on their leading singular vectors."""
-    matrix = _page_matrix(token_pages, word_rarities(token_pages), own_columns)
-    _, directions = matrix.leading_directions(dimensions)
-    return matrix.project(directions, "coordinates").select("id", "distinct_words", "coordinates")
+    words = word_rarities(token_pages)
+    matrix = _page_matrix(token_pages, words, own_columns)
+    shares_columns = words.rows > own_columns
+    _, directions = matrix.leading_directions(2 * dimensions if shares_columns else dimensions)
+    pages = matrix.project(directions, "coordinates")
+    if not shares_columns:
+        return pages.select("id", "distinct_words", "coordinates")
+
+    entries = F.inline(F.arrays_zip("words", "weights")).alias("word", "weight")
+    rough = pages.select("id", entries, F.col("coordinates").alias("rough"))
+    refined = refine_coordinates(rough, len(directions), dimensions)
+    coordinates = F.coalesce("coordinates", F.array_repeat(F.lit(0.0), dimensions))
+    return matrix.frame.join(refined, "id", "left").select("id", "distinct_words", coordinates.alias("coordinates"))
 
 
 def assign_topics(token_pages: DataFrame, topics: int = 10, words_per_topic: int = 10, seed: int = 0) -> DataFrame:
@@ -40,19 +51,26 @@ def assign_topics(token_pages: DataFrame, topics: int = 10, words_per_topic: int
 
 def _page_matrix(token_pages: DataFrame, words: Stored, own_columns: int) -> SparseRows:
     placed, width = assign_columns(words, "pages", own_columns)
-    columns = placed.select("word", "column", (F.col("sign") * F.col("rarity")).alias("rarity"))
-    terms = token_pages.select("id", F.explode_outer(tally(page_tokens())).alias("word", "term_count"))
-    entry = F.struct("column", (F.col("term_count") * F.col("rarity")).alias("weight"))
+    signed = store(placed.withColumn("rarity", F.col("sign") * F.col("rarity")).drop("sign"), "word-columns")
+    entry = F.struct("word", "column", (F.col("term_count") * F.col("rarity")).alias("weight"))
     rows = (
-        lookup(terms, columns, "word", "left")
+        lookup_by_frequency(term_counts(token_pages), signed, "word", "pages")
+        # Pages without words get their row too.
+        .unionByName(token_pages.select("id"), allowMissingColumns=True)
         .groupBy("id")
         .agg(
             F.count("word").alias("distinct_words"),
             F.sum("term_count").alias("token_count"),
             F.collect_list(F.when(F.col("word").isNotNull(), entry)).alias("entries"),
         )
-        .withColumns({"columns": F.col("entries.column"), "weights": unit_length("entries.weight")})
-        .drop("entries")
+        .select(
+            "id",
+            "distinct_words",
+            "token_count",
+            F.col("entries.word").alias("words"),
+            F.col("entries.column").alias("columns"),
+            unit_length("entries.weight").alias("weights"),
+        )
     )
     return SparseRows(store(rows, "page-vectors").frame, width)
 
@@ -61,7 +79,9 @@ def _cluster(points: Stored, topics: int, seed: int) -> DataFrame:
     if not points.rows:
         return points.frame.withColumn("topic", F.lit(0))
     features = points.frame.withColumn("features", array_to_vector(unit_length("coordinates")))
-    return KMeans(k=topics, seed=seed, maxIter=15, tol=0.01, predictionCol="topic").fit(features).transform(features)
+    # The default solver fails when all points are the same.
+    k_means = KMeans(k=topics, seed=seed, maxIter=15, tol=0.01, solver="row", predictionCol="topic")
+    return k_means.fit(features).transform(features)
 
 
 def _characteristic_words(token_pages: DataFrame, assigned: Stored, words: DataFrame, limit: int) -> DataFrame:

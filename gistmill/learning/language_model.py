@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gistmill.functions import text
 from gistmill.learning.lemmatizer import Lemmatizer
 from gistmill.learning.tagger import Tagger, label_tokens
-from gistmill.operators.lexicon import Lexicon, empty_dictionary
+from gistmill.operators.lexicon import Lexicon
 from gistmill.schemas import TEXT_FIELDS
 from gistmill.sources import filesystem, outputs
 
@@ -61,7 +61,7 @@ class LanguageModel:
         """Turn articles into token pages, with the usual tokens and word filter but this model's lemmas."""
         lemmas = self.tagger.labeller(self.lemmatizer.lemma_function())
         pages = articles.select("id", "title", *(_sentences(F.col(field)).alias(field) for field in TEXT_FIELDS))
-        word_filter = Lexicon(empty_dictionary(articles.sparkSession), stop_words)
+        word_filter = Lexicon.without_dictionary(stop_words)
         return word_filter.keep_words(pages.withColumns({field: lemmas(field) for field in TEXT_FIELDS}), TEXT_FIELDS)
 
 

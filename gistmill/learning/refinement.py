@@ -1,0 +1,46 @@
+"""One Rayleigh-Ritz step over the whole vocabulary, which removes the bias of words that shared a column."""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gistmill.functions.strings import constant
+from gistmill.learning.sparse_rows import NEGLIGIBLE_EIGENVALUE
+from gistmill.operators.joins import lookup_by_frequency
+from gistmill.sources.scratch import store
+
+
+def refine_coordinates(entries: DataFrame, rough_size: int, size: int) -> DataFrame:
+    """``(id, coordinates)`` from ``(id, word, weight, rough)``: matrix entries with their row's rough coordinates.
+
+    The rough coordinates suggest a loading for every word. Those stay a table, as no machine need hold the
+    vocabulary, and rows are projected on the ``size`` best orthonormal directions that the loadings span.
+    """
+    by_word = entries.groupBy("word").agg(_weighted_sum("rough", rough_size), F.count("*").alias("rows"))
+    loadings = store(by_word, "word-loadings")
+    loaded = lookup_by_frequency(entries.drop("rough"), loadings, "word", "rows")
+    images = store(loaded.groupBy("id").agg(_weighted_sum("vector", rough_size)), "row-images").frame
+
+    squares, axes = np.linalg.eigh(_gram_matrix(loadings.frame, rough_size))
+    orthonormal = axes / np.sqrt(np.where(squares > NEGLIGIBLE_EIGENVALUE * squares[-1], squares, np.inf))
+    _, rotation = np.linalg.eigh(orthonormal.T @ _gram_matrix(images, rough_size) @ orthonormal)
+    directions = constant((orthonormal @ rotation).T[::-1][:size].tolist(), "ARRAY<ARRAY<DOUBLE>>")
+
+    def coordinate(direction: Column) -> Column:
+        products = F.zip_with(direction, "vector", lambda one, other: one * other)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    return images.select("id", F.transform(directions, coordinate).alias("coordinates"))
+
+
+def _weighted_sum(vector: str, size: int) -> Column:
+    return F.array(*(F.sum(F.col("weight") * F.col(vector)[place]) for place in range(size))).alias("vector")
+
+
+def _gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
+    """The inner products between the places of ``vector``, each taken as a column over all rows."""
+    rows = vectors.select("vector", F.posexplode("vector").alias("place", "weight")).groupBy("place")
+    matrix = np.zeros((size, size))
+    for place, products in rows.agg(_weighted_sum("vector", size)).collect():
+        matrix[place] = products
+    return matrix

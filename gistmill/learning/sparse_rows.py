@@ -16,9 +16,11 @@ from gistmill.sources.scratch import Stored
 
 OWN_COLUMNS = 1 << 17
 
+# Relative to the largest eigenvalue, anything below this is rounding noise.
+NEGLIGIBLE_EIGENVALUE = 1e-13
+
 _SPARE_DIRECTIONS = 22
 _MIN_PASSES = 4
-_NEGLIGIBLE_EIGENVALUE = 1e-13
 
 
 def assign_columns(words: Stored, frequency: str, own_columns: int = OWN_COLUMNS) -> tuple[DataFrame, int]:
@@ -75,7 +77,7 @@ class SparseRows:
             basis = np.ascontiguousarray(np.linalg.qr(candidates.T)[0].T)
             image = self._times_gram_matrix(basis)
             eigenvalues, rotation = np.linalg.eigh(basis @ image.T)
-            eigenvalues[eigenvalues <= _NEGLIGIBLE_EIGENVALUE * eigenvalues[-1]] = 0.0
+            eigenvalues[eigenvalues <= NEGLIGIBLE_EIGENVALUE * eigenvalues[-1]] = 0.0
 
             previous_values, values = values, np.sqrt(eigenvalues[::-1][:count])
             relative = np.divide(values - previous_values, values, out=np.zeros_like(values), where=values > 0)
@@ -90,7 +92,7 @@ class SparseRows:
         return np.pad(values, (0, absent)), np.pad(directions, ((0, absent), (0, 0)))
 
     def project(self, directions: np.ndarray, name: str) -> DataFrame:
-        """Replace the sparse columns by the list of each row's inner products with ``directions``."""
+        """Add the list of each row's inner products with ``directions``."""
         shared = self.frame.sparkSession.sparkContext.broadcast(directions)
 
         @F.arrow_udf("ARRAY<DOUBLE>")
@@ -100,7 +102,7 @@ class SparseRows:
             offsets = np.arange(0, dense.size + 1, dense.shape[1], dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, dense.ravel())
 
-        return self.frame.withColumn(name, coordinates("columns", "weights")).drop("columns", "weights")
+        return self.frame.withColumn(name, coordinates("columns", "weights"))
 
     def _times_gram_matrix(self, basis: np.ndarray) -> np.ndarray:
         """``basis @ A.T @ A``. Each task adds up the part of its rows, and Spark sums the parts by column."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gistmill.functions.lengths import token_measures
 from gistmill.functions.token_lists import paired_tally, present
-from gistmill.operators.joins import lookup
+from gistmill.operators.joins import lookup_by_frequency
 from gistmill.operators.ordering import top_per_group
 from gistmill.schemas import TEXT_FIELDS
 from gistmill.sources.scratch import store
@@ -52,7 +52,8 @@ def likely_summary_words(token_pages: DataFrame, limit: int = 10) -> DataFrame:
     a fold takes its weights from the next fold, and hit rates leave out both a page's fold and the one before.
     """
     body_words = store(_body_words(token_pages), "body-words").frame
-    signals = lookup(body_words, _word_profiles(body_words), "word").withColumns(
+    profiles = store(_word_profiles(body_words), "word-profiles")
+    signals = lookup_by_frequency(body_words, profiles, "word", "spread").withColumns(
         {
             "repeats": F.ln("term_count"),
             "length": F.ln("body_tokens"),

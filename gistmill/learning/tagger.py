@@ -96,7 +96,7 @@ class Tagger:
             forms, form_numbers = tokens.dictionary.to_pylist(), tokens.indices.to_numpy().astype(np.int64)
 
             log_emissions = np.log(_evidence(forms, tags, clues.value)) - log_tag_counts
-            tag_numbers = _best_paths(form_numbers, lengths, log_emissions, log_transitions)
+            tag_numbers = best_paths(form_numbers, lengths, log_emissions, log_transitions)
 
             readings, places = np.unique(form_numbers * len(tags) + tag_numbers, return_inverse=True)
             found = [label_of(forms[form], tags[tag]) for form, tag in zip(*np.divmod(readings, len(tags)))]
@@ -155,7 +155,7 @@ def _evidence(forms: Sequence[str], tags: Sequence[str | None], clues: Mapping[s
     return evidence
 
 
-def _best_paths(
+def best_paths(
     forms: np.ndarray, lengths: np.ndarray, log_emissions: np.ndarray, log_transitions: np.ndarray
 ) -> np.ndarray:
     """The likeliest tag of each token by Viterbi's method, advancing many sentences of similar length together."""

@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 import math
 from collections.abc import Sequence
@@ -13,6 +13,9 @@ from gistmill.sources.tables import small_table
 # Bounds the sketch that finds the hot keys, and with it the table of salts.
 _MAX_HOT_KEYS = 10_000
 
+# How much of the broadcast limit the commonest keys would fill if their rows were of average size.
+_HEAD_FILL = 0.8
+
 
 def lookup(rows: DataFrame, table: DataFrame | Stored, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with a table that has at most one row per key.
@@ -28,10 +31,28 @@ def lookup(rows: DataFrame, table: DataFrame | Stored, on: str | Sequence[str],
     return _salted_join(rows, stored.frame, keys, how)
 
 
+def lookup_by_frequency(rows: DataFrame, table: Stored, on: str, frequency: str) -> DataFrame:
+    """An inner ``lookup`` in a table whose column ``frequency`` rises with the number of rows that have the key.
+
+    If the table is too large to broadcast, its commonest keys still are, as many as fit. Where keys are words,
+    those cover nearly all rows. The rest, which holds no hot key, is read in a second pass and alone is shuffled.
+    """
+    spark = rows.sparkSession
+    limit = broadcast_limit(spark)
+    head_rows = int(_HEAD_FILL * table.rows * limit / max(table.memory_bytes, 1))
+    if table.memory_bytes > limit and head_rows >= 2 * shuffle_partitions(spark):
+        head = store(table.frame.orderBy(F.desc(frequency), on).limit(head_rows), "common-keys")
+        if head.memory_bytes <= limit:
+            rare = rows.join(F.broadcast(head.frame.select(on)), on, "left_anti")
+            return rows.join(F.broadcast(head.frame), on).unionByName(rare.join(table.frame.hint("merge"), on))
+    return lookup(rows, table, on)
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """The hints keep Spark from broadcasting the table after all, judging by the size of its compressed files."""
     salts = _salts_of_hot_keys(rows, keys)
     if not salts:
-        return rows.join(table, keys, how)
+        return rows.join(table.hint("merge"), keys, how)
     hot_keys = F.broadcast(small_table(rows.sparkSession, salts.items(), "_key_hash BIGINT, _salts INT"))
 
     def with_salt_counts(side: DataFrame) -> DataFrame:
@@ -43,7 +64,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
     salted_rows = with_salt_counts(rows).select(*rows.columns, own_salt.alias("_salt"))
     salted_table = with_salt_counts(table).select(*table.columns, every_salt.alias("_salt"))
-    return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
+    return salted_rows.join(salted_table.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:

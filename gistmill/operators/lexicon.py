@@ -4,15 +4,14 @@ import zlib
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill import schemas
 from gistmill.functions.strings import constant, lower_case, or_empty
-from gistmill.functions.text import kept_word
+from gistmill.functions.text import kept_word, plurals, singular
 from gistmill.operators.joins import lookup
-from gistmill.operators.regrouping import CELL, rewrite_word_by_word
+from gistmill.operators.regrouping import rewrite_tokens
 from gistmill.sources.scratch import Stored, store
 from gistmill.sources.tables import small_table
 
@@ -23,53 +22,63 @@ _ENTRIES_PER_BUCKET = 3
 _DROPPED = ""
 
 
-def english_stop_words(spark: SparkSession) -> DataFrame:
-    """The English stop list that ships with Spark ML, as a ``word`` table."""
-    words = StopWordsRemover.loadDefaultStopWords("english")
-    return small_table(spark, [(word,) for word in words], schemas.STOP_WORDS)
-
-
-def empty_dictionary(spark: SparkSession) -> DataFrame:
-    """A dictionary by which every token is its own lemma."""
-    return small_table(spark, [], schemas.DICTIONARY)
-
-
 def one_lemma_per_form(lemma_forms: DataFrame) -> DataFrame:
     """``(token, lemma)`` rows. Of a form's lemmas, the smallest after lower-casing wins, whatever its tag."""
-    readings = lemma_forms.where(F.col("lemma").isNotNull())
+    readings = lemma_forms.dropna(subset=["form", "lemma"])
     return readings.groupBy(F.col("form").alias("token")).agg(F.min(lower_case("lemma")).alias("lemma"))
 
 
 class Lexicon:
     """Turns tokens into the words of the data set: lemmas, without stop words, and with numbers masked.
 
+    A token that the dictionary lacks is its own lemma or, with ``plural_rules``, loses a regular plural ending.
+
     A lexicon of at most ``max_inline_entries`` tokens becomes a constant hash table in the query, so pages
     are lemmatized where they are read. A larger one is joined, and the pages are put together again.
     """
 
-    def __init__(self, lemma_forms: DataFrame, stop_words: DataFrame, max_inline_entries: int = MAX_INLINE_ENTRIES):
+    def __init__(
+        self,
+        lemma_forms: DataFrame,
+        stop_words: DataFrame,
+        *,
+        plural_rules: bool = False,
+        max_inline_entries: int = MAX_INLINE_ENTRIES,
+    ):
+        self._plural_rules = plural_rules
         self._max_inline_entries = max_inline_entries
-        stop_list = stop_words.where(F.col("word").isNotNull()).select("word").distinct()
-        stop_lemmas = stop_list.select(F.col("word").alias("lemma"), F.lit(True).alias("is_stop_word"))
-        # Any token that has no entry is its own lemma and no stop word.
+
+        word = F.col("word")
+        stop_list = stop_words.where(word.isNotNull()).select(word).distinct()
+        spellings = F.array_append(plurals(word), word) if plural_rules else F.array(word)
+        stop_tokens = stop_list.withColumn("token", F.explode(spellings)).groupBy("token").agg(F.min(word).alias("word"))
+        # Every token whose lemma is a stop word has an entry, so the others need no second lookup.
         self._entries = (
-            one_lemma_per_form(lemma_forms.where(F.col("form").isNotNull()))
-            .join(stop_list.withColumnRenamed("word", "token"), "token", "full")
-            .withColumn("lemma", F.coalesce("lemma", "token"))
-            .join(stop_lemmas, "lemma", "left")
-            .select("token", "lemma", F.coalesce("is_stop_word", F.lit(False)).alias("is_stop_word"))
+            one_lemma_per_form(lemma_forms)
+            .join(stop_tokens, "token", "full")
+            .select("token", F.coalesce("lemma", word).alias("lemma"))
+            .join(stop_list, F.col("lemma") == word, "left")
+            .select("token", "lemma", word.isNotNull().alias("is_stop_word"))
         )
 
+    @classmethod
+    def without_dictionary(cls, stop_words: DataFrame) -> "Lexicon":
+        """The word filter alone, for tokens that are lemmas already."""
+        return cls(small_table(stop_words.sparkSession, [], schemas.DICTIONARY), stop_words)
+
     def annotate(self, tokens: DataFrame) -> DataFrame:
         """Add ``lemma`` and ``is_stop_word`` to rows that have a ``token``."""
         return lookup(tokens, self._stored_entries, "token", "left").withColumns(
-            {"lemma": F.coalesce("lemma", "token"), "is_stop_word": F.coalesce("is_stop_word", F.lit(False))}
+            {
+                "lemma": F.coalesce("lemma", self._unlisted_lemma(F.col("token"))),
+                "is_stop_word": F.coalesce("is_stop_word", F.lit(False)),
+            }
         )
 
     def keep_words(self, frame: DataFrame, fields: Sequence[str]) -> DataFrame:
         """Replace each of the token list columns ``fields`` by the words that its tokens yield, in order."""
         if self._inline_buckets is None:
-            return rewrite_word_by_word(frame, fields, self._join_words)
+            return rewrite_tokens(frame, fields, self._with_words)
         return frame.withColumns({name: F.array_remove(F.transform(name, self._word_of), _DROPPED) for name in fields})
 
     @cached_property
@@ -83,7 +92,7 @@ class Lexicon:
         Spark searches a map from front to back, so one large map would cost a full scan for every token.
         """
         word = or_empty(kept_word(F.col("lemma"), F.col("is_stop_word")))
-        entries = self._entries.select("token", word).limit(self._max_inline_entries + 1).collect()
+        entries = self._entries.select("token", word).take(self._max_inline_entries + 1)
         characters = sum(len(token) + len(kept) for token, kept in entries)
         if len(entries) > self._max_inline_entries or characters > MAX_INLINE_CHARS:
             return None
@@ -95,8 +104,10 @@ class Lexicon:
     def _word_of(self, token: Column) -> Column:
         buckets, bucket_count = self._inline_buckets
         bucket = buckets[(F.crc32(token) % bucket_count).cast("int")]
-        return F.coalesce(bucket[token], kept_word(token, F.lit(False)), F.lit(_DROPPED))
+        return F.coalesce(bucket[token], kept_word(self._unlisted_lemma(token), F.lit(False)), F.lit(_DROPPED))
 
-    def _join_words(self, cells: DataFrame) -> DataFrame:
-        tokens = cells.select(*CELL, F.posexplode("value").alias("position", "token"))
+    def _with_words(self, tokens: DataFrame) -> DataFrame:
         return self.annotate(tokens).withColumn("word", kept_word(F.col("lemma"), F.col("is_stop_word")))
+
+    def _unlisted_lemma(self, token: Column) -> Column:
+        return F.coalesce(singular(token), token) if self._plural_rules else token

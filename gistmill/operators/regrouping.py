@@ -1,4 +1,4 @@
-"""Taking pages apart into one row per word, for work that needs joins, and putting them together again."""
+"""Taking pages apart into one row per token, for work that needs a join, and putting them together again."""
 
 from collections.abc import Callable, Sequence
 
@@ -7,28 +7,24 @@ from pyspark.sql import functions as F
 
 from gistmill.sources.scratch import store
 
-# The columns that identify one field of one row.
-CELL = ("row_key", "field")
 
+def rewrite_tokens(frame: DataFrame, fields: Sequence[str], add_words: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace the tokens in the list columns ``fields`` by words, keeping their order.
 
-def rewrite_word_by_word(
-    frame: DataFrame, fields: Sequence[str], to_words: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Replace each of ``fields`` by a list of words.
-
-    ``to_words`` gets ``(*CELL, value)`` rows and returns ``(*CELL, position, word)`` rows; null words are left
-    out. A group is always a single row of ``frame``, so none can grow beyond what a row already held.
+    ``add_words`` adds a ``word`` to rows that have a ``token``; null words are left out. A group is always
+    a single row of ``frame``, so none can grow beyond what a row already held.
     """
     # Ids may repeat, so rows get keys of their own. Storing them keeps the keys fixed when a task is retried.
     keyed = store(frame.withColumn("row_key", F.monotonically_increasing_id()), "keyed-pages").frame
-    cells = keyed.select("row_key", F.posexplode(F.array(*fields)).alias("field", "value"))
+    lists = keyed.select("row_key", F.posexplode(F.array(*fields)).alias("field", "tokens"))
+    tokens = lists.select("row_key", "field", F.posexplode("tokens").alias("position", "token"))
 
     def words_of_field(number: int) -> Column:
         placed = F.when(F.col("field") == number, F.struct("position", "word"))
         return F.sort_array(F.collect_list(placed))["word"]
 
     rebuilt = (
-        to_words(cells)
+        add_words(tokens)
         .where(F.col("word").isNotNull())
         .groupBy("row_key")
         .agg(*(words_of_field(number).alias(name) for number, name in enumerate(fields)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.functions.token_lists import ngram_keys, ngrams, page_tokens, paired_tally, present, tally
-from gistmill.operators.joins import lookup
+from gistmill.operators.joins import lookup, lookup_by_frequency
 from gistmill.operators.ordering import top_per_group
 from gistmill.schemas import TEXT_FIELDS
 from gistmill.sources.scratch import Stored, store
@@ -33,7 +33,7 @@ def word_rarities(token_pages: DataFrame) -> Stored:
 
 def top_keywords(token_pages: DataFrame, limit: int = 10) -> DataFrame:
     """Each page's words with the highest product of count and rarity."""
-    weighted = lookup(term_counts(token_pages), word_rarities(token_pages), "word")
+    weighted = lookup_by_frequency(term_counts(token_pages), word_rarities(token_pages), "word", "pages")
     scored = weighted.select(
         "id",
         "word",

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from gistmill import schemas
 from gistmill.learning.language_model import LanguageModel
+from gistmill.operators.english import english_lexicon, english_stop_words
 from gistmill.operators.extraction import extract_articles
-from gistmill.operators.lexicon import Lexicon, empty_dictionary, english_stop_words
+from gistmill.operators.lexicon import Lexicon
 from gistmill.operators.preprocessing import preprocess
 from gistmill.operators.vocabulary import article_word_counts, joined_word_counts, word_counts
 from gistmill.plans import publishing
@@ -118,5 +119,6 @@ class _Run:
     @cached_property
     def _lexicon(self) -> Lexicon:
         path = self._settings.dictionary_path
-        forms = read_checked(self._spark, path, schemas.DICTIONARY) if path else empty_dictionary(self._spark)
-        return Lexicon(forms, self._stop_words)
+        if not path:
+            return english_lexicon(self._stop_words)
+        return Lexicon(read_checked(self._spark, path, schemas.DICTIONARY), self._stop_words)

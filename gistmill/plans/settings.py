@@ -45,7 +45,7 @@ class Settings:
     """What a dump run reads and writes. An output without a name is neither computed nor written.
 
     Lemmas come from a Parquet dictionary of ``(form, lemma)`` or from a saved language model; with neither,
-    tokens stay as they are. Without a Parquet ``(word)`` stop list, Spark's English one is used.
+    from the built-in English rules. Without a Parquet ``(word)`` stop list, Spark's English one is used.
     """
 
     input_path: str

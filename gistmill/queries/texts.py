@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gistmill import schemas
 from gistmill.functions.lengths import text_measures
 from gistmill.operators import preprocessing, statistics
+from gistmill.operators.english import english_lexicon, english_stop_words
 from gistmill.operators.extraction import replace_newlines
 from gistmill.operators.validation import broken_rules
 from gistmill.operators.vocabulary import word_counts_by_language
@@ -34,6 +35,11 @@ def preprocess_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return preprocessing.preprocess(_articles(spark, data_dir), read_lexicon(spark, data_dir))
 
 
+def english_token_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same preprocessing with nothing but built-in English: irregular forms, plural rules, Spark's stop list."""
+    return preprocessing.preprocess(_articles(spark, data_dir), english_lexicon(english_stop_words(spark)))
+
+
 def corpus_lemma_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lemma for every distinct token and where it came from, as material for extending the dictionary."""
     return preprocessing.propose_lemmas(_articles(spark, data_dir), read_table(spark, data_dir, "lemma_forms"))

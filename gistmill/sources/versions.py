@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gistmill.sources import filesystem, outputs
 
+# Named like partitions, the folders of an appending stream can also be read as one plain Parquet table.
+_PREFIX = "version="
+
 
 class Versions:
     """The numbered subfolders of one folder."""
@@ -20,7 +23,7 @@ class Versions:
 
     def path(self, number: int) -> str:
         """Where the version with this number lies."""
-        return filesystem.join(self.folder, f"{number:012d}")
+        return filesystem.join(self.folder, f"{_PREFIX}{number}")
 
     def numbers(self, after: int | None = None) -> list[int]:
         """The numbers of the complete versions in rising order, optionally only those after a given one."""
@@ -62,7 +65,8 @@ class Versions:
         return self.read([] if latest is None else [latest], schema)
 
     def _started(self) -> list[int]:
-        return [int(name) for name in filesystem.child_names(self.spark, self.folder) if name.isdecimal()]
+        names = filesystem.child_names(self.spark, self.folder)
+        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
     def _is_complete(self, number: int) -> bool:
         return outputs.is_complete(self.spark, self.path(number))

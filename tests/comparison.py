@@ -1,6 +1,8 @@
 """Comparing a DataFrame with the result of DuckDB SQL over the same tables."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -30,6 +32,13 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str | Path) -> None
         assert all(map(_same_value, ours, theirs)), f"{ours!r:.2000} != {theirs!r:.2000}"
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):

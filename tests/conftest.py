@@ -30,12 +30,15 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
     before = {}
 
     def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, str(value))
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
@@ -49,12 +52,6 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def corpus_dir() -> str:
-    """Tables large enough to judge what a model has learned."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
-
-
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
@@ -65,6 +62,11 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["odd", "empty"])
+def small_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture(params=["sample", "odd", "empty"])
 def any_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")

@@ -29,6 +29,11 @@ def article_page(page_id: int, lead: str, body: str = "Body.") -> str:
     return page(page_id, f"Page {page_id}", f"{lead}\n== Section ==\n{body}")
 
 
+def dump_text(pages: Iterable[str]) -> str:
+    """A whole dump file."""
+    return "\n".join(["<mediawiki>", "<siteinfo><sitename>Test</sitename></siteinfo>", *pages, "</mediawiki>"])
+
+
 def edit(edit_id: int, page_id: int, minute: int, lead: str | None) -> tuple:
     """A row of the edit feed that gives a page this lead, or deletes the page."""
     edited_at = FEED_START + timedelta(minutes=minute)
@@ -64,6 +69,11 @@ def token_lists(data_dir: str) -> dict[int, dict[str, list[str]]]:
     }
 
 
+def file_states(folder: Path) -> dict[Path, tuple[int, int]]:
+    """The size and the time of the last change of everything below a folder."""
+    return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in folder.rglob("*")}
+
+
 def sorted_rows(result: DataFrame) -> list[tuple]:
     """The rows as tuples in ascending order, nulls first."""
     return sorted(map(tuple, result.collect()), key=lambda row: [(value is not None, value) for value in row])
@@ -80,4 +90,5 @@ def evaluate(
 
 def assert_maps(spark: SparkSession, function: Callable[[Column], Column], cases: dict) -> None:
     """Require a function of a string column to turn each key into its value."""
-    assert dict(zip(cases, evaluate(spark, function, cases))) == cases
+    results = zip(cases, evaluate(spark, function, cases), strict=True)
+    assert not [(text, result, cases[text]) for text, result in results if result != cases[text]]
