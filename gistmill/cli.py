@@ -11,6 +11,9 @@ from gistmill.plans.settings import Settings, SettingsError
 from gistmill.session import build_session
 from gistmill.sources.tables import SchemaMismatchError
 
+# Mistakes in settings, paths or tables, which deserve a message rather than a stack trace.
+USAGE_ERRORS = (SettingsError, SchemaMismatchError, FileExistsError, FileNotFoundError, AnalysisException)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that a properties file describes, print its report, and return the exit status."""
@@ -26,7 +29,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
         settings = Settings.load(options.settings)
         spark = build_session(settings.master, settings.spark_options)
         print(run_dump(spark, settings, resume=options.resume))
-    except (SettingsError, SchemaMismatchError, FileExistsError, FileNotFoundError, AnalysisException) as problem:
-        print(f"gistmill: {problem}", file=sys.stderr)
-        return 1
+    except USAGE_ERRORS as problem:
+        return complain(parser, problem)
     return 0
+
+
+def complain(parser: argparse.ArgumentParser, problem: Exception) -> int:
+    """Tell the user what went wrong, and return the exit status for it."""
+    print(f"{parser.prog}: {problem}", file=sys.stderr)
+    return 1

@@ -1,4 +1,4 @@
-"""Following chains of pointers to their ends, in a number of steps logarithmic in the longest chain."""
+"""Following chains of pointers to their ends, in a number of passes logarithmic in the longest chain."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,32 +6,37 @@ from pyspark.sql import functions as F
 from gistmill.operators.joins import lookup
 from gistmill.sources.scratch import Stored, store
 
+# A jump through a broadcast table needs no shuffle, so one pass may as well take several.
+_JUMPS_PER_BROADCAST = 5
+
 
 def follow_pointers(pointers: DataFrame) -> Stored:
     """Turn ``(node, target)`` rows, one per node, into ``(node, target, hops, arrived)``.
 
     A node has ``arrived`` if its chain ends, after ``hops`` steps, at a ``target`` that is null or has no
     pointer itself. Every other node leads into a loop. Each pass lets the open nodes take over their target's
-    progress, which doubles the distance covered. If a pass brings no node to an end, no later one can.
+    progress, which at least doubles the distance covered. If a pass brings no node to an end, no later one can.
     """
     state = _store_progress(pointers.withColumns({"hops": F.lit(1).cast("bigint"), "arrived": F.lit(False)}))
     open_before = None
     while state.metrics["open"] not in (0, open_before):
         open_before = state.metrics["open"]
-        state = _store_progress(_jump(state))
+        ahead = state.narrowed(F.col("node").alias("target"), F.struct("target", "hops", "arrived").alias("ahead"))
+        moving = state.frame.where(~F.col("arrived"))
+        for _ in range(_JUMPS_PER_BROADCAST if ahead.fits_broadcast else 1):
+            moving = _jump(moving, ahead)
+        state = _store_progress(state.frame.where("arrived").unionByName(moving))
     return state
 
 
-def _jump(state: Stored) -> DataFrame:
-    ahead = state.narrowed(F.col("node").alias("target"), F.struct("target", "hops", "arrived").alias("ahead"))
+def _jump(moving: DataFrame, ahead: Stored) -> DataFrame:
     at_end = F.col("ahead").isNull()
-    advanced = lookup(state.frame.where(~F.col("arrived")), ahead, "target", "left").select(
+    return lookup(moving, ahead, "target", "left").select(
         "node",
         F.when(at_end, F.col("target")).otherwise(F.col("ahead.target")).alias("target"),
         (F.col("hops") + F.coalesce("ahead.hops", F.lit(0))).alias("hops"),
         (at_end | F.col("ahead.arrived")).alias("arrived"),
     )
-    return state.frame.where("arrived").unionByName(advanced)
 
 
 def _store_progress(state: DataFrame) -> Stored:

@@ -17,7 +17,8 @@ from gistmill.sources.scratch import store
 
 # Raising context counts to this power keeps rare contexts from dominating the mutual information.
 _CONTEXT_SMOOTHING = 0.75
-_OWN_CONTEXT_COLUMNS = 1 << 15
+# A few thousand frequent contexts carry nearly all that a short vector can hold; the others share columns.
+_OWN_CONTEXT_COLUMNS = 1 << 13
 _PASSES = 3
 
 

@@ -53,7 +53,9 @@ def file_yields(records: DataFrame) -> DataFrame:
         in_file_and_total.unionByName(nothing, allowMissingColumns=True)
         .groupBy("dump_file")
         .agg(F.count_distinct("id").alias("distinct_ids"), *(F.sum(name).alias(name) for name in sums))
-        .select("dump_file", "record_count", "raw_chars", "article_count", "distinct_ids", "summary_chars", "body_chars")
+        .select(
+            "dump_file", "record_count", "raw_chars", "article_count", "distinct_ids", "summary_chars", "body_chars"
+        )
     )
 
 

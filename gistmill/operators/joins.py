@@ -26,7 +26,7 @@ def lookup(rows: DataFrame, table: DataFrame | Stored, on: str | Sequence[str],
     """
     keys = [on] if isinstance(on, str) else list(on)
     stored = table if isinstance(table, Stored) else store(table, "lookup")
-    if stored.memory_bytes <= broadcast_limit(rows.sparkSession):
+    if stored.fits_broadcast:
         return rows.join(F.broadcast(stored.frame), keys, how)
     return _salted_join(rows, stored.frame, keys, how)
 
@@ -38,11 +38,10 @@ def lookup_by_frequency(rows: DataFrame, table: Stored, on: str, frequency: str)
     those cover nearly all rows. The rest, which holds no hot key, is read in a second pass and alone is shuffled.
     """
     spark = rows.sparkSession
-    limit = broadcast_limit(spark)
-    head_rows = int(_HEAD_FILL * table.rows * limit / max(table.memory_bytes, 1))
-    if table.memory_bytes > limit and head_rows >= 2 * shuffle_partitions(spark):
+    head_rows = int(_HEAD_FILL * table.rows * broadcast_limit(spark) / max(table.memory_bytes, 1))
+    if not table.fits_broadcast and head_rows >= 2 * shuffle_partitions(spark):
         head = store(table.frame.orderBy(F.desc(frequency), on).limit(head_rows), "common-keys")
-        if head.memory_bytes <= limit:
+        if head.fits_broadcast:
             rare = rows.join(F.broadcast(head.frame.select(on)), on, "left_anti")
             return rows.join(F.broadcast(head.frame), on).unionByName(rare.join(table.frame.hint("merge"), on))
     return lookup(rows, table, on)

@@ -51,7 +51,9 @@ class Lexicon:
         word = F.col("word")
         stop_list = stop_words.where(word.isNotNull()).select(word).distinct()
         spellings = F.array_append(plurals(word), word) if plural_rules else F.array(word)
-        stop_tokens = stop_list.withColumn("token", F.explode(spellings)).groupBy("token").agg(F.min(word).alias("word"))
+        stop_tokens = (
+            stop_list.withColumn("token", F.explode(spellings)).groupBy("token").agg(F.min(word).alias("word"))
+        )
         # Every token whose lemma is a stop word has an entry, so the others need no second lookup.
         self._entries = (
             one_lemma_per_form(lemma_forms)

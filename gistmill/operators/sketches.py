@@ -60,7 +60,8 @@ def frequent_words(token_pages: DataFrame, min_share: float = 0.001, tolerance:
     """
     reported_share = min_share - tolerance
     tracked = math.ceil(_ERROR_PER_TRACKED_ITEM / tolerance)
-    top = F.call_function("approx_top_k", F.col("word"), F.lit(math.ceil(1 / (reported_share - tolerance))), F.lit(tracked))
+    most_reported = math.ceil(1 / (reported_share - tolerance))
+    top = F.call_function("approx_top_k", F.col("word"), F.lit(most_reported), F.lit(tracked))
     return (
         all_words(token_pages)
         .agg(top.alias("top"), F.count("*").alias("total_tokens"))

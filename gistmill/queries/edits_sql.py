@@ -44,7 +44,8 @@ FROM {vocabulary("articles")} earlier FULL JOIN {vocabulary(f"({UPSERT_ARTICLES}
 
 SUMMARY_HISTORY = f"""
 WITH states AS (
-         SELECT id AS page_id, edit_id, edited_at, CASE WHEN is_article THEN summary END AS summary FROM {JUDGED_EDITS}),
+         SELECT id AS page_id, edit_id, edited_at, CASE WHEN is_article THEN summary END AS summary
+         FROM {JUDGED_EDITS}),
      marked AS (
          SELECT *, lead(edited_at) OVER page AS next_edited_at,
                 row_number() OVER page - row_number() OVER same_summary AS run

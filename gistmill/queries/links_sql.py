@@ -113,7 +113,8 @@ LINK_HOPS = f"""
 WITH RECURSIVE
     edges AS MATERIALIZED ({LINK_EDGES}),
     hub AS MATERIALIZED (
-        SELECT id FROM articles LEFT JOIN edges ON id = target_id GROUP BY id ORDER BY count(source_id) DESC, id LIMIT 1),
+        SELECT id FROM articles LEFT JOIN edges ON id = target_id
+        GROUP BY id ORDER BY count(source_id) DESC, id LIMIT 1),
     routes(id, hops, next_id) USING KEY (id) AS (
         SELECT id, 0, NULL::BIGINT FROM hub
         UNION ALL

@@ -66,7 +66,8 @@ _TITLE = _decoded(_first("<title>(.*?)</title>"))
 _REDIRECT_TITLE = _decoded(_first('<redirect title="([^"]*)"'))
 _TIMESTAMP = _first("<timestamp>(.*?)</timestamp>")
 _REVISED_AT = f"""try_strptime(
-    regexp_extract({_TIMESTAMP}, '^[0-9]{{4}}(-[0-9][0-9]){{2}}T[0-9][0-9](:[0-9][0-9]){{2}}Z$'), '%Y-%m-%dT%H:%M:%SZ')"""
+    regexp_extract({_TIMESTAMP}, '^[0-9]{{4}}(-[0-9][0-9]){{2}}T[0-9][0-9](:[0-9][0-9]){{2}}Z$'),
+    '%Y-%m-%dT%H:%M:%SZ')"""
 _LINE_KIND = """CASE
     WHEN line = '' THEN 'empty'
     WHEN starts_with(line, 'File:') THEN 'file'
@@ -151,7 +152,8 @@ GROUP BY ROLLUP (dump_file)
 _MARKERS = "['{{', '}}', '{|', '|}', '[[', ']]', '<ref', '<!--', '&nbsp;']"
 
 MARKUP_RESIDUE = f"""
-WITH texts AS (SELECT id, unnest(['summary', 'body']) AS field, unnest([summary, body]) AS text FROM ({EXTRACT_ARTICLES})),
+WITH texts AS (SELECT id, unnest(['summary', 'body']) AS field, unnest([summary, body]) AS text
+               FROM ({EXTRACT_ARTICLES})),
      wanted AS (SELECT field, unnest({_MARKERS}) AS marker FROM (VALUES ('summary'), ('body')) fields(field))
 SELECT wanted.field, marker, count(id) AS article_count,
        coalesce(sum(len(string_split(text, marker)) - 1), 0)::BIGINT AS occurrences, min(id) AS smallest_id

@@ -14,9 +14,10 @@ DEFAULT_OPTIONS = {
 }
 
 
-def build_session(master: str, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session on ``master``; ``options`` win over the defaults."""
-    return SparkSession.builder.master(master).config(map={**DEFAULT_OPTIONS, **(options or {})}).getOrCreate()
+def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session on ``master``, or on the one Spark is set up for; ``options`` win over the defaults."""
+    builder = SparkSession.builder.config(map={**DEFAULT_OPTIONS, **(options or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def broadcast_limit(spark: SparkSession) -> int:

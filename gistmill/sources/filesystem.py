@@ -1,6 +1,8 @@
 """Path operations on any file system that the session's Hadoop configuration can reach."""
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from pathlib import Path
 
 from pyspark import SparkContext
@@ -12,10 +14,10 @@ def join(base: str, *names: str) -> str:
     return "/".join([base.removesuffix("/"), *names])
 
 
-def sibling(spark: SparkSession, path: str, template: str) -> str:
-    """A path beside ``path``, named by putting the name of ``path`` into ``template``."""
+def split(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The folder in which the path lies, and its name there."""
     system, location = _resolve(spark, path)
-    return join(system.makeQualified(location).getParent().toString(), template.format(location.getName()))
+    return system.makeQualified(location).getParent().toString(), location.getName()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -85,19 +87,28 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this run created."""
-    system, location = _resolve(spark, path)
-    system.delete(location, True)
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder in ``parent``, removed again at the end of the block."""
+    system, created = _new_folder(spark, parent, ".writing")
+    try:
+        yield created.toString()
+    finally:
+        system.delete(created, True)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application exits."""
-    system, location = _resolve(spark, path)
-    if system.exists(location):
-        raise FileExistsError(f"{path} already exists")
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """A new folder in ``parent``, removed again when the application exits."""
+    system, created = _new_folder(spark, parent, "gistmill")
+    system.deleteOnExit(created)
+    return created.toString()
+
+
+def _new_folder(spark: SparkSession, parent: str, prefix: str):
+    system, location = _resolve(spark, join(parent, f"{prefix}-{uuid.uuid4().hex}"))
+    if system.exists(location) or not system.mkdirs(location):
+        raise OSError(f"could not create a new folder in {parent}")
+    return system, location
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -31,7 +31,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def set_aside(spark: SparkSession, path: str) -> None:
     """Free the path of an unfinished output. What lay there is kept under a name that Spark's readers skip."""
     if filesystem.exists(spark, path):
-        filesystem.rename(spark, path, _hidden_sibling(spark, path, "unfinished"))
+        parent, name = filesystem.split(spark, path)
+        filesystem.rename(spark, path, filesystem.join(parent, f".{name}.unfinished-{uuid.uuid4().hex[:12]}"))
 
 
 def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -48,13 +49,12 @@ def write_vocabulary(counts: DataFrame, path: str) -> None:
     """
     spark = counts.sparkSession
     require_absent(spark, path)
-    staging = _hidden_sibling(spark, path, "writing")
-    try:
+    parent, _ = filesystem.split(spark, path)
+    with filesystem.temporary_folder(spark, parent) as folder:
+        staging = filesystem.join(folder, "lines")
         counts.select(F.concat_ws("\t", "word", "count")).repartition(1).write.text(staging, compression="none")
         (part,) = [name for name in filesystem.child_names(spark, staging) if name.startswith("part-")]
         filesystem.rename(spark, filesystem.join(staging, part), path)
-    finally:
-        filesystem.delete(spark, staging)
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
@@ -62,8 +62,3 @@ def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
     count = F.substring_index("value", "\t", -1)
     word = F.left("value", F.length("value") - F.length(count) - 1)
     return spark.read.text(path, lineSep="\n").select(word.alias("word"), count.cast("bigint").alias("count"))
-
-
-def _hidden_sibling(spark: SparkSession, path: str, state: str) -> str:
-    # Spark hides names that start with a dot even when they contain the "=" of a partition folder.
-    return filesystem.sibling(spark, path, f".{{}}.{state}-{uuid.uuid4().hex[:12]}")

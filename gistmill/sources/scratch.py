@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
+from gistmill.session import broadcast_limit
 from gistmill.sources import filesystem
 
 _SLOT_BYTES = 8
@@ -29,6 +30,11 @@ class Stored:
     memory_bytes: int
     metrics: dict[str, Any]
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the measured size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+        return self.memory_bytes <= broadcast_limit(self.frame.sparkSession)
+
     def narrowed(self, *columns: Column | str) -> "Stored":
         """Some of the columns, perhaps renamed. The measured size remains an upper bound."""
         return replace(self, frame=self.frame.select(*columns))
@@ -38,9 +44,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach, and that lasts until the application exits."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
-        folder = filesystem.join(shared_folder(spark), f"gistmill-{uuid.uuid4().hex}")
-        filesystem.make_temporary_folder(spark, folder)
-        _application_folders[application] = folder
+        _application_folders[application] = filesystem.folder_until_exit(spark, shared_folder(spark))
     return filesystem.join(_application_folders[application], f"{label}-{uuid.uuid4().hex[:12]}")
 
 

@@ -4,12 +4,13 @@ import bz2
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from gistmill import cli
+from gistmill import cli, schemas
 from gistmill.plans.dump_run import measure_outputs, read_output, run_dump
 from gistmill.plans.settings import LEMMATIZED, REGULAR, VOCABULARY, Settings
-from tests.samples import article_page, dump_text, file_states, page, sorted_rows
+from tests.samples import arrow_table, article_page, dump_text, file_states, page, sorted_rows
 
 EXPECTED = {
     REGULAR: [
@@ -88,7 +89,8 @@ def test_a_resumed_run_completes_the_outputs_without_the_dump(spark, settings):
     run_dump(spark, only(settings, REGULAR))
     regular, lemmatized = Path(settings.output_paths[REGULAR]), Path(settings.output_paths[LEMMATIZED])
     lemmatized.mkdir()
-    (lemmatized / "part-00000.parquet").write_bytes(b"PAR1")
+    pq.write_table(arrow_table(EXPECTED[LEMMATIZED][:1], schemas.LEMMATIZED_PAGES), lemmatized / "part-0.parquet")
+    (lemmatized / "part-1.parquet").write_bytes(b"PAR1")
     finished = file_states(regular)
 
     without_dump = replace(settings, input_path=f"{settings.input_path}-gone")

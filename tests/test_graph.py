@@ -24,7 +24,9 @@ def write_graph(folder: Path, size: int, edges: Iterable[tuple[int, int]]) -> st
     return write_tables(folder, articles=[(node, f"Page {node}", "", "", targets[node]) for node in range(size)])
 
 
-def test_pointers_are_followed_through_long_chains_and_into_loops(spark):
+@pytest.mark.parametrize("broadcast_limit", ["1m", "-1"])
+def test_pointers_are_followed_through_long_chains_and_into_loops(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     chain = list(pairwise(range(101)))
     looping = [(200, 200), (201, 202), (202, 203), (203, 201), (204, 201)]
     pointers = frame(spark, [*chain, *looping, (300, None), (301, 300)], "node BIGINT, target BIGINT")
@@ -63,7 +65,8 @@ def test_relatives_are_exact_however_long_lists_are_handled(spark, tmp_path, mas
     chance = random.Random(mask_bits)
     lists = [chance.sample(range(150), chance.choice([1, 2, 3, 6, 6, 6, 9, 9, 9, 120])) for _ in range(130)]
     lists += chance.choices(lists, k=20)
-    data_dir = write_graph(tmp_path, 300, [(100 + at, target) for at, targets in enumerate(lists) for target in targets])
+    edges = [(source, target) for source, targets in enumerate(lists, start=100) for target in targets]
+    data_dir = write_graph(tmp_path, 300, edges)
     relatives = closest_relatives(links.link_edges(spark, data_dir), tile_size=4, mask_bits=mask_bits)
     assert_matches_sql(relatives, links_sql.RELATED_ARTICLES, data_dir)
 

@@ -24,7 +24,8 @@ TREEBANK = (
 
 @pytest.fixture(scope="module")
 def model_folder(spark, tmp_path_factory) -> str:
-    sentences = [(at, "train", [tuple(word.split("/")) for word in text.split()]) for at, text in enumerate(TREEBANK * 3)]
+    annotated = [[tuple(word.split("/")) for word in sentence.split()] for sentence in TREEBANK * 3]
+    sentences = [(number, "train", tokens) for number, tokens in enumerate(annotated)]
     dictionary = frame(spark, [("mice", "Mouse", "NOUN")], schemas.LEMMA_FORMS)
     folder = str(tmp_path_factory.mktemp("models") / "english")
     LanguageModel.train(frame(spark, sentences, schemas.TAGGED_SENTENCES), dictionary).save(folder)
@@ -38,7 +39,8 @@ def by_place(rows: list, column: str) -> dict[tuple[int, int], str]:
 def test_the_tagger_beats_the_most_frequent_tag(spark, sample_dir):
     training, held_out = split_tokens(sample_dir)
     predicted = by_place(models.pos_tagging(spark, sample_dir).collect(), "predicted_tag")
-    assert errors(predicted, held_out, "pos_tag") < errors(most_frequent_tags(training, held_out), held_out, "pos_tag") / 2
+    baseline = most_frequent_tags(training, held_out)
+    assert errors(predicted, held_out, "pos_tag") < errors(baseline, held_out, "pos_tag") / 2
 
 
 def test_lemmas_by_context_beat_the_dictionary(spark, sample_dir):

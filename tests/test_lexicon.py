@@ -21,7 +21,7 @@ def words_of(spark, lexicon: Lexicon, text: str) -> str:
 
 
 def small_lexicon(spark, **options) -> Lexicon:
-    forms = [("was", "be"), ("saw", "see"), ("saw", "Saw"), ("went", None), ("oxen", "ox"), ("one", "1"), ("axe", "adze")]
+    forms = [("was", "be"), ("saw", "see"), ("saw", "Saw"), ("went", None), ("oxen", "ox"), ("one", "1")]
     stop_words = frame(spark, [("be",), ("other",), ("does",), (None,)], schemas.STOP_WORDS)
     return Lexicon(frame(spark, forms, schemas.DICTIONARY), stop_words, **options)
 

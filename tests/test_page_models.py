@@ -67,7 +67,9 @@ def test_every_page_with_tokens_gets_a_described_topic(spark, small_dir):
     assert [row[:2] for row in rows] == sorted((page, len(words)) for page, words in tokens.items() if words)
     described = {(topic, tuple(words)) for _, _, topic, words in rows}
     assert len(described) == len(dict(described))
-    assert all(0 <= topic < 10 and len(words) == len(vocabulary.intersection(words)) == 10 for topic, words in described)
+    for topic, words in described:
+        assert 0 <= topic < 10
+        assert len(words) == len(vocabulary.intersection(words)) == 10
 
 
 def test_a_single_page_has_a_topic(spark, tmp_path):

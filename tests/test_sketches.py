@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -55,7 +56,7 @@ def test_frequent_words(spark, data_dir):
 def test_length_quantiles(spark, data_dir):
     articles = read_rows(data_dir, "articles")
     rows = sorted_rows(texts.approx_length_quantiles(spark, data_dir))
-    assert [row[:3] for row in rows] == [(name, at, len(articles)) for name in sorted(TEXT_FIELDS) for at in PERCENT_POINTS]
+    assert [row[:3] for row in rows] == sorted(product(TEXT_FIELDS, PERCENT_POINTS, [len(articles)]))
     for field, point, count, length in rows:
         if not articles:
             assert length is None

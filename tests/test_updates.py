@@ -63,6 +63,7 @@ def test_a_refresh_moves_counts_and_removes_words_that_reach_zero(spark, vocabul
 
 def test_runs_of_a_much_edited_page_are_joined_across_slices(spark, tmp_path, configure):
     leads = ["a"] * 90 + ["b", None, "b"] + [None] * 50 + ["a", "b"] * 20 + ["a"] * 60
-    data_dir = write_tables(tmp_path, page_edits=[edit(number, 1, number // 3, lead) for number, lead in enumerate(leads)])
+    page_edits = [edit(number, 1, number // 3, lead) for number, lead in enumerate(leads)]
+    data_dir = write_tables(tmp_path, page_edits=page_edits)
     configure("spark.sql.shuffle.partitions", 17)
     assert_matches_sql(edits.summary_history(spark, data_dir), edits_sql.SUMMARY_HISTORY, data_dir)
