@@ -1,22 +1,34 @@
 """Wikitext: where its lead ends, how it becomes plain text, and which plain lines are prose."""
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gistmill.functions.strings import contains_any, count_occurrences, let, or_empty, replace_literals, trim_controls
+from gistmill.functions.strings import constant, contains_any, or_empty, replace_literals, trim_controls
 
 
 class Rule(NamedTuple):
     """Replace every match of ``pattern``. Each match holds one of the ``markers``, so other texts are skipped."""
 
-    name: str
     markers: Sequence[str]
     pattern: str
     replacement: str = ""
 
+    @classmethod
+    def enclosed(cls, marker: str, opening: str, rest: str, *, unclosed: str) -> "Rule":
+        """Replace ``opening`` and ``rest`` by the groups of ``rest``, if it has any.
+
+        Where ``rest`` fails, it would fail again at every opening within ``unclosed``. That stretch is put back
+        as it is, which keeps the time linear for a page with thousands of openings that nothing closes.
+        """
+        # The second branch must never fail: Java would carry its captured opening over to the next match.
+        pattern = f"(?s){opening}(?:{rest}|(?<=({opening}))({unclosed}|))"
+        groups = range(1, re.compile(rest).groups + 3)
+        return cls([marker], pattern, "".join(f"${group}" for group in groups))
+
 
 HEADING_START = "\n=="
 
@@ -32,27 +44,25 @@ LINE_PUNCTUATION = (".", "|", ":", "*")
 LINE_LETTERS = "[a-zA-Z]"
 
 _HEADING_LINE = r"(?md)^==.*==[ \t]*$"
-_MEDIA = Rule("media", ["[[File:", "[[Image:", "[[Category:"], r"\[\[(?:File|Image|Category):[^\[\]]*\]\]")
-
-_RULES_BEFORE_TEMPLATES = (
-    Rule("comment", ["<!--"], r"(?s)<!--.*?-->"),
-    Rule("reused footnote", ["/>"], r"<ref[^>]*/>"),
-    Rule("footnote", ["</ref>"], r"(?s)<ref[^>]*>.*?</ref>"),
-    Rule("footer", [HEADING_START], rf"(?s)\n==+\s*(?:{'|'.join(FOOTER_HEADINGS)})\s*==.*"),
-)
-_RULES_AFTER_TEMPLATES = (
-    _MEDIA,
-    Rule("link", ["[["], r"\[\[(?:[^\[\]|]*\|)?([^\[\]|]*)\]\]", "$1"),
-    # A picture whose caption held a link matches only now that the link is unwrapped.
-    _MEDIA,
-    Rule("labelled web link", ["[http"], r"\[https?://[^\s\]]+\s+([^\]]*)\]", "$1"),
-    Rule("bare web link", ["[http"], r"\[https?://[^\]]*\]"),
-    Rule("heading line", ["=="], _HEADING_LINE),
-    Rule("emphasis", ["''"], r"'{2,}"),
-    Rule("tag", ["<"], r"<[^>]+>"),
-)
+
+_COMMENTS = Rule.enclosed("<!--", "<!--", ".*?-->", unclosed=".*")
+_REUSED_FOOTNOTES = Rule.enclosed("/>", "<ref", "[^>]*/>", unclosed="[^>]*")
+_FOOTNOTES = Rule.enclosed("</ref>", "<ref", "[^>]*>.*?</ref>", unclosed=".*")
+_FOOTER = Rule([HEADING_START], rf"(?s)\n==+\s*(?:{'|'.join(FOOTER_HEADINGS)})\s*==.*")
+_MEDIA = Rule(["[[File:", "[[Image:", "[[Category:"], r"\[\[(?:File|Image|Category):[^\[\]]*\]\]")
+_LINKS = Rule(["[["], r"\[\[(?:[^\[\]|]*\|)?([^\[\]|]*)\]\]", "$1")
+_LABELLED_WEB_LINKS = Rule.enclosed("[http", r"\[https?://", r"[^\s\]]++\s++([^\]]*)\]", unclosed=r"[^\s\]][^\]]*")
+_BARE_WEB_LINKS = Rule.enclosed("[http", r"\[https?://", r"[^\]]*\]", unclosed=r"[^\]]*")
+_HEADINGS = Rule(["=="], _HEADING_LINE)
+_EMPHASIS = Rule(["''"], "'{2,}")
+_TAGS = Rule.enclosed("<", "<", "[^>]+>", unclosed="[^>]*")
+
+_RULES_BEFORE_TEMPLATES = (_COMMENTS, _REUSED_FOOTNOTES, _FOOTNOTES, _FOOTER)
+# A picture whose caption holds a link matches only once that link is unwrapped, so media come twice.
+_RULES_AFTER_TEMPLATES = (_MEDIA, _LINKS, _MEDIA, _LABELLED_WEB_LINKS, _BARE_WEB_LINKS, _HEADINGS, _EMPHASIS, _TAGS)
 
 _TEMPLATE_LEVELS_PER_PASS = 4
+_TEMPLATE_PASS_BUDGETS = (2, 2**5, 2**10, 2**15, 2**30)
 
 # Only in a text with one of these can a table end up between two more braces and pass for a template, so that
 # the order of deletion shows in the result.
@@ -79,7 +89,7 @@ def plain_text(escaped_wikitext: Column) -> Column:
     """Reduce XML-escaped wikitext to trimmed plain text. Unbalanced markup stays; null gives the empty string."""
     text = replace_literals(or_empty(escaped_wikitext), MARKUP_ENTITIES)
     text = _apply_rules(text, _RULES_BEFORE_TEMPLATES)
-    text = let(text, _without_templates)
+    text = _without_templates(text)
     return trim_controls(_apply_rules(text, _RULES_AFTER_TEMPLATES))
 
 
@@ -118,24 +128,28 @@ def _apply_rules(text: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _without_templates(text: Column) -> Column:
-    """Delete templates and tables from the inside out, at any depth.
+    """Delete templates and tables from the inside out, until a pass changes nothing.
 
-    A pass takes several levels at once, unless the braces are ambiguous. A useful pass deletes at least one
-    opening brace, which bounds the number of passes; once one has changed nothing, the others cost a comparison.
+    A pass takes several levels at once, unless the braces are ambiguous. Spark's fold cannot stop early and
+    copies the text at every step, so passes are granted in growing budgets, of which most texts need the first.
     """
+    one_level, several_levels = _template_pattern(1), _template_pattern(_TEMPLATE_LEVELS_PER_PASS)
+
+    def unless_settled(state: Column, advanced: Column) -> Column:
+        return F.when(F.octet_length(state["text"]) == state["length_before"], state).otherwise(advanced)
 
     def next_pass(state: Column, _: Column) -> Column:
         current = state["text"]
-        length = F.octet_length(current)
-        one_level, several_levels = _template_pattern(1), _template_pattern(_TEMPLATE_LEVELS_PER_PASS)
         pattern = F.when(contains_any(current, _AMBIGUOUS_BRACES), one_level).otherwise(several_levels)
         shorter = F.when(current.contains("{"), F.regexp_replace(current, pattern, "")).otherwise(current)
-        advanced = F.struct(shorter.alias("text"), length.alias("length_before"))
-        return F.when(length == state["length_before"], state).otherwise(advanced)
+        return unless_settled(state, F.struct(shorter.alias("text"), F.octet_length(current).alias("length_before")))
+
+    def spend_budget(state: Column, budget: Column) -> Column:
+        passes = F.array_repeat(F.lit(0), F.least(budget, F.octet_length(state["text"])))
+        return unless_settled(state, F.aggregate(passes, state, next_pass))
 
-    passes = F.array_repeat(F.lit(0), count_occurrences(text, "{"))
     start = F.struct(text.alias("text"), F.lit(-1).alias("length_before"))
-    return F.aggregate(passes, start, next_pass)["text"]
+    return F.aggregate(constant(_TEMPLATE_PASS_BUDGETS, "ARRAY<INT>"), start, spend_budget)["text"]
 
 
 def _template_pattern(levels: int) -> str:

@@ -2,7 +2,7 @@
 
 import json
 import operator
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -16,7 +16,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def constant(value: list, data_type: str) -> Column:
+def constant(value: Sequence, data_type: str) -> Column:
     """A nested literal, handed to Spark in one piece; ``lit`` would build it element by element."""
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)
 

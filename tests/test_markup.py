@@ -3,19 +3,30 @@
 import itertools
 import random
 import re
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from gistmill.functions import markup
+from tests.odd_tables import MARKUP_PIECES
 from tests.samples import assert_maps
 
 
-def peel_templates(text: str) -> str:
-    """Delete the innermost templates and tables, one level at a time, until none is left."""
+def clean_rule_by_rule(text: str) -> str:
+    """The cleaning in its plainest form, without any of the shortcuts that make it fast."""
+    text = text.replace("&lt;", "<").replace("&gt;", ">").replace("&quot;", '"').replace("&amp;", "&")
+    footer = r"\n==+\s*(?:See also|References|External links|Further reading|Notes)\s*==.*"
+    for pattern in ("<!--.*?-->", "<ref[^>]*/>", "<ref[^>]*>.*?</ref>", footer):
+        text = re.sub(pattern, "", text, flags=re.DOTALL | re.ASCII)
     deleted = True
     while deleted:
         text, deleted = re.subn(r"\{\{[^{}]*\}\}|\{\|[^{}]*\|\}", "", text)
-    return text
+    media, link = r"\[\[(?:File|Image|Category):[^\[\]]*\]\]", r"\[\[(?:[^\[\]|]*\|)?([^\[\]|]*)\]\]"
+    web_links = (r"\[https?://[^\s\]]+\s+([^\]]*)\]", r"\[https?://[^\]]*\]")
+    for pattern in (media, link, media, *web_links, r"(?m)^==.*==[ \t]*$", "'{2,}", "<[^>]+>"):
+        text = re.sub(pattern, lambda match: "".join(match.groups()), text, flags=re.ASCII)
+    return text.strip("".join(map(chr, range(0x21))))
 
 
 def test_each_kind_of_markup_is_removed(spark):
@@ -51,12 +62,33 @@ def test_templates_go_at_any_depth(spark):
     assert_maps(spark, markup.plain_text, {"a" + "{{b|{|c" * depth + "|}}}" * depth + "d": "ad" for depth in range(60)})
 
 
-def test_tangled_braces_are_deleted_as_if_one_level_at_a_time(spark):
+def test_every_short_tangle_of_braces_is_deleted_as_if_one_level_at_a_time(spark):
+    texts = map("".join, itertools.product("{}|", repeat=9))
+    assert_maps(spark, markup.plain_text, {text: clean_rule_by_rule(text) for text in texts})
+
+
+@pytest.mark.parametrize(
+    "pieces",
+    [
+        ["{{", "{{a", "}}", "a}}", "{|", "|}", "{", "}", "|", "a"],
+        ["<!--", "-->", "-", "<ref", "<ref>", "</ref>", "/>", "/", "<", ">", "''", "a", "𝒜", "\n", "$1\\"],
+        ["[http://", "[https://", "[http:/", "[", "]", "[[", "]]", "File:", "|", " ", "\n", "a", "𝒜"],
+        MARKUP_PIECES,
+    ],
+    ids=["braces", "tags", "links", "everything"],
+)
+def test_shortcuts_never_change_the_result(spark, pieces):
     chance = random.Random(0)
-    pieces = ["{{", "{{a", "}}", "a}}", "{|", "|}", "{", "}", "|", "a"]
-    every_short_text = map("".join, itertools.product("{}|", repeat=9))
-    longer_texts = ("".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(20_000))
-    assert_maps(spark, markup.plain_text, {text: peel_templates(text) for text in [*every_short_text, *longer_texts]})
+    texts = ("".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(20_000))
+    assert_maps(spark, markup.plain_text, {text: clean_rule_by_rule(text) for text in texts})
+
+
+def test_huge_pages_full_of_openings_that_nothing_closes_are_done_in_seconds(spark):
+    openings = ["<!-- a", "<ref>a", "<ref a", "a < b", "[http://a b", "[http://a", "{{a", "[[a|b"]
+    pages = {"</ref>" + opening * 200_000: opening.removeprefix("<ref>") * 200_000 for opening in openings}
+    started = time.monotonic()
+    assert_maps(spark, markup.plain_text, pages)
+    assert time.monotonic() - started < 60
 
 
 def test_the_lead_ends_before_the_first_line_that_opens_a_heading(spark):
