@@ -3,7 +3,8 @@
 The result is exact, yet the longest link lists, whose pairs would outnumber everything else, are never
 turned into pairs:
 
-* Identical lists are merged and count with their number of copies.
+* Identical lists are merged and count with their number of copies, and articles with too few sources to have
+  any relative are struck from all lists.
 * Each of the longest lists becomes one bit of a mask on its members. What two articles share there is read
   from their masks.
 * Two articles that also share an ordinary list are found through that list, in tiles of bounded size.
@@ -43,38 +44,40 @@ def closest_relatives(
     longest = longer_than_a_tile.select("list_id", "copies").take(mask_bits)
     longest_ids, copies = [row.list_id for row in longest], [row.copies for row in longest]
 
-    pairs = _count_pairs(lists.where(~F.col("list_id").isin(longest_ids)), tile_size)
+    memberships = lists.select("list_id", "copies", F.explode("targets").alias("id"))
+    masks = _membership_masks(memberships, longest_ids, min_shared)
+    ordinary = lookup(memberships.where(~F.col("list_id").isin(longest_ids)), masks, "id")
+    relatives = _closest(_in_both_directions(_count_pairs(ordinary, copies, tile_size), min_shared), "id", limit)
     if longest:
-        masks = _membership_masks(lists, longest_ids)
-        through_masks = _offers_by_mask(masks.frame, copies, limit, min_shared)
-        through_pairs = _in_both_directions(_add_masked_sources(pairs, masks, copies), min_shared)
-        found = _closest(through_pairs, "id", limit).drop("related_rank").unionByName(through_masks)
+        found = relatives.drop("related_rank").unionByName(_offers_by_mask(masks.frame, copies, limit, min_shared))
         candidates = found.groupBy("id", "related_id").agg(F.max("shared_sources").alias("shared_sources"))
-    else:
-        candidates = _in_both_directions(pairs, min_shared)
-    return _closest(candidates, "id", limit).select("id", "related_rank", "related_id", "shared_sources")
+        relatives = _closest(candidates, "id", limit)
+    return relatives.select("id", "related_rank", "related_id", "shared_sources")
 
 
 def _closest(candidates: DataFrame, group: str, limit: int) -> DataFrame:
     return top_per_group(candidates, group, [F.desc("shared_sources"), "related_id"], limit, "related_rank")
 
 
-def _count_pairs(lists: DataFrame, tile_size: int) -> DataFrame:
-    """``(low, high, shared_sources)``. The tiles of one list are spread over the tasks like any others."""
-    step = F.lit(tile_size)
-    lows, highs = F.slice("targets", "row", step), F.slice("targets", "column", step)
+def _count_pairs(memberships: DataFrame, copies: Sequence[int], tile_size: int) -> DataFrame:
+    """``(low, high, shared_sources)``, masked lists included. The tiles of one list are spread over the tasks."""
+    step, length = F.lit(tile_size), F.size("members")
+    lows, highs = F.slice("members", "row", step), F.slice("members", "column", step)
     tiles = (
-        lists.withColumn("row", F.explode(F.sequence(F.lit(1), "length", step)))
-        .withColumn("column", F.explode(F.sequence("row", "length", step)))
+        memberships.groupBy("list_id", "copies")
+        .agg(F.sort_array(F.collect_list(F.struct("id", "mask"))).alias("members"))
+        .withColumn("row", F.explode(F.sequence(F.lit(1), length, step)))
+        .withColumn("column", F.explode(F.sequence("row", length, step)))
         .select(lows.alias("lows"), highs.alias("highs"), "copies")
-        .repartition(shuffle_partitions(lists.sparkSession), "lows", "highs")
+        .repartition(shuffle_partitions(memberships.sparkSession), "lows", "highs")
     )
+    common = F.col("low_mask").bitwiseAND(F.col("high_mask"))
     return (
-        tiles.withColumn("low", F.explode("lows"))
-        .select("low", F.explode("highs").alias("high"), "copies")
+        tiles.select(F.inline("lows").alias("low", "low_mask"), "highs", "copies")
+        .select("low", "low_mask", F.inline("highs").alias("high", "high_mask"), "copies")
         .where(F.col("low") < F.col("high"))
         .groupBy("low", "high")
-        .agg(F.sum("copies").alias("shared_sources"))
+        .agg((F.sum("copies") + _sources_in(F.max(common), copies)).alias("shared_sources"))
     )
 
 
@@ -84,15 +87,15 @@ def _in_both_directions(pairs: DataFrame, min_shared: int) -> DataFrame:
     return pairs.where(F.col("shared_sources") >= min_shared).select(F.inline(directions), "shared_sources")
 
 
-def _membership_masks(lists: DataFrame, list_ids: list[int]) -> Stored:
-    """``(id, mask)``, where bit n says whether the article is on the n-th of the given lists."""
+def _membership_masks(memberships: DataFrame, list_ids: list[int], min_sources: int) -> Stored:
+    """``(id, mask)`` for articles with enough sources. Bit n says whether one is on the n-th of the given lists."""
     bit = (F.array_position(F.lit(list_ids).cast("array<bigint>"), F.col("list_id")) - 1).cast("int")
-    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    members = lists.where(F.col("list_id").isin(list_ids)).select(flag.alias("flag"), F.explode("targets").alias("id"))
-    return store(members.groupBy("id").agg(F.bit_or("flag").alias("mask")), "list-masks")
+    flag = F.when(bit >= 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).otherwise(0)
+    masks = memberships.groupBy("id").agg(F.bit_or(flag).alias("mask"), F.sum("copies").alias("sources"))
+    return store(masks.where(F.col("sources") >= min_sources).drop("sources"), "list-masks")
 
 
-def _sources_in(mask: Column, copies: Sequence[int]) -> Column:
+def _sources_in(mask: Column, copies: Sequence[int]) -> Column | int:
     """The number of articles behind the lists whose bits are set."""
     bits_by_copies = defaultdict(int)
     for bit, count in enumerate(copies):
@@ -100,13 +103,6 @@ def _sources_in(mask: Column, copies: Sequence[int]) -> Column:
     return sum(F.bit_count(mask.bitwiseAND(bits)).cast("bigint") * count for count, bits in bits_by_copies.items())
 
 
-def _add_masked_sources(pairs: DataFrame, masks: Stored, copies: Sequence[int]) -> DataFrame:
-    for end in ("low", "high"):
-        pairs = lookup(pairs, masks.narrowed(F.col("id").alias(end), F.col("mask").alias(f"{end}_mask")), end, "left")
-    common = F.coalesce(F.col("low_mask").bitwiseAND(F.col("high_mask")), F.lit(0))
-    return pairs.select("low", "high", (F.col("shared_sources") + _sources_in(common, copies)).alias("shared_sources"))
-
-
 def _offers_by_mask(masks: DataFrame, copies: Sequence[int], limit: int, min_shared: int) -> DataFrame:
     """Candidates that include every close relative with which an article shares masked lists only.
 

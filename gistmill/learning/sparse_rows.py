@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gistmill.session import shuffle_partitions
 from gistmill.sources.scratch import Stored
 
 OWN_COLUMNS = 1 << 17
@@ -106,8 +107,8 @@ class SparseRows:
 
     def _times_gram_matrix(self, basis: np.ndarray) -> np.ndarray:
         """``basis @ A.T @ A``. Each task adds up the part of its rows, and Spark sums the parts by column."""
-        context = self.frame.sparkSession.sparkContext
-        shared = context.broadcast(basis)
+        spark = self.frame.sparkSession
+        shared = spark.sparkContext.broadcast(basis)
         names = [f"direction_{number}" for number in range(len(basis))]
 
         def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +121,8 @@ class SparseRows:
             yield pa.record_batch([touched, *total[:, touched]], ["column", *names])
 
         # Every task emits up to a whole basis, so there should be no more tasks than keep the cluster busy.
-        rows = self.frame.select("columns", "weights").coalesce(2 * context.defaultParallelism)
+        tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        rows = self.frame.select("columns", "weights").coalesce(tasks)
         parts = rows.mapInArrow(partial_product, ", ".join(["column BIGINT", *(f"{name} DOUBLE" for name in names)]))
         summed = parts.groupBy("column").sum(*names).toArrow()
         shared.destroy()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gistmill.functions.token_lists import present
 from gistmill.learning.sparse_rows import SparseRows, assign_columns, unit_length
-from gistmill.operators.joins import lookup
+from gistmill.operators.joins import lookup_by_frequency
 from gistmill.operators.vocabulary import word_counts
 from gistmill.schemas import TEXT_FIELDS
 from gistmill.sources.scratch import store
@@ -31,11 +31,11 @@ def learn_word_vectors(token_pages: DataFrame, dimensions: int = 32, window: int
     smoothed = F.pow("count", _CONTEXT_SMOOTHING)
     words = store(word_counts(token_pages), "word-counts", smoothed_total=F.sum(smoothed))
     placed, width = assign_columns(words, "count", _OWN_CONTEXT_COLUMNS)
-    contexts = placed.select(
-        F.col("word").alias("context"), "column", "sign", (smoothed / words.metrics["smoothed_total"]).alias("chance")
-    )
+    chance = (smoothed / words.metrics["smoothed_total"]).alias("chance")
+    contexts = store(placed.select(F.col("word").alias("context"), "column", "sign", chance), "contexts")
 
-    pairs = lookup(lookup(_neighbour_counts(token_pages, window), contexts, "context"), words, "word")
+    placed_pairs = lookup_by_frequency(_neighbour_counts(token_pages, window), contexts, "context", "chance")
+    pairs = lookup_by_frequency(placed_pairs, words, "word", "count")
     information = F.ln(F.col("together") / (2 * window * F.col("count") * F.col("chance")))
     # Summing by column first bounds the row of even the most frequent word by the width of the matrix.
     rows = (

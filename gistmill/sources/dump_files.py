@@ -39,12 +39,17 @@ def restore_dump_files(blocks: DataFrame, folder: str, blocks_per_part: int = BL
     Each file gets a folder of its own. No task assembles a large file alone: it is written in parts of about
     ``blocks_per_part`` blocks that start at a page, so the parts hold exactly the pages of the whole.
     """
-    parts = _file_parts(blocks, blocks_per_part)
+    parts = _file_parts(blocks, blocks_per_part).withColumn("file", _folder_name(F.col("file_name")))
     is_compressed = F.col("file_name").endswith(".bz2")
     for name, codec, wanted in (("plain", "none", ~is_compressed), ("compressed", "bzip2", is_compressed)):
         # The start of a file, whose part is null, has to stay ahead of any other part written with it.
-        in_order = parts.where(wanted).sortWithinPartitions("file_name", "part").select("file_name", "text")
-        in_order.write.partitionBy("file_name").text(filesystem.join(folder, name), compression=codec)
+        in_order = parts.where(wanted).sortWithinPartitions("file", "part").select("file", "text")
+        in_order.write.partitionBy("file").text(filesystem.join(folder, name), compression=codec)
+
+
+def _folder_name(file_name: Column) -> Column:
+    """A name that any file system accepts. The digest keeps it unique, and the rest keeps it recognizable."""
+    return F.concat_ws("-", F.sha1(file_name), F.regexp_replace(F.right(file_name, F.lit(100)), r"[^\w.-]", "_"))
 
 
 def _first_of_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

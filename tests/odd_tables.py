@@ -117,6 +117,7 @@ def _dump_blocks(chance: random.Random, records: list[str]) -> list[tuple]:
         "no pages.xml.bz2": "<mediawiki></mediawiki>",
         "not packed.xml.gz": pages(2),
         "": pages(2),
+        "très long " * 40: pages(2),
     }
     blocks = []
     for name, text in files.items():
