@@ -31,6 +31,11 @@ def lower_case(text: Column | str) -> Column:
     return F.lower(F.collate(text, "UNICODE")).cast("string")
 
 
+def digest(text: Column) -> Column:
+    """The SHA-256 of a text, which stands in for it where texts only have to be told apart."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def contains_any(text: Column, literals: Iterable[str]) -> Column:
     """Whether the text holds one of the literals. This searches bytes, where a pattern would decode the text."""
     return reduce(operator.or_, map(text.contains, literals))

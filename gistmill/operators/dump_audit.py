@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gistmill.functions import markup, page_xml
 from gistmill.functions.lengths import char_count
-from gistmill.functions.strings import count_occurrences, split_lines
+from gistmill.functions.strings import count_occurrences, digest, split_lines
 from gistmill.operators.counting import count_elements
 from gistmill.operators.extraction import is_article, judge_records, split_at_first_heading
 from gistmill.schemas import TEXT_FIELDS
@@ -107,7 +107,7 @@ def newest_records(records: DataFrame) -> DataFrame:
     versions = (
         records.select(
             page_xml.page_id(record).alias("id"),
-            F.unhex(F.sha2(record, 256)).alias("digest"),
+            digest(record).alias("digest"),
             page_xml.revised_at(record).alias("revised_at"),
             "record_id",
         )

@@ -9,11 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gistmill.functions.strings import or_empty
+from gistmill.functions.strings import digest, or_empty
 from gistmill.functions.token_lists import present
 from gistmill.operators.extraction import is_article, judge_records
+from gistmill.operators.joins import lookup
 from gistmill.operators.ordering import in_slices, latest_per_key
 from gistmill.schemas import ARTICLE_COLUMNS
+from gistmill.sources.scratch import Stored, store
 
 EDIT_ORDER = ("edited_at", "edit_id")
 
@@ -42,22 +44,27 @@ def page_states(edits: DataFrame) -> DataFrame:
 
 def apply_edits(articles: DataFrame, edits: DataFrame) -> DataFrame:
     """The articles after the edits. An edited page keeps a row only if its last edit leaves an article."""
-    edited_ids = edits.select(F.col("page_id").alias("id")).distinct()
-    untouched = articles.join(edited_ids, "id", "left_anti")
+    untouched = lookup(articles, _edited_ids(edits), "id", "left_anti")
     rewritten = page_states(edits).where("is_article")
     return untouched.select(*ARTICLE_COLUMNS).unionByName(rewritten.select(*ARTICLE_COLUMNS))
 
 
 def classify_changes(articles: DataFrame, edits: DataFrame) -> DataFrame:
-    """For each edited page, whether its article was added, removed, changed, unchanged or never there."""
+    """For each edited page, whether its article was added, removed, changed, unchanged or never there.
 
-    def comparable() -> Column:
-        texts = (or_empty(name).alias(name) for name in ("title", "summary", "body"))
-        return F.struct(*texts, F.sort_array(F.array_distinct(present("internal_links"))).alias("links"))
+    Versions are compared by digest, so no stored text is shuffled. If the edited ids can be broadcast, the
+    other articles are not even digested.
+    """
+    links = F.to_json(F.sort_array(F.array_distinct(present("internal_links"))))
+    parts = {"title": or_empty("title"), "summary": or_empty("summary"), "body": or_empty("body"), "links": links}
+    digests = F.struct(*(digest(content).alias(part) for part, content in parts.items()))
+
+    edited_ids = _edited_ids(edits)
+    candidates = lookup(articles, edited_ids, "id", "left_semi") if edited_ids.fits_broadcast else articles
+    before = candidates.select("id", digests.alias("old"))
+    after = page_states(edits).select("id", F.when(F.col("is_article"), digests).alias("new"))
 
     old, new = F.col("old"), F.col("new")
-    after = page_states(edits).select("id", F.when(F.col("is_article"), comparable()).alias("new"))
-    paired = after.join(articles.withColumn("is_stored", F.lit(True)), "id", "left")
     kind = (
         F.when(old.isNull() & new.isNull(), "ignored")
         .when(old.isNull(), "added")
@@ -65,10 +72,10 @@ def classify_changes(articles: DataFrame, edits: DataFrame) -> DataFrame:
         .when(old == new, "unchanged")
         .otherwise("changed")
     )
-    return paired.select("id", new, F.when(F.col("is_stored"), comparable()).alias("old")).select(
+    return after.join(before, "id", "left").select(
         F.col("id").alias("page_id"),
         kind.alias("change_kind"),
-        *((old[part] != new[part]).alias(f"{part}_changed") for part in ("title", "summary", "body", "links")),
+        *((old[part] != new[part]).alias(f"{part}_changed") for part in parts),
     )
 
 
@@ -122,6 +129,10 @@ def daily_edit_counts(edits: DataFrame) -> DataFrame:
     )
 
 
+def _edited_ids(edits: DataFrame) -> Stored:
+    return store(edits.select(F.col("page_id").alias("id")).distinct(), "edited-ids")
+
+
 def _merge_runs(runs: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Within each scope, extend every open-ended run by the next one if it has the same summary."""
     in_order = Window.partitionBy(*scope).orderBy("valid_from", "first_edit_id")

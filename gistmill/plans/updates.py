@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gistmill import schemas
 from gistmill.operators.edits import EDIT_ORDER, apply_edits, page_states
+from gistmill.operators.joins import lookup
 from gistmill.operators.lexicon import Lexicon
 from gistmill.operators.vocabulary import article_word_counts
 from gistmill.sources import filesystem
@@ -57,9 +58,11 @@ class VocabularyStore:
         if not changed.rows:
             return
 
+        changed_ids = store(changed.frame.select("id"), "changed-ids")
         texts = ["id", *schemas.TEXT_FIELDS]
-        as_counted = self._base.join(counted, "id", "left_anti").select(*texts).unionByName(counted.select(*texts))
-        leaving = as_counted.join(changed.frame, "id", "left_semi").withColumn("sign", F.lit(-1))
+        from_base = lookup(self._base.select(*texts), changed_ids, "id", "left_semi").join(counted, "id", "left_anti")
+        from_edits = lookup(counted.select(*texts), changed_ids, "id", "left_semi")
+        leaving = from_base.unionByName(from_edits).withColumn("sign", F.lit(-1))
         entering = changed.frame.select(*texts, F.lit(1).alias("sign"))
         moved = article_word_counts(leaving.unionByName(entering), self._lexicon, by=("sign",))
         counts = (
@@ -69,7 +72,7 @@ class VocabularyStore:
             .agg(F.sum("count").alias("count"))
             .where(F.col("count") > 0)
         )
-        self._publish(counts, counted.join(changed.frame, "id", "left_anti").unionByName(changed.frame))
+        self._publish(counts, lookup(counted, changed_ids, "id", "left_anti").unionByName(changed.frame))
 
     def _current_version(self) -> int:
         if self._versions.latest() is None:

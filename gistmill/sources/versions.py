@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gistmill.sources import filesystem, outputs
+from gistmill.sources.tables import small_table
 
 # Named like partitions, the folders of an appending stream can also be read as one plain Parquet table.
 _PREFIX = "version="
@@ -57,7 +58,7 @@ class Versions:
     def read(self, numbers: Sequence[int], schema: str, *subfolder: str) -> DataFrame:
         """The rows of the given versions together; no versions give no rows."""
         paths = [filesystem.join(self.path(number), *subfolder) for number in numbers]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
     def read_latest(self, schema: str) -> DataFrame:
         """The rows of the latest version; no rows if there is none."""
