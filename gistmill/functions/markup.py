@@ -118,11 +118,11 @@ def _apply_rules(text: Column, rules: Sequence[Rule]) -> Column:
     """Apply the rules in order. Folding over their numbers keeps the expression flat despite the guards."""
 
     def apply_rule(current: Column, number: Column) -> Column:
-        cases = F
+        outcomes = []
         for position, rule in enumerate(rules):
             applies = (number == position) & contains_any(current, rule.markers)
-            cases = cases.when(applies, F.regexp_replace(current, rule.pattern, rule.replacement))
-        return cases.otherwise(current)
+            outcomes.append(F.when(applies, F.regexp_replace(current, rule.pattern, rule.replacement)))
+        return F.coalesce(*outcomes, current)
 
     return F.aggregate(F.sequence(F.lit(0), F.lit(len(rules) - 1)), text, apply_rule)
 

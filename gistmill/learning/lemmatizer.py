@@ -5,7 +5,7 @@ most votes, from what was seen for the form itself and for its last letters. The
 and outvote a single mislabelled example.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -88,7 +88,7 @@ def _clues_of(form: Column, tag: Column) -> Column:
 def _elect_lemma(form: str, tag: str, rules: Mapping[str, list]) -> str:
     """The lemma with the most votes from the clues that ``_clues_of`` names; without any, the form itself."""
     endings = ((str(size), tag, form[max(len(form) - size, 0) :]) for size in range(len(_ENDING_VOTES)))
-    votes = Counter()
+    votes = defaultdict(float)
     for parts in (("tagged", tag, form), ("form", form), *endings):
         for cut, add, weight in rules.get("\t".join(parts), ()):
             if form.endswith(cut):

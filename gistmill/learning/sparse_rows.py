@@ -9,10 +9,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.session import shuffle_partitions
+from gistmill.session import busy_task_count
 from gistmill.sources.scratch import Stored
 
 OWN_COLUMNS = 1 << 17
@@ -30,10 +30,10 @@ def assign_columns(words: Stored, frequency: str, own_columns: int = OWN_COLUMNS
     The most frequent words get a column each. Any others are hashed, with random signs, into as many again.
     That keeps every word and, on average, every inner product, while bounding the width for any vocabulary.
     """
-    order = (F.desc(frequency), F.asc("word"))
-    # The limit bounds what this single window partition has to sort.
-    position = F.row_number().over(Window.partitionBy(F.col("word").isNull()).orderBy(*order)) - 1
-    frequent = words.frame.orderBy(*order).limit(own_columns).withColumn("column", position)
+    # The limit bounds the one list in which the frequent words are numbered.
+    listed = words.frame.orderBy(F.desc(frequency), "word").limit(own_columns).agg(F.collect_list(F.struct("*")))
+    numbered = listed.toDF("entries").select(F.posexplode(F.sort_array("entries")).alias("column", "entry"))
+    frequent = numbered.select("entry.*", "column")
     if words.rows <= own_columns:
         return frequent.withColumn("sign", F.lit(1)), max(words.rows, 1)
 
@@ -121,8 +121,7 @@ class SparseRows:
             yield pa.record_batch([touched, *total[:, touched]], ["column", *names])
 
         # Every task emits up to a whole basis, so there should be no more tasks than keep the cluster busy.
-        tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-        rows = self.frame.select("columns", "weights").coalesce(tasks)
+        rows = self.frame.select("columns", "weights").coalesce(busy_task_count(spark))
         parts = rows.mapInArrow(partial_product, ", ".join(["column BIGINT", *(f"{name} DOUBLE" for name in names)]))
         summed = parts.groupBy("column").sum(*names).toArrow()
         shared.destroy()

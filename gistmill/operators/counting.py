@@ -1,10 +1,12 @@
-"""Counting the elements of list columns."""
+"""Counting values, exactly or with a sketch."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MERGE_GROUPS = 1024
+
 
 def count_elements(
     frame: DataFrame, lists: Mapping[str, Column], *, element: str = "word", by: Sequence[str] = ()
@@ -21,3 +23,28 @@ def count_elements(
         .groupBy(*by, element)
         .agg(*(F.count_if(F.col("list_number") == number).alias(name) for number, name in enumerate(lists)))
     )
+
+
+def frequent_values(frame: DataFrame, value: Column, limit: int, tracked: int) -> DataFrame:
+    """``(value, estimate, total)`` for the ``limit`` most frequent values, from a sketch of ``tracked`` ones.
+
+    ``total`` is the exact number of rows.
+    """
+    sketch, tracked_items = F.col("sketch"), F.lit(tracked)
+    merged_in_groups = frame.groupBy(merge_group()).agg(
+        F.call_function("approx_top_k_accumulate", value, tracked_items).alias("sketch"), F.count("*").alias("rows")
+    )
+    # Under a constant key, an empty input gives no row rather than a sketch of nothing.
+    merged = merged_in_groups.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", sketch, tracked_items).alias("sketch"), F.sum("rows").alias("total")
+    )
+    top = F.call_function("approx_top_k_estimate", sketch, F.lit(limit))
+    return merged.select(F.inline(top).alias("value", "estimate"), "total")
+
+
+def merge_group() -> Column:
+    """A key under which the sketches of the input tasks are merged first.
+
+    A huge table has a million tasks. Merging in two levels leaves no task more than about a thousand sketches.
+    """
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

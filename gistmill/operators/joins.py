@@ -1,11 +1,11 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gistmill.operators.counting import frequent_values
 from gistmill.session import broadcast_limit, shuffle_partitions
 from gistmill.sources.scratch import Stored, store
 from gistmill.sources.tables import small_table
@@ -17,18 +17,17 @@ _MAX_HOT_KEYS = 10_000
 _HEAD_FILL = 0.8
 
 
-def lookup(rows: DataFrame, table: DataFrame | Stored, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame | Stored, on: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` with a table that has at most one row per key.
 
     The table is stored and measured, unless the caller has done so. It is broadcast if it fits the session's
     ``spark.sql.autoBroadcastJoinThreshold``. Otherwise the join shuffles, and keys frequent enough to
     overfill a partition are salted; finding them takes one more pass over the keys of ``rows``.
     """
-    keys = [on] if isinstance(on, str) else list(on)
     stored = table if isinstance(table, Stored) else store(table, "lookup")
     if stored.fits_broadcast:
-        return rows.join(F.broadcast(stored.frame), keys, how)
-    return _salted_join(rows, stored.frame, keys, how)
+        return rows.join(F.broadcast(stored.frame), on, how)
+    return _salted_join(rows, stored.frame, on, how)
 
 
 def lookup_by_frequency(rows: DataFrame, table: Stored, on: str, frequency: str) -> DataFrame:
@@ -47,15 +46,15 @@ def lookup_by_frequency(rows: DataFrame, table: Stored, on: str, frequency: str)
     return lookup(rows, table, on)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, on: str, how: str) -> DataFrame:
     """The hints keep Spark from broadcasting the table after all, judging by the size of its compressed files."""
-    salts = _salts_of_hot_keys(rows, keys)
+    salts = _salts_of_hot_keys(rows, on)
     if not salts:
-        return rows.join(table.hint("merge"), keys, how)
+        return rows.join(table.hint("merge"), on, how)
     hot_keys = F.broadcast(small_table(rows.sparkSession, salts.items(), "_key_hash BIGINT, _salts INT"))
 
     def with_salt_counts(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot_keys, "_key_hash", "left")
+        return side.withColumn("_key_hash", F.xxhash64(on)).join(hot_keys, "_key_hash", "left")
 
     salt_count = F.coalesce("_salts", F.lit(1))
     # The salt comes from the row's content, so a retried task sends each row where it went before.
@@ -63,13 +62,12 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
     salted_rows = with_salt_counts(rows).select(*rows.columns, own_salt.alias("_salt"))
     salted_table = with_salt_counts(table).select(*table.columns, every_salt.alias("_salt"))
-    return salted_rows.join(salted_table.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted_rows.join(salted_table.hint("merge"), [on, "_salt"], how).drop("_salt")
 
 
-def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
+def _salts_of_hot_keys(rows: DataFrame, on: str) -> dict[int, int]:
     """By key hash, into how many pieces a key must fall for none to exceed half an average partition."""
     pieces = min(2 * shuffle_partitions(rows.sparkSession), _MAX_HOT_KEYS)
-    frequent = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(pieces), F.lit(max(16 * pieces, 1024)))
-    total, candidates = rows.agg(F.count("*"), frequent).first()
-    needed = {key_hash: math.ceil(count * pieces / total) for key_hash, count in candidates}
+    candidates = frequent_values(rows, F.xxhash64(on), limit=pieces, tracked=max(16 * pieces, 1024)).collect()
+    needed = {key_hash: math.ceil(count * pieces / total) for key_hash, count, total in candidates}
     return {key_hash: salts for key_hash, salts in needed.items() if salts > 1}

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.functions.token_lists import present
+from gistmill.operators.counting import frequent_values, merge_group
 from gistmill.operators.vocabulary import all_words
 from gistmill.schemas import TEXT_FIELDS
 
@@ -40,7 +41,7 @@ def distinct_ngram_estimates(token_pages: DataFrame, sizes: Sequence[int] = (1,
 
     return (
         places.select("field", *(gram_hash(size).alias(f"gram_{size}") for size in sizes))
-        .groupBy("field")
+        .groupBy("field", merge_group())
         .agg(F.array(*map(sketch, sizes)).alias("sketches"))
         .select("field", F.inline("sketches"))
         .withColumn("field", F.explode(F.array("field", F.lit("both"))))
@@ -61,10 +62,8 @@ def frequent_words(token_pages: DataFrame, min_share: float = 0.001, tolerance:
     reported_share = min_share - tolerance
     tracked = math.ceil(_ERROR_PER_TRACKED_ITEM / tolerance)
     most_reported = math.ceil(1 / (reported_share - tolerance))
-    top = F.call_function("approx_top_k", F.col("word"), F.lit(most_reported), F.lit(tracked))
     return (
-        all_words(token_pages)
-        .agg(top.alias("top"), F.count("*").alias("total_tokens"))
-        .select(F.inline("top").alias("word", "estimated_count"), "total_tokens")
-        .where(F.col("estimated_count") >= reported_share * F.col("total_tokens"))
+        frequent_values(all_words(token_pages), F.col("word"), most_reported, tracked)
+        .where(F.col("estimate") >= reported_share * F.col("total"))
+        .toDF("word", "estimated_count", "total_tokens")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gistmill.functions.lengths import char_count
 from gistmill.schemas import TEXT_FIELDS
+from gistmill.session import busy_task_count
 
 STATISTICS = {"count": F.count, "mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
 
@@ -49,7 +50,8 @@ def describe_by_measure(frame: DataFrame, measures: Mapping[str, Column]) -> Dat
 def length_quantiles(articles: DataFrame, percent_points: Sequence[int] = PERCENT_POINTS) -> DataFrame:
     """Estimated quantiles of summary and body lengths, from one pass with a sketch of bounded size."""
     fractions = [point / 100 for point in percent_points]
-    sketched = articles.agg(
+    # One task merges the sketches of all others, so their number must not grow with the table.
+    sketched = articles.coalesce(busy_task_count(articles.sparkSession)).agg(
         F.count("*").alias("article_count"),
         *(F.percentile_approx(char_count(field), fractions, _QUANTILE_ACCURACY).alias(field) for field in TEXT_FIELDS),
     )

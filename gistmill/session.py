@@ -1,7 +1,8 @@
 """Starting a session and reading its settings. Library functions work with any session they are given."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,19 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, apply those of the settings that the session does not have yet."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative where broadcasts are switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -30,3 +44,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session starts a shuffle with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def busy_task_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy. The cores alone would be too few while executors are still to come."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))

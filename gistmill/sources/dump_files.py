@@ -65,7 +65,11 @@ def _first_of_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _file_parts(blocks: DataFrame, blocks_per_part: int) -> DataFrame:
-    """``(file_name, part, text)`` rows: the files, cut before one opening tag in each stretch of block numbers."""
+    """``(file_name, part, text)`` rows: the files, cut before one opening tag in each stretch of block numbers.
+
+    A stretch is cut in its first block that holds a whole tag, and the part that starts there bears the number
+    of that block. Text before the cut belongs to the previous part. The first stretch of a file is not cut.
+    """
     blocks = blocks.withColumn("stretch", F.expr(f"block_no DIV {blocks_per_part}"))
     text = F.col("block_text")
     in_file_order = Window.partitionBy("file_name").orderBy("stretch")

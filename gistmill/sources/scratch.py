@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from gistmill.session import broadcast_limit
 from gistmill.sources import filesystem
@@ -73,7 +73,10 @@ def store(frame: DataFrame, label: str, **metrics: Column) -> Stored:
 
 def _memory_bytes(value: Column, data_type: DataType) -> Column | int:
     """About how much room a value takes in a row in memory."""
-    if isinstance(data_type, (StringType, BinaryType)):
+    if isinstance(data_type, MapType):
+        keys, values = ArrayType(data_type.keyType), ArrayType(data_type.valueType)
+        content = _memory_bytes(F.map_keys(value), keys) + _memory_bytes(F.map_values(value), values)
+    elif isinstance(data_type, (StringType, BinaryType)):
         content = F.octet_length(value)
     elif isinstance(data_type, StructType):
         content = F.lit(sum(_memory_bytes(value[field.name], field.dataType) for field in data_type))

@@ -6,6 +6,7 @@ because no result may depend on how late its input arrives.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +20,24 @@ from gistmill.operators.lexicon import Lexicon
 from gistmill.operators.preprocessing import join_tokens, preprocess
 from gistmill.operators.statistics import describe_by_measure
 from gistmill.operators.vocabulary import word_and_page_counts
+from gistmill.session import default_settings
 from gistmill.sources import filesystem
 from gistmill.sources.versions import Versions
 from gistmill.streaming.keyed_table import KeyedTable
 
+# For state that grows with the input: keep it on the executors' disks, and checkpoint only what a batch changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
-    """A streaming job and the folder that it owns."""
+    """A streaming job and the folder that it owns. Its ``settings`` apply where the session has none."""
+
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -35,7 +47,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start processing ``stream``; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
         writer = self._writer(stream).option("checkpointLocation", self.checkpoint)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with default_settings(stream.sparkSession, self.settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
@@ -86,6 +99,8 @@ class ArticleLemmatization(StreamJob):
 class RunningVocabulary(StreamJob):
     """Keeps ``(word, count, page_count)`` current for arriving token pages, writing only the words that changed."""
 
+    settings = STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{schemas.VOCABULARY}, page_count BIGINT, batch_id BIGINT"
@@ -157,10 +172,10 @@ class LengthReport(_Report):
 class DailyEditReport(_Report):
     """Reports each day's edits, correcting past days when late edits arrive.
 
-    Its state is one id per edit, to recognize repeats at any distance. For a large feed, start the job in a
-    session that uses the RocksDB state store.
+    Its state is one id per edit, to recognize repeats at any distance.
     """
 
+    settings = STATE_ON_DISK
     schema = (
         "edit_day DATE, edit_count BIGINT, deleted_count BIGINT, article_count BIGINT, "
         "rejected_count BIGINT, late_count BIGINT"

@@ -55,8 +55,10 @@ def test_an_unfinished_version_is_invisible_and_leaves_no_rows_behind(spark, tmp
     assert sorted_rows(spark.read.parquet(str(tmp_path))) == [(0, 9), (0, 10), (1, 10)]
 
 
-def test_intermediate_tables_lie_in_the_checkpoint_folder_and_are_measured(spark):
-    stored = store(spark.range(100).withColumn("text", F.lit("x" * 1000)), "numbers", highest=F.max("id"))
+@pytest.mark.parametrize("content", ["text", "array(text)", "struct(text)", "map(id, text)", "array_repeat(id, 125)"])
+def test_intermediate_tables_lie_in_the_checkpoint_folder_and_are_measured(spark, content):
+    rows = spark.range(100).withColumn("text", F.lit("x" * 1000)).selectExpr("id", f"{content} AS content")
+    stored = store(rows, "numbers", highest=F.max("id"))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.frame.inputFiles())
     assert (stored.rows, stored.metrics) == (100, {"highest": 99})
     assert 100_000 < stored.memory_bytes < 110_000

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from gistmill import schemas
 from gistmill.queries import streams_sql
 from gistmill.queries.inputs import read_lexicon
-from gistmill.sources.tables import TABLE_SCHEMAS, read_arrivals, table_path
+from gistmill.sources.tables import TABLE_SCHEMAS, read_arrivals, stream_table, table_path
 from gistmill.streaming import jobs
 from gistmill.streaming.keyed_table import KeyedTable
 from tests.comparison import assert_matches_sql
@@ -78,6 +78,13 @@ def test_a_late_edit_corrects_its_day_and_a_repeat_does_not(spark, tmp_path):
     assert counts_after(edit(1, 1, 0, "First day"), edit(2, 1, 5, None)) == [2, 1]
 
 
+def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, odd_dir, tmp_path):
+    job = jobs.RunningVocabulary(spark, str(tmp_path))
+    job.catch_up(stream_table(spark, odd_dir, "token_pages"))
+    assert "RocksDBStateStoreProvider" in Path(job.checkpoint, "offsets", "0").read_text()
+    assert not any(spark.conf.get(key, None) for key in jobs.STATE_ON_DISK)
+
+
 def test_a_keyed_table_reads_the_same_across_snapshots_and_replays(spark, tmp_path):
     schema = "key INT, time INT"
     table = KeyedTable(spark, str(tmp_path), schema, "key", ["time"], batches_per_snapshot=2)
