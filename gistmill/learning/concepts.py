@@ -22,7 +22,7 @@ def page_coordinates(token_pages: DataFrame, dimensions: int = 10, own_columns:
     words = word_rarities(token_pages)
     matrix = _page_matrix(token_pages, words, own_columns)
     shares_columns = words.rows > own_columns
-    _, directions = matrix.leading_directions(2 * dimensions if shares_columns else dimensions)
+    _, directions = matrix.leading_directions(2 * dimensions if shares_columns else dimensions, settle=dimensions)
     pages = matrix.project(directions, "coordinates")
     if not shares_columns:
         return pages.select("id", "distinct_words", "coordinates")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gistmill.session import busy_task_count
 from gistmill.sources.scratch import Stored
 
-OWN_COLUMNS = 1 << 17
+OWN_COLUMNS = 1 << 15
 
 # Relative to the largest eigenvalue, anything below this is rounding noise.
 NEGLIGIBLE_EIGENVALUE = 1e-13
@@ -64,12 +64,12 @@ class SparseRows:
     width: int
 
     def leading_directions(
-        self, count: int, *, tolerance: float = 0.01, max_passes: int = 30, seed: int = 0
+        self, count: int, *, settle: int | None = None, tolerance: float = 0.01, max_passes: int = 30, seed: int = 0
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` largest singular values, and their right singular vectors as rows.
 
-        Passes over the matrix go on until the values grow by less than ``tolerance`` and their growth slows.
-        Directions beyond the rank of the matrix are zero.
+        Passes over the matrix go on until the values, or the first ``settle`` of them, grow by less than
+        ``tolerance`` and their growth slows. Directions beyond the rank of the matrix are zero.
         """
         block = min(count + _SPARE_DIRECTIONS, self.width)
         candidates = np.random.default_rng(seed).standard_normal((block, self.width))
@@ -82,7 +82,7 @@ class SparseRows:
 
             previous_values, values = values, np.sqrt(eigenvalues[::-1][:count])
             relative = np.divide(values - previous_values, values, out=np.zeros_like(values), where=values > 0)
-            previous_growth, growth = growth, relative.max()
+            previous_growth, growth = growth, relative[:settle].max()
             if passes >= _MIN_PASSES and growth <= min(tolerance, max(previous_growth, tolerance**2)):
                 break
             # Centring the unwanted eigenvalues on zero lets the wanted ones pull ahead faster.
