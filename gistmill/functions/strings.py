@@ -27,8 +27,12 @@ def or_empty(text: Column | str) -> Column:
 
 
 def lower_case(text: Column | str) -> Column:
-    """Unicode lower case, whatever the locale of the executors. Plain ``lower`` follows that locale."""
-    return F.lower(F.collate(text, "UNICODE")).cast("string")
+    """Unicode lower case, whatever the locale of the executors. Null counts as empty. Not for use in aggregates.
+
+    Spark's own ``lower`` follows that locale. Its first call also blocks all tasks of an executor while a table
+    of every code point is built, which takes seconds and at times many minutes.
+    """
+    return F.java_method(F.lit("org.apache.commons.lang3.StringUtils"), F.lit("toRootLowerCase"), or_empty(text))
 
 
 def digest(text: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gistmill.functions.strings import lower_case, matches_whole, or_empty, replace_literals, trim_controls
+from gistmill.functions.strings import lower_case, matches_whole, replace_literals, trim_controls
 
 # The token that stands for every number.
 NUMBER_TOKEN = "<NUMBER>"
@@ -35,7 +35,7 @@ def normalize(text: Column) -> Column:
 
 def fold(text: Column) -> Column:
     """``normalize`` without the trimming, which makes no difference to tokens."""
-    unmarked = F.regexp_replace(_decompose(lower_case(or_empty(text))), _NON_ASCII_MARK, "")
+    unmarked = F.regexp_replace(_decompose(lower_case(text)), _NON_ASCII_MARK, "")
     return replace_literals(unmarked, _ASCII_MARKS | RESPELLINGS)
 
 

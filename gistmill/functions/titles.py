@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gistmill.functions.strings import let, lower_case, matches_whole
+from gistmill.functions.strings import let, matches_whole
 
 # Lower-cased titles that contain this word or start with one of these prefixes are no articles.
 DISAMBIGUATION = "disambiguation"
@@ -20,12 +20,12 @@ _ANY_LINK = r"\[\[([^\[\]]*)\]\]"
 
 def is_disambiguation(title: Column) -> Column:
     """Whether the title names a page that only lists the meanings of a word."""
-    return lower_case(title).contains(DISAMBIGUATION)
+    return _matches_in_lower_case(title, DISAMBIGUATION)
 
 
 def is_meta_title(title: Column) -> Column:
     """Whether the title names a page about the wiki itself."""
-    return _starts_with_any(lower_case(title), META_PREFIXES)
+    return _matches_in_lower_case(title, _any_prefix(META_PREFIXES))
 
 
 def title_form(name: Column) -> Column:
@@ -60,8 +60,13 @@ def link_texts(wikitext: Column) -> Column:
 def link_target(link_text: Column) -> Column:
     """The title form of the page that a link leads to, or null if it leads to no page."""
     name = F.substring_index(F.substring_index(link_text, "|", 1), "#", 1)
-    return let(title_form(name), lambda target: F.when(~_starts_with_any(target, MEDIA_PREFIXES), target))
+    return let(title_form(name), lambda target: F.when(~target.rlike(_any_prefix(MEDIA_PREFIXES)), target))
 
 
-def _starts_with_any(text: Column, prefixes: tuple[str, ...]) -> Column:
-    return text.rlike(rf"\A(?:{'|'.join(prefixes)})")
+def _matches_in_lower_case(title: Column, ascii_pattern: str) -> Column:
+    """The Kelvin sign is the one character beyond ASCII whose lower case is an ASCII letter."""
+    return F.replace(title, F.lit("\N{KELVIN SIGN}"), F.lit("k")).rlike(f"(?i){ascii_pattern}")
+
+
+def _any_prefix(prefixes: tuple[str, ...]) -> str:
+    return rf"\A(?:{'|'.join(prefixes)})"

@@ -36,7 +36,7 @@ class Lemmatizer:
     def train(cls, sentences: DataFrame, lemma_forms: DataFrame) -> "Lemmatizer":
         """Learn from a ``tokens`` column of ``(form, lemma, pos_tag)`` structs and from a dictionary."""
         sighted = sentences.select(F.inline("tokens"), F.lit(1).alias("sightings"))
-        listed = lemma_forms.withColumn("lemma", lower_case("lemma")).distinct()
+        listed = lemma_forms.dropna(subset="lemma").withColumn("lemma", lower_case("lemma")).distinct()
         form, lemma = F.col("form"), F.col("lemma")
         same_start = F.filter(
             F.sequence(F.lit(0), F.least(F.length(form), F.length(lemma))),

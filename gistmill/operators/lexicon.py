@@ -24,8 +24,8 @@ _DROPPED = ""
 
 def one_lemma_per_form(lemma_forms: DataFrame) -> DataFrame:
     """``(token, lemma)`` rows. Of a form's lemmas, the smallest after lower-casing wins, whatever its tag."""
-    readings = lemma_forms.dropna(subset=["form", "lemma"])
-    return readings.groupBy(F.col("form").alias("token")).agg(F.min(lower_case("lemma")).alias("lemma"))
+    readings = lemma_forms.dropna(subset=["form", "lemma"]).withColumn("lemma", lower_case("lemma"))
+    return readings.groupBy(F.col("form").alias("token")).agg(F.min("lemma").alias("lemma"))
 
 
 class Lexicon:
