@@ -6,7 +6,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The size of a model as it is applied. A treebank of a million words yields about a tenth of these rows.
+# The greatest size of a model as it is applied.
 MAX_MODEL_ROWS = 1_000_000
 MAX_ROW_CHARS = 128
 
