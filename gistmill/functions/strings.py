@@ -16,6 +16,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def named(name: str) -> Column:
+    """The column of exactly that name, even if it holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def constant(value: Sequence, data_type: str) -> Column:
     """A nested literal, handed to Spark in one piece; ``lit`` would build it element by element."""
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)

@@ -22,15 +22,20 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     happens to the edges left between the roots. Two such contractions at least halve the nodes that still
     have edges, so long chains cost a logarithmic number of passes, and the edge list shrinks as they go.
     """
-    labelled = rows.withColumn("component_id", F.col(node))
+    labelled, contractions = rows.withColumn("component_id", F.col(node)), []
     remaining = _store_undirected(edges, "source_id", "target_id")
     while remaining.rows:
         parents = remaining.frame.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("target"))
         roots = follow_pointers(parents)
+        contractions.append(roots)
         labelled = _move_to_root(labelled, "component_id", roots)
         contracted = _move_to_root(_move_to_root(remaining.frame, "low", roots), "high", roots)
-        remaining = _store_undirected(contracted, "low", "high")
-    return store(labelled, "components").frame
+        superseded, remaining = remaining, _store_undirected(contracted, "low", "high")
+        superseded.release()
+    components = store(labelled, "components")
+    for table in (remaining, *contractions):
+        table.release()
+    return components.frame
 
 
 def _move_to_root(rows: DataFrame, column: str, roots: Stored) -> DataFrame:

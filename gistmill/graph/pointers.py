@@ -26,6 +26,7 @@ def follow_pointers(pointers: DataFrame) -> Stored:
         for _ in range(_JUMPS_PER_BROADCAST if ahead.fits_broadcast else 1):
             moving = _jump(moving, ahead)
         state = _store_progress(state.frame.where("arrived").unionByName(moving))
+        ahead.release()
     return state
 
 

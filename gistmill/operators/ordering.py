@@ -26,3 +26,20 @@ def in_slices(frame: DataFrame, *order: Column | str) -> DataFrame:
     """Add ``slice``, which numbers consecutive stretches of about equal size in the given order."""
     slices = shuffle_partitions(frame.sparkSession)
     return frame.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id())
+
+
+def number_within(frame: DataFrame, group: str, identity: Sequence[str], number: str) -> DataFrame:
+    """Number the rows of each non-null ``group`` from 0 without gaps, in the order of the hash of ``identity``.
+
+    A group is cut into ranges of that hash, one or two per shuffle partition. Each range is numbered on its own and
+    shifted by the sizes of those before it, so a group of any size is spread evenly. ``frame`` is read twice.
+    """
+    bits = shuffle_partitions(frame.sparkSession).bit_length()
+    draw = F.xxhash64(*identity)
+    sliced = frame.withColumns({"_draw": draw, "_slice": F.shiftright(draw, 64 - bits)})
+    sizes = sliced.groupBy(group, "_slice").agg(F.count("*").alias("_rows"))
+    rows_before = F.sum("_rows").over(Window.partitionBy(group).orderBy("_slice")) - F.col("_rows")
+    starts = sizes.select(group, "_slice", rows_before.alias("_start"))
+    place = F.row_number().over(Window.partitionBy(group, "_slice").orderBy("_draw", *identity)) - 1
+    numbered = sliced.join(starts.hint("merge"), [group, "_slice"]).withColumn(number, F.col("_start") + place)
+    return numbered.drop("_draw", "_slice", "_start")

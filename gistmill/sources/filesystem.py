@@ -1,7 +1,7 @@
 """Path operations on any file system that the session's Hadoop configuration can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from pathlib import Path
 
@@ -47,12 +47,17 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_text(path: str) -> str:
-    """A small UTF-8 file, from the local disk if it is there and through Hadoop otherwise.
+    """A small UTF-8 file, found as ``read_bytes`` finds it."""
+    return read_bytes(path).decode("utf-8")
+
+
+def read_bytes(path: str) -> bytes:
+    """A small file, from the local disk if it is there and through Hadoop otherwise.
 
     This needs no session, because the file may be what says which session to start.
     """
     if Path(path).is_file():
-        return Path(path).read_text(encoding="utf-8")
+        return Path(path).read_bytes()
     SparkContext._ensure_initialized()
     hadoop = SparkContext._jvm.org.apache.hadoop
     spark = SparkSession.getActiveSession()
@@ -61,7 +66,7 @@ def read_text(path: str) -> str:
     if not system.exists(location):
         raise FileNotFoundError(f"{path} does not exist")
     with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode("utf-8")
+        return bytes(stream.readAllBytes())
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -104,6 +109,12 @@ def folder_until_exit(spark: SparkSession, parent: str) -> str:
     return created.toString()
 
 
+def removable_folder(spark: SparkSession, parent: str, prefix: str) -> tuple[str, Callable[[], object]]:
+    """A new folder in ``parent``, and a function that removes this very folder."""
+    system, created = _new_folder(spark, parent, prefix)
+    return created.toString(), lambda: system.delete(created, True)
+
+
 def _new_folder(spark: SparkSession, parent: str, prefix: str):
     system, location = _resolve(spark, join(parent, f"{prefix}-{uuid.uuid4().hex}"))
     if system.exists(location) or not system.mkdirs(location):

@@ -6,6 +6,7 @@ sizes where a checkpoint would carry ever-growing estimates from one iteration t
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -13,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
-from gistmill.session import broadcast_limit
+from gistmill.functions.strings import named
+from gistmill.session import broadcast_limit, shuffle_partitions
 from gistmill.sources import filesystem
 
 _SLOT_BYTES = 8
@@ -23,12 +25,16 @@ _application_folders: dict[str, str] = {}
 
 @dataclass(frozen=True)
 class Stored:
-    """A written intermediate table, with what was measured while writing it."""
+    """A written intermediate table, with what was measured while writing it.
+
+    ``release()`` removes its files. Call it once everything that reads the table has itself been written.
+    """
 
     frame: DataFrame
     rows: int
     memory_bytes: int
     metrics: dict[str, Any]
+    release: Callable[[], object]
 
     @property
     def fits_broadcast(self) -> bool:
@@ -42,10 +48,7 @@ class Stored:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach, and that lasts until the application exits."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        _application_folders[application] = filesystem.folder_until_exit(spark, shared_folder(spark))
-    return filesystem.join(_application_folders[application], f"{label}-{uuid.uuid4().hex[:12]}")
+    return filesystem.join(_application_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,17 +61,44 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
-def store(frame: DataFrame, label: str, **metrics: Column) -> Stored:
-    """Write ``frame`` to the scratch folder, taking its size and the given aggregates in the same pass."""
+def store(frame: DataFrame, label: str, *, bucket_by: Sequence[str] = (), **metrics: Column) -> Stored:
+    """Write ``frame`` to the scratch folder, taking its size and the given aggregates in the same pass.
+
+    With ``bucket_by``, the table is partitioned once by those columns, and no later join on them moves its rows.
+    """
     spark = frame.sparkSession
-    path = scratch_path(spark, label)
-    row_bytes = sum((_memory_bytes(F.col(field.name), field.dataType) for field in frame.schema), F.lit(_SLOT_BYTES))
+    folder, release = filesystem.removable_folder(spark, _application_folder(spark), label)
+    path = filesystem.join(folder, "rows")
+    row_bytes = sum((_memory_bytes(named(field.name), field.dataType) for field in frame.schema), F.lit(_SLOT_BYTES))
     aggregates = {"rows": F.count("*"), "memory_bytes": F.sum(row_bytes), **metrics}
     observation = Observation()
-    frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())).write.parquet(path)
+    dealt = frame.repartition(shuffle_partitions(spark), *bucket_by) if bucket_by else frame
+    observed = dealt.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    stored = _write_buckets(observed, path, bucket_by) if bucket_by else _write(observed, path)
     measured = dict(observation.get)
-    stored = spark.read.schema(frame.schema).parquet(path)
-    return Stored(stored, measured.pop("rows"), measured.pop("memory_bytes") or 0, measured)
+    return Stored(stored, measured.pop("rows"), measured.pop("memory_bytes") or 0, measured, release)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        _application_folders[application] = filesystem.folder_until_exit(spark, shared_folder(spark))
+    return _application_folders[application]
+
+
+def _write(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _write_buckets(frame: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
+    """Only a catalog table can declare buckets. The entry is needed just until the DataFrame has been resolved."""
+    spark, name = frame.sparkSession, f"gistmill_scratch_{uuid.uuid4().hex}"
+    frame.write.bucketBy(shuffle_partitions(spark), *columns).saveAsTable(name, format="parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def _memory_bytes(value: Column, data_type: DataType) -> Column | int:

@@ -43,14 +43,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     """
     path = table_path(data_dir, name)
     table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return _spread_if_small(table, path) if spread else table
+    return spread_if_small(table, path) if spread else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read a table of the data folder as a stream of its files."""
     # A stream cannot be pointed at a single file, but it can be pointed at a glob that matches one.
     stream = read_arrivals(spark, filesystem.join(data_dir, f"{{{name}}}.parquet"), TABLE_SCHEMAS[name])
-    return _spread_if_small(stream, table_path(data_dir, name)) if spread else stream
+    return spread_if_small(stream, table_path(data_dir, name)) if spread else stream
 
 
 def read_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -80,9 +80,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, columns), schema)
 
 
-def _spread_if_small(table: DataFrame, path: str) -> DataFrame:
+def spread_if_small(table: DataFrame, path: str, bytes_per_core: int = _SPREAD_BELOW_BYTES_PER_CORE) -> DataFrame:
+    """Deal the table read from ``path`` over the cores by its first column, if it has less than so much for each."""
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if filesystem.total_bytes(spark, path) >= cores * _SPREAD_BELOW_BYTES_PER_CORE:
+    if filesystem.total_bytes(spark, path) >= cores * bytes_per_core:
         return table
     return table.repartition(cores, table.columns[0])
