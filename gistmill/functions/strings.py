@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 
 _SPACE_AND_CONTROLS = "".join(chr(code) for code in range(0x21))
 
+# Unicode's condition for a final sigma: a cased letter before it and none after it, looking past case-ignorable
+# characters. Those are marks, format and modifier characters, and the punctuation that may stand inside a word.
+_CASE_IGNORABLE = (
+    r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:"
+    r"\u00B7\u0387\u055F\u05F4\u2018\u2019\u2024\u2027\uFE13\uFE52\uFE55\uFF07\uFF0E\uFF1A"
+)
+_CASED = rf"[\p{{IsLowercase}}\p{{IsUppercase}}\p{{Lt}}&&[^{_CASE_IGNORABLE}]]"
+_FINAL_SIGMA = rf"({_CASED}[{_CASE_IGNORABLE}]*+)Σ(?![{_CASE_IGNORABLE}]*+{_CASED})"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once however often ``body`` mentions it."""
@@ -35,9 +44,16 @@ def lower_case(text: Column | str) -> Column:
     """Unicode lower case, whatever the locale of the executors. Null counts as empty. Not for use in aggregates.
 
     Spark's own ``lower`` follows that locale. Its first call also blocks all tasks of an executor while a table
-    of every code point is built, which takes seconds and at times many minutes.
+    of every code point is built, which takes seconds and at times many minutes. Java's lower case has a rule of its
+    own for Σ and takes quadratic time on runs of Σ or İ, so it is shown neither.
     """
-    return F.java_method(F.lit("org.apache.commons.lang3.StringUtils"), F.lit("toRootLowerCase"), or_empty(text))
+
+    def settle_sigmas(value: Column) -> Column:
+        settled = F.replace(F.regexp_replace(value, _FINAL_SIGMA, "$1ς"), F.lit("Σ"), F.lit("σ"))
+        return F.when(value.contains("Σ"), settled).otherwise(value)
+
+    prepared = replace_literals(let(or_empty(text), settle_sigmas), {"İ": "i\N{COMBINING DOT ABOVE}"})
+    return F.java_method(F.lit("org.apache.commons.lang3.StringUtils"), F.lit("toRootLowerCase"), prepared)
 
 
 def digest(text: Column) -> Column:
