@@ -24,8 +24,8 @@ MIN_WORD_LENGTH = 3
 _NON_ASCII_MARK = r"[\P{ASCII}&&[\p{M}\p{Lm}\p{Sk}]]"
 _ASCII_MARKS = {"^": "", "`": ""}
 
-# Letters of the Basic Multilingual Plane only.
-_WORD_PATTERN = rf"[\p{{L}}&&[\x00-\x{{FFFF}}]]{{{MIN_WORD_LENGTH},}}"
+# Letters of the Basic Multilingual Plane only. Java and Arrow read this pattern and the number pattern alike.
+WORD_PATTERN = rf"[^\P{{L}}\x{{10000}}-\x{{10FFFF}}]{{{MIN_WORD_LENGTH},}}"
 
 
 def normalize(text: Column) -> Column:
@@ -55,29 +55,17 @@ def singular(token: Column) -> Column:
     )
 
 
-def plurals(word: Column) -> Column:
-    """All the tokens whose ``singular`` is this word."""
-    endings = (F.concat(word, F.lit("s")), F.concat(word, F.lit("es")), F.regexp_replace(word, r"y\z", "ies"))
-    return F.filter(F.array(*endings), lambda token: singular(token) == word)
-
-
 def lemma_outcome(lemma: Column, is_stop_word: Column) -> Column:
     """``word`` or ``number`` for a lemma that stays in the data set, otherwise the first reason to drop it."""
     return (
         F.when(matches_whole(lemma, NUMBER_PATTERN), "number")
         .when(is_stop_word, "stop_word")
         .when(F.length(lemma) < MIN_WORD_LENGTH, "short")
-        .when(~matches_whole(lemma, _WORD_PATTERN), "not_letters")
+        .when(~matches_whole(lemma, WORD_PATTERN), "not_letters")
         .otherwise("word")
     )
 
 
-def kept_word(lemma: Column, is_stop_word: Column) -> Column:
-    """What a lemma contributes to the data set: itself, the number token, or null."""
-    is_word = ~is_stop_word & matches_whole(lemma, _WORD_PATTERN)
-    return F.when(is_word, lemma).when(matches_whole(lemma, NUMBER_PATTERN), NUMBER_TOKEN)
-
-
 def _decompose(text: Column) -> Column:
     """Unicode NFD. Spark has no function for it, but ships ICU, so the text need not leave the JVM."""
     compatibility = F.lit(False)

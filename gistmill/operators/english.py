@@ -1,67 +1,40 @@
-"""What the library knows about English when it is given no dictionary, model or stop list."""
+"""English lemmas and stop words for a run that is given no dictionary, model or stop list.
+
+Spelling rules propose base forms for a token, and one is accepted only if a short built-in list or the corpus itself
+confirms it. A token for which none is confirmed stays as it is, so the rules invent no words.
+"""
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gistmill import schemas
+from gistmill.functions.strings import lower_case
+from gistmill.operators.english_words import BASE_WORDS, IRREGULAR_FORMS, UNINFLECTED_WORDS
+from gistmill.operators.joins import lookup
 from gistmill.operators.lexicon import Lexicon
+from gistmill.operators.preprocessing import count_tokens
+from gistmill.sources.scratch import store
 from gistmill.sources.tables import small_table
 
-# Common irregular verbs and nouns with their forms. Forms that are often words of their own (saw, left) are omitted.
-IRREGULAR_FORMS = {
-    "analysis": "analyses",
-    "be": "am are been being is was were",
-    "become": "became becoming",
-    "begin": "began begun",
-    "bring": "brought",
-    "build": "built",
-    "buy": "bought",
-    "child": "children",
-    "choose": "chose chosen",
-    "come": "came coming",
-    "do": "did does doing done",
-    "draw": "drawn drew",
-    "fight": "fought",
-    "foot": "feet",
-    "give": "gave given giving",
-    "go": "goes going gone went",
-    "grow": "grew grown",
-    "half": "halves",
-    "have": "had has having",
-    "hero": "heroes",
-    "hold": "held",
-    "keep": "kept",
-    "know": "knew known",
-    "lead": "led",
-    "lose": "losing lost",
-    "make": "made making",
-    "man": "men",
-    "meet": "met",
-    "mouse": "mice",
-    "movie": "movies",
-    "pay": "paid",
-    "prize": "prizes",
-    "run": "ran running",
-    "say": "said",
-    "see": "seeing seen",
-    "sell": "sold",
-    "send": "sent",
-    "size": "sizes",
-    "speak": "spoke spoken",
-    "spend": "spent",
-    "stand": "stood",
-    "take": "taken taking took",
-    "teach": "taught",
-    "tell": "told",
-    "tooth": "teeth",
-    "wife": "wives",
-    "win": "winning won",
-    "woman": "women",
-    "write": "written wrote",
-}
-
-# Common words that the plural rules would shorten by mistake.
-NOT_PLURALS = ("always", "economics", "mathematics", "news", "perhaps", "physics", "politics", "series", "species")
+# A whole inflected token, and what follows its first group in the base form.
+_SPELLING_RULES = (
+    (r"(.+[^isu])s", ""),  # cats, caches
+    (r"(.+(?:[osxz]|[cs]h))es", ""),  # buses, heroes
+    (r"(.+([sz]))\2es", ""),  # quizzes
+    (r"(.+)ves", "f"),  # wolves
+    (r"(.+)ves", "fe"),  # knives
+    (r"(.+)ie[ds]", "y"),  # cities, tried
+    (r"(.)ying", "ie"),  # dying
+    (r"(?=.*[aeiouy].*(?:ed|ing)\z)(.+)(?:ed|(?<!e)ing)", "e"),  # located, using; not seed or thing
+    (r"(?=.*[aeiouy].*(?:ed|ing)\z)(?![^aeiou]*[aeiou][^aeiouwxy](?:ed|ing)\z)(.+)(?:(?<!e)ed|ing)", ""),  # not hoped
+    (r"(.*[aeiou]([^aeiou]))\2(?:ed|ing)", ""),  # stopped
+)
+_INFLECTED = r"\A(?![^aeiou]*eed\z)\p{L}{2,40}(?:s|ed|ing)\z"
+_SHORTEST_BASE = 3
+
+# A base that is much rarer than the form is more likely a misprint or an unrelated word.
+_MOST_FORMS_PER_BASE = 100
 
 
 def english_stop_words(spark: SparkSession) -> DataFrame:
@@ -70,8 +43,41 @@ def english_stop_words(spark: SparkSession) -> DataFrame:
     return small_table(spark, [(word,) for word in words], schemas.STOP_WORDS)
 
 
-def english_lexicon(stop_words: DataFrame) -> Lexicon:
-    """Irregular forms and regular plurals. Regular verbs keep their endings, as cutting those would maim nouns."""
-    irregular = [(form, lemma) for lemma, forms in IRREGULAR_FORMS.items() for form in forms.split()]
-    forms = small_table(stop_words.sparkSession, [*irregular, *zip(NOT_PLURALS, NOT_PLURALS)], schemas.DICTIONARY)
-    return Lexicon(forms, stop_words, plural_rules=True)
+def english_lexicon(articles: DataFrame, stop_words: DataFrame) -> Lexicon:
+    """The lexicon for these articles, which are read once more to count their tokens."""
+    return Lexicon(english_dictionary(count_tokens(articles)), stop_words)
+
+
+def add_english_lemmas(tokens: DataFrame, form: str, lemma: str) -> DataFrame:
+    """Add the column ``lemma``, the lower-case base of each ``form``. The rows themselves serve as the corpus."""
+    lowered = tokens.withColumn("token", lower_case(form))
+    dictionary = english_dictionary(lowered.groupBy("token").agg(F.count("*").alias("occurrences")))
+    looked_up = lookup(lowered, dictionary.toDF("token", lemma), "token", "left")
+    return looked_up.select(*tokens.columns, F.coalesce(lemma, "token").alias(lemma))
+
+
+def english_dictionary(token_counts: DataFrame) -> DataFrame:
+    """``(form, lemma)`` for the irregular forms, and for those ``(token, occurrences)`` that have a confirmed base.
+
+    A built-in base goes before any other, and then the most frequent one wins.
+    """
+    spark, token = token_counts.sparkSession, F.col("token")
+    irregular = {form: lemma for lemma, forms in IRREGULAR_FORMS.items() for form in forms.split()}
+    counts = store(token_counts, "token-counts").frame
+    open_tokens = counts.where(token.rlike(_INFLECTED) & ~token.isin(*irregular, *BASE_WORDS, *UNINFLECTED_WORDS))
+    proposed = open_tokens.withColumn("lemma", F.explode(_possible_bases(token)))
+    sightings = counts.select(token.alias("lemma"), F.col("occurrences").alias("sightings"))
+    is_built_in = F.col("lemma").isin(BASE_WORDS)
+    regular = (
+        proposed.join(sightings, "lemma", "left")
+        .where(is_built_in | (F.col("sightings") * _MOST_FORMS_PER_BASE >= F.col("occurrences")))
+        .groupBy(token.alias("form"))
+        .agg(F.max_by("lemma", F.struct(is_built_in, "sightings", "lemma")).alias("lemma"))
+    )
+    return regular.unionByName(small_table(spark, irregular.items(), schemas.DICTIONARY))
+
+
+def _possible_bases(token: Column) -> Column:
+    stems = ((F.regexp_extract(token, rf"\A{pattern}\z", 1), ending) for pattern, ending in _SPELLING_RULES)
+    bases = F.array(*(F.concat(stem, F.lit(ending)) for stem, ending in stems))
+    return F.filter(bases, lambda base: F.length(base) >= _SHORTEST_BASE)

@@ -1,26 +1,21 @@
 """The lemma dictionary and the stop list, and how tokens are looked up in them."""
 
-import zlib
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gistmill import schemas
-from gistmill.functions.strings import constant, lower_case, or_empty
-from gistmill.functions.text import kept_word, plurals, singular
+from gistmill.functions.strings import lower_case
+from gistmill.functions.text import NUMBER_PATTERN, NUMBER_TOKEN, WORD_PATTERN
 from gistmill.operators.joins import lookup
-from gistmill.operators.regrouping import rewrite_tokens
-from gistmill.sources.scratch import Stored, store
+from gistmill.operators.row_lookup import RowLookup
 from gistmill.sources.tables import small_table
 
-MAX_INLINE_ENTRIES = 200_000
-MAX_INLINE_CHARS = 8 << 20
-
-_ENTRIES_PER_BUCKET = 3
-_DROPPED = ""
-
 
 def one_lemma_per_form(lemma_forms: DataFrame) -> DataFrame:
     """``(token, lemma)`` rows. Of a form's lemmas, the smallest after lower-casing wins, whatever its tag."""
@@ -31,34 +26,18 @@ def one_lemma_per_form(lemma_forms: DataFrame) -> DataFrame:
 class Lexicon:
     """Turns tokens into the words of the data set: lemmas, without stop words, and with numbers masked.
 
-    A token that the dictionary lacks is its own lemma or, with ``plural_rules``, loses a regular plural ending.
-
-    A lexicon of at most ``max_inline_entries`` tokens becomes a constant hash table in the query, so pages
-    are lemmatized where they are read. A larger one is joined, and the pages are put together again.
+    A token that the dictionary lacks is its own lemma. With up to some two million forms, pages are lemmatized
+    where they are read. A larger dictionary is joined with the distinct tokens of each page.
     """
 
-    def __init__(
-        self,
-        lemma_forms: DataFrame,
-        stop_words: DataFrame,
-        *,
-        plural_rules: bool = False,
-        max_inline_entries: int = MAX_INLINE_ENTRIES,
-    ):
-        self._plural_rules = plural_rules
-        self._max_inline_entries = max_inline_entries
-
+    def __init__(self, lemma_forms: DataFrame, stop_words: DataFrame):
         word = F.col("word")
         stop_list = stop_words.where(word.isNotNull()).select(word).distinct()
-        spellings = F.array_append(plurals(word), word) if plural_rules else F.array(word)
-        stop_tokens = (
-            stop_list.withColumn("token", F.explode(spellings)).groupBy("token").agg(F.min(word).alias("word"))
-        )
         # Every token whose lemma is a stop word has an entry, so the others need no second lookup.
         self._entries = (
             one_lemma_per_form(lemma_forms)
-            .join(stop_tokens, "token", "full")
-            .select("token", F.coalesce("lemma", word).alias("lemma"))
+            .join(stop_list.select(word.alias("token")), "token", "full")
+            .select("token", F.coalesce("lemma", "token").alias("lemma"))
             .join(stop_list, F.col("lemma") == word, "left")
             .select("token", "lemma", word.isNotNull().alias("is_stop_word"))
         )
@@ -70,46 +49,34 @@ class Lexicon:
 
     def annotate(self, tokens: DataFrame) -> DataFrame:
         """Add ``lemma`` and ``is_stop_word`` to rows that have a ``token``."""
-        return lookup(tokens, self._stored_entries, "token", "left").withColumns(
-            {
-                "lemma": F.coalesce("lemma", self._unlisted_lemma(F.col("token"))),
-                "is_stop_word": F.coalesce("is_stop_word", F.lit(False)),
-            }
+        return lookup(tokens, self._table.stored, "token", "left").withColumns(
+            {"lemma": F.coalesce("lemma", "token"), "is_stop_word": F.coalesce("is_stop_word", F.lit(False))}
         )
 
     def keep_words(self, frame: DataFrame, fields: Sequence[str]) -> DataFrame:
         """Replace each of the token list columns ``fields`` by the words that its tokens yield, in order."""
-        if self._inline_buckets is None:
-            return rewrite_tokens(frame, fields, self._with_words)
-        return frame.withColumns({name: F.array_remove(F.transform(name, self._word_of), _DROPPED) for name in fields})
+        find = self._table.finder()
 
-    @cached_property
-    def _stored_entries(self) -> Stored:
-        return store(self._entries, "lexicon")
+        @F.arrow_udf("ARRAY<STRING>")
+        def words(lists: pa.Array, entries: pa.Array) -> pa.Array:
+            tokens = lists.flatten().dictionary_encode()
+            yielded = _words_of(tokens.dictionary, find(entries, tokens.dictionary)).take(tokens.indices)
+            kept_before = np.append(0, np.cumsum(yielded.is_valid().to_numpy(zero_copy_only=False)))
+            offsets = kept_before[np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))]
+            return pa.ListArray.from_arrays(offsets, yielded.drop_null())
+
+        attached = self._table.attach(frame, F.concat(*fields), "_entries")
+        return attached.withColumns({name: words(name, "_entries") for name in fields}).drop("_entries")
 
     @cached_property
-    def _inline_buckets(self) -> tuple[Column, int] | None:
-        """A constant array of small token-to-word maps and its length, or None if the lexicon is too large.
-
-        Spark searches a map from front to back, so one large map would cost a full scan for every token.
-        """
-        word = or_empty(kept_word(F.col("lemma"), F.col("is_stop_word")))
-        entries = self._entries.select("token", word).take(self._max_inline_entries + 1)
-        characters = sum(len(token) + len(kept) for token, kept in entries)
-        if len(entries) > self._max_inline_entries or characters > MAX_INLINE_CHARS:
-            return None
-        buckets = [{} for _ in range(len(entries) // _ENTRIES_PER_BUCKET + 1)]
-        for token, kept in entries:
-            buckets[zlib.crc32(token.encode()) % len(buckets)][token] = kept
-        return constant(buckets, "ARRAY<MAP<STRING, STRING>>"), len(buckets)
-
-    def _word_of(self, token: Column) -> Column:
-        buckets, bucket_count = self._inline_buckets
-        bucket = buckets[(F.crc32(token) % bucket_count).cast("int")]
-        return F.coalesce(bucket[token], kept_word(self._unlisted_lemma(token), F.lit(False)), F.lit(_DROPPED))
-
-    def _with_words(self, tokens: DataFrame) -> DataFrame:
-        return self.annotate(tokens).withColumn("word", kept_word(F.col("lemma"), F.col("is_stop_word")))
-
-    def _unlisted_lemma(self, token: Column) -> Column:
-        return F.coalesce(singular(token), token) if self._plural_rules else token
+    def _table(self) -> RowLookup:
+        return RowLookup(self._entries, "token")
+
+
+def _words_of(tokens: pa.Array, entries: pa.Table) -> pa.Array:
+    """What each token contributes to the data set: its lemma, the number token, or null."""
+    lemmas = pc.coalesce(entries["lemma"].combine_chunks(), tokens)
+    is_stop_word = entries["is_stop_word"].combine_chunks().fill_null(False)
+    is_word = pc.and_not(pc.match_substring_regex(lemmas, rf"\A(?:{WORD_PATTERN})\z"), is_stop_word)
+    is_number = pc.match_substring_regex(lemmas, rf"\A(?:{NUMBER_PATTERN})\z")
+    return pc.if_else(is_word, lemmas, pc.if_else(is_number, NUMBER_TOKEN, None))

@@ -36,8 +36,9 @@ def preprocess_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def english_token_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same preprocessing with nothing but built-in English: irregular forms, plural rules, Spark's stop list."""
-    return preprocessing.preprocess(_articles(spark, data_dir), english_lexicon(english_stop_words(spark)))
+    """The same preprocessing with built-in English alone: base forms that the corpus confirms, and a stop list."""
+    articles = _articles(spark, data_dir)
+    return preprocessing.preprocess(articles, english_lexicon(articles, english_stop_words(spark)))
 
 
 def corpus_lemma_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def article_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated medians and tails of the article lengths, which mean and deviation hide."""
+    """Medians and tails of the article lengths, which mean and deviation hide."""
     return statistics.length_quantiles(read_table(spark, data_dir, "articles"))
 
 

@@ -48,9 +48,20 @@ def no_broadcasts(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

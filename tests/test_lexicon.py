@@ -1,69 +1,49 @@
 """Looking tokens up in a dictionary and a stop list, small or large."""
 
-import re
+from pathlib import Path
 
 import pytest
 
 from gistmill import schemas
-from gistmill.operators import english
-from gistmill.operators.lexicon import MAX_INLINE_ENTRIES, Lexicon
+from gistmill.operators.lexicon import Lexicon
 from gistmill.operators.preprocessing import lemmatize_fields, preprocess
-from gistmill.queries import texts, texts_sql
+from gistmill.queries import texts_sql
+from gistmill.queries.inputs import read_lexicon
 from gistmill.sources.tables import read_table
-from tests.comparison import assert_matches_sql, run_sql
-from tests.samples import frame, read_rows, write_tables
+from tests.comparison import assert_matches_sql, plan_of
+from tests.samples import file_states, frame
 
-inline_or_joined = pytest.mark.parametrize("max_inline_entries", [MAX_INLINE_ENTRIES, 0], ids=["inline", "joined"])
 
-
-def words_of(spark, lexicon: Lexicon, text: str) -> str:
-    return " ".join(lemmatize_fields(frame(spark, [(text,)], "text STRING"), lexicon, ["text"]).first().text)
-
-
-def small_lexicon(spark, **options) -> Lexicon:
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["shared", "joined"])
+def test_the_lemma_is_filtered_not_the_token(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     forms = [("was", "be"), ("saw", "see"), ("saw", "Saw"), ("went", None), ("oxen", "ox"), ("one", "1")]
     stop_words = frame(spark, [("be",), ("other",), ("does",), (None,)], schemas.STOP_WORDS)
-    return Lexicon(frame(spark, forms, schemas.DICTIONARY), stop_words, **options)
-
-
-@inline_or_joined
-def test_the_lemma_is_filtered_not_the_token(spark, max_inline_entries):
-    lexicon = small_lexicon(spark, max_inline_entries=max_inline_entries)
-    assert words_of(spark, lexicon, "One was, saw, went: 12 other oxen, cats") == "<NUMBER> saw went <NUMBER> cats"
-
+    lexicon = Lexicon(frame(spark, forms, schemas.DICTIONARY), stop_words)
+    text = frame(spark, [("One was, saw, went: 12 other oxen, cats",)], "text STRING")
+    assert lemmatize_fields(text, lexicon, ["text"]).first().text == "<NUMBER> saw went <NUMBER> cats".split()
 
-@inline_or_joined
-def test_plural_rules_apply_once_and_respect_the_stop_list(spark, max_inline_entries):
-    lexicon = small_lexicon(spark, plural_rules=True, max_inline_entries=max_inline_entries)
-    assert words_of(spark, lexicon, "Cats others does ones cities") == "cat one city"
 
-
-def test_a_joined_lexicon_keeps_repeated_pages_apart(spark, odd_dir):
+def test_a_joined_lexicon_keeps_repeated_pages_apart(spark, odd_dir, no_broadcasts):
     articles = read_table(spark, odd_dir, "articles")
-    tables = (read_table(spark, odd_dir, name) for name in ("lemma_forms", "stop_words"))
     twice = f"({texts_sql.PREPROCESS_ARTICLES}) UNION ALL ({texts_sql.PREPROCESS_ARTICLES})"
-    assert_matches_sql(preprocess(articles.union(articles), Lexicon(*tables, max_inline_entries=3)), twice, odd_dir)
-
-
-def test_built_in_english(spark):
-    lexicon = english.english_lexicon(english.english_stop_words(spark))
-    text = "The children's teachers were given 2 series of stories about themselves."
-    assert words_of(spark, lexicon, text) == "child teacher give <NUMBER> series story"
-
-
-def test_built_in_english_equals_a_dictionary_that_spells_its_rules_out(spark, any_dir, tmp_path):
-    stop_words = [tuple(row) for row in english.english_stop_words(spark).collect()]
-    rules = {"([a-z]{2,})ies": r"\1y", "([a-z]*(?:ss|sh|ch|x|z))es": r"\1", "([a-z]{2,}[a-hj-rtv-z])s": r"\1"}
-    lemmas = {}
-    for token in run_sql(texts_sql.CORPUS_LEMMA_TABLE, any_dir)["token"].to_pylist():
-        matching = (match.expand(lemma) for rule, lemma in rules.items() if (match := re.fullmatch(rule, token)))
-        lemmas[token] = token if (token,) in stop_words or token in english.NOT_PLURALS else next(matching, token)
-    lemmas |= {form: lemma for lemma, forms in english.IRREGULAR_FORMS.items() for form in forms.split()}
-
-    spelled_out = write_tables(
-        tmp_path,
-        articles=[tuple(row.values()) for row in read_rows(any_dir, "articles")],
-        lemma_forms=[(form, lemma, None) for form, lemma in lemmas.items()],
-        stop_words=stop_words,
-    )
-    assert_matches_sql(texts.english_token_pages(spark, any_dir), texts_sql.PREPROCESS_ARTICLES, spelled_out)
+    assert_matches_sql(preprocess(articles.union(articles), read_lexicon(spark, odd_dir)), twice, odd_dir)
+
+
+def test_a_joined_lexicon_stores_no_copy_of_the_pages(spark, odd_dir, no_broadcasts):
+    articles, lexicon = read_table(spark, odd_dir, "articles"), read_lexicon(spark, odd_dir)
+    preprocess(articles, lexicon)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = file_states(scratch)
+    preprocess(articles, lexicon).collect()
+    assert file_states(scratch) == before
+
+
+def test_a_million_forms_need_neither_a_shuffle_nor_a_literal(spark, sample_dir):
+    # No token has an underscore, so these forms change no page.
+    unused = spark.range(1_000_000).selectExpr("concat('form_', id) AS form", "concat('lemma_', id) AS lemma")
+    forms = read_table(spark, sample_dir, "lemma_forms").unionByName(unused, allowMissingColumns=True)
+    lexicon = Lexicon(forms, read_table(spark, sample_dir, "stop_words"))
+    pages = preprocess(read_table(spark, sample_dir, "articles"), lexicon)
+    assert "Exchange" not in plan_of(pages) and "form_1" not in plan_of(pages)
+    assert_matches_sql(pages, texts_sql.PREPROCESS_ARTICLES, sample_dir)

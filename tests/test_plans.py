@@ -14,11 +14,11 @@ from tests.comparison import plan_of
 from tests.samples import dump_text
 
 
-def test_records_become_token_pages_without_a_shuffle_or_python(spark, sample_dir):
+def test_records_become_token_pages_without_a_shuffle_and_in_one_vectorized_step(spark, sample_dir):
     articles = extraction.extract_articles(read_table(spark, sample_dir, "dump_pages"))
     plan = plan_of(preprocessing.preprocess(articles, read_lexicon(spark, sample_dir)))
     assert plan.count("FileScan") == 1
-    assert "Exchange" not in plan and "Python" not in plan
+    assert "Exchange" not in plan and re.findall(r"\w*Python\b", plan) == ["ArrowEvalPython"]
 
 
 @pytest.mark.parametrize(("columns", "cleanings"), [(["summary", "body"], 2), (["id", "internal_links"], 1)])

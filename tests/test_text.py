@@ -1,11 +1,14 @@
 """Normalization, tokens, the word filter and length measures, on made-up snippets."""
 
+import time
 from collections import Counter
+from itertools import product
 
 from pyspark.sql import functions as F
 
-from gistmill.functions import lengths, text, token_lists
-from tests.samples import assert_maps, evaluate
+from gistmill.functions import lengths, strings, text, token_lists
+from gistmill.operators.lexicon import Lexicon
+from tests.samples import assert_maps, evaluate, frame
 
 
 def test_normalization(spark):
@@ -31,6 +34,18 @@ def test_lower_case_does_not_follow_the_locale(spark):
         locales.setDefault(usual)
 
 
+def test_a_sigma_is_final_where_unicode_says_so(spark):
+    assert_maps(spark, text.normalize, {"ΟΔΟΣ-ΑΘΗΝΑ": "οδος-αθηνα", "Α1Σ": "α1σ"})
+    snippets = map("".join, product("ΣΑİ1-.ʰ\N{COMBINING ACUTE ACCENT}", repeat=4))
+    assert_maps(spark, strings.lower_case, {snippet: snippet.lower() for snippet in snippets})
+
+
+def test_long_runs_of_special_capitals_are_lowered_in_linear_time(spark):
+    started = time.monotonic()
+    assert_maps(spark, strings.lower_case, {run: run.lower() for run in ("Σ" * 200_000, "İ" * 500_000)})
+    assert time.monotonic() - started < 20
+
+
 def test_tokens(spark):
     cases = {
         "1,000 3.14 -5 10-20 .5 1.5e10 2f": ["1,000", "3.14", "-5", "10", "-20", ".5", "1.5e10", "2f"],
@@ -51,13 +66,15 @@ def test_only_words_and_numbers_are_kept(spark):
         **dict.fromkeys(["7", "+1.5", ".5", "1.", "5f", "1e3l", "1e5f"], text.NUMBER_TOKEN),
         **dict.fromkeys(["the", "at", "3rd", "1,000", "a-b", "٣", "12\n", "𝒜bc"]),
     }
-    assert_maps(spark, lambda lemma: text.kept_word(lemma, lemma == "the"), cases)
+    word_filter = Lexicon.without_dictionary(frame(spark, [("the",)], "word STRING"))
+    lemmas = frame(spark, [(lemma, [lemma]) for lemma in cases], "lemma STRING, words ARRAY<STRING>")
+    kept = word_filter.keep_words(lemmas, ["words"]).select("lemma", F.get("words", 0))
+    assert dict(kept.collect()) == cases
 
 
 def test_plural_rules(spark):
     cases = {"cities": "city", "ties": "tie", "boxes": "box", "glasses": "glass", "cats": "cat"}
     assert_maps(spark, text.singular, cases | dict.fromkeys(["ies", "gas", "glass", "virus", "basis", "cafés", "cat"]))
-    assert_maps(spark, text.plurals, {"city": ["citys", "cities"], "box": ["boxs", "boxes"], "it": []})
 
 
 def test_sentences_are_the_pieces_between_full_stops(spark):
