@@ -1,30 +1,70 @@
-"""Models that are tables of clues, and how they get to the tasks that apply them."""
+"""Models that are tables of clues about word forms, and how the tasks that apply them read those tables.
 
-from collections import defaultdict
+A clue is a whole form or one of its endings. No row of a model is left out, however large the model is.
+"""
 
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Callable, Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The greatest size of a model as it is applied.
-MAX_MODEL_ROWS = 1_000_000
-MAX_ROW_CHARS = 128
-
-
-def broadcast_clues(clues: DataFrame, *columns: str, max_rows: int = MAX_MODEL_ROWS) -> Broadcast:
-    """A dictionary from each ``clue`` to the ``columns`` of its rows, shared with all executors.
-
-    Its size is bounded however much was trained on: beyond ``max_rows``, the clues with the least ``support``
-    stay out. Those are the rarest forms, which are then judged by their endings like any unknown one.
-    """
-    rows = (
-        clues.where(F.length(F.concat_ws("", "clue", *columns)) <= MAX_ROW_CHARS)
-        .orderBy(F.desc("support"), "clue", *columns)
-        .limit(max_rows)
-        .select("clue", *columns)
-        .toArrow()
-    )
-    by_clue = defaultdict(list)
-    for clue, *values in zip(*rows.to_pydict().values()):
-        by_clue[clue].append(tuple(values))
-    return clues.sparkSession.sparkContext.broadcast(dict(by_clue))
+from gistmill.operators.row_lookup import RowLookup
+
+_WHOLE_FORM = "="
+_DIGIT = "[0-9]"
+
+# Takes the column that ``ClueTable.attach`` added, and forms. Gives the model's rows for the clues of those forms.
+ClueReader = Callable[[pa.Array, Sequence[str]], dict[str, list[dict]]]
+
+
+def clue_columns(form: Column, endings: int) -> list[Column]:
+    """The clue of the whole form, and those of its last 0 to ``endings - 1`` characters, with all digits alike."""
+    shape = F.regexp_replace(form, _DIGIT, "0")
+    by_ending = (F.concat(F.lit(str(size)), F.right(shape, F.lit(size))) for size in range(endings))
+    return [F.concat(F.lit(_WHOLE_FORM), form), *by_ending]
+
+
+def clue_names(form: str, endings: int) -> list[str]:
+    """What ``clue_columns`` gives for the form."""
+    shape = re.sub(_DIGIT, "0", form[-endings:])
+    return [_WHOLE_FORM + form, *(f"{size}{shape[max(len(shape) - size, 0) :]}" for size in range(endings))]
+
+
+def trusted_clues(form: Column, ending_trusts: Sequence[float]) -> Column:
+    """The form's ``(clue, trust)`` structs. The whole form has a null trust."""
+    clues = zip(clue_columns(form, len(ending_trusts)), [None, *ending_trusts])
+    return F.array(*(F.struct(clue.alias("clue"), F.lit(trust).cast("double").alias("trust")) for clue, trust in clues))
+
+
+class ClueTable:
+    """The rows of a model by their ``clue``. Whole forms grow with the training data, so they are measured apart."""
+
+    def __init__(self, rows: DataFrame, endings: int):
+        by_clue = rows.groupBy("clue").agg(F.sort_array(F.collect_list(F.struct(*rows.drop("clue").columns))))
+        by_clue, is_whole = by_clue.toDF("clue", "rows"), F.col("clue").startswith(_WHOLE_FORM)
+        self._forms = RowLookup(by_clue.where(is_whole), "clue")
+        self._endings = RowLookup(by_clue.where(~is_whole), "clue")
+        self._ending_count = endings
+
+    def attach(self, frame: DataFrame, forms: Column, name: str) -> DataFrame:
+        """Add the column ``name``, with which a ``reader`` can answer for any of the row's ``forms``."""
+
+        def clues(kinds: slice) -> Column:
+            return F.flatten(F.transform(forms, lambda form: F.array(*clue_columns(form, self._ending_count)[kinds])))
+
+        with_forms = self._forms.attach(frame, clues(slice(1)), "_forms")
+        with_both = self._endings.attach(with_forms, clues(slice(1, None)), "_endings")
+        return with_both.withColumn(name, F.struct("_forms", "_endings")).drop("_forms", "_endings")
+
+    def reader(self) -> ClueReader:
+        """The function with which tasks read the model."""
+        finders, endings = (self._forms.finder(), self._endings.finder()), self._ending_count
+
+        def read(attached: pa.Array, forms: Iterable[str]) -> dict[str, list[dict]]:
+            wanted = pa.array({clue for form in forms for clue in clue_names(form, endings)}, pa.string())
+            found = (find(entries, wanted).drop_null() for find, entries in zip(finders, attached.flatten()))
+            return {entry["clue"]: entry["rows"] for table in found for entry in table.to_pylist()}
+
+        return read

@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from gistmill.functions import text
 from gistmill.learning.lemmatizer import Lemmatizer
-from gistmill.learning.tagger import Tagger, label_tokens
+from gistmill.learning.tagger import Tagger
 from gistmill.operators.lexicon import Lexicon
 from gistmill.schemas import TEXT_FIELDS
 from gistmill.sources import filesystem, outputs
+from gistmill.sources.tables import read_checked
 
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
 # The tagger also sees punctuation, which the word filter drops afterwards.
 _TOKEN_OR_PUNCTUATION = rf"{text.TOKEN_PATTERN}|[.,:;!?()]"
 
 _TABLES = {
-    "tag_clues": "clue STRING, support DOUBLE, pos_tag STRING, weight DOUBLE",
+    "tag_clues": "clue STRING, pos_tag STRING, weight DOUBLE",
     "tag_transitions": "previous STRING, following STRING, count BIGINT",
-    "lemma_rules": "clue STRING, support BIGINT, cut STRING, add STRING, votes DOUBLE",
+    "lemma_rules": "clue STRING, pos_tag STRING, cut STRING, add STRING, votes DOUBLE",
 }
 
 
@@ -41,7 +42,7 @@ class LanguageModel:
         if not outputs.is_complete(spark, folder):
             raise FileNotFoundError(f"{folder} holds no complete language model")
         clues, transitions, rules = (
-            spark.read.schema(schema).parquet(filesystem.join(folder, name)) for name, schema in _TABLES.items()
+            read_checked(spark, filesystem.join(folder, name), schema) for name, schema in _TABLES.items()
         )
         return cls(Tagger(clues, transitions), Lemmatizer(rules))
 
@@ -55,14 +56,13 @@ class LanguageModel:
 
     def lemmatize(self, sentences: DataFrame) -> DataFrame:
         """Replace the list ``forms`` by a ``(token_index, form, predicted_lemma)`` row for each non-null form."""
-        return label_tokens(sentences, self.tagger.labeller(self.lemmatizer.lemma_function()), "predicted_lemma")
+        return self.tagger.label_tokens(sentences, "predicted_lemma", self.lemmatizer)
 
     def preprocess(self, articles: DataFrame, stop_words: DataFrame) -> DataFrame:
         """Turn articles into token pages, with the usual tokens and word filter but this model's lemmas."""
-        lemmas = self.tagger.labeller(self.lemmatizer.lemma_function())
         pages = articles.select("id", "title", *(_sentences(F.col(field)).alias(field) for field in TEXT_FIELDS))
         word_filter = Lexicon.without_dictionary(stop_words)
-        return word_filter.keep_words(pages.withColumns({field: lemmas(field) for field in TEXT_FIELDS}), TEXT_FIELDS)
+        return word_filter.keep_words(self.tagger.label_texts(pages, TEXT_FIELDS, self.lemmatizer), TEXT_FIELDS)
 
 
 def _sentences(plain_text: Column) -> Column:

@@ -6,15 +6,14 @@ and outvote a single mislabelled example.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gistmill.functions.strings import lower_case
-from gistmill.learning.clues import broadcast_clues
-from gistmill.operators.ordering import top_per_group
+from gistmill.functions.strings import lower_case, or_empty
+from gistmill.learning.clues import ClueTable, clue_columns, clue_names, trusted_clues
 
 # Votes are counted in sightings of the form with the same tag. Endings have 0, 1, 2, 3 and 4 characters.
 _DICTIONARY_VOTES = 2
@@ -23,12 +22,11 @@ _ENDING_VOTES = (0.1, 0.2, 0.4, 0.6, 0.6)
 
 # Evidence from only a few forms is trusted as if this many more had given no answer.
 _DOUBT = 1.0
-_REWRITES_PER_CLUE = 4
 
 
 @dataclass(frozen=True)
 class Lemmatizer:
-    """``rules`` holds, for each clue about a tagged form, its best supported ``(cut, add, votes)`` rewrites."""
+    """``rules`` holds every ``(cut, add, votes)`` rewrite seen for a ``clue`` and a ``pos_tag``; null is any tag."""
 
     rules: DataFrame
 
@@ -45,52 +43,47 @@ class Lemmatizer:
         examples = (
             sighted.unionByName(listed.withColumn("sightings", F.lit(_DICTIONARY_VOTES)))
             .where(form.isNotNull() & lemma.isNotNull())
-            .groupBy(form, "pos_tag", lemma)
+            .groupBy(form, or_empty("pos_tag").alias("pos_tag"), lemma)
             .agg(F.sum("sightings").alias("sightings"))
             .withColumn("first_change", F.size(same_start))
             .withColumns({"cut": F.substr(form, "first_change"), "add": F.substr(lemma, "first_change")})
         )
 
-        is_direct = F.col("trust").isNull()
+        with_tag = examples.select("pos_tag", "cut", "add", "sightings", F.inline(trusted_clues(form, _ENDING_VOTES)))
+        any_tag = {"clue": clue_columns(form, 0)[0], "trust": F.lit(_ANY_TAG_VOTES)}
         ballots = (
-            examples.select("cut", "add", "sightings", F.inline(_clues_of(form, F.col("pos_tag"))))
-            .groupBy("clue", "trust", "cut", "add")
-            .agg(F.sum(F.when(is_direct, F.col("sightings")).otherwise(1)).alias("votes"))
+            with_tag.unionByName(examples.withColumns(any_tag).select("cut", "add", *any_tag), allowMissingColumns=True)
+            .groupBy("clue", "pos_tag", "trust", "cut", "add")
+            .agg(F.sum(F.when(F.isnull("trust"), F.col("sightings")).otherwise(1)).alias("votes"))
         )
-        scale = F.coalesce(F.col("trust") / (F.col("support") + _DOUBT), F.lit(1.0))
-        rules = (
-            top_per_group(ballots, "clue", [F.desc("votes"), "cut", "add"], _REWRITES_PER_CLUE, "place")
-            .groupBy("clue", "trust")
-            .agg(F.sum("votes").alias("support"), F.collect_list(F.struct("cut", "add", "votes")).alias("rewrites"))
-            .select("clue", "trust", "support", F.inline("rewrites"))
-            .select("clue", "support", "cut", "add", (F.col("votes") * scale).alias("votes"))
-        )
-        return cls(rules)
-
-    def lemma_function(self) -> Callable[[str, str | None], str]:
-        """A function from a form and its tag to the lemma, which tasks can call."""
-        rules = broadcast_clues(self.rules, "cut", "add", "votes")
-        return lambda form, tag: _elect_lemma(form, tag or "", rules.value)
-
-
-def _clues_of(form: Column, tag: Column) -> Column:
-    """``(clue, trust)`` structs: the form with its tag, the form alone, and its endings with the tag."""
-
-    def clue(kind: str, trust: float | None, *parts: Column) -> Column:
-        text = F.concat_ws("\t", F.lit(kind), *parts)
-        return F.struct(text.alias("clue"), F.lit(trust).cast("double").alias("trust"))
-
-    tag = F.coalesce(tag, F.lit(""))
-    endings = (clue(str(size), votes, tag, F.right(form, F.lit(size))) for size, votes in enumerate(_ENDING_VOTES))
-    return F.array(clue("tagged", None, tag, form), clue("form", _ANY_TAG_VOTES, form), *endings)
-
-
-def _elect_lemma(form: str, tag: str, rules: Mapping[str, list]) -> str:
-    """The lemma with the most votes from the clues that ``_clues_of`` names; without any, the form itself."""
-    endings = ((str(size), tag, form[max(len(form) - size, 0) :]) for size in range(len(_ENDING_VOTES)))
-    votes = defaultdict(float)
-    for parts in (("tagged", tag, form), ("form", form), *endings):
-        for cut, add, weight in rules.get("\t".join(parts), ()):
-            if form.endswith(cut):
-                votes[form.removesuffix(cut) + add] += weight
-    return min(filter(None, votes), key=lambda lemma: (-votes[lemma], lemma), default=form)
+        support = F.sum("votes").over(Window.partitionBy("clue", "pos_tag"))
+        votes = F.col("votes") * F.coalesce(F.col("trust") / (support + _DOUBT), F.lit(1.0))
+        return cls(ballots.select("clue", "pos_tag", "cut", "add", votes.alias("votes")))
+
+    def table(self) -> ClueTable:
+        """The rules, ready for tasks to read."""
+        return ClueTable(self.rules, len(_ENDING_VOTES))
+
+
+class Election:
+    """Chooses lemmas by the rules that were read for a batch of forms."""
+
+    def __init__(self, rules: Mapping[str, list[dict]]):
+        self._rewrites = defaultdict(list)
+        for clue, rows in rules.items():
+            for row in rows:
+                self._rewrites[clue, row["pos_tag"], row["cut"]].append((row["add"], row["votes"]))
+        self._cuts = {cut for _, _, cut in self._rewrites}
+        self._longest_cut = max(map(len, self._cuts), default=0)
+
+    def lemma_of(self, form: str, tag: str | None) -> str:
+        """The lemma with the most votes from the form's clues; without any, the form itself."""
+        clues = clue_names(form, len(_ENDING_VOTES))
+        voters = [(clues[0], None), *((clue, tag or "") for clue in clues)]
+        votes = defaultdict(float)
+        for kept in range(max(len(form) - self._longest_cut, 0), len(form) + 1):
+            if (cut := form[kept:]) in self._cuts:
+                for voter in voters:
+                    for add, weight in self._rewrites.get((*voter, cut), ()):
+                        votes[form[:kept] + add] += weight
+        return min(filter(None, votes), key=lambda lemma: (-votes[lemma], lemma), default=form)

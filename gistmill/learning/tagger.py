@@ -1,20 +1,19 @@
 """A hidden Markov part-of-speech tagger that judges unknown words by their endings (after Brants, 2000).
 
-Training is counting, which Spark does. The model is then broadcast, and each task finds the best paths through
-the sentences that it holds, so tagging a corpus of any size shuffles nothing.
+Training is counting, which Spark does. Each task then finds the best paths through the sentences that it holds.
 """
 
-import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.functions.token_lists import present
-from gistmill.learning.clues import broadcast_clues
+from gistmill.learning.clues import ClueTable, clue_names, trusted_clues
+from gistmill.learning.lemmatizer import Election, Lemmatizer
 
 MAX_TAGS = 512
 
@@ -23,16 +22,10 @@ _ENDING_WEIGHTS = (0.001, 0.01, 0.05, 0.2)
 # An ending seen in only a few forms is trusted as if this many more had given no answer.
 _ENDING_DOUBT = 3.0
 
-_WHOLE_FORM = "="
-_DIGIT = "[0-9]"
-
 _UNSEEN_TRANSITION = 0.1
 _UNSEEN_EMISSION = 1e-12
 _CELLS_PER_DECODING_STEP = 1 << 18
 
-# Turns a list of sentences, each a list of forms, into one list with a label for every form.
-Labeller = Callable[[Column], Column]
-
 
 @dataclass(frozen=True)
 class Tagger:
@@ -58,7 +51,7 @@ class Tagger:
             .groupBy("form")
             .agg(F.sum("count").alias("sightings"), F.collect_list(F.struct("pos_tag", "count")).alias("readings"))
             .select("form", "sightings", F.inline("readings"))
-            .select("*", F.inline(_clues_of(F.col("form"))))
+            .select("*", F.inline(trusted_clues(F.col("form"), _ENDING_WEIGHTS)))
         )
         # Each form has one vote on its endings, since unknown words resemble the many rare ones.
         is_ending = F.col("trust").isNotNull()
@@ -70,40 +63,55 @@ class Tagger:
             .groupBy("clue", "trust")
             .agg(F.sum("votes").alias("support"), F.collect_list(F.struct("pos_tag", "votes")).alias("readings"))
             .select("clue", "trust", "support", F.inline("readings"))
-            .select("clue", "support", "pos_tag", (F.col("votes") * scale).alias("weight"))
+            .select("clue", "pos_tag", (F.col("votes") * scale).alias("weight"))
         )
         return cls(clues, transitions.count())
 
     def tag(self, sentences: DataFrame) -> DataFrame:
         """Replace the list ``forms`` by a ``(token_index, form, predicted_tag)`` row for each non-null form."""
-        return label_tokens(sentences, self.labeller(lambda _, tag: tag), "predicted_tag")
+        return self.label_tokens(sentences, "predicted_tag")
+
+    def label_tokens(self, sentences: DataFrame, label: str, lemmatizer: Lemmatizer | None = None) -> DataFrame:
+        """Replace the list ``forms`` by a ``(token_index, form, label)`` row for each non-null form."""
+        others = sentences.drop("forms").columns
+        indexes = present(F.transform("forms", lambda form, index: F.when(form.isNotNull(), index)))
+        listed = sentences.select(*others, indexes.alias("token_index"), present("forms").alias("form"))
+        labelled = self.label_texts(listed.withColumn(label, F.array("form")), [label], lemmatizer)
+        return labelled.select(*others, F.inline(F.arrays_zip("token_index", "form", label)))
 
-    def labeller(self, label_of: Callable[[str, str | None], str | None]) -> Labeller:
-        """Tag sentences and label each token by ``label_of(form, tag)``, asked once per batch and distinct pair.
+    def label_texts(self, frame: DataFrame, fields: Sequence[str], lemmatizer: Lemmatizer | None = None) -> DataFrame:
+        """Replace each of ``fields``, a list of sentences that are lists of forms, by one list with every form's tag.
 
-        The tag is None if training saw none.
+        The tag is null if training saw none. With a ``lemmatizer``, the list has the lemma for that tag instead.
         """
         tags, counts = self._transition_counts()
         log_transitions = np.log(counts / counts.sum(axis=1, keepdims=True))
         log_tag_counts = np.log(counts.sum(axis=0)[:-1, None])
-        clues = broadcast_clues(self.clues, "pos_tag", "weight")
+        tables = {"_tag_clues": ClueTable(self.clues, len(_ENDING_WEIGHTS))}
+        if lemmatizer:
+            tables["_lemma_rules"] = lemmatizer.table()
+        readers = [table.reader() for table in tables.values()]
 
         @F.arrow_udf("ARRAY<STRING>")
-        def labels(texts: pa.Array) -> pa.Array:
+        def labels(texts: pa.Array, attached: pa.Array) -> pa.Array:
             sentences = texts.flatten()
             lengths = sentences.value_lengths().to_numpy()
             tokens = sentences.flatten().dictionary_encode()
             forms, form_numbers = tokens.dictionary.to_pylist(), tokens.indices.to_numpy().astype(np.int64)
+            clues, *rules = (read(entries, forms) for read, entries in zip(readers, attached.flatten()))
 
-            log_emissions = np.log(_evidence(forms, tags, clues.value)) - log_tag_counts
+            log_emissions = np.log(_evidence(forms, tags, clues)) - log_tag_counts
             tag_numbers = best_paths(form_numbers, lengths, log_emissions, log_transitions)
 
+            label_of = Election(*rules).lemma_of if rules else lambda _, tag: tag
             readings, places = np.unique(form_numbers * len(tags) + tag_numbers, return_inverse=True)
             found = [label_of(forms[form], tags[tag]) for form, tag in zip(*np.divmod(readings, len(tags)))]
             text_offsets = _offsets(lengths)[_offsets(texts.value_lengths().to_numpy())]
             return pa.ListArray.from_arrays(text_offsets, pa.array(found, pa.string()).take(places))
 
-        return labels
+        for name, table in tables.items():
+            frame = table.attach(frame, F.array_distinct(F.flatten(F.concat(*fields))), name)
+        return frame.withColumns({field: labels(field, F.struct(*tables)) for field in fields}).drop(*tables)
 
     def _transition_counts(self) -> tuple[list[str | None], np.ndarray]:
         """The tags, and their smoothed pair counts with the sentence end as last row and column."""
@@ -118,39 +126,15 @@ class Tagger:
         return tags, counts
 
 
-def label_tokens(sentences: DataFrame, labeller: Labeller, label: str) -> DataFrame:
-    """Replace the list ``forms`` by a ``(token_index, form, label)`` row for each non-null form."""
-    others = sentences.drop("forms").columns
-    indexes = present(F.transform("forms", lambda form, index: F.when(form.isNotNull(), index)))
-    return (
-        sentences.select(*others, indexes.alias("token_index"), present("forms").alias("form"))
-        .withColumn(label, labeller(F.array("form")))
-        .select(*others, F.inline(F.arrays_zip("token_index", "form", label)))
-    )
-
-
-def _clues_of(form: Column) -> Column:
-    """The form itself and its endings, in which all digits look alike, as ``(clue, trust)`` structs."""
-
-    def clue(kind: str, trust: float | None, text: Column) -> Column:
-        return F.struct(F.concat(F.lit(kind), text).alias("clue"), F.lit(trust).cast("double").alias("trust"))
-
-    shape = F.regexp_replace(form, _DIGIT, "0")
-    endings = (clue(str(size), trust, F.right(shape, F.lit(size))) for size, trust in enumerate(_ENDING_WEIGHTS))
-    return F.array(clue(_WHOLE_FORM, None, form), *endings)
-
-
 def _evidence(forms: Sequence[str], tags: Sequence[str | None], clues: Mapping[str, list]) -> np.ndarray:
-    """By tag and form, the summed weight of the clues that ``_clues_of`` names for the form."""
+    """By tag and form, the summed weight of the form's clues."""
     numbers = {tag: number for number, tag in enumerate(tags)}
     evidence = np.empty((len(tags), len(forms)))
     for column, form in enumerate(forms):
-        shape = re.sub(_DIGIT, "0", form)
-        endings = (f"{size}{shape[max(len(shape) - size, 0) :]}" for size in range(len(_ENDING_WEIGHTS)))
         weights = [_UNSEEN_EMISSION] * len(tags)
-        for clue in (_WHOLE_FORM + form, *endings):
-            for tag, weight in clues.get(clue, ()):
-                weights[numbers[tag]] += weight
+        for clue in clue_names(form, len(_ENDING_WEIGHTS)):
+            for row in clues.get(clue, ()):
+                weights[numbers[row["pos_tag"]]] += row["weight"]
         evidence[:, column] = weights
     return evidence
 

@@ -7,6 +7,7 @@ from gistmill.learning import concepts, summary_models
 from gistmill.learning.language_model import LanguageModel
 from gistmill.learning.tagger import Tagger
 from gistmill.learning.word_vectors import learn_word_vectors
+from gistmill.operators.english import add_english_lemmas
 from gistmill.operators.joins import lookup
 from gistmill.operators.lexicon import one_lemma_per_form
 from gistmill.plans.publishing import read_lemmatized, write_lemmatized
@@ -32,11 +33,18 @@ def context_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pretrained_lemmatized_dataset(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
-    """The stored lemmatized data set made by a saved language model instead of the dictionary.
+def builtin_english_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base form of every token of the annotated sentences, found without a dictionary and without their labels."""
+    sentences = read_table(spark, data_dir, "tagged_sentences")
+    tokens = sentences.select("sentence_id", F.posexplode("tokens.form").alias("token_index", "form"))
+    return add_english_lemmas(tokens.dropna(subset="form"), "form", "predicted_lemma")
+
+
+def trained_lemmatized_dataset(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+    """The stored lemmatized data set made by a language model that is trained on the folder's own tables.
 
-    The library ships no model. Without ``model_folder``, one is first trained on the folder's annotated
-    sentences and dictionary, and saved.
+    The model learns from the annotated sentences and the dictionary, and is saved and loaded again. With
+    ``model_folder``, the model saved there is used instead.
     """
     if model_folder is None:
         model_folder = scratch_path(spark, "language-model")

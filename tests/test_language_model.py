@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from gistmill import schemas
-from gistmill.learning.clues import broadcast_clues
 from gistmill.learning.language_model import LanguageModel
 from gistmill.learning.tagger import best_paths
 from gistmill.plans.dump_run import read_output, run_dump
@@ -71,7 +70,7 @@ def test_a_saved_model_lemmatizes_by_context_dictionary_and_ending(spark, model_
         (3, "Endless", "", "the cats saw " * 5000),
     ]
     data_dir = write_tables(tmp_path, articles=[(*row, None) for row in articles], stop_words=[("the",)])
-    assert sorted_rows(models.pretrained_lemmatized_dataset(spark, data_dir, model_folder)) == [
+    assert sorted_rows(models.trained_lemmatized_dataset(spark, data_dir, model_folder)) == [
         (1, "Both", "mouse see saw", "frog paint wall <NUMBER> toad"),
         (2, "None", "", ""),
         (3, "Endless", "", " ".join(["cat see"] * 5000)),
@@ -79,7 +78,7 @@ def test_a_saved_model_lemmatizes_by_context_dictionary_and_ending(spark, model_
 
 
 def test_a_model_trained_on_the_spot_keeps_every_article(spark, small_dir):
-    pages = models.pretrained_lemmatized_dataset(spark, small_dir)
+    pages = models.trained_lemmatized_dataset(spark, small_dir)
     expected = sorted((row["id"], row["title"]) for row in read_rows(small_dir, "articles"))
     assert sorted_rows(pages.dropna().select("id", "title")) == expected
 
@@ -97,10 +96,19 @@ def test_a_folder_without_a_complete_model_is_refused(spark, tmp_path):
         LanguageModel.load(spark, str(tmp_path))
 
 
-def test_the_broadcast_model_is_bounded(spark):
-    rows = [("rare", 1, "a"), ("common", 9, "b"), ("common", 9, "c"), ("long" * 100, 99, "d")]
-    clues = frame(spark, rows, "clue STRING, support INT, label STRING")
-    assert broadcast_clues(clues, "label", max_rows=2).value == {"common": [("b",), ("c",)]}
+def test_a_joined_model_predicts_what_a_broadcast_one_does(spark, sample_dir, configure):
+    shared = sorted_rows(models.context_lemmas(spark, sample_dir))
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert sorted_rows(models.context_lemmas(spark, sample_dir)) == shared
+
+
+def test_very_long_forms_and_rare_rewrites_are_part_of_the_model(spark, tmp_path):
+    # Each of the first five rewrites is seen twice. Only the sixth, which shares all clues with them, fits "zfings".
+    forms = [(f"{stem}{letter}ings", stem, None) for letter in "abcde" for stem in "xy"] + [("xfings", "x", None)]
+    sentence = [(form, None, None) for form in ("w" * 130, "zfings")]
+    tables = {"lemma_forms": [*forms, ("w" * 130, "long", None)], "tagged_sentences": [(1, "test", sentence)]}
+    rows = sorted_rows(models.context_lemmas(spark, write_tables(tmp_path, **tables)))
+    assert [row[-1] for row in rows] == ["long", "z"]
 
 
 def test_the_decoded_path_is_the_best_of_all_paths():
