@@ -2,46 +2,35 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gistmill.functions.token_lists import page_tokens
-from gistmill.learning.refinement import refine_coordinates
-from gistmill.learning.sparse_rows import OWN_COLUMNS, SparseRows, assign_columns, unit_length
+from gistmill.learning.sparse_matrix import project_rows, unit_length
 from gistmill.operators.joins import lookup, lookup_by_frequency
 from gistmill.operators.ordering import top_per_group
 from gistmill.operators.word_statistics import term_counts, word_rarities
 from gistmill.sources.scratch import Stored, store
 
-# Clustering needs the leading subspace only roughly.
-_TOPIC_PASSES = 4
+# The residuals that directions may have. Clustering needs the leading subspace only roughly.
+_CONCEPT_TOLERANCE = 0.07
+_TOPIC_TOLERANCE = 0.15
 
 
-def page_coordinates(token_pages: DataFrame, dimensions: int = 10, own_columns: int = OWN_COLUMNS) -> DataFrame:
+def page_coordinates(token_pages: DataFrame, dimensions: int = 10) -> DataFrame:
     """``(id, distinct_words, coordinates)``: unit TF-IDF vectors projected on their leading singular vectors."""
-    words = word_rarities(token_pages)
-    matrix = _page_matrix(token_pages, words, own_columns)
-    shares_columns = words.rows > own_columns
-    _, directions = matrix.leading_directions(2 * dimensions if shares_columns else dimensions, settle=dimensions)
-    pages = matrix.project(directions, "coordinates")
-    if not shares_columns:
-        return pages.select("id", "distinct_words", "coordinates")
-
-    entries = F.inline(F.arrays_zip("words", "weights")).alias("word", "weight")
-    rough = pages.select("id", entries, F.col("coordinates").alias("rough"))
-    refined = refine_coordinates(rough, len(directions), dimensions)
-    coordinates = F.coalesce("coordinates", F.array_repeat(F.lit(0.0), dimensions))
-    return matrix.frame.join(refined, "id", "left").select("id", "distinct_words", coordinates.alias("coordinates"))
+    pages = token_pages.select("id", F.size(F.array_distinct(page_tokens())).cast("bigint").alias("distinct_words"))
+    projected = project_rows(_page_entries(token_pages, word_rarities(token_pages)), dimensions, _CONCEPT_TOLERANCE)
+    return _with_coordinates(pages, projected, dimensions)
 
 
 def assign_topics(token_pages: DataFrame, topics: int = 10, words_per_topic: int = 10, seed: int = 0) -> DataFrame:
     """``(id, token_count, topic, topic_words)`` for the pages with tokens, by k-means on latent directions."""
     words = word_rarities(token_pages)
-    matrix = _page_matrix(token_pages, words, OWN_COLUMNS)
+    pages = token_pages.select("id", F.size(page_tokens()).cast("bigint").alias("token_count")).where("token_count > 0")
     # The first direction is what all pages share, so it takes one more than there are topics.
-    _, directions = matrix.leading_directions(topics + 1, max_passes=_TOPIC_PASSES, seed=seed)
-    projected = matrix.project(directions, "coordinates").where(F.col("token_count") > 0)
-    points = store(projected.select("id", "token_count", "coordinates"), "page-directions")
+    projected = project_rows(_page_entries(token_pages, words), topics + 1, _TOPIC_TOLERANCE, seed=seed)
+    points = store(_with_coordinates(pages, projected, topics + 1), "page-directions")
 
     sizes = F.array(*(F.count_if(F.col("topic") == topic) for topic in range(topics)))
     assigned = store(_cluster(points, topics, seed).select("id", "token_count", "topic"), "page-topics", sizes=sizes)
@@ -49,30 +38,17 @@ def assign_topics(token_pages: DataFrame, topics: int = 10, words_per_topic: int
     return lookup(assigned.frame, labels, "topic").select("id", "token_count", "topic", "topic_words")
 
 
-def _page_matrix(token_pages: DataFrame, words: Stored, own_columns: int) -> SparseRows:
-    placed, width = assign_columns(words, "pages", own_columns)
-    signed = store(placed.withColumn("rarity", F.col("sign") * F.col("rarity")).drop("sign"), "word-columns")
-    entry = F.struct("word", "column", (F.col("term_count") * F.col("rarity")).alias("weight"))
-    rows = (
-        lookup_by_frequency(term_counts(token_pages), signed, "word", "pages")
-        # Pages without words get their row too.
-        .unionByName(token_pages.select("id"), allowMissingColumns=True)
-        .groupBy("id")
-        .agg(
-            F.count("word").alias("distinct_words"),
-            F.sum("term_count").alias("token_count"),
-            F.collect_list(F.when(F.col("word").isNotNull(), entry)).alias("entries"),
-        )
-        .select(
-            "id",
-            "distinct_words",
-            "token_count",
-            F.col("entries.word").alias("words"),
-            F.col("entries.column").alias("columns"),
-            unit_length("entries.weight").alias("weights"),
-        )
-    )
-    return SparseRows(store(rows, "page-vectors").frame, width)
+def _page_entries(token_pages: DataFrame, words: Stored) -> DataFrame:
+    """The non-zero entries of the pages' unit TF-IDF vectors, with a column for every word."""
+    weight = F.col("term_count") * F.col("rarity")
+    unit_weight = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("id")))
+    weighted = lookup_by_frequency(term_counts(token_pages), words, "word", "pages").where(F.col("rarity") > 0)
+    return weighted.select(F.col("id").alias("row"), F.col("word").alias("column"), unit_weight.alias("weight"))
+
+
+def _with_coordinates(pages: DataFrame, projected: DataFrame, dimensions: int) -> DataFrame:
+    placed = pages.join(projected.withColumnRenamed("row", "id"), "id", "left")
+    return placed.withColumn("coordinates", F.coalesce("coordinates", F.array_repeat(F.lit(0.0), dimensions)))
 
 
 def _cluster(points: Stored, topics: int, seed: int) -> DataFrame:

@@ -1,15 +1,14 @@
 """Word vectors from counted contexts (Levy, Goldberg and Dagan, 2015).
 
 Unlike a trained embedding table, nothing here grows with the vocabulary and must also fit on one machine:
-contexts are counted by Spark, and each word's vector is computed in the task that holds its row.
+contexts are counted by Spark, and every word is a row and a column of its own in a distributed matrix.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.functions.token_lists import present
-from gistmill.learning.sparse_rows import SparseRows, assign_columns, unit_length
+from gistmill.learning.sparse_matrix import project_rows, unit_length
 from gistmill.operators.joins import lookup_by_frequency
 from gistmill.operators.vocabulary import word_counts
 from gistmill.schemas import TEXT_FIELDS
@@ -17,9 +16,8 @@ from gistmill.sources.scratch import store
 
 # Raising context counts to this power keeps rare contexts from dominating the mutual information.
 _CONTEXT_SMOOTHING = 0.75
-# A few thousand frequent contexts carry nearly all that a short vector can hold; the others share columns.
-_OWN_CONTEXT_COLUMNS = 1 << 13
-_PASSES = 3
+# Similarities depend on the leading subspace as a whole, so single directions need not be sharp.
+_TOLERANCE = 0.25
 
 
 def learn_word_vectors(token_pages: DataFrame, dimensions: int = 32, window: int = 3) -> DataFrame:
@@ -30,29 +28,16 @@ def learn_word_vectors(token_pages: DataFrame, dimensions: int = 32, window: int
     """
     smoothed = F.pow("count", _CONTEXT_SMOOTHING)
     words = store(word_counts(token_pages), "word-counts", smoothed_total=F.sum(smoothed))
-    placed, width = assign_columns(words, "count", _OWN_CONTEXT_COLUMNS)
     chance = (smoothed / words.metrics["smoothed_total"]).alias("chance")
-    contexts = store(placed.select(F.col("word").alias("context"), "column", "sign", chance), "contexts")
+    contexts = words.narrowed(F.col("word").alias("context"), chance)
 
     placed_pairs = lookup_by_frequency(_neighbour_counts(token_pages, window), contexts, "context", "chance")
     pairs = lookup_by_frequency(placed_pairs, words, "word", "count")
     information = F.ln(F.col("together") / (2 * window * F.col("count") * F.col("chance")))
-    # Summing by column first bounds the row of even the most frequent word by the width of the matrix.
-    rows = (
-        pairs.where(information > 0)
-        .groupBy("word", "column")
-        .agg(F.sum(F.col("sign") * information).alias("weight"))
-        .groupBy("word")
-        .agg(F.collect_list(F.struct("column", "weight")).alias("entries"))
-        .select("word", F.col("entries.column").alias("columns"), F.col("entries.weight").alias("weights"))
-    )
-    matrix = SparseRows(store(rows, "word-contexts").frame, width)
-
-    values, directions = matrix.leading_directions(dimensions, max_passes=_PASSES)
-    balanced = directions / np.sqrt(np.where(values > 0, values, 1.0))[:, None]
+    entries = pairs.where(information > 0).select("word", "context", information).toDF("row", "column", "weight")
+    projected = project_rows(entries, dimensions, _TOLERANCE, power=0.5).withColumnRenamed("row", "word")
     vector = F.coalesce(unit_length("coordinates"), F.array_repeat(F.lit(0.0), dimensions))
-    projected = words.frame.join(matrix.project(balanced, "coordinates"), "word", "left")
-    return projected.select("word", "count", vector.alias("vector"))
+    return words.frame.join(projected, "word", "left").select("word", "count", vector.alias("vector"))
 
 
 def _neighbour_counts(token_pages: DataFrame, window: int) -> DataFrame:

@@ -2,13 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 
-from gistmill.learning.concepts import page_coordinates
+from gistmill.learning.sparse_matrix import ConvergenceError, project_rows
 from gistmill.queries import models
-from gistmill.sources.tables import read_table
 from tests.quality import mean_pair_product, most_frequent, page_vectors, singular_values
 from tests.samples import sorted_rows, token_lists, write_tables
 
@@ -32,14 +32,56 @@ def subject_pages(subjects: int, pages_each: int) -> list[tuple]:
     return [(at, "", words(at % subjects, 5), words(at % subjects, 40)) for at in range(subjects * pages_each)]
 
 
+def share_with_a_nearest_word_of_their_subject(rows: list) -> float:
+    vectors, subjects = np.array([row.vector for row in rows]), np.array([row.word[0] for row in rows])
+    assert np.linalg.norm(vectors, axis=1) == pytest.approx(1)
+    return (subjects[(vectors @ vectors.T - 2 * np.eye(len(rows))).argmax(axis=1)] == subjects).mean()
+
+
 def test_concepts_match_an_exact_decomposition(spark, any_dir):
     assert_spans_leading_directions(models.latent_concepts(spark, any_dir).collect(), any_dir)
 
 
-def test_concepts_survive_a_vocabulary_too_large_for_own_columns_or_a_broadcast(spark, sample_dir, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "20k")
-    rows = page_coordinates(read_table(spark, sample_dir, "token_pages"), own_columns=2000).collect()
-    assert_spans_leading_directions(rows, sample_dir)
+@pytest.fixture(scope="module")
+def rare_words_dir(spark, tmp_path_factory) -> str:
+    """Over 100,000 words. The 40,000 most frequent say nothing; a page's subject, its id modulo 10, is in the rest."""
+    chance, bodies = random.Random(0), [[] for _ in range(1000)]
+    for subject, word in product(range(10), range(6_200)):
+        for page in chance.sample(range(subject, 1000, 10), 3):
+            bodies[page].append(f"{subject}-{word}")
+    summaries = [[] for _ in bodies]
+    for word in range(40_000):
+        for page in chance.sample(range(1000), 4):
+            summaries[page].append(f"any-{word}")
+    pages = [(at, "", summaries[at], chance.sample(body, len(body))) for at, body in enumerate(bodies)]
+    return write_tables(tmp_path_factory.mktemp("rare-words"), token_pages=pages)
+
+
+def test_concepts_of_a_large_vocabulary_match_an_exact_decomposition(spark, rare_words_dir, no_broadcasts):
+    assert_spans_leading_directions(models.latent_concepts(spark, rare_words_dir).collect(), rare_words_dir)
+
+
+def test_topics_that_only_rare_words_carry_are_found(spark, rare_words_dir):
+    sizes = Counter((row.topic, row.id % 10) for row in models.page_topics(spark, rare_words_dir).collect())
+    assert sum(max(sizes[topic, subject] for subject in range(10)) for topic in range(10)) >= 900
+
+
+def test_rare_words_of_one_subject_get_close_vectors(spark, tmp_path):
+    # 35,000 frequent words say nothing. Each of 66,000 rare ones stands between two of its subject's few markers.
+    chance, fillers = random.Random(0), [f"any-{word}" for word in range(35_000)]
+    pages = [(-at, "", None, [word] * 3) for at, word in enumerate(fillers, start=1)]
+    for at in range(66_000):
+        before, after = (f"marker-{at % 10}-{number}" for number in chance.sample(range(400), 2))
+        pages.append((at, "", None, [before, f"{at % 10}-{at}", after]))
+    rows = models.word_vectors(spark, write_tables(tmp_path, token_pages=pages)).collect()
+    rare = chance.sample(sorted(row for row in rows if row.word[0].isdigit()), 2_000)
+    assert len(rows) > 100_000 and share_with_a_nearest_word_of_their_subject(rare) > 0.95
+
+
+def test_a_failure_to_converge_is_reported(spark):
+    entries = spark.range(3_000).selectExpr("id % 300 AS row", "id % 211 AS column", "sin(id * id) AS weight")
+    with pytest.raises(ConvergenceError, match="after 2 passes"):
+        project_rows(entries, 3, tolerance=1e-3, max_passes=2)
 
 
 @pytest.mark.parametrize("bodies", [["a", "a", "bc", "bc", ""], ["a"]], ids=["rank two", "rank zero"])
@@ -80,10 +122,7 @@ def test_a_single_page_has_a_topic(spark, tmp_path):
 def test_words_of_one_subject_get_the_closest_vectors(spark, tmp_path):
     data_dir = write_tables(tmp_path, token_pages=subject_pages(subjects=8, pages_each=30))
     rows = [row for row in models.word_vectors(spark, data_dir).collect() if row.word != "<NUMBER>"]
-    vectors, subjects = np.array([row.vector for row in rows]), np.array([row.word[0] for row in rows])
-    assert np.linalg.norm(vectors, axis=1) == pytest.approx(1)
-    nearest = (vectors @ vectors.T - 2 * np.eye(len(rows))).argmax(axis=1)
-    assert (subjects[nearest] == subjects).all()
+    assert share_with_a_nearest_word_of_their_subject(rows) == 1
 
 
 def test_every_word_gets_a_vector(spark, small_dir):
