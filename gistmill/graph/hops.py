@@ -1,103 +1,81 @@
 """Shortest directed paths from every article to the most linked one."""
 
-from collections import defaultdict
-from dataclasses import replace
-from functools import reduce
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.graph.components import label_components
+from gistmill.graph.adjacency import Adjacency
+from gistmill.graph.edges import link_lists
+from gistmill.graph.pointers import follow_pointers
 from gistmill.operators.joins import lookup
 from gistmill.sources.scratch import Stored, store
 
-FIRST_SPLIT_LEVEL = 16
-MAX_EDGES_PER_TASK = 1_000_000
-
-_ROUTES = "id BIGINT, hops INT, next_id BIGINT"
-
 
-def hops_to_hub(
-    nodes: DataFrame,
-    edges: DataFrame,
-    first_split_level: int = FIRST_SPLIT_LEVEL,
-    max_edges_per_task: int = MAX_EDGES_PER_TASK,
-) -> DataFrame:
+def hops_to_hub(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, hub_id, hops, next_id)``, where ``next_id`` is the lowest first step of a shortest path.
 
-    A breadth-first search runs backwards from the hub, one Spark job per level, and drops the edges of the
-    articles it has reached. What is left after the first levels are mostly long, thin tails. At
-    ``first_split_level`` and at every doubling of it, the rest is therefore split into its connected pieces,
-    and each piece that is small enough is finished within one task.
+    Chains are first contracted to single edges. Distances then spread backwards from the hub over edges that are
+    stored once, and in each round only the articles that have just come closer pass that on.
     """
-    graph = store(edges, "edges").frame
-    most_linked = graph.groupBy("target_id").count().orderBy(F.desc("count"), "target_id").first()
+    graph = store(edges, "edges")
+    most_linked = graph.frame.groupBy("target_id").count().orderBy(F.desc("count"), "target_id").first()
     hub = F.lit((most_linked or nodes.agg(F.min("id")).first())[0]).cast("bigint")
-
-    routes = [nodes.where(F.col("id") == hub).select("id", F.lit(0).alias("hops"), F.lit(None).alias("next_id"))]
-    open_edges = _store_open(graph.where(F.col("source_id") != hub).withColumn("arrives", F.col("target_id") == hub))
-    level, split_level = 1, first_split_level
-    while open_edges.metrics["arriving"]:
-        if level == split_level:
-            finished, open_edges = _finish_small_pieces(open_edges.frame, level, max_edges_per_task)
-            routes = [store(reduce(DataFrame.unionByName, routes, finished), "routes").frame]
-            split_level *= 2
-            continue
-        reached = open_edges.frame.where("arrives").groupBy(F.col("source_id").alias("id"))
-        routes.append(reached.agg(F.lit(level).alias("hops"), F.min("target_id").alias("next_id")))
-        open_edges = _advance(open_edges)
-        level += 1
-
-    found = nodes.select("id").join(reduce(DataFrame.unionByName, routes), "id", "left")
-    return found.select("id", hub.alias("hub_id"), "hops", F.col("next_id").cast("bigint"))
-
-
-def _store_open(edges: DataFrame) -> Stored:
-    """Edges from articles not reached yet; an edge ``arrives`` if its target was reached on the last level."""
-    return store(edges, "open-edges", arriving=F.count_if("arrives"))
-
-
-def _advance(open_edges: Stored) -> Stored:
-    # Rows have a fixed width, so the measured size scales with their number.
-    reached = replace(
-        open_edges,
-        frame=open_edges.frame.where("arrives").select("source_id", "arrives").distinct(),
-        memory_bytes=open_edges.memory_bytes * open_edges.metrics["arriving"] // open_edges.rows,
-    )
-    still_open = lookup(open_edges.frame.drop("arrives"), reached, "source_id", "left").where(F.isnull("arrives"))
-    as_targets = reached.narrowed(F.col("source_id").alias("target_id"), "arrives")
-    marked = lookup(still_open.drop("arrives"), as_targets, "target_id", "left")
-    return _store_open(marked.select("source_id", "target_id", F.col("arrives").isNotNull().alias("arrives")))
-
-
-def _finish_small_pieces(open_edges: DataFrame, level: int, max_edges: int) -> tuple[DataFrame, Stored]:
-    """The routes within small pieces, and the edges of the large ones. Pieces that lead nowhere are dropped."""
-    # Arriving edges join nothing, or all the tails that end in one article would form a single piece.
-    labelled = label_components(open_edges, "source_id", open_edges.where(~F.col("arrives")))
-    pieces = labelled.groupBy("component_id").agg(
-        F.bool_or("arrives").alias("leads_to_hub"), (F.count("*") <= max_edges).alias("is_small")
+    shortcuts = _contract_chains(graph.frame.where(F.col("source_id") != hub))
+    backwards = Adjacency.of(shortcuts.frame)
+    graph.release()
+    shortcuts.release()
+
+    at_hub = _route(F.lit(0), F.lit(None)).alias("route")
+    known = _store_routes(nodes.where(F.col("id") == hub).select("id", at_hub, F.lit(True).alias("is_closer")))
+    while known.metrics["closer"]:
+        superseded, known = known, _store_routes(relax_routes(known.frame, backwards))
+        superseded.release()
+    backwards.release()
+    found = nodes.select("id").join(known.frame, "id", "left")
+    return found.select("id", hub.alias("hub_id"), F.col("route.hops").cast("int").alias("hops"), "route.next_id")
+
+
+def relax_routes(known: DataFrame, backwards: Adjacency) -> DataFrame:
+    """One round: each article's best ``route`` after the offers of those that came closer in the last round."""
+    sent = backwards.send(known.where("is_closer").select("id", "route"))
+    offer = _route(F.col("route.hops") + F.col("target_id.hops"), F.col("target_id.next_id"))
+    offers = sent.select(F.col("target_id.id").alias("id"), offer.alias("route"))
+    standing = known.select("id", "route", F.col("route.hops").alias("known_hops"))
+    is_closer = ~F.min("route.hops").eqNullSafe(F.min("known_hops"))
+    by_article = standing.unionByName(offers, allowMissingColumns=True).groupBy("id")
+    return by_article.agg(F.min("route").alias("route"), is_closer.alias("is_closer"))
+
+
+def _contract_chains(edges: DataFrame) -> Stored:
+    """Each edge, prolonged for as long as a shortest path that takes it has no choice, and then reversed.
+
+    Such a path never turns straight back. So it has no choice at an article whose only other link leads on, which
+    covers chains that are linked one way and those linked both ways. Edges that lead into a closed loop are dropped.
+    """
+    source, target = F.col("source_id"), F.col("target_id")
+    narrow = store(link_lists(edges).where(F.size("targets") <= 2).toDF("target_id", "exits"), "chain-links")
+    onward = F.array_remove("exits", source)
+    forced = lookup(edges, narrow, "target_id").where(F.size(onward) == 1)
+    ends = follow_pointers(forced.select(_edge(source, target).alias("node"), _edge(target, onward[0]).alias("target")))
+    prolonged = lookup(edges.select(_edge(source, target).alias("node")), ends, "node", "left")
+    start = F.struct(
+        F.col("node.tail").alias("id"),
+        (F.coalesce("hops", F.lit(0)) + 1).alias("hops"),
+        F.col("node.head").alias("next_id"),
     )
-    sized = lookup(labelled, pieces.where("leads_to_hub").drop("leads_to_hub"), "component_id")
-    small_pieces = sized.where("is_small").groupBy("component_id")
-    finished = small_pieces.applyInArrow(lambda piece: _search_piece(piece, level), _ROUTES)
-    return finished, _store_open(sized.where(~F.col("is_small")).select(*open_edges.columns))
-
-
-def _search_piece(piece: pa.Table, level: int) -> pa.Table:
-    sources_of = defaultdict(list)
-    for source, target in zip(piece["source_id"].to_pylist(), piece["target_id"].to_pylist()):
-        sources_of[target].append(source)
-
-    routes = {}
-    frontier = set(piece["target_id"].filter(piece["arrives"]).to_pylist())
-    while frontier:
-        targets, frontier = sorted(frontier), set()
-        for target in targets:
-            for source in sources_of[target]:
-                if source not in routes:
-                    routes[source] = {"id": source, "hops": level, "next_id": target}
-                    frontier.add(source)
-        level += 1
-    schema = pa.schema({"id": pa.int64(), "hops": pa.int32(), "next_id": pa.int64()})
-    return pa.Table.from_pylist(list(routes.values()), schema)
+    reversed_edges = prolonged.where("arrived IS NOT FALSE").select(F.coalesce("target.head", "node.head"), start)
+    shortcuts = store(reversed_edges.toDF("source_id", "target_id"), "shortcuts")
+    narrow.release()
+    ends.release()
+    return shortcuts
+
+
+def _edge(tail: Column, head: Column) -> Column:
+    return F.struct(tail.alias("tail"), head.alias("head"))
+
+
+def _route(hops: Column, next_id: Column) -> Column:
+    return F.struct(hops.cast("bigint").alias("hops"), next_id.cast("bigint").alias("next_id"))
+
+
+def _store_routes(routes: DataFrame) -> Stored:
+    return store(routes, "routes", closer=F.count_if("is_closer"))

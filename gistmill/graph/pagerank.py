@@ -1,56 +1,43 @@
 """PageRank after a fixed number of power iterations."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.graph.edges import link_lists
-from gistmill.sources.scratch import store
-
-_STEPS_PER_TABLE = 4
+from gistmill.sources.scratch import Stored, store
+from gistmill.sources.tables import small_table
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``(id, score)`` for each of ``nodes``, from a uniform start; dead ends share their score with everyone.
 
-    Whatever does not follow a link in an iteration, be it the random jump or a dead end's score, is spread
-    evenly, like a fresh start. The final score is therefore a weighted sum of walks that start everywhere and
-    only ever follow links. Those walks need no global total between steps, so several steps run as one job,
-    and the weights follow afterwards from how much of each walk survived.
+    A score is what flows in along links, plus an even share of all that does not. The link lists are bucketed once,
+    so an iteration shuffles only that inflow.
     """
-    lists = store(link_lists(edges).withColumnRenamed("source_id", "id"), "link-lists").frame
-    start = store(nodes.select("id", F.lit(1.0).alias("mass"), F.lit(0).alias("steps")), "walks")
+    lists, node_count = store_link_lists(edges), max(nodes.count(), 1)
 
-    tables, totals = [start.frame], [float(start.rows)]
-    for first in range(1, iterations + 1, _STEPS_PER_TABLE):
-        lengths = range(first, min(first + _STEPS_PER_TABLE, iterations + 1))
-        walks = [tables[-1].where(F.col("steps") == first - 1)]
-        for length in lengths:
-            walks.append(_step(walks[-1], lists, damping).withColumn("steps", F.lit(length)))
-        masses = {f"mass_{length}": F.sum(F.when(F.col("steps") == length, F.col("mass"))) for length in lengths}
-        stored = store(reduce(DataFrame.unionByName, walks[1:]), "walks", **masses)
-        tables.append(stored.frame)
-        totals += [stored.metrics[name] or 0.0 for name in masses]
+    def score(inflows: Stored) -> Column:
+        return F.coalesce("inflow", F.lit(0.0)) + (1.0 - (inflows.metrics["total"] or 0.0)) / node_count
 
-    weight = F.lit(_walk_weights(totals))[F.col("steps")]
-    return reduce(DataFrame.unionByName, tables).groupBy("id").agg(F.sum(weight * F.col("mass")).alias("score"))
+    state = _store_inflows(small_table(nodes.sparkSession, [], "id BIGINT, inflow DOUBLE"))
+    for _ in range(iterations):
+        superseded, state = state, _store_inflows(next_inflows(lists.frame, state.frame, damping * score(state)))
+        superseded.release()
+    lists.release()
+    return nodes.join(state.frame, "id", "left").select("id", score(state).alias("score"))
 
 
-def _step(walk: DataFrame, lists: DataFrame, damping: float) -> DataFrame:
-    """Both sides of the join have one row per id, and a hub's inflow is added up before the shuffle."""
-    shares = walk.join(lists, "id").select((damping * F.col("mass") / F.size("targets")).alias("mass"), "targets")
-    return shares.select("mass", F.explode("targets").alias("id")).groupBy("id").agg(F.sum("mass").alias("mass"))
+def store_link_lists(edges: DataFrame) -> Stored:
+    """``(id, targets)``, bucketed by id."""
+    return store(link_lists(edges).withColumnRenamed("source_id", "id"), "link-lists", bucket_by=["id"])
 
 
-def _walk_weights(totals: list[float]) -> list[float]:
-    """The weight of the walk of each length: what every node got evenly, that many iterations before the end.
+def next_inflows(lists: DataFrame, inflows: DataFrame, outflow: Column) -> DataFrame:
+    """One iteration. Both sides of the join have one row per id, and a hub's inflow is added up before the shuffle."""
+    senders = lists.join(inflows.hint("shuffle_hash"), "id", "left")
+    shares = senders.select((outflow / F.size("targets")).alias("share"), "targets")
+    return shares.select("share", F.explode("targets").alias("id")).groupBy("id").agg(F.sum("share").alias("inflow"))
 
-    Scores always sum to one, so an iteration spreads exactly what the walks begun earlier no longer carry.
-    """
-    node_count = totals[0] or 1.0
-    newest_first: list[float] = []
-    for _ in totals:
-        carried = sum(weight * total for weight, total in zip(newest_first, totals[1:]))
-        newest_first.insert(0, (1.0 - carried) / node_count)
-    return newest_first
+
+def _store_inflows(inflows: DataFrame) -> Stored:
+    return store(inflows, "inflows", total=F.sum("inflow"))

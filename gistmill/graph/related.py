@@ -1,150 +1,136 @@
 """Each article's closest relatives by co-citation: the number of articles that link to both.
 
-The result is exact, yet the longest link lists, whose pairs would outnumber everything else, are never
-turned into pairs:
+The result is exact, no link list is cut, and no pair of articles is ever a row of a shuffle:
 
 * Identical lists are merged and count with their number of copies, and articles with too few sources to have
   any relative are struck from all lists.
-* Each of the longest lists becomes one bit of a mask on its members. What two articles share there is read
-  from their masks.
-* Two articles that also share an ordinary list are found through that list, in tiles of bounded size.
-* Articles with equal masks are interchangeable as far as the longest lists go, so only the few with the
-  lowest ids are offered as relatives, and to whole groups at a time.
+* Articles that are on exactly the same lists are interchangeable. One asks for the whole class, and only the few
+  with the lowest ids stand as candidates.
+* Askers and candidates are dealt into tiles of bounded size. A tile gets the pieces of the lists that concern it,
+  counts for one asker at a time, and lets only the best few out.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.graph.edges import link_lists
 from gistmill.operators.joins import lookup
 from gistmill.operators.ordering import top_per_group
-from gistmill.session import shuffle_partitions
+from gistmill.session import busy_task_count
 from gistmill.sources.scratch import Stored, store
 
-TILE_SIZE = 256
-MASK_BITS = 63
+MEMBERS_PER_TILE = 1_000_000
+
+# A list with at least one in so many of a tile's candidates is added up as a dense row.
+_DENSE_FROM = 16
 
 
 def closest_relatives(
-    edges: DataFrame, limit: int = 5, min_shared: int = 2, tile_size: int = TILE_SIZE, mask_bits: int = MASK_BITS
+    edges: DataFrame, limit: int = 5, min_shared: int = 2, members_per_tile: int = MEMBERS_PER_TILE
 ) -> DataFrame:
     """``(id, related_rank, related_id, shared_sources)``, by falling count and then by rising id."""
-    merged = (
-        link_lists(edges)
-        .where(F.size("targets") > 1)
-        .groupBy("targets")
-        .agg(F.min("source_id").alias("list_id"), F.count("*").alias("copies"))
-    )
-    lists = store(merged.withColumn("length", F.size("targets")), "link-lists").frame
-    longer_than_a_tile = lists.where(F.col("length") > tile_size).orderBy(F.desc("length"), "list_id")
-    longest = longer_than_a_tile.select("list_id", "copies").take(mask_bits)
-    longest_ids, copies = [row.list_id for row in longest], [row.copies for row in longest]
-
-    memberships = lists.select("list_id", "copies", F.explode("targets").alias("id"))
-    masks = _membership_masks(memberships, longest_ids, min_shared)
-    ordinary = lookup(memberships.where(~F.col("list_id").isin(longest_ids)), masks, "id")
-    relatives = _closest(_in_both_directions(_count_pairs(ordinary, copies, tile_size), min_shared), "id", limit)
-    if longest:
-        found = relatives.drop("related_rank").unionByName(_offers_by_mask(masks.frame, copies, limit, min_shared))
-        candidates = found.groupBy("id", "related_id").agg(F.max("shared_sources").alias("shared_sources"))
-        relatives = _closest(candidates, "id", limit)
-    return relatives.select("id", "related_rank", "related_id", "shared_sources")
-
-
-def _closest(candidates: DataFrame, group: str, limit: int) -> DataFrame:
-    return top_per_group(candidates, group, [F.desc("shared_sources"), "related_id"], limit, "related_rank")
+    merged = link_lists(edges).where(F.size("targets") > 1).groupBy("targets")
+    lists = store(merged.agg(F.min("source_id").alias("list_id"), F.count("*").alias("copies")), "link-lists")
+    length, member = F.size("targets").alias("length"), F.explode("targets").alias("id")
+    memberships = lists.frame.select("list_id", "copies", length, "targets").select("*", member).drop("targets")
+    articles = _classes(memberships, min_shared)
 
-
-def _count_pairs(memberships: DataFrame, copies: Sequence[int], tile_size: int) -> DataFrame:
-    """``(low, high, shared_sources)``, masked lists included. The tiles of one list are spread over the tasks."""
-    step, length = F.lit(tile_size), F.size("members")
-    lows, highs = F.slice("members", "row", step), F.slice("members", "column", step)
-    tiles = (
-        memberships.groupBy("list_id", "copies")
-        .agg(F.sort_array(F.collect_list(F.struct("id", "mask"))).alias("members"))
-        .withColumn("row", F.explode(F.sequence(F.lit(1), length, step)))
-        .withColumn("column", F.explode(F.sequence("row", length, step)))
-        .select(lows.alias("lows"), highs.alias("highs"), "copies")
-        .repartition(shuffle_partitions(memberships.sparkSession), "lows", "highs")
-    )
-    common = F.col("low_mask").bitwiseAND(F.col("high_mask"))
-    return (
-        tiles.select(F.inline("lows").alias("low", "low_mask"), "highs", "copies")
-        .select("low", "low_mask", F.inline("highs").alias("high", "high_mask"), "copies")
-        .where(F.col("low") < F.col("high"))
-        .groupBy("low", "high")
-        .agg((F.sum("copies") + _sources_in(F.max(common), copies)).alias("shared_sources"))
+    # One more than the limit, because one of them may be the article itself.
+    delegates = store(top_per_group(articles.frame, "class", ["id"], limit + 1, "seat"), "delegates")
+    seated = store(lookup(memberships, delegates.narrowed("id", "seat", "reach"), "id"), "memberships")
+    askers, is_busy = seated.frame.where("seat = 1"), F.col("reach") > members_per_tile // _DENSE_FROM
+    tiles = _by_asker(askers.where(~is_busy), seated.frame, members_per_tile).unionByName(
+        _by_asker_and_candidate(askers.where(is_busy), seated.frame, members_per_tile)
     )
+    dealt = tiles.repartition(busy_task_count(edges.sparkSession), "tile").groupBy("tile")
+    schema = "id BIGINT, related_id BIGINT, shared_sources BIGINT"
+    counted = dealt.applyInArrow(lambda tile: _best_in_tile(tile, limit + 1, min_shared), schema)
+    best = F.collect_list(F.struct("related_id", "shared_sources")).alias("best")
+    by_asker = _closest(counted, limit + 1).groupBy("id").agg(best)
+    by_class = store(by_asker.join(delegates.frame, "id").select("class", "best"), "relatives")
+    for table in (lists, delegates, seated):
+        table.release()
+
+    offered = lookup(articles.frame, by_class, "class").select("id", F.inline("best"))
+    relatives = _closest(offered.where(F.col("id") != F.col("related_id")), limit)
+    return relatives.select("id", "related_rank", "related_id", "shared_sources")
 
 
-def _in_both_directions(pairs: DataFrame, min_shared: int) -> DataFrame:
-    ends = (("low", "high"), ("high", "low"))
-    directions = F.array(*(F.struct(F.col(one).alias("id"), F.col(other).alias("related_id")) for one, other in ends))
-    return pairs.where(F.col("shared_sources") >= min_shared).select(F.inline(directions), "shared_sources")
-
-
-def _membership_masks(memberships: DataFrame, list_ids: list[int], min_sources: int) -> Stored:
-    """``(id, mask)`` for articles with enough sources. Bit n says whether one is on the n-th of the given lists."""
-    bit = (F.array_position(F.lit(list_ids).cast("array<bigint>"), F.col("list_id")) - 1).cast("int")
-    flag = F.when(bit >= 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).otherwise(0)
-    masks = memberships.groupBy("id").agg(F.bit_or(flag).alias("mask"), F.sum("copies").alias("sources"))
-    return store(masks.where(F.col("sources") >= min_sources).drop("sources"), "list-masks")
-
-
-def _sources_in(mask: Column, copies: Sequence[int]) -> Column | int:
-    """The number of articles behind the lists whose bits are set."""
-    bits_by_copies = defaultdict(int)
-    for bit, count in enumerate(copies):
-        bits_by_copies[count] |= 1 << bit
-    return sum(F.bit_count(mask.bitwiseAND(bits)).cast("bigint") * count for count, bits in bits_by_copies.items())
-
-
-def _offers_by_mask(masks: DataFrame, copies: Sequence[int], limit: int, min_shared: int) -> DataFrame:
-    """Candidates that include every close relative with which an article shares masked lists only.
+def _closest(candidates: DataFrame, limit: int) -> DataFrame:
+    return top_per_group(candidates, "id", [F.desc("shared_sources"), "related_id"], limit, "related_rank")
 
-    Two articles are matched under the shortest list they share, where only the bits up to that list matter.
-    The longest list thus has one group of members, the second at most two, and so on. A match under any
-    other list counts too little, which is harmless: the highest count of a pair wins.
-    """
-    bit = F.col("bit")
-    up_to_bit = F.bitwise_not(F.call_function("shiftleft", F.lit(-2).cast("bigint"), bit))
-    members = (
-        masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(len(copies) - 1))))
-        .where(F.bit_get("mask", bit) == 1)
-        .select("id", bit, F.col("mask").bitwiseAND(up_to_bit).alias("group"))
-        .where(_sources_in(F.col("group"), copies) >= min_shared)
-    )
-    # One more than the limit, because one of them may be the article itself.
-    delegates = store(top_per_group(members, "group", ["id"], limit + 1, "seat"), "delegates").frame
 
-    partitions = shuffle_partitions(masks.sparkSession)
-    side = math.isqrt(partitions) + 1
-    every_strip = F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
-    groups = delegates.where(F.col("seat") == 1).select(
-        bit, "group", F.pmod(F.hash("group"), side).alias("row"), every_strip.alias("column")
-    )
-    offered = delegates.select(
-        bit,
-        F.col("group").alias("related_group"),
-        F.col("id").alias("related_id"),
-        every_strip.alias("row"),
-        F.pmod(F.hash("id"), side).alias("column"),
-    )
-    tile = ["bit", "row", "column"]
-    offers = (
-        groups.repartition(partitions, *tile)
-        .join(offered, tile)
-        .withColumn("shared_sources", _sources_in(F.col("group").bitwiseAND(F.col("related_group")), copies))
-        .where(F.col("shared_sources") >= min_shared)
-    )
-    best_offers = (
-        _closest(offers, "group", limit + 1)
-        .groupBy("group")
-        .agg(F.collect_list(F.struct("related_id", "shared_sources")).alias("offers"))
+def _classes(memberships: DataFrame, min_sources: int) -> Stored:
+    """``(id, class, reach)``: a 128-bit digest of the set of an article's lists, and their total length."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "list_id")).alias(half) for half in ("high", "low"))
+    articles = memberships.groupBy("id").agg(
+        F.struct(*halves).alias("class"), F.sum("length").alias("reach"), F.sum("copies").alias("sources")
     )
-    received = lookup(members, best_offers, "group").select("id", F.inline("offers"))
-    return received.where(F.col("id") != F.col("related_id"))
+    return store(articles.where(F.col("sources") >= min_sources).drop("sources"), "article-classes")
+
+
+def _by_asker(askers: DataFrame, candidates: DataFrame, members_per_tile: int) -> DataFrame:
+    """Tiles for askers whose lists are so short that a tile holds all the lists of many of them."""
+    members = askers.agg(F.sum("length")).first()[0] or 0
+    return _tiles("short", askers, members // members_per_tile + 1, candidates, 1)
+
+
+def _by_asker_and_candidate(askers: DataFrame, candidates: DataFrame, members_per_tile: int) -> DataFrame:
+    """Tiles for hubs and for the members of long lists: a bounded share of the askers and one of the candidates."""
+    by_list = askers.groupBy("list_id", "length").count()
+    asking, members = (total or 0 for total in by_list.agg(F.sum("count"), F.sum("length")).first())
+    return _tiles("long", askers, asking // members_per_tile + 1, candidates, members // members_per_tile + 1)
+
+
+def _tiles(kind: str, askers: DataFrame, blocks: int, candidates: DataFrame, parts: int) -> DataFrame:
+    """``(tile, copies, askers, candidates)`` for each list and each tile in which it has both."""
+    block = F.pmod(F.xxhash64("id"), max(blocks, math.ceil(2 * busy_task_count(askers.sparkSession) / parts)))
+    asking = askers.groupBy("list_id", block.alias("block")).agg(F.collect_list("id").alias("askers"))
+    part = F.pmod(F.xxhash64("id"), parts).alias("part")
+    standing = candidates.groupBy("list_id", "copies", part).agg(F.collect_list("id").alias("candidates"))
+    tile = F.concat_ws(" ", F.lit(kind), "block", "part").alias("tile")
+    return asking.join(standing, "list_id").select(tile, "copies", "askers", "candidates")
+
+
+def _best_in_tile(tile: pa.Table, limit: int, min_shared: int) -> pa.Table:
+    pieces, copies = tile["candidates"].combine_chunks(), tile["copies"].to_numpy()
+    ids, numbers = np.unique(pieces.flatten(), return_inverse=True)
+    lengths = pieces.value_lengths().to_numpy().astype(np.int64)
+    members = np.split(numbers, np.cumsum(lengths))
+    is_dense = lengths * _DENSE_FROM >= len(ids)
+    dense, dense_row = np.zeros((is_dense.sum(), len(ids)), np.min_scalar_type(copies.sum())), np.cumsum(is_dense) - 1
+    for piece in np.flatnonzero(is_dense):
+        dense[dense_row[piece], members[piece]] = copies[piece]
+
+    pieces_of = defaultdict(list)
+    for piece, askers in enumerate(tile["askers"].to_pylist()):
+        for asker in askers:
+            pieces_of[asker].append(piece)
+
+    found = []
+    for asker, own in zip(pieces_of, map(np.array, pieces_of.values())):
+        sparse = own[~is_dense[own]]
+        met = np.concatenate([numbers[:0], *(members[piece] for piece in sparse)])
+        weights = np.repeat(copies[sparse], lengths[sparse])
+        if len(sparse) < len(own):
+            among, counts = ids, dense[dense_row[own[is_dense[own]]]].sum(axis=0, dtype=dense.dtype).astype(np.int64)
+        else:
+            among, met = np.unique(ids[met], return_inverse=True)
+            counts = np.zeros(len(among), np.int64)
+        np.add.at(counts, met, weights)
+        best = _highest(counts, limit, min_shared)
+        found.append(np.stack([np.full(len(best), asker), among[best], counts[best]]))
+    return pa.table(list(np.hstack(found)), ["id", "related_id", "shared_sources"])
+
+
+def _highest(counts: np.ndarray, limit: int, least: int) -> np.ndarray:
+    """The places of the ``limit`` highest counts that reach ``least``; of equal ones, the first."""
+    if len(counts) > limit:
+        least = max(least, np.partition(counts, -limit)[-limit])
+    places = np.flatnonzero(counts >= least)
+    return places[np.argsort(-counts[places], kind="stable")[:limit]]

@@ -1,20 +1,25 @@
 """The graph algorithms on the shapes that are hard for them, against their brute-force statements in SQL."""
 
 import random
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from gistmill.graph.hops import hops_to_hub
+from gistmill.graph import hops, pagerank
+from gistmill.graph.adjacency import Adjacency
 from gistmill.graph.pointers import follow_pointers
 from gistmill.graph.related import closest_relatives
 from gistmill.queries import links, links_sql
-from gistmill.sources.tables import read_table
-from tests.comparison import assert_matches_sql
-from tests.samples import frame, write_tables
+from gistmill.sources import filesystem
+from tests.comparison import assert_matches_sql, plan_of
+from tests.samples import frame, sorted_rows, write_tables
 
 
 def write_graph(folder: Path, size: int, edges: Iterable[tuple[int, int]]) -> str:
@@ -44,30 +49,64 @@ def test_components_of_long_chains_with_ids_in_no_order(spark, tmp_path):
     assert_matches_sql(links.link_components(spark, data_dir), links_sql.LINK_COMPONENTS, data_dir)
 
 
-@pytest.mark.parametrize("max_edges_per_task", [6, 1000])
-def test_hops_along_tails_that_are_finished_apart(spark, tmp_path, max_edges_per_task):
+def test_hops_along_tails_with_forks_and_loops(spark, tmp_path):
     star = [(node, 0) for node in range(1, 10)]
     tails = [*pairwise([*range(10, 19), 1]), *pairwise([20, 21, 22, 1]), (20, 23), (23, 22), (22, 20), (22, 2)]
-    astray = [(0, 30), (30, 31), (31, 30), (21, 32)]
-    data_dir = write_graph(tmp_path, 35, [*star, *tails, *astray])
-    nodes, edges = read_table(spark, data_dir, "articles"), links.link_edges(spark, data_dir)
-    routes = hops_to_hub(nodes, edges, first_split_level=2, max_edges_per_task=max_edges_per_task)
-    assert_matches_sql(routes, links_sql.LINK_HOPS, data_dir)
+    astray = [(0, 30), (30, 31), (31, 30), (21, 32), (33, 34), (34, 35), (35, 33), (36, 10), (36, 20), (36, 33)]
+    data_dir = write_graph(tmp_path, 38, [*star, *tails, *astray])
+    assert_matches_sql(links.link_hops(spark, data_dir), links_sql.LINK_HOPS, data_dir)
 
 
-def test_hops_along_a_chain_of_a_thousand_links(spark, tmp_path):
-    data_dir = write_graph(tmp_path, 1002, [(1001, 0), *pairwise(range(1000, -1, -1))])
-    assert_matches_sql(links.link_hops(spark, data_dir), links_sql.LINK_HOPS, data_dir)
+@pytest.mark.parametrize("both_ways", [False, True])
+def test_a_long_chain_takes_few_rounds_and_leaves_one_table(spark, monkeypatch, no_broadcasts, both_ways):
+    chain = [*pairwise(range(1000, -1, -1)), *pairwise(range(1001 * both_ways))]
+    edges = frame(spark, [(1001, 0), (1002, 0), *chain], "source_id BIGINT, target_id BIGINT")
+    folders, new_folder = [], filesystem.removable_folder
+
+    def recorded_folder(*arguments):
+        folders.append(new_folder(*arguments))
+        return folders[-1]
+
+    monkeypatch.setattr(filesystem, "removable_folder", recorded_folder)
+    along_chain = [(node, 0, node, node - 1) for node in range(1, 1001)]
+    routes = sorted_rows(hops.hops_to_hub(spark.range(1003), edges))
+    assert routes == [(0, 0, 0, None), *along_chain, (1001, 0, 1, 0), (1002, 0, 1, 0)]
+    assert len(folders) < 30 and sum(filesystem.exists(spark, folder) for folder, _ in folders) == 1
+
+
+def test_no_round_of_pagerank_or_hops_moves_the_edges(spark, no_broadcasts):
+    def scans_right_below_joins(step) -> list[str]:
+        """The tables that reach a join with nothing but projections and filters between."""
+        local_steps = r"(?:.*(?:Project|Filter|ColumnarToRow).*\n)*"
+        plan = plan_of(step)
+        assert not re.search(rf"(?:Exchange|Sort) .*\n{local_steps}.*FileScan", plan)
+        return re.findall(r"FileScan.*Bucketed: true", plan)
 
+    edges = spark.range(100).selectExpr("id DIV 10 AS source_id", "id AS target_id")
+    inflows = spark.range(10).selectExpr("id", "0.1D AS inflow")
+    iteration = pagerank.next_inflows(pagerank.store_link_lists(edges).frame, inflows, F.col("inflow"))
+    assert len(scans_right_below_joins(iteration)) == 1
 
-@pytest.mark.parametrize("mask_bits", [0, 3, 63])
-def test_relatives_are_exact_however_long_lists_are_handled(spark, tmp_path, mask_bits):
-    chance = random.Random(mask_bits)
+    shortcuts = edges.selectExpr("source_id", "struct(target_id AS id, 1L AS hops, source_id AS next_id) AS target_id")
+    known = spark.range(10).selectExpr("id", "struct(id AS hops, id AS next_id) AS route", "id < 5 AS is_closer")
+    assert len(scans_right_below_joins(hops.relax_routes(known, Adjacency.of(shortcuts)))) == 2
+
+
+def test_the_links_of_a_hub_are_split_into_short_lists(spark, no_broadcasts):
+    edges = spark.range(600).selectExpr("if(id < 500, 0, id) AS source_id", "id AS target_id")
+    graph = Adjacency.of(edges, links_per_list=20)
+    assert graph.lists.frame.agg(F.max(F.size("targets"))).first()[0] < 40
+    assert sorted_rows(graph.send(spark.range(600)).select("id", "target_id")) == sorted_rows(edges)
+
+
+@pytest.mark.parametrize("members_per_tile", [100, 2_000, 1_000_000])
+def test_relatives_are_exact_whatever_the_size_of_tiles(spark, tmp_path, members_per_tile):
+    chance = random.Random(members_per_tile)
     lists = [chance.sample(range(150), chance.choice([1, 2, 3, 6, 6, 6, 9, 9, 9, 120])) for _ in range(130)]
     lists += chance.choices(lists, k=20)
     edges = [(source, target) for source, targets in enumerate(lists, start=100) for target in targets]
     data_dir = write_graph(tmp_path, 300, edges)
-    relatives = closest_relatives(links.link_edges(spark, data_dir), tile_size=4, mask_bits=mask_bits)
+    relatives = closest_relatives(links.link_edges(spark, data_dir), members_per_tile=members_per_tile)
     assert_matches_sql(relatives, links_sql.RELATED_ARTICLES, data_dir)
 
 
@@ -76,3 +115,16 @@ def test_relatives_on_lists_too_long_to_turn_into_pairs(spark):
     edges = spark.range(members).selectExpr("explode(array(-1L, -2L)) AS source_id", "id AS target_id")
     counts = closest_relatives(edges).groupBy("related_id", "shared_sources").count().collect()
     assert sorted(map(tuple, counts)) == [*((lowest, 2, members - 1) for lowest in range(5)), (5, 2, 5)]
+
+
+def test_relatives_on_a_hundred_different_overlapping_lists_of_twenty_thousand(spark):
+    chance = np.random.default_rng(0)
+    is_listed = chance.permuted(np.tile(np.arange(30_000) < 20_000, (100, 1)), axis=1)
+    sources, targets = np.nonzero(is_listed)
+    relatives = closest_relatives(spark.createDataFrame(pa.table({"source_id": ~sources, "target_id": targets})))
+    found, expected = sorted_rows(relatives), []
+    for article in range(0, 30_000, 100):
+        shared = is_listed[is_listed[:, article]].sum(axis=0) * (np.arange(30_000) != article)
+        closest = np.argsort(-shared, kind="stable")[:5]
+        expected += [(article, rank, other, shared[other]) for rank, other in enumerate(closest, start=1)]
+    assert len(found) == 150_000 and [row for row in found if row[0] % 100 == 0] == expected
