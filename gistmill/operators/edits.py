@@ -42,11 +42,20 @@ def page_states(edits: DataFrame) -> DataFrame:
     return judge_edits(last_edits).select(F.col("page_id").alias("id"), *EDIT_ORDER, "is_article", *_CONTENT_COLUMNS)
 
 
-def apply_edits(articles: DataFrame, edits: DataFrame) -> DataFrame:
-    """The articles after the edits. An edited page keeps a row only if its last edit leaves an article."""
-    untouched = lookup(articles, _edited_ids(edits), "id", "left_anti")
-    rewritten = page_states(edits).where("is_article")
-    return untouched.select(*ARTICLE_COLUMNS).unionByName(rewritten.select(*ARTICLE_COLUMNS))
+def apply_states(articles: DataFrame, states: DataFrame) -> DataFrame | None:
+    """The articles with each of the stored ``page_states`` in place, or None if that would change no row.
+
+    An edited page keeps a row only if its last edit leaves an article.
+    """
+    edited_ids = store(states.select("id"), "edited-ids")
+    before = lookup(articles.select(*ARTICLE_COLUMNS), edited_ids, "id", "left_semi")
+    after = states.where("is_article").select(*ARTICLE_COLUMNS)
+    row_digest = digest(F.to_json(F.struct(*ARTICLE_COLUMNS))).alias("digest")
+    signed = before.select(row_digest, F.lit(-1).alias("sign")).union(after.select(row_digest, F.lit(1)))
+    if signed.groupBy("digest").agg(F.sum("sign").alias("surplus")).where("surplus != 0").isEmpty():
+        edited_ids.release()
+        return None
+    return lookup(articles, edited_ids, "id", "left_anti").select(*ARTICLE_COLUMNS).unionByName(after)
 
 
 def classify_changes(articles: DataFrame, edits: DataFrame) -> DataFrame:

@@ -1,21 +1,19 @@
 """Length statistics of articles and token pages."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gistmill.functions.lengths import char_count
 from gistmill.schemas import TEXT_FIELDS
-from gistmill.session import busy_task_count
+from gistmill.sources.tables import small_table
 
 STATISTICS = {"count": F.count, "mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
 
 PERCENT_POINTS = (5, 25, 50, 75, 95, 99)
 
-# The rank of an estimated quantile is off by at most the number of rows divided by this.
-_QUANTILE_ACCURACY = 10_000
-
 
 def spread_aggregates(names: Iterable[str]) -> list[Column]:
     """For each named column, an aggregate of the same name: a struct of all the ``STATISTICS``."""
@@ -48,18 +46,20 @@ def describe_by_measure(frame: DataFrame, measures: Mapping[str, Column]) -> Dat
 
 
 def length_quantiles(articles: DataFrame, percent_points: Sequence[int] = PERCENT_POINTS) -> DataFrame:
-    """Estimated quantiles of summary and body lengths, from one pass with a sketch of bounded size."""
-    fractions = [point / 100 for point in percent_points]
-    # One task merges the sketches of all others, so their number must not grow with the table.
-    sketched = articles.coalesce(busy_task_count(articles.sparkSession)).agg(
-        F.count("*").alias("article_count"),
-        *(F.percentile_approx(char_count(field), fractions, _QUANTILE_ACCURACY).alias(field) for field in TEXT_FIELDS),
-    )
-    return (
-        sketched.unpivot("article_count", list(TEXT_FIELDS), "field", "quantiles")
-        .select("*", F.posexplode(F.lit(list(percent_points))).alias("position", "percent_point"))
-        .select("field", "percent_point", "article_count", F.get("quantiles", "position").alias("length_chars"))
+    """Quantiles of summary and body lengths, read from a histogram with one row per different length."""
+    lengths = articles.select(*(char_count(field).alias(field) for field in TEXT_FIELDS))
+    histogram = lengths.unpivot([], list(TEXT_FIELDS), "field", "length").groupBy("field", "length").count()
+    field = Window.partitionBy("field")
+    totals = {"up_to_here": F.sum("count").over(field.orderBy("length")), "in_all": F.sum("count").over(field)}
+    reached = (
+        histogram.withColumns(totals)
+        .withColumn("percent_point", F.explode(F.lit(list(percent_points))))
+        .where(100 * F.col("up_to_here") >= F.col("percent_point") * F.col("in_all"))
+        .groupBy("field", "percent_point")
+        .agg(F.max("in_all").alias("article_count"), F.min("length").alias("length_chars"))
     )
+    asked = small_table(articles.sparkSession, product(TEXT_FIELDS, percent_points), "field STRING, percent_point INT")
+    return asked.join(reached, asked.columns, "left").fillna({"article_count": 0})
 
 
 def compression_by_band(articles: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gistmill import schemas
-from gistmill.operators.edits import EDIT_ORDER, apply_edits, page_states
+from gistmill.operators.edits import EDIT_ORDER, apply_states, page_states
 from gistmill.operators.joins import lookup
 from gistmill.operators.lexicon import Lexicon
 from gistmill.operators.vocabulary import article_word_counts
@@ -16,7 +16,7 @@ _COUNTS, _EDITED_PAGES = "counts", "edited_pages"
 
 
 class ArticleStore:
-    """The article data set ``base``, followed by one new version in ``folder`` for each batch of edits."""
+    """The article data set ``base``, and a new version in ``folder`` for each batch of edits that changes it."""
 
     def __init__(self, spark: SparkSession, folder: str, base: DataFrame):
         self._versions = Versions(spark, folder)
@@ -28,8 +28,12 @@ class ArticleStore:
         return self._base if latest is None else self._versions.read([latest], schemas.ARTICLES)
 
     def upsert(self, edits: DataFrame) -> None:
-        """Write the next version. The edits must not be older than those applied before; they may be the same."""
-        self._versions.publish_next(apply_edits(self.read(), edits).write.parquet)
+        """Write the next version, unless it would equal the last. No edit may be older than those applied before."""
+        states = store(page_states(edits), "page-states")
+        updated = apply_states(self.read(), states.frame)
+        if updated is not None:
+            self._versions.publish_next(updated.write.parquet)
+        states.release()
 
 
 class VocabularyStore:
@@ -56,6 +60,7 @@ class VocabularyStore:
         newer = page_states(edits).join(counted_edits, "id", "left").where(is_newer).drop("counted_edit")
         changed = store(newer, "changed-pages")
         if not changed.rows:
+            changed.release()
             return
 
         changed_ids = store(changed.frame.select("id"), "changed-ids")
@@ -73,6 +78,8 @@ class VocabularyStore:
             .where(F.col("count") > 0)
         )
         self._publish(counts, lookup(counted, changed_ids, "id", "left_anti").unionByName(changed.frame))
+        changed.release()
+        changed_ids.release()
 
     def _current_version(self) -> int:
         if self._versions.latest() is None:

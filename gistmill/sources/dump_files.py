@@ -7,13 +7,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gistmill.operators.ordering import in_slices
 from gistmill.session import shuffle_partitions
 from gistmill.sources import filesystem
+from gistmill.sources.scratch import store
 
 PAGE_START = "<page>"
 PAGE_END = "</page>"
 
-BLOCKS_PER_PART = 2048
+PART_BYTES = 8 << 20
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
@@ -33,13 +35,13 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
     return pages.select(F.concat(F.lit(PAGE_START), content, F.lit(PAGE_END)).alias("page_xml"))
 
 
-def restore_dump_files(blocks: DataFrame, folder: str, blocks_per_part: int = BLOCKS_PER_PART) -> None:
+def restore_dump_files(blocks: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> None:
     """Write ``(file_name, block_no, block_text)`` rows as UTF-8 dump files, compressing the ``.bz2`` ones.
 
     Each file gets a folder of its own. No task assembles a large file alone: it is written in parts of about
-    ``blocks_per_part`` blocks that start at a page, so the parts hold exactly the pages of the whole.
+    ``part_bytes`` bytes that start at a page, so the parts hold exactly the pages of the whole.
     """
-    parts = _file_parts(blocks, blocks_per_part).withColumn("file", _folder_name(F.col("file_name")))
+    parts = _file_parts(blocks, part_bytes).withColumn("file", _folder_name(F.col("file_name")))
     is_compressed = F.col("file_name").endswith(".bz2")
     for name, codec, wanted in (("plain", "none", ~is_compressed), ("compressed", "bzip2", is_compressed)):
         # The start of a file, whose part is null, has to stay ahead of any other part written with it.
@@ -64,39 +66,60 @@ def _first_of_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pc.and_(pc.not_equal(files, shifted[:-1]), pc.not_equal(files, ""))
 
 
-def _file_parts(blocks: DataFrame, blocks_per_part: int) -> DataFrame:
-    """``(file_name, part, text)`` rows: the files, cut before one opening tag in each stretch of block numbers.
-
-    A stretch is cut in its first block that holds a whole tag, and the part that starts there bears the number
-    of that block. Text before the cut belongs to the previous part. The first stretch of a file is not cut.
-    """
-    blocks = blocks.withColumn("stretch", F.expr(f"block_no DIV {blocks_per_part}"))
+def _file_parts(blocks: DataFrame, part_bytes: int) -> DataFrame:
+    """``(file_name, part, text)`` rows. A part bears the number of the block it starts in; a file's first has none."""
     text = F.col("block_text")
-    in_file_order = Window.partitionBy("file_name").orderBy("stretch")
-    earlier_stretches = in_file_order.rowsBetween(Window.unboundedPreceding, -1)
-    cuts = (
-        blocks.groupBy("file_name", "stretch")
-        .agg(F.min(F.when(text.contains(PAGE_START), F.col("block_no"))).alias("cut"))
-        .withColumn("cut", F.when(F.row_number().over(in_file_order) > 1, F.col("cut")))
-        .withColumn("previous_cut", F.max("cut").over(earlier_stretches))
-    )
-
-    before_tag = F.substring_index(text, PAGE_START, 1)
-    from_tag = F.substr(text, F.length(before_tag) + 1)
-    pieces = (
-        F.when(F.col("block_no") > F.col("cut"), F.array(_piece("cut", text)))
-        .when(F.col("block_no") == F.col("cut"), F.array(_piece("previous_cut", before_tag), _piece("cut", from_tag)))
-        .otherwise(F.array(_piece("previous_cut", text)))
-    )
+    sizes = blocks.groupBy("file_name").agg(F.sum(F.octet_length(text)).alias("bytes"))
+    if sizes.where(F.col("bytes") > part_bytes).isEmpty():
+        pieces = blocks.withColumns({"part": F.lit(None).cast("bigint"), "piece": text})
+    else:
+        before_tag, from_tag = F.left(text, F.col("tag_at") - 1), F.substr(text, F.col("tag_at"))
+        at_cut = F.array(_piece("previous_cut", before_tag), _piece("cut", from_tag))
+        split = F.when(F.col("cut").isNull(), F.array(_piece("previous_cut", text))).otherwise(at_cut)
+        pieces = blocks.join(_cuts(blocks, part_bytes), ["file_name", "block_no"]).select("*", F.inline(split))
     pieces_in_order = F.sort_array(F.collect_list(F.struct("block_no", "piece")))["piece"]
     return (
-        blocks.join(cuts, ["file_name", "stretch"])
-        .select("file_name", "block_no", F.inline(pieces))
-        .repartition(shuffle_partitions(blocks.sparkSession), "file_name", "part")
+        pieces.repartition(shuffle_partitions(blocks.sparkSession), "file_name", "part")
         .groupBy("file_name", "part")
         .agg(F.array_join(pieces_in_order, "").alias("text"))
     )
 
 
+def _cuts(blocks: DataFrame, part_bytes: int) -> DataFrame:
+    """For each block with text: its number as ``cut`` if a part starts in it, at ``tag_at``, and the ``previous_cut``.
+
+    A part starts at the first opening tag of each stretch of ``part_bytes``, also if the tag runs on into the next
+    blocks. Only sizes and edges of blocks are ordered for this, in slices, so that no task sees all of a large file.
+    """
+    text, overhang = F.col("block_text"), F.lit(len(PAGE_START) - 1)
+    outline = {
+        "bytes": F.octet_length(text),
+        "chars": F.length(text),
+        "head": F.left(text, overhang),
+        "tail": F.right(text, overhang),
+        "whole_tag_at": F.nullif(F.instr(text, PAGE_START), F.lit(0)),
+    }
+    outlines = blocks.where(text != "").withColumns(outline).drop("block_text")
+    sliced = store(in_slices(outlines, "file_name", "block_no"), "block-outlines").frame
+
+    in_slice = Window.partitionBy("file_name", "slice").orderBy("block_no")
+    earlier_blocks = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    following = F.concat_ws("", *(F.lead("head", step).over(in_slice) for step in range(1, len(PAGE_START))))
+    torn_tag_at = F.col("chars") - F.length("tail") + F.nullif(F.instr("seam", PAGE_START), F.lit(0))
+    stretch = F.when(F.col("tag_at").isNotNull(), F.floor(F.sum("bytes").over(in_slice) / part_bytes))
+    opens_stretch = F.col("stretch") > F.coalesce(F.max("stretch").over(earlier_blocks), F.lit(-1))
+    marked = (
+        sliced.withColumn("seam", F.concat("tail", F.left(following, overhang)))
+        .withColumn("tag_at", F.coalesce("whole_tag_at", torn_tag_at))
+        .withColumn("stretch", stretch)
+        .withColumn("cut", F.when(opens_stretch, F.col("block_no")))
+    )
+    earlier_slices = Window.partitionBy("file_name").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    last_cuts = marked.groupBy("file_name", "slice").agg(F.max("cut").alias("cut"))
+    inherited = last_cuts.select("file_name", "slice", F.max("cut").over(earlier_slices).alias("inherited"))
+    previous_cut = F.coalesce(F.max("cut").over(earlier_blocks), "inherited").alias("previous_cut")
+    return marked.join(inherited, ["file_name", "slice"]).select("file_name", "block_no", "cut", "tag_at", previous_cut)
+
+
 def _piece(part: str, text: Column) -> Column:
     return F.struct(F.col(part).alias("part"), text.alias("piece"))

@@ -78,15 +78,16 @@ def test_restored_files_are_compressed_where_their_name_says_so(spark, tmp_path)
     assert plain.read_bytes() == bz2.decompress(compressed.read_bytes()) == f"{text}\n".encode()
 
 
-def test_a_large_file_is_restored_by_many_tasks(spark, tmp_path):
+@pytest.mark.parametrize("size", [1, 5, 100, 5_000])
+def test_a_large_file_is_restored_by_many_tasks_whatever_the_size_of_its_blocks(spark, tmp_path, size):
     pages = random_pages(300)
     text = dump_text(pages)
-    blocks = [("a.xml", number, text[at : at + 100]) for number, at in enumerate(range(0, len(text), 100))]
-    restore_dump_files(frame(spark, blocks, schemas.DUMP_BLOCKS), str(tmp_path), blocks_per_part=16)
+    blocks = [("a.xml", number, text[at : at + size]) for number, at in enumerate(range(0, len(text), size))]
+    restore_dump_files(frame(spark, blocks, schemas.DUMP_BLOCKS), str(tmp_path), part_bytes=1600)
     assert max(part.stat().st_size for part in tmp_path.rglob("part-*")) < len(text) / 3
     assert scanned(spark, tmp_path) == sorted(pages)
 
 
 def test_the_size_of_parts_changes_no_page(spark, odd_dir, tmp_path):
-    restore_dump_files(read_table(spark, odd_dir, "dump_blocks"), str(tmp_path), blocks_per_part=1)
+    restore_dump_files(read_table(spark, odd_dir, "dump_blocks"), str(tmp_path), part_bytes=1)
     assert_matches_sql(read_dump(spark, str(tmp_path)), DUMP_SCAN, odd_dir)

@@ -30,11 +30,12 @@ def vocabulary(spark, tmp_path) -> VocabularyStore:
     return VocabularyStore(spark, str(tmp_path), frame(spark, STORED, schemas.ARTICLES), lexicon)
 
 
-def test_the_same_edits_twice_give_the_same_articles(spark, articles):
+def test_the_same_edits_a_second_time_write_nothing(spark, articles, tmp_path):
     expected = [(1, "Page 1", "apple lime", "Body.", []), STORED[1], (4, "Page 4", "lime", "Body.", [])]
-    for _ in range(2):
-        articles.upsert(feed(spark, EDITS))
-        assert sorted_rows(articles.read()) == expected
+    articles.upsert(feed(spark, EDITS))
+    before = file_states(tmp_path)
+    articles.upsert(feed(spark, EDITS))
+    assert sorted_rows(articles.read()) == expected and file_states(tmp_path) == before
 
 
 def test_an_upsert_that_fails_leaves_the_previous_articles_readable(spark, articles):
