@@ -3,6 +3,7 @@
 import argparse
 import sys
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 
@@ -16,7 +17,7 @@ USAGE_ERRORS = (SettingsError, SchemaMismatchError, FileExistsError, FileNotFoun
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that a properties file describes, print its report, and return the exit status."""
+    """Run the job that a properties file describes, report as it goes, and return the exit status."""
     parser = argparse.ArgumentParser(prog="gistmill", description="Turn wiki dumps into a summarization data set.")
     parser.add_argument("settings", nargs="?", help="properties file, on the local disk or a Hadoop file system")
     parser.add_argument("--resume", action="store_true", help="keep finished outputs and complete the others")
@@ -28,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         settings = Settings.load(options.settings)
         spark = build_session(settings.master, settings.spark_options)
-        print(run_dump(spark, settings, resume=options.resume))
+        run_dump(spark, settings, resume=options.resume, listener=partial(print, flush=True))
     except USAGE_ERRORS as problem:
         return complain(parser, problem)
     return 0

@@ -14,10 +14,11 @@ from gistmill.operators.lexicon import Lexicon
 from gistmill.operators.preprocessing import preprocess
 from gistmill.operators.vocabulary import article_word_counts, joined_word_counts, word_counts
 from gistmill.plans import publishing
-from gistmill.plans.reports import OutputReport, RunReport
+from gistmill.plans.reports import Listener, OutputFinished, OutputReport, OutputStarted, RunReport, RunStarted
 from gistmill.plans.settings import LEMMATIZED, REGULAR, VOCABULARY, Settings
 from gistmill.sources import outputs
 from gistmill.sources.dump_files import read_dump
+from gistmill.sources.scratch import store
 from gistmill.sources.tables import read_checked
 
 _READERS = {
@@ -27,14 +28,19 @@ _READERS = {
 }
 
 
-def run_dump(spark: SparkSession, settings: Settings, *, resume: bool = False) -> RunReport:
+def run_dump(
+    spark: SparkSession, settings: Settings, *, resume: bool = False, listener: Listener = lambda progress: None
+) -> RunReport:
     """Write the outputs that ``settings`` names, or fail before writing anything if one of them exists.
 
     Each output is made from the stored one before it where there is one, so the dump is read at most once,
     nothing needs caching, and a lost executor costs only its own tasks. With ``resume``, finished outputs
     are left untouched, and unfinished ones are set aside and made again.
+
+    ``listener`` hears of the settings and of each output as the run gets to it, so a later failure hides nothing.
     """
     started = time.monotonic()
+    listener(RunStarted(settings))
     paths = settings.output_paths
     if not resume:
         outputs.require_absent(spark, *paths.values())
@@ -42,13 +48,17 @@ def run_dump(spark: SparkSession, settings: Settings, *, resume: bool = False) -
     run = _Run(spark, settings)
     reports = {}
     for output, path in paths.items():
+        listener(OutputStarted(output, path))
         if resume and outputs.is_complete(spark, path):
-            reports[output] = OutputReport(path, reused=True)
-            continue
-        if resume:
-            outputs.set_aside(spark, path)
-        reports[output] = run.write(output)
-    return RunReport(settings, reports, time.monotonic() - started)
+            reports[output] = run.report_on(output)
+        else:
+            if resume:
+                outputs.set_aside(spark, path)
+            reports[output] = run.write(output)
+        listener(OutputFinished(output, reports[output]))
+    report = RunReport(settings, reports, time.monotonic() - started)
+    listener(report)
+    return report
 
 
 def read_output(spark: SparkSession, settings: Settings, output: str) -> DataFrame:
@@ -88,6 +98,14 @@ class _Run:
         outputs.write_vocabulary(self._vocabulary(), path)
         return OutputReport(path)
 
+    def report_on(self, output: str) -> OutputReport:
+        path = self._paths[output]
+        if output == REGULAR:
+            return publishing.report_on_articles(self._spark, path)
+        if output == LEMMATIZED:
+            return publishing.report_on_lemmatized(self._spark, path)
+        return OutputReport(path, reused=True)
+
     def _extract(self) -> DataFrame:
         return extract_articles(
             read_dump(self._spark, self._settings.input_path),
@@ -95,21 +113,27 @@ class _Run:
             newline_replacement=self._settings.newline_replacement,
         )
 
+    @cached_property
     def _articles(self) -> DataFrame:
-        return read_output(self._spark, self._settings, REGULAR) if REGULAR in self._paths else self._extract()
+        if REGULAR in self._paths:
+            return read_output(self._spark, self._settings, REGULAR)
+        if self._settings.dictionary_path or self._settings.model_path:
+            return self._extract()
+        # Built-in English goes over the articles twice, first to see which base forms they confirm.
+        return store(self._extract().drop("internal_links"), "articles").frame
 
     def _token_pages(self) -> DataFrame:
         if self._settings.model_path:
             model = LanguageModel.load(self._spark, self._settings.model_path)
-            return model.preprocess(self._articles(), self._stop_words)
-        return preprocess(self._articles(), self._lexicon)
+            return model.preprocess(self._articles, self._stop_words)
+        return preprocess(self._articles, self._lexicon)
 
     def _vocabulary(self) -> DataFrame:
         if LEMMATIZED in self._paths:
             return joined_word_counts(read_output(self._spark, self._settings, LEMMATIZED))
         if self._settings.model_path:
             return word_counts(self._token_pages())
-        return article_word_counts(self._articles(), self._lexicon)
+        return article_word_counts(self._articles, self._lexicon)
 
     @cached_property
     def _stop_words(self) -> DataFrame:
@@ -120,5 +144,5 @@ class _Run:
     def _lexicon(self) -> Lexicon:
         path = self._settings.dictionary_path
         if not path:
-            return english_lexicon(self._stop_words)
+            return english_lexicon(self._articles, self._stop_words)
         return Lexicon(read_checked(self._spark, path, schemas.DICTIONARY), self._stop_words)

@@ -30,6 +30,19 @@ def write_lemmatized(token_pages: DataFrame, path: str) -> OutputReport:
     return OutputReport(path, lengths=lengths, preview=preview)
 
 
+def report_on_articles(spark: SparkSession, path: str) -> OutputReport:
+    """What ``write_articles`` reported, measured again on its output."""
+    return OutputReport(path, reused=True, lengths=_measure(read_articles(spark, path), text_measures()))
+
+
+def report_on_lemmatized(spark: SparkSession, path: str) -> OutputReport:
+    """What ``write_lemmatized`` reported, measured again on its output."""
+    pages = read_lemmatized(spark, path)
+    token_pages = pages.withColumns({field: F.array_remove(F.split(field, " "), "") for field in schemas.TEXT_FIELDS})
+    lengths = _measure(token_pages, token_measures())
+    return OutputReport(path, reused=True, lengths=lengths, preview=pages.take(PREVIEW_PAGES))
+
+
 def read_articles(spark: SparkSession, path: str) -> DataFrame:
     """Read what ``write_articles`` wrote."""
     return spark.read.schema(schemas.ARTICLES).parquet(path)
@@ -57,6 +70,10 @@ def triage_records(records: DataFrame, path: str) -> DataFrame:
     return records.sparkSession.read.schema(findings.schema).parquet(path).select("record_id", "verdict")
 
 
+def _measure(frame: DataFrame, measures: Mapping[str, Column]) -> dict[str, dict[str, float | None]]:
+    return frame.withColumns(dict(measures)).agg(*spread_aggregates(measures)).first().asDict(recursive=True)
+
+
 def _write_measured(
     frame: DataFrame, measures: Mapping[str, Column], to_stored_form: Callable[[DataFrame], DataFrame], path: str
 ) -> dict[str, dict[str, float | None]]:

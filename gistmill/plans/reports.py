@@ -1,12 +1,18 @@
-"""What a job tells its operator about the outputs that it wrote."""
+"""What a job tells its operator while it runs."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from gistmill.operators.statistics import STATISTICS
 from gistmill.plans.settings import Settings
+from gistmill.sources.tables import small_table
+
+_STATISTICS_TABLE = (
+    "output_name STRING, measure_name STRING, article_count BIGINT, "
+    "mean_value DOUBLE, stddev_value DOUBLE, min_value INT, max_value INT"
+)
 
 
 @dataclass(frozen=True)
@@ -20,7 +26,7 @@ class OutputReport:
 
     @property
     def article_count(self) -> int | None:
-        """The number of articles written, or None if this run did not write and measure any."""
+        """The number of articles in the output, or None if it is not one of articles."""
         return next((spread["count"] for spread in self.lengths.values()), None)
 
     def __str__(self) -> str:
@@ -37,6 +43,38 @@ class OutputReport:
         return ["  ".join(cell.rjust(width) for cell, width in zip(row, widths)) for row in table]
 
 
+@dataclass(frozen=True)
+class RunStarted:
+    """A run is about to read its input."""
+
+    settings: Settings
+
+    def __str__(self) -> str:
+        return f"[settings]\n{self.settings.to_properties()}"
+
+
+@dataclass(frozen=True)
+class OutputStarted:
+    """A run turns to one of its outputs."""
+
+    name: str
+    path: str
+
+    def __str__(self) -> str:
+        return f"[{self.name}] {self.path}"
+
+
+@dataclass(frozen=True)
+class OutputFinished:
+    """An output is complete, whether this run wrote it or kept it."""
+
+    name: str
+    report: OutputReport
+
+    def __str__(self) -> str:
+        return f"{self.report}\n"
+
+
 @dataclass(frozen=True)
 class RunReport:
     """A whole dump run: its settings, each named output, and how long it took."""
@@ -46,12 +84,23 @@ class RunReport:
     elapsed_seconds: float
 
     def __str__(self) -> str:
-        sections = [
-            f"[settings]\n{self.settings.to_properties().rstrip()}",
-            *(f"[{name}]\n{output}" for name, output in self.outputs.items()),
-            f"Elapsed seconds: {self.elapsed_seconds:.1f}",
-        ]
-        return "\n\n".join(sections)
+        return f"Elapsed seconds: {self.elapsed_seconds:.1f}"
+
+
+# What a run tells its listener, in this order. Printed one after another, they make up its log.
+Progress = RunStarted | OutputStarted | OutputFinished | RunReport
+Listener = Callable[[Progress], object]
+
+
+def reported_statistics(spark: SparkSession, progress: Iterable[Progress]) -> DataFrame:
+    """One row for each length measure of each output that a run has reported on so far."""
+    rows = [
+        (event.name, measure, *(spread[statistic] for statistic in STATISTICS))
+        for event in progress
+        if isinstance(event, OutputFinished)
+        for measure, spread in event.report.lengths.items()
+    ]
+    return small_table(spark, rows, _STATISTICS_TABLE)
 
 
 def _figure(value: float | None) -> str:

@@ -24,7 +24,7 @@ def full_dump_run(spark: SparkSession, data_dir: str) -> DataFrame:
     settings_file = filesystem.join(scratch_path(spark, "settings"), "run.properties")
     filesystem.write_text(spark, settings_file, full_run_settings(spark, data_dir).to_properties())
     settings = Settings.load(settings_file)
-    show_report(run_dump(spark, settings))
+    run_dump(spark, settings, listener=show_report)
     named = (
         read_output(spark, settings, output).select(F.lit(output).alias("output_name"), "*")
         for output in settings.output_paths
@@ -83,5 +83,5 @@ def _settings(spark: SparkSession, data_dir: str, **choices) -> Settings:
 
 
 def _run_for(spark: SparkSession, settings: Settings, output: str) -> DataFrame:
-    show_report(run_dump(spark, settings))
+    run_dump(spark, settings, listener=show_report)
     return read_output(spark, settings, output)

@@ -5,7 +5,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from gistmill.operators.lexicon import Lexicon
-from gistmill.plans.reports import OutputReport, RunReport
+from gistmill.plans.reports import OutputReport, Progress
 from gistmill.sources.tables import read_table
 
 
@@ -14,6 +14,6 @@ def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     return Lexicon(read_table(spark, data_dir, "lemma_forms"), read_table(spark, data_dir, "stop_words"))
 
 
-def show_report(report: RunReport | OutputReport) -> None:
+def show_report(report: Progress | OutputReport) -> None:
     """Print a job's report to standard error, leaving standard output to whoever called the query."""
     print(report, file=sys.stderr)

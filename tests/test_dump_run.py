@@ -10,15 +10,16 @@ import pytest
 from gistmill import cli, schemas
 from gistmill.plans.dump_run import measure_outputs, read_output, run_dump
 from gistmill.plans.settings import LEMMATIZED, REGULAR, VOCABULARY, Settings
+from gistmill.sources import outputs as output_files
 from tests.samples import arrow_table, article_page, dump_text, file_states, page, sorted_rows
 
 EXPECTED = {
     REGULAR: [
-        (1, "Page 1", "Cats hunt. They purr.", "The cat ran 12 miles.", ["cat"]),
+        (1, "Page 1", "Cats hunt. They purr.", "The cat ran 12 hunts.", ["cat"]),
         (2, "Page 2", "Mice", "", []),
     ],
-    LEMMATIZED: [(1, "Page 1", "cat hunt purr", "cat run <NUMBER> mile"), (2, "Page 2", "mouse", "")],
-    VOCABULARY: [("<NUMBER>", 1), ("cat", 2), ("hunt", 1), ("mile", 1), ("mouse", 1), ("purr", 1), ("run", 1)],
+    LEMMATIZED: [(1, "Page 1", "cat hunt purr", "cat run <NUMBER> hunt"), (2, "Page 2", "mouse", "")],
+    VOCABULARY: [("<NUMBER>", 1), ("cat", 2), ("hunt", 2), ("mouse", 1), ("purr", 1), ("run", 1)],
 }
 
 
@@ -26,7 +27,7 @@ EXPECTED = {
 def settings(spark, tmp_path) -> Settings:
     dump = tmp_path / "dump"
     dump.mkdir()
-    first = article_page(1, "Cats hunt.\nThey purr.", "The [[cat]] ran 12 miles.")
+    first = article_page(1, "Cats hunt.\nThey purr.", "The [[cat]] ran 12 hunts.")
     (dump / "a.xml").write_text(dump_text([first, page("no id")]))
     (dump / "b.xml.bz2").write_bytes(bz2.compress(dump_text([article_page(2, "Mice", "")]).encode()))
     return Settings(str(dump), str(tmp_path / "out"), spark.sparkContext.master, *EXPECTED, newline_replacement=" ")
@@ -76,6 +77,28 @@ def test_the_report_holds_the_length_statistics(spark, settings):
     assert outputs[LEMMATIZED].lengths["body_tokens"] == pytest.approx(expected)
 
 
+def test_a_run_that_fails_in_its_third_output_has_reported_on_the_others(
+    spark, settings, tmp_path, capsys, monkeypatch
+):
+    def fail(*_):
+        raise OSError("the disk is full")
+
+    monkeypatch.setattr(output_files, "write_vocabulary", fail)
+    (tmp_path / "run.properties").write_text(settings.to_properties())
+    with pytest.raises(OSError, match="disk is full"):
+        cli.main([str(tmp_path / "run.properties")])
+    assert_outputs_are_right(spark, only(settings, REGULAR, LEMMATIZED))
+
+    printed = capsys.readouterr().out
+    parts = ["input.dir=", "[regular]", "summary_sentences", "[lemmatized]", "body_tokens", "cat hunt", "[vocabulary]"]
+    assert sorted(parts, key=printed.index) == parts
+
+
+def test_a_resumed_run_reports_the_statistics_of_the_outputs_that_it_keeps(spark, settings):
+    written, kept = (run_dump(spark, settings, resume=True).outputs for _ in range(2))
+    assert kept == {output: replace(report, reused=True) for output, report in written.items()}
+
+
 @pytest.mark.parametrize("output", EXPECTED)
 def test_an_existing_output_stops_the_run_before_it_writes_anything(spark, settings, output):
     taken = Path(settings.output_paths[output])
@@ -95,7 +118,7 @@ def test_a_resumed_run_completes_the_outputs_without_the_dump(spark, settings):
 
     without_dump = replace(settings, input_path=f"{settings.input_path}-gone")
     report = run_dump(spark, without_dump, resume=True)
-    sizes = [(LEMMATIZED, False, 2, 39), (REGULAR, True, 2, 46), (VOCABULARY, False, 7, 8)]
+    sizes = [(LEMMATIZED, False, 2, 39), (REGULAR, True, 2, 46), (VOCABULARY, False, 6, 8)]
     assert sorted_rows(measure_outputs(spark, report)) == sizes
     assert_outputs_are_right(spark, settings)
     assert file_states(regular) == finished
