@@ -1,6 +1,6 @@
 """The lemma dictionary and the stop list, and how tokens are looked up in them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from gistmill import schemas
 from gistmill.functions.strings import lower_case
@@ -54,18 +55,15 @@ class Lexicon:
         )
 
     def keep_words(self, frame: DataFrame, fields: Sequence[str]) -> DataFrame:
-        """Replace each of the token list columns ``fields`` by the words that its tokens yield, in order."""
-        find = self._table.finder()
+        """Replace the tokens in ``fields``, which are all lists or all lists of lists, by the words they yield."""
+        find, list_type = self._table.finder(), frame.schema[fields[0]].dataType.toNullable()
 
-        @F.arrow_udf("ARRAY<STRING>")
+        @F.arrow_udf(list_type)
         def words(lists: pa.Array, entries: pa.Array) -> pa.Array:
-            tokens = lists.flatten().dictionary_encode()
-            yielded = _words_of(tokens.dictionary, find(entries, tokens.dictionary)).take(tokens.indices)
-            kept_before = np.append(0, np.cumsum(yielded.is_valid().to_numpy(zero_copy_only=False)))
-            offsets = kept_before[np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))]
-            return pa.ListArray.from_arrays(offsets, yielded.drop_null())
+            return _rewritten(lists, lambda tokens: _words_of(tokens, find(entries, tokens)))
 
-        attached = self._table.attach(frame, F.concat(*fields), "_entries")
+        is_nested, joined = isinstance(list_type.elementType, ArrayType), F.concat(*fields)
+        attached = self._table.attach(frame, F.flatten(joined) if is_nested else joined, "_entries")
         return attached.withColumns({name: words(name, "_entries") for name in fields}).drop("_entries")
 
     @cached_property
@@ -73,6 +71,17 @@ class Lexicon:
         return RowLookup(self._entries, "token")
 
 
+def _rewritten(lists: pa.Array, rewrite: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The lists with their tokens rewritten, each distinct one once, and without those that become null."""
+    offsets, elements = np.append(0, np.cumsum(lists.value_lengths().fill_null(0))), lists.flatten()
+    if pa.types.is_list(elements.type):
+        return pa.ListArray.from_arrays(offsets, _rewritten(elements, rewrite))
+    tokens = elements.dictionary_encode()
+    words = rewrite(tokens.dictionary).take(tokens.indices)
+    kept_before = np.append(0, np.cumsum(words.is_valid().to_numpy(zero_copy_only=False)))
+    return pa.ListArray.from_arrays(kept_before[offsets], words.drop_null())
+
+
 def _words_of(tokens: pa.Array, entries: pa.Table) -> pa.Array:
     """What each token contributes to the data set: its lemma, the number token, or null."""
     lemmas = pc.coalesce(entries["lemma"].combine_chunks(), tokens)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gistmill import schemas
 from gistmill.functions.lengths import text_measures
-from gistmill.operators import preprocessing, statistics
+from gistmill.operators import preprocessing, statistics, summarizers
 from gistmill.operators.english import english_lexicon, english_stop_words
 from gistmill.operators.extraction import replace_newlines
 from gistmill.operators.validation import broken_rules
@@ -83,5 +83,15 @@ def compression_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.compression_by_band(read_table(spark, data_dir, "articles"))
 
 
+def extractive_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most central sentences of each body, as a readable baseline for summarizers."""
+    return summarizers.central_sentences(_articles(spark, data_dir), read_lexicon(spark, data_dir))
+
+
+def summarizer_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROUGE scores of the first, the most central and the best possible sentences against each real summary."""
+    return summarizers.evaluate_summarizers(_articles(spark, data_dir), read_lexicon(spark, data_dir))
+
+
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "articles", spread=True)
