@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +12,14 @@ from gistmill.queries import dumps, edits, links, models, pages, streams, texts,
 from gistmill.session import build_session
 from gistmill.sources import outputs
 
+MODULES = (dumps, pages, texts, words, edits, links, streams, models)
 
-def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+
+def available_queries(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules that return a DataFrame, by name."""
     return {
         name: function
-        for module in (dumps, pages, texts, words, edits, links, streams, models)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -24,11 +27,13 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one query, show or store its result, and return the exit status."""
-    queries = available_queries()
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES, program: str = "gistmill-query"
+) -> int:
+    """Run one query of the modules, show or store its result, and return the exit status."""
+    queries = available_queries(modules)
     parser = argparse.ArgumentParser(
-        prog="gistmill-query",
+        prog=program,
         description="Run a ready-made query over a folder of Parquet tables.",
         epilog="\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in queries.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
