@@ -2,7 +2,8 @@
 
 Occurrences travel in packed blocks, one for each bucket of hashes. They meet twice: among the documents that a task
 reads together, and then in their bucket. Only the occurrence with the smallest id goes from the first meeting to the
-second, because the others already know that an earlier document has their phrase.
+second, because the others already know that an earlier document has their phrase. Marks return in blocks too, and
+become rows only once all those of a document are together.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -13,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gistmill.session import shuffle_partitions
@@ -47,10 +48,12 @@ def mark_repeats(
     ordered = rows.sortWithinPartitions(*ROW_KEY)
     pack = partial(_pack_blocks, find=find, buckets=buckets, first_too=first_too)
     blocks = ordered.mapInArrow(pack, "bucket INT, hashes BINARY, places BINARY")
-    dealt = blocks.repartitionById(shuffle_partitions(rows.sparkSession), "bucket").groupBy("bucket")
-    marks = dealt.applyInArrow(lambda bucket: _marks_in(bucket, first_too), "id BIGINT, version INT, marks ARRAY<INT>")
-    by_row = marks.repartition(shuffle_partitions(rows.sparkSession), *ROW_KEY).groupBy(*ROW_KEY)
-    return by_row.agg(F.array_distinct(F.flatten(F.collect_list("marks"))).alias("marks"))
+    marked = _by_bucket(blocks).applyInArrow(lambda bucket: _match(bucket, buckets, first_too), blocks.schema)
+    return _by_bucket(marked).applyInArrow(_marks_by_row, "id BIGINT, version INT, marks ARRAY<INT>")
+
+
+def _by_bucket(blocks: DataFrame) -> GroupedData:
+    return blocks.repartitionById(shuffle_partitions(blocks.sparkSession), "bucket").groupBy("bucket")
 
 
 def _pack_blocks(
@@ -80,9 +83,14 @@ def _settle(found: list[Phrases], buckets: int, first_too: bool) -> Iterator[pa.
     places, hashes = places[once], hashes[once]
     later, marked = _judge(phrase[once], places["id"], first_too)
 
-    sent, settled = hashes[~later], places[marked]
+    sent = hashes[~later]
     yield _blocks(sent.view("<u4")[:: sent.itemsize // 4] % buckets, places[~later], sent)
-    yield _blocks((settled["id"] ^ settled["version"]) % buckets, settled)
+    yield _marks(places[marked], buckets)
+
+
+def _marks(places: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Blocks without hashes, in which the places of one row share a bucket."""
+    return _blocks(pd.util.hash_array(places["id"] ^ places["version"]) % buckets, places)
 
 
 def _blocks(bucket: np.ndarray, places: np.ndarray, hashes: np.ndarray | None = None) -> pa.RecordBatch:
@@ -92,15 +100,20 @@ def _blocks(bucket: np.ndarray, places: np.ndarray, hashes: np.ndarray | None =
     return pa.record_batch([list(members), packed_hashes, packed_places], schema=_BLOCKS)
 
 
-def _marks_in(bucket: pa.Table, first_too: bool) -> pa.Table:
+def _match(bucket: pa.Table, buckets: int, first_too: bool) -> pa.Table:
     blocks = list(zip(bucket["hashes"].to_pylist(), bucket["places"].to_pylist()))
     marked = np.frombuffer(b"".join(places for hashes, places in blocks if not hashes), _PLACE)
     pending = np.frombuffer(b"".join(places for hashes, places in blocks if hashes), _PLACE)
     if len(pending):
         phrase = _number_phrases(b"".join(hashes for hashes, _ in blocks), len(pending))
         marked = np.concatenate([marked, pending[_judge(phrase, pending["id"], first_too)[1]]])
+    return pa.Table.from_batches([_marks(marked, buckets)])
+
+
+def _marks_by_row(bucket: pa.Table) -> pa.Table:
+    marked = np.frombuffer(b"".join(bucket["places"].to_pylist()), _PLACE)
     by_row = pa.table({name: marked[name] for name, _ in _PLACE}).group_by(ROW_KEY, use_threads=False)
-    return by_row.aggregate([("position", "list")]).rename_columns({"position_list": "marks"})
+    return by_row.aggregate([("position", "distinct")]).rename_columns({"position_distinct": "marks"})
 
 
 def _number_phrases(hashes: bytes, count: int) -> np.ndarray:
