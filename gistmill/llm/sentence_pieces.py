@@ -5,10 +5,9 @@ each other, so neither direction needs a shuffle.
 """
 
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
-from itertools import chain
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
+from gistmill.llm.memo import Memo
 from gistmill.llm.rows import small_batches, strings_of, unwrap, wrap
 from gistmill.llm.sharing import share
 from gistmill.llm.viterbi import Piece, StreamingViterbi
 from gistmill.sources import filesystem
 
-_SPACE = "▁"
-_WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
+# How SentencePiece writes a space. Inside the codec it is a plain one, which keeps most strings at a byte a character.
+_SPACE_SIGN = "▁"
+_WORD = re.compile(" *[^ ]+| +")
 
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED_WORD = 32
 
 
@@ -74,7 +75,7 @@ class PieceCodec:
 
     def encode(self, texts: Iterable[str]) -> pa.ListArray:
         """The ids of each text."""
-        packed = [b"".join(map(self._packed_ids, self._words_of(self._model.normalize(text)))) for text in texts]
+        packed = [b"".join(map(self._packed_ids, self._words_of(self._normalized(text)))) for text in texts]
         offsets = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
@@ -84,9 +85,12 @@ class PieceCodec:
         known = np.where((numbers >= 0) & (numbers < len(self._spellings)), numbers, self._model.unk_id())
         offsets = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
         spelled = pc.binary_join(pa.ListArray.from_arrays(offsets, self._spellings.take(known)), pa.scalar(b""))
-        dummy_prefix = " " if self._model.normalize("a").startswith(_SPACE) else ""
+        dummy_prefix = " " if self._normalized("a").startswith(" ") else ""
         return pa.array([text.removeprefix(dummy_prefix) for text in strings_of(spelled)], pa.string())
 
+    def _normalized(self, text: str) -> str:
+        return self._model.normalize(text).replace(_SPACE_SIGN, " ")
+
     @cached_property
     def _model(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._serialized)
@@ -96,7 +100,8 @@ class PieceCodec:
         model = self._model
         reserved = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
         ordinary = (number for number in range(model.vocab_size()) if not any(test(number) for test in reserved))
-        return {model.id_to_piece(number): Piece(number, model.get_score(number)) for number in ordinary}
+        pieces = (Piece(number, model.get_score(number)) for number in ordinary)
+        return {model.id_to_piece(piece.id).replace(_SPACE_SIGN, " "): piece for piece in pieces}
 
     @cached_property
     def _byte_ids(self) -> list[int]:
@@ -104,7 +109,7 @@ class PieceCodec:
 
     @cached_property
     def _spellings(self) -> pa.BinaryArray:
-        spellings = {piece.id: text.replace(_SPACE, " ").encode() for text, piece in self._pieces.items()}
+        spellings = {piece.id: text.encode() for text, piece in self._pieces.items()}
         spellings |= {number: bytes([byte]) for byte, number in enumerate(self._byte_ids)}
         spellings[self._model.unk_id()] = " ⁇ ".encode()
         return pa.array([spellings.get(number, b"") for number in range(self._model.vocab_size())])
@@ -126,30 +131,14 @@ class PieceCodec:
 
     @cached_property
     def _packed_ids(self) -> Callable[[str], bytes]:
-        return _WordMemory(self._search).__getitem__
+        return Memo(self._search, _REMEMBERED_WORDS, lambda word: len(word) <= _LONGEST_REMEMBERED_WORD).__getitem__
 
     def _search(self, word: str) -> bytes:
-        ids = []
+        ids = array("i")
         for place, run in enumerate(self._unknown_runs.split(word)):
-            if place % 2 == 0:
-                ids += chain.from_iterable(self._viterbi.search(run))
+            if place % 2:
+                ids.extend(map(self._byte_ids.__getitem__, run.encode()) if self._byte_ids else [self._model.unk_id()])
             else:
-                ids += map(self._byte_ids.__getitem__, run.encode()) if self._byte_ids else [self._model.unk_id()]
-        return pack(f"{len(ids)}i", *ids)
-
-
-class _WordMemory(dict):
-    """Results by word. Frequent words are met early, so a full memory forgets its newer half."""
-
-    def __init__(self, compute: Callable[[str], bytes]) -> None:
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, word: str) -> bytes:
-        result = self._compute(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            for _ in range(len(self) // 2):
-                self.popitem()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = result
-        return result
+                for committed in self._viterbi.search(run):
+                    ids.fromlist(committed)
+        return ids.tobytes()

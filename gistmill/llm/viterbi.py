@@ -11,12 +11,16 @@ steps leaves one path to each boundary, and it is the one that merging would giv
 
 import math
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 from typing import NamedTuple
 
 import ahocorasick
 
-_REMEMBERED_PAIRS = 1 << 18
+from gistmill.llm.memo import Memo
+
+_REMEMBERED_PAIRS = 500_000
+
+# Stands for the piece before the first.
+_START = -1
 
 
 class Piece(NamedTuple):
@@ -31,31 +35,36 @@ class StreamingViterbi:
 
     def __init__(self, pieces: Mapping[str, Piece], by_merges: bool) -> None:
         self._longest = max(map(len, pieces))
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(_Merges(pieces).may_follow) if by_merges else None
+        self._ids = max(piece.id for piece in pieces.values()) + 1
+        self._by_merges = by_merges
+        merges = _Merges(pieces)
+        self._may_follow = Memo(lambda pair: merges.may_follow(*divmod(pair, self._ids)), _REMEMBERED_PAIRS)
         self._matches = ahocorasick.Automaton()
         for text, piece in pieces.items():
-            self._matches.add_word(text, (len(text), *piece))
+            self._matches.add_word(text, (piece.score, piece.id, len(text)))
         self._matches.make_automaton()
 
     def search(self, text: str) -> Iterator[list[int]]:
-        """The ids of the best path, a stretch at a time, each as soon as it is certain."""
+        """The ids of the best path, a stretch at a time, each as soon as it is found to be certain."""
         # For each boundary since the last commit: the best path's score, and the id and length of its last piece.
-        paths, committed, may_follow = [(0.0, None, 0)], 0, self._may_follow
-        for last_char, (length, piece, score) in self._matches.iter(text):
-            end = last_char + 1 - committed
-            if end < len(paths):
-                if not may_follow and paths[end - length][0] + score > paths[end][0]:
-                    paths[end] = (paths[end - length][0] + score, piece, length)
-                continue
-            total, previous, _ = paths[end - length]
-            if may_follow and not may_follow(previous, piece):
-                continue
-            # Looking at powers of two keeps the checks linear even where paths disagree for long.
-            if end > self._longest and end & (end - 1) == 0 and (meeting := self._meeting_point(paths)):
+        paths, reached, look_at = [(0.0, _START, 0)], -1, 2 * self._longest
+        by_merges, may_follow, ids = self._by_merges, self._may_follow, self._ids
+        for last_char, match in self._matches.iter(text):
+            if by_merges:
+                if last_char == reached or not may_follow[paths[-match[2]][1] * ids + match[1]]:
+                    continue
+            else:
+                score, piece, length = match
+                rival = paths.pop() if last_char == reached else ()
+                match = max(rival, (paths[-length][0] + score, piece, length))
+            if len(paths) > look_at:
+                meeting = self._meeting_point(paths)
                 yield _ids_up_to(paths, meeting)
                 del paths[:meeting]
-                committed += meeting
-            paths.append((total + score, piece, length))
+                # Waiting until the paths have doubled keeps the checks linear even where they disagree for long.
+                look_at = 2 * len(paths)
+            paths.append(match)
+            reached = last_char
         yield _ids_up_to(paths, len(paths) - 1)
 
     def _meeting_point(self, paths: list[tuple]) -> int:
@@ -83,14 +92,14 @@ class _Merges:
     def __init__(self, pieces: Mapping[str, Piece]) -> None:
         self._scores = {text: piece.score for text, piece in pieces.items()}
         self._texts = {piece.id: text for text, piece in pieces.items()}
-        self._history = lru_cache(None)(self._replay)
+        self._history = Memo(self._replay, len(pieces) + 1)
 
-    def may_follow(self, first: int | None, second: int) -> bool:
+    def may_follow(self, first: int, second: int) -> bool:
         """Replay the merges of both pieces in their order, and see whether one across the boundary ever comes first."""
-        right = self._history(second)
-        if first is None or not right:
+        right = self._history[second]
+        if first == _START or not right:
             return bool(right)
-        left, at_left, at_right = self._history(first), 0, 0
+        left, at_left, at_right = self._history[first], 0, 0
         while True:
             (_, tail, left_score), (head, _, right_score) = left[at_left], right[at_right]
             across = self._scores.get(tail + head, -math.inf)
