@@ -36,8 +36,8 @@ def closest_relatives(
     """``(id, related_rank, related_id, shared_sources)``, by falling count and then by rising id."""
     merged = link_lists(edges).where(F.size("targets") > 1).groupBy("targets")
     lists = store(merged.agg(F.min("source_id").alias("list_id"), F.count("*").alias("copies")), "link-lists")
-    length, member = F.size("targets").alias("length"), F.explode("targets").alias("id")
-    memberships = lists.frame.select("list_id", "copies", length, "targets").select("*", member).drop("targets")
+    measured = lists.frame.withColumn("length", F.size("targets"))
+    memberships = measured.select("list_id", "copies", "length", F.explode("targets").alias("id"))
     articles = _classes(memberships, min_shared)
 
     # One more than the limit, because one of them may be the article itself.

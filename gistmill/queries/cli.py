@@ -16,13 +16,14 @@ MODULES = (dumps, pages, texts, words, edits, links, streams, models)
 
 
 def available_queries(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the query modules that return a DataFrame, by name."""
+    """The public functions of the query modules that take a data folder and return a DataFrame, by name."""
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
         and inspect.signature(function).return_annotation is DataFrame
     }
 

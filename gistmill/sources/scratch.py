@@ -7,6 +7,7 @@ sizes where a checkpoint would carry ever-growing estimates from one iteration t
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -21,6 +22,7 @@ from gistmill.sources import filesystem
 _SLOT_BYTES = 8
 
 _application_folders: dict[str, str] = {}
+_steps_of_result: ContextVar[list["Stored"]] = ContextVar("steps_of_result")
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,23 @@ def store(frame: DataFrame, label: str, *, bucket_by: Sequence[str] = (), **metr
     observed = dealt.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
     stored = _write_buckets(observed, path, bucket_by) if bucket_by else _write(observed, path)
     measured = dict(observation.get)
-    return Stored(stored, measured.pop("rows"), measured.pop("memory_bytes") or 0, measured, release)
+    table = Stored(stored, measured.pop("rows"), measured.pop("memory_bytes") or 0, measured, release)
+    _steps_of_result.get([]).append(table)
+    return table
+
+
+def store_result(compute: Callable[[], DataFrame], label: str) -> Stored:
+    """Store what ``compute`` returns, and then release every table that it stored on the way."""
+    steps = []
+    outer = _steps_of_result.set(steps)
+    try:
+        result = compute()
+    finally:
+        _steps_of_result.reset(outer)
+    table = store(result, label)
+    for step in steps:
+        step.release()
+    return table
 
 
 def _application_folder(spark: SparkSession) -> str:

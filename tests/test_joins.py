@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.operators.joins import lookup, lookup_by_frequency
+from gistmill.operators.ordering import number_within
 from gistmill.session import broadcast_limit
 from gistmill.sources.scratch import store
 from tests.comparison import plan_of
@@ -52,3 +53,13 @@ def test_splitting_off_the_common_keys_changes_no_row(rows, table, configure, li
     joined = lookup_by_frequency(rows, store(table, "table"), "key", "frequency")
     assert ("Union" in plan_of(joined)) == is_split
     assert sorted_rows(joined) == sorted_rows(rows.join(table, "key"))
+
+
+def test_rows_are_numbered_without_gaps_alike_for_any_partitioning_and_a_hot_group_is_spread(rows, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    numbered = number_within(rows.dropna(), "key", ["id"], "number")
+    assert numbered.groupBy(F.spark_partition_id()).agg(F.count("number").alias("n")).where("n > 2000").isEmpty()
+    numbers = sorted_rows(numbered.select("key", "number", "id"))
+    assert [number for key, number, _ in numbers if key == 0] == list(range(rows.where("key = 0").count()))
+    configure("spark.sql.shuffle.partitions", 3)
+    assert sorted_rows(number_within(rows.dropna(), "key", ["id"], "number").select("key", "number", "id")) == numbers

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from gistmill import schemas
 from gistmill.plans.publishing import write_lemmatized
-from gistmill.sources import outputs
-from gistmill.sources.scratch import shared_folder, store
+from gistmill.sources import filesystem, outputs
+from gistmill.sources.scratch import shared_folder, store, store_result
 from gistmill.sources.tables import SchemaMismatchError, read_checked
 from gistmill.sources.versions import Versions
 from tests.samples import file_states, frame, sorted_rows
@@ -64,6 +64,25 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder_and_are_measured(spark
     assert 100_000 < stored.memory_bytes < 110_000
 
 
+def test_a_bucketed_table_leaves_nothing_in_the_catalog_and_nothing_on_disk_once_released(spark):
+    stored = store(spark.range(100), "numbers", bucket_by=["id"])
+    files = stored.frame.inputFiles()
+    assert stored.rows == stored.frame.count() == 100 and spark.catalog.listTables() == []
+    stored.release()
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+
+
+def test_a_stored_result_releases_its_own_steps_and_no_other_table(spark):
+    source, steps = store(spark.range(5), "source"), []
+
+    def compute():
+        steps.append(store(source.frame.where("id > 1"), "step").frame)
+        return steps[0].where("id < 4")
+
+    assert sorted_rows(store_result(compute, "result").frame) == [(2,), (3,)]
+    assert source.frame.count() == 5 and not any(filesystem.exists(spark, file) for file in steps[0].inputFiles())
+
+
 def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
