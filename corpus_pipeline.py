@@ -4,6 +4,8 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the c
 rows of ``docs`` with the columns of ``docs``, extra ones included. An empty table passes through every stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from gistmill.llm.rows import unwrap, wrap
 from gistmill.llm.simhash import drop_near_duplicates
 from gistmill.llm.substring_dedup import remove_repeated_passages
 from gistmill.llm.tables import read_corpus_table
-from gistmill.sources.scratch import store
+from gistmill.sources.scratch import store_result
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +60,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
+    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back.
+
+    Once it is there, the result before it and the stage's own intermediate tables are removed.
+    """
     docs, previous = read_corpus_table(spark, sf_dir, "documents", spread=True), None
     for name, stage in STAGES:
-        written = store(stage(spark, docs, sf_dir), name)
+        written = store_result(partial(stage, spark, docs, sf_dir), name)
         if previous:
             previous.release()
         docs, previous = written.frame, written
