@@ -115,6 +115,15 @@ def removable_folder(spark: SparkSession, parent: str, prefix: str) -> tuple[str
     return created.toString(), lambda: system.delete(created, True)
 
 
+def write_removable(spark: SparkSession, path: str, write: Callable[[str], None]) -> Callable[[], object]:
+    """Let ``write`` create a folder at a path that must be free, and return a function that removes that folder."""
+    system, created = _resolve(spark, path)
+    if system.exists(created):
+        raise FileExistsError(f"{path} already exists")
+    write(path)
+    return lambda: system.delete(created, True)
+
+
 def _new_folder(spark: SparkSession, parent: str, prefix: str):
     system, location = _resolve(spark, join(parent, f"{prefix}-{uuid.uuid4().hex}"))
     if system.exists(location) or not system.mkdirs(location):

@@ -4,6 +4,7 @@ A folder is never modified once it is complete, and readers see complete folders
 midway therefore leaves the previous state readable, and writing a number a second time does nothing.
 """
 
+from collections import deque
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,18 @@ _PREFIX = "version="
 
 
 class Versions:
-    """The numbered subfolders of one folder."""
+    """The numbered subfolders of one folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``keep``, only so many of the versions that this object writes remain. Those of earlier runs always do.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keep: int | None = None):
+        if keep is not None and keep < 1:
+            raise ValueError("the latest version has to be kept")
         self.spark = spark
         self.folder = folder
+        self._keep = keep
+        self._removers = deque()
 
     def path(self, number: int) -> str:
         """Where the version with this number lies."""
@@ -39,8 +47,12 @@ class Versions:
         """Let ``write`` fill the folder of this version, unless an earlier attempt has completed it."""
         if not self._is_complete(number):
             outputs.set_aside(self.spark, self.path(number))
-            write(self.path(number))
+            remove = filesystem.write_removable(self.spark, self.path(number), write)
             outputs.mark_complete(self.spark, self.path(number))
+            if self._keep:
+                self._removers.append(remove)
+                if len(self._removers) > self._keep:
+                    self._removers.popleft()()
 
     def publish_next(self, write: Callable[[str], None]) -> None:
         """Let ``write`` fill the folder of the version after the latest."""

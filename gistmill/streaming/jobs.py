@@ -2,7 +2,8 @@
 
 Each job owns one folder, with its result in ``output`` and Spark's progress in ``checkpoint``. Started again
 on the same folder, it carries on where it stopped, without losing or doubling a row. No job has a watermark,
-because no result may depend on how late its input arrives.
+because no result may depend on how late its input arrives. Jobs that keep a table current take a snapshot of it now
+and then; with ``keep_snapshots``, they remove all but the latest so many of those that they took since their start.
 """
 
 from abc import ABC, abstractmethod
@@ -101,10 +102,10 @@ class RunningVocabulary(StreamJob):
 
     settings = STATE_ON_DISK
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, keep_snapshots: int | None = None):
         super().__init__(spark, folder)
         schema = f"{schemas.VOCABULARY}, page_count BIGINT, batch_id BIGINT"
-        self._table = KeyedTable(spark, self.output, schema, key="word", order=["batch_id"])
+        self._table = KeyedTable(spark, self.output, schema, "word", ["batch_id"], keep_snapshots=keep_snapshots)
 
     def result(self) -> DataFrame:
         return self._table.read().drop("batch_id")
@@ -123,9 +124,10 @@ class CurrentArticles(StreamJob):
     arrives late cannot bring it back. The table is the job's only state.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, keep_snapshots: int | None = None):
         super().__init__(spark, folder)
-        self._table = KeyedTable(spark, self.output, schemas.PAGE_STATES, key="id", order=EDIT_ORDER)
+        schema = schemas.PAGE_STATES
+        self._table = KeyedTable(spark, self.output, schema, "id", EDIT_ORDER, keep_snapshots=keep_snapshots)
 
     def result(self) -> DataFrame:
         return self._table.read().where("is_article").drop("is_article")

@@ -16,6 +16,7 @@ class KeyedTable:
 
     A batch writes only its own rows, so its cost does not grow with the table. Reading merges the latest
     snapshot with the batches since, and every ``batches_per_snapshot`` batches that result becomes a snapshot.
+    With ``keep_snapshots``, only so many of the snapshots written since the start remain.
     """
 
     def __init__(
@@ -26,9 +27,10 @@ class KeyedTable:
         key: str,
         order: Sequence[str],
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        keep_snapshots: int | None = None,
     ):
         self._changes = Versions(spark, filesystem.join(folder, "changes"))
-        self._snapshots = Versions(spark, filesystem.join(folder, "snapshots"))
+        self._snapshots = Versions(spark, filesystem.join(folder, "snapshots"), keep_snapshots)
         self._schema = schema
         self._key = key
         self._order = order

@@ -95,3 +95,13 @@ def test_a_keyed_table_reads_the_same_across_snapshots_and_replays(spark, tmp_pa
         expected |= {key: max(time, expected.get(key, time)) for key, time in batches[batch_id]}
         assert sorted_rows(table.read()) == sorted(expected.items())
     assert len(list(tmp_path.glob("snapshots/version=*"))) == 2
+
+
+def test_retention_removes_only_superseded_snapshots_of_the_same_run(spark, tmp_path):
+    schema = "key INT, time INT"
+    for batch_ids in ([0], [1, 2, 3]):
+        table = KeyedTable(spark, str(tmp_path), schema, "key", ["time"], batches_per_snapshot=1, keep_snapshots=1)
+        for batch_id in batch_ids:
+            table.upsert(frame(spark, [(batch_id, 0)], schema), batch_id)
+    assert sorted(path.name for path in tmp_path.glob("snapshots/version=*")) == ["version=0", "version=3"]
+    assert table.read().count() == 4
