@@ -1,11 +1,11 @@
 """English lemmas and stop words for a run that is given no dictionary, model or stop list.
 
 Spelling rules propose base forms for a token, and one is accepted only if a short built-in list or the corpus itself
-confirms it. A token for which none is confirmed stays as it is, so the rules invent no words.
+confirms it. A token for which none is confirmed stays as it is.
 """
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gistmill import schemas
@@ -31,6 +31,7 @@ _SPELLING_RULES = (
     (r"(.*[aeiou]([^aeiou]))\2(?:ed|ing)", ""),  # stopped
 )
 _INFLECTED = r"\A(?![^aeiou]*eed\z)\p{L}{2,40}(?:s|ed|ing)\z"
+_PLAIN_S_FORM = r"[^e]s\z"
 _SHORTEST_BASE = 3
 
 # A base that is much rarer than the form is more likely a misprint or an unrelated word.
@@ -59,7 +60,8 @@ def add_english_lemmas(tokens: DataFrame, form: str, lemma: str) -> DataFrame:
 def english_dictionary(token_counts: DataFrame) -> DataFrame:
     """``(form, lemma)`` for the irregular forms, and for those ``(token, occurrences)`` that have a confirmed base.
 
-    A built-in base goes before any other, and then the most frequent one wins.
+    The corpus confirms a base by using it, or by having two forms of it of which one leaves no doubt about its
+    spelling, as "walks" does beside "walked". A built-in base goes before any other, and then the most frequent wins.
     """
     spark, token = token_counts.sparkSession, F.col("token")
     irregular = {form: lemma for lemma, forms in IRREGULAR_FORMS.items() for form in forms.split()}
@@ -68,9 +70,13 @@ def english_dictionary(token_counts: DataFrame) -> DataFrame:
     proposed = open_tokens.withColumn("lemma", F.explode(_possible_bases(token)))
     sightings = counts.select(token.alias("lemma"), F.col("occurrences").alias("sightings"))
     is_built_in = F.col("lemma").isin(BASE_WORDS)
+    is_used = F.col("sightings") * _MOST_FORMS_PER_BASE >= F.col("occurrences")
+    of_base = Window.partitionBy("lemma")
+    has_two_forms = (F.count("*").over(of_base) > 1) & F.bool_or(token.rlike(_PLAIN_S_FORM)).over(of_base)
     regular = (
         proposed.join(sightings, "lemma", "left")
-        .where(is_built_in | (F.col("sightings") * _MOST_FORMS_PER_BASE >= F.col("occurrences")))
+        .withColumn("is_confirmed", is_built_in | is_used | has_two_forms)
+        .where("is_confirmed")
         .groupBy(token.alias("form"))
         .agg(F.max_by("lemma", F.struct(is_built_in, "sightings", "lemma")).alias("lemma"))
     )

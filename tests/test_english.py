@@ -58,6 +58,11 @@ def test_an_unconfirmed_or_barely_seen_base_is_not_used(spark, tmp_path):
     assert lemmas_in(spark, tmp_path, forms) == {form: form for form in forms}
 
 
+def test_two_forms_confirm_a_base_only_if_one_shows_its_spelling(spark, tmp_path):
+    expected = pairs("jumps:jump jumped:jump waxes:waxes waxed:waxed baked:baked baking:baking")
+    assert lemmas_in(spark, tmp_path, list(expected)) == expected
+
+
 def test_annotated_lemmas_are_mostly_found(spark, large_sample_dir):
     annotated = {row["sentence_id"]: row["tokens"] for row in read_rows(large_sample_dir, "tagged_sentences")}
     hits = defaultdict(list)
