@@ -42,6 +42,8 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Classes that say what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses to convert thousands of digits to a number.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -138,7 +140,7 @@ class Page:
 
 
 def _declares_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    """The classes of the outermost elements describe the whole layout, as in ``has-sidebar``, and do not count."""
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    """The classes of the outermost elements describe the whole layout, and those of headings their looks."""
+    names = _QUALIFIER.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
     is_named_so = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
     return tag in _FURNITURE_TAGS or is_named_so and tag not in ("html", "body", "main", *HEADINGS)

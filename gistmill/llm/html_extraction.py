@@ -14,6 +14,7 @@ other, so the work needs no shuffle.
 import math
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -55,42 +56,49 @@ def main_text(source: Column, threshold: float = THRESHOLD) -> Column:
 
 def _content_blocks(page: Page, threshold: float) -> list[Block]:
     articles = _nearest(page, "article")
-    furniture = _furniture(page, articles)
-    chars, linked = Counter(), Counter()
-    for element, text, linked_chars in page.blocks:
-        chars[element.path] += len(text)
-        linked[element.path] += 0 if element.tag == "h1" else linked_chars
-    prose_paths = {path for path in chars if linked[path] <= _MAX_LINK_SHARE * chars[path]}
-    prose = (block for block in page.blocks if block.element.path in prose_paths)
-    candidates = [block for block in prose if block.element not in furniture]
-
-    counts, marks = Counter(), dict.fromkeys(prose_paths, 1)
-    for element, text, _ in candidates:
-        counts[element.path] += 1
-        marks[element.path] += len(_PUNCTUATION.findall(text))
-    mains = _nearest(page, "main")
-    # Dividing by the root of the count weighs a path's total and its mean per block equally.
-    weights = {
-        element: _LANDMARK_WEIGHT ** (bool(articles[element]) + bool(mains[element])) / math.sqrt(counts[element.path])
-        for element, _, _ in candidates
-    }
-    by_length, by_marks = (
-        _smoothed(page, articles, {element: weight * totals[element.path] for element, weight in weights.items()})
-        for totals in (chars - linked, marks)
-    )
-    fused = {element: math.sqrt(by_length[element] * by_marks[element]) for element in weights}
-    for block, following in zip(page.blocks[-2::-1], page.blocks[::-1]):
+    candidates = _candidates(page, articles)
+    by_length, by_marks = (_smoothed(page, articles, ratios) for ratios in _path_ratios(page, articles, candidates))
+    fused = {element: math.sqrt(by_length[element] * by_marks[element]) for element, _, _ in candidates}
+    # A heading belongs to whatever follows it, even from outside that region.
+    for following, block in pairwise(reversed(page.blocks)):
         if block.element.tag in HEADINGS and block.element in fused:
             fused[block.element] = max(fused[block.element], fused.get(following.element, 0.0))
     least = threshold * max(fused.values(), default=0.0)
     return [block for block in candidates if fused[block.element] >= least]
 
 
+def _candidates(page: Page, articles: dict) -> list[Block]:
+    """The blocks outside furniture whose path is not mostly links. A title may well be a link to its own page."""
+    furniture, excess = _furniture(page, articles), Counter()
+    for element, text, linked_chars in page.blocks:
+        excess[element.path] += 0 if element.tag == "h1" else linked_chars - _MAX_LINK_SHARE * len(text)
+    return [block for block in page.blocks if excess[block.element.path] <= 0 and block.element not in furniture]
+
+
+def _path_ratios(page: Page, articles: dict, blocks: list[Block]) -> list[dict[Element, float]]:
+    """For each block's element, the text ratio and the punctuation ratio of its path, raised inside landmarks."""
+    counts, chars, marks = Counter(), Counter(), Counter()
+    for element, text, linked_chars in blocks:
+        counts[element.path] += 1
+        chars[element.path] += len(text) - linked_chars
+        marks[element.path] += len(_PUNCTUATION.findall(text))
+    mains = _nearest(page, "main")
+
+    def ratio(totals: Counter, element: Element) -> float:
+        landmarks = bool(articles[element]) + bool(mains[element])
+        # Dividing by the root of the count weighs a path's total and its mean per block equally.
+        return _LANDMARK_WEIGHT**landmarks * (totals[element.path] + 1) / math.sqrt(counts[element.path])
+
+    return [{block.element: ratio(totals, block.element) for block in blocks} for totals in (chars, marks)]
+
+
 def _smoothed(page: Page, articles: dict, ratios: dict[Element, float]) -> dict[Element, float]:
     """For each element, the best ratio of a region that it lies in, or of one nearby, faded by the levels between."""
     regions, best = {}, dict.fromkeys(page.elements, 0.0)
+    repeats = Counter(element.path for element in ratios if element.tag == "div")
     for element in page.elements:
-        region = articles[element] or (regions[element.parent] if element.tag in PROSE_TAGS else element)
+        is_running_text = element.tag in PROSE_TAGS or repeats[element.path] > 1 and element in ratios
+        region = articles[element] or (regions[element.parent] if is_running_text else element)
         regions[element], best[region] = region, max(best[region], ratios.get(element, 0.0))
     for element in page.elements[:0:-1]:
         best[element.parent] = max(best[element.parent], _FADE_PER_LEVEL * best[element])

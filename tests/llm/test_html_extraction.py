@@ -33,12 +33,21 @@ PAGES = {
         </div><div class="q"><p>Weather: mild.</p><p>Tides at six.</p></div><div>All rights reserved.</div>""",
         ["Flood", LONG, "Yes.", MORE],
     ),
+    "paragraphs as divisions": (
+        f"""<div class="post has-comments tag-ads"><div>{LONG}</div><ol><li>first<li>second</ol><div>{MORE}</div></div>
+        <div class="x">Elsewhere.</div>""",
+        [LONG, "first", "second", MORE],
+    ),
+    "without classes": (
+        f"<div>Welcome!</div><div>{MENU}</div><div><h2>Flood</h2><p>{LONG}<p>{MORE}</div><div>Printed here.</div>",
+        ["Flood", LONG, MORE],
+    ),
     "table layout": (
         f"<table><tr><td>{MENU}<td class=c>{LONG}<br> <br>{MORE}<br>So.<tr><td>Printed here.</table>",
         [LONG, f"{MORE} So."],
     ),
     "wrapped in a form": (
-        f'<form><div class="with-sidebar"><h1>Flood</h1><p>{LONG}</p><div class="sidebar">See, too.</div></div></form>',
+        f'<form><div class="sidebar-wrap"><h1>Flood</h1><p>{LONG}</p><div class="sidebar">See, too.</div></div></form>',
         ["Flood", LONG],
     ),
     "inline markup": (
