@@ -72,12 +72,16 @@ def remove_repeated_passages(
         raise ValueError(f"a window of {window} words is shorter than the cover's period of {cover.period}")
     search = _Search(window, cover)
     partitions = shuffle_partitions(docs.sparkSession)
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(partitions, math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
+    doc_id = F.col("doc_id").cast("bigint")
+    by_id = docs.groupBy(doc_id).agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes"))
+    most_rows, text_bytes = by_id.agg(F.max("rows"), F.sum("bytes")).first()
+    buckets = max(partitions, math.ceil((text_bytes or 0) / _TEXT_BYTES_PER_BUCKET))
+    # Where ids are unique, the version may be all but constant, and then takes no room in a shuffle. A literal would
+    # drop out of the join keys, which would no longer match the partitioning.
+    version = F.isnull("text").cast("int") if most_rows == 1 else F.hash("text")
 
     # All three steps take every row and column of this table, so that Spark reuses its one shuffle.
-    rows = wrap(docs, "text", id=F.col("doc_id").cast("bigint"), version=F.hash("text"))
-    rows = rows.repartition(partitions, *ROW_KEY)
+    rows = wrap(docs, "text", id=doc_id, version=version).repartition(partitions, *ROW_KEY)
 
     def with_marks(source: DataFrame, find: Callable, first_too: bool) -> DataFrame:
         marks = mark_repeats(source, partial(_phrases_of, find=find), buckets, first_too)

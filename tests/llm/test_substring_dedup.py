@@ -65,6 +65,7 @@ def test_the_texts_are_read_and_shuffled_once(spark, sample_dir):
     result.collect()
     final_plan = plan_of(result).split("== Initial Plan ==")[0]
     assert (final_plan.count("FileScan"), final_plan.count("ReusedExchange")) == (1, 2)
+    assert final_plan.count("ENSURE_REQUIREMENTS") == 2, "only the two tables of marks are shuffled for the joins"
 
 
 def test_settings_that_would_miss_matches_are_refused(spark):
