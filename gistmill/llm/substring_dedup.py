@@ -75,7 +75,7 @@ def remove_repeated_passages(
     doc_id = F.col("doc_id").cast("bigint")
     by_id = docs.groupBy(doc_id).agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes"))
     most_rows, text_bytes = by_id.agg(F.max("rows"), F.sum("bytes")).first()
-    buckets = max(partitions, math.ceil((text_bytes or 0) / _TEXT_BYTES_PER_BUCKET))
+    buckets = partitions * math.ceil((text_bytes or 1) / (partitions * _TEXT_BYTES_PER_BUCKET))
     # Where ids are unique, the version may be all but constant, and then takes no room in a shuffle. A literal would
     # drop out of the join keys, which would no longer match the partitioning.
     version = F.isnull("text").cast("int") if most_rows == 1 else F.hash("text")
