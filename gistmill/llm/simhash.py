@@ -32,6 +32,8 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SHARD_SIZE = 1024
 
+_RANK = "STRUCT<lacks_id: BOOLEAN, doc_id: BIGINT, version: BIGINT>"
+
 _HASH_SEED = 42
 _SHINGLES_AT_A_TIME = 65_535
 
@@ -79,12 +81,13 @@ def drop_near_duplicates(
 
     The smallest ``doc_id`` stays, and a null ranks last. Rows that tie on the id are ranked by a hash of their text.
     """
-    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("version"))
+    # With the type that it has once stored, the rank needs no cast in the join, and one shuffle of the rows suffices.
+    rank = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(_RANK)
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     firsts = docs.select(rank.alias("rank"), fingerprint).groupBy("fingerprint").agg(F.min("rank").alias("rank"))
     winners = link_fingerprints(firsts, max_distance).groupBy("group").agg(F.min("rank").alias("rank"))
     unrepeated = top_per_group(wrap(docs, rank=rank), "rank", ["rank"], 1, "repeat")
-    return unwrap(unrepeated.join(winners.hint("merge"), "rank", "left_semi"), docs)
+    return unwrap(unrepeated.join(winners.hint("merge"), "rank"), docs)
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int = SHARD_SIZE) -> DataFrame:

@@ -12,6 +12,7 @@ from gistmill.llm import queries
 from gistmill.llm.bk_trees import grow_trees, search_trees
 from gistmill.llm.simhash import bucket_masks, drop_near_duplicates, link_fingerprints
 from gistmill.sources.tables import small_table
+from tests.comparison import plan_of
 from tests.llm.corpora import documents, odd_texts, read_rows, rows_of, with_clashing_columns
 
 
@@ -77,5 +78,6 @@ def test_exactly_one_whole_row_of_each_group_stays(spark):
     docs = with_clashing_columns(documents(spark, odd_texts() * 2))
     kept = drop_near_duplicates(docs)
     assert rows_of(kept) <= rows_of(docs)
+    assert "Exchange hashpartitioning(cast(" not in plan_of(kept)
     ids = [-(2**63), 0, 4, 5, 6, 7, 11, 12, 13, 15, 16, 17, None]
     assert sorted((row.doc_id for row in kept.collect()), key=ids.index) == ids
