@@ -74,10 +74,13 @@ class PieceCodec:
         self._serialized = model
 
     def encode(self, texts: Iterable[str]) -> pa.ListArray:
-        """The ids of each text."""
-        packed = [b"".join(map(self._packed_ids, self._words_of(self._normalized(text)))) for text in texts]
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        """The ids of each text. A word is searched once, however often it occurs."""
+        normalized = pa.array([self._normalized(text) for text in texts], pa.large_string())
+        words, first_words = self._split(normalized)
+        words = words.dictionary_encode()
+        searched = list(map(self._packed_ids, words.dictionary.to_numpy(zero_copy_only=False)))
+        offsets, packed = _buffers(pa.array(searched, pa.large_binary()).take(words.indices))
+        return pa.ListArray.from_arrays(offsets[first_words] // 4, packed.view(np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids."""
@@ -91,6 +94,16 @@ class PieceCodec:
     def _normalized(self, text: str) -> str:
         return self._model.normalize(text).replace(_SPACE_SIGN, " ")
 
+    def _split(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+        """The texts cut wherever all paths are bound to meet, and the place of each text's first part."""
+        text_starts, data = _buffers(texts)
+        is_space, is_start = data == ord(" "), np.zeros(len(data) + 1, bool)
+        is_start[1:-1] = is_space[1:] & ~is_space[:-1] & self._pieces_stay_within_words
+        is_start[text_starts] = True
+        starts = np.flatnonzero(is_start)
+        parts = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+        return parts, np.searchsorted(starts, text_starts)
+
     @cached_property
     def _model(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._serialized)
@@ -125,9 +138,8 @@ class PieceCodec:
         return re.compile(f"([^{re.escape(''.join(text for text in self._pieces if len(text) == 1))}]+)")
 
     @cached_property
-    def _words_of(self) -> Callable[[str], list[str]]:
-        """If no piece reaches into the next word, all paths meet between words, and each word's ids can be reused."""
-        return _WORD.findall if all(map(_WORD.fullmatch, self._pieces)) else lambda text: [text]
+    def _pieces_stay_within_words(self) -> bool:
+        return all(map(_WORD.fullmatch, self._pieces))
 
     @cached_property
     def _packed_ids(self) -> Callable[[str], bytes]:
@@ -142,3 +154,10 @@ class PieceCodec:
                 for committed in self._viterbi.search(run):
                     ids.fromlist(committed)
         return ids.tobytes()
+
+
+def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and the bytes of a newly built array of large strings or binaries."""
+    _, offsets, data = values.buffers()
+    starts = np.frombuffer(offsets, np.int64, len(values) + 1)
+    return starts, np.frombuffer(data, np.uint8, starts[-1])
