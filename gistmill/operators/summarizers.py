@@ -27,7 +27,7 @@ _SCORE_DECIMALS = 6
 def central_sentences(articles: DataFrame, lexicon: Lexicon, limit: int = SUMMARY_SENTENCES) -> DataFrame:
     """``(id, sentence_no, sentence, score)`` for the most central sentences of each body, by TextRank."""
     best = _with_sentences(articles.select("id", "body"), lexicon).select("id", F.inline(_most_central(limit)))
-    return best.select("id", "sentence_no", "sentence", "score")
+    return best.select("id", "sentence_no", "scored.*")
 
 
 def evaluate_summarizers(articles: DataFrame, lexicon: Lexicon, limit: int = SUMMARY_SENTENCES) -> DataFrame:
@@ -68,11 +68,11 @@ def _with_sentences(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def _most_central(limit: int) -> Column:
-    def ranked(score: Column, place: Column) -> Column:
-        number, sentence = (place + 1).alias("sentence_no"), F.col("sentence")[place].alias("sentence")
-        return F.struct((-F.round(score, _SCORE_DECIMALS)).alias("order"), number, sentence, score.alias("score"))
+    def ranked(scored: Column, place: Column) -> Column:
+        order, number = -F.round(scored["score"], _SCORE_DECIMALS), (place + 1).alias("sentence_no")
+        return F.struct(order.alias("order"), number, scored.alias("scored"))
 
-    return F.slice(F.sort_array(F.transform("score", ranked)), 1, limit)
+    return F.slice(F.sort_array(F.transform(F.arrays_zip("sentence", "score"), ranked)), 1, limit)
 
 
 def _centralities(bodies: pa.Array) -> pa.Array:

@@ -84,5 +84,8 @@ def test_summaries_and_scores_equal_their_plain_statement(spark, any_dir, tmp_pa
 
 def test_a_hundred_thousand_sentences_with_a_common_word_form_no_pairs(spark, tmp_path, no_broadcasts):
     body = " ".join(["Cats purr loudly."] * 50_000 + ["Cats."] + ["Cats hunt mice."] * 50_000)
-    rows = sorted_rows(texts.extractive_summaries(spark, write_tables(tmp_path, articles=[(1, "", "", body, None)])))
+    data_dir = write_tables(tmp_path, articles=[(1, "", "Cats hunt.", body, None)])
+    rows = sorted_rows(texts.extractive_summaries(spark, data_dir))
     assert [row[1:3] for row in rows] == [(number, "Cats purr loudly.") for number in (1, 2, 3)]
+    chosen = [row[1:3] for row in sorted_rows(texts.summarizer_evaluation(spark, data_dir))]
+    assert chosen == [("central", [1, 2, 3]), ("lead", [1, 2, 3]), ("oracle", [50_002])]
