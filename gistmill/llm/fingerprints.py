@@ -49,7 +49,7 @@ def containment(part: Column, whole: Column, k: int = SKETCH_SIZE) -> Column:
 
     Only hashes up to the largest of a full ``whole`` can be checked. If ``part`` has none of those, this is null.
     """
-    checkable = F.filter(part, lambda value: (F.array_size(whole) < k) | (value <= F.get(whole, k - 1)))
+    checkable = let(F.get(whole, k - 1), lambda last: F.filter(part, lambda value: last.isNull() | (value <= last)))
 
     def share(hashes: Column) -> Column:
         return F.when((F.array_size(hashes) > 0) | (F.array_size(part) == 0), _share_among(hashes, whole))
