@@ -24,6 +24,10 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _LONG_RUN_CHARS = 10_000
 _LONG_RUN = re.compile(rf"\s{{{_LONG_RUN_CHARS}}}|\S{{{_LONG_RUN_CHARS}}}")
 
+# No token of the split pattern reaches past the end of a word, so a long text can be encoded in chunks cut there.
+_CHUNK_CHARS = 100_000
+_WORD_END = re.compile(r"(?<=\S) ")
+
 _PIECE = pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()})
 
 
@@ -63,6 +67,9 @@ class TextEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of the whole text, without special tokens."""
+        return np.concatenate([self._encode_chunk(chunk) for chunk in (_chunks(text) if self._by_ranks else [text])])
+
+    def _encode_chunk(self, text: str) -> np.ndarray:
         has_long_run = any(_LONG_RUN.match(text, start) for start in range(0, len(text), _LONG_RUN_CHARS))
         if self._by_ranks and not has_long_run:
             return np.array(self._by_ranks.encode_ordinary(text), np.uint32)
@@ -89,6 +96,14 @@ class TextEncoder:
         return tiktoken.Encoding("byte-level", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _chunks(text: str) -> Iterator[str]:
+    start = 0
+    while cut := _WORD_END.search(text, start + _CHUNK_CHARS):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def _is_plain_byte_level_bpe(definition: dict) -> bool:
     """Whether the ids are the ranks of the merges, and nothing but the standard split comes before them."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
