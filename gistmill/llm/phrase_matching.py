@@ -15,7 +15,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
 
 from gistmill.session import shuffle_partitions
 
