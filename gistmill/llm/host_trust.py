@@ -16,11 +16,14 @@ from gistmill.sources.scratch import Stored, store
 
 @dataclass(frozen=True)
 class Propagation:
-    """Settings. A walk ends when no host has gained ``tolerance`` in a step, or after ``max_steps``."""
+    """Settings. A walk ends when no host has gained ``tolerance`` in a step, which damping makes certain."""
 
     damping: float = 0.85
     tolerance: float = 1e-3
-    max_steps: int = 30
+
+    def __post_init__(self) -> None:
+        if not (0 <= self.damping < 1 and self.tolerance > 0):
+            raise ValueError("damping must be from 0 to below 1, and tolerance positive")
 
 
 def host_scores(links: DataFrame, seeds: DataFrame, settings: Propagation = Propagation()) -> DataFrame:
@@ -47,9 +50,7 @@ def personalised_pagerank(edges: DataFrame, seeds: DataFrame, settings: Propagat
     """
     graph = Adjacency.of(edges)
     state = _store_walk(seeds.select("id", F.lit(1.0).alias("score"), F.lit(1.0).alias("gain")))
-    for _ in range(settings.max_steps):
-        if (state.metrics["largest_gain"] or 0.0) < settings.tolerance:
-            break
+    while (state.metrics["largest_gain"] or 0.0) >= settings.tolerance:
         share = settings.damping * F.col("gain") / F.col("degree")
         sent = graph.send(state.frame.where(F.col("gain") > 0).select("id", "gain"))
         arriving = sent.select(F.col("target_id").alias("id"), share.alias("score"), share.alias("gain"))

@@ -23,15 +23,20 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta source tra
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
 
-# Tags, and words in a class, id or role, by which a page declares a part to be furniture around its content.
+# Tags, and words in the naming attributes, by which a page declares a part to be furniture around its content.
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright dialog footer header login masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
+    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus footer header login
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply respond
+    share sidebar sidenav signup social sponsor sponsored submenu subnav subscribe toolbar topbar topnav""".split()
 )
+_NAMING_ATTRIBUTES = ("class", "id", "itemprop", "role")
+
+# In listings and the heads of tables, names such as "comment" and "header" describe the content itself.
+_LITERAL_TAGS = ("pre", "thead", "th")
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -110,8 +115,10 @@ class Page:
 
     def _open_element(self, tag: str, written: str) -> None:
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
+        if self._current.block.tag in HEADINGS:
+            attributes = _without_bookmark(attributes)
         is_block, is_link = tag in _BLOCK_TAGS, tag == "a" and "href" in attributes
-        is_furniture = _declares_furniture(tag, attributes)
+        is_furniture = tag in _FURNITURE_TAGS or _is_named_furniture(tag, attributes) and not self._is_literal(tag)
         is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
         if is_block or is_link or is_furniture or is_hidden:
             parent = self._current
@@ -125,6 +132,9 @@ class Page:
             self._current = element
             self._open[tag] += 1
 
+    def _is_literal(self, tag: str) -> bool:
+        return tag in _LITERAL_TAGS or any(self._open[outer] for outer in _LITERAL_TAGS)
+
     def _end(self, tag: str) -> None:
         remaining = self._open[tag] - 1
         while 0 <= remaining < self._open[tag]:
@@ -139,8 +149,15 @@ class Page:
         self._texts, self._linked_chars, self._after_break = [], 0, False
 
 
-def _declares_furniture(tag: str, attributes: dict[str, str]) -> bool:
+def _is_named_furniture(tag: str, attributes: dict[str, str]) -> bool:
     """The classes of the outermost elements describe the whole layout, and those of headings their looks."""
-    names = _QUALIFIER.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-    is_named_so = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
-    return tag in _FURNITURE_TAGS or is_named_so and tag not in ("html", "body", "main", *HEADINGS)
+    if not attributes or tag in ("html", "body", "main", *HEADINGS):
+        return False
+    names = _QUALIFIER.sub("", " ".join(attributes.get(name, "") for name in _NAMING_ATTRIBUTES))
+    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+
+
+def _without_bookmark(attributes: dict[str, str]) -> dict[str, str]:
+    """Inside a heading, an id just repeats its words, and a link within the page leads to the heading itself."""
+    ignored = ("id", "href", "class") if attributes.get("href", "").startswith("#") else ("id",)
+    return {name: value for name, value in attributes.items() if name not in ignored}

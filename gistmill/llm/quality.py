@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gistmill.functions.strings import constant
 from gistmill.llm.quality_views import VIEWS, document_views
+from gistmill.llm.word_evidence import WordEvidence
 from gistmill.sources.scratch import Stored, store
 
 THRESHOLD = 0.5
@@ -89,11 +90,12 @@ class Linear:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The calibrated classifier of each view, their blend, and how many pseudo-labels each view was given.
+    """What words say, the calibrated classifier of each view, their blend, and how many pseudo-labels each view got.
 
     Without labelled documents of both kinds there is nothing to learn. ``views`` is then empty, and all scores are 1.
     """
 
+    evidence: WordEvidence
     views: dict[str, Linear]
     blend: Linear | None
     pseudo_labels: dict[str, int]
@@ -116,9 +118,9 @@ def score_documents(
     A row is judged by its own columns alone, also if it has a label, a repeated id or none. A text without words,
     or a null, scores 0. A null source or language is a value like any other.
     """
-    described = _describe(docs).frame
-    scores = _co_train(described, labels, settings).scores(F.col("views"))
-    return described.withColumns(scores).select("doc_id", *scores, (F.col("quality_score") >= threshold).alias("kept"))
+    model, described = _train_and_describe(docs, labels, settings)
+    scores, kept = model.scores(F.col("views")), (F.col("quality_score") >= threshold).alias("kept")
+    return described.frame.withColumns(scores).select("doc_id", *scores, kept)
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
@@ -126,28 +128,30 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, settings: CoTraining
 
     An id with several labels has that of their majority. Ties, nulls and ids without a document are ignored.
     """
-    described = _describe(docs)
-    model = _co_train(described.frame, labels, settings)
+    model, described = _train_and_describe(docs, labels, settings)
     described.release()
     return model
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score at least ``threshold``, unchanged and without a shuffle."""
-    return docs.where(model.scores(document_views())["quality_score"] >= threshold)
+    return docs.where(model.scores(document_views(model.evidence))["quality_score"] >= threshold)
 
 
-def _describe(docs: DataFrame) -> Stored:
-    return store(docs.select("doc_id", document_views().alias("views")), "document-views")
+def _train_and_describe(docs: DataFrame, labels: DataFrame, settings: CoTraining) -> tuple[QualityModel, Stored]:
+    """The model, and the stored ``(doc_id, views)`` of all documents that it was trained on."""
+    sample = _labelled_sample(docs, labels, settings.max_labelled)
+    evidence = WordEvidence.learn(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+    described = store(docs.select("doc_id", document_views(evidence).alias("views")), "document-views")
+    return _co_train(described.frame, sample, evidence, settings), described
 
 
-def _co_train(described: DataFrame, labels: DataFrame, settings: CoTraining) -> QualityModel:
+def _co_train(described: DataFrame, sample: DataFrame, evidence: WordEvidence, settings: CoTraining) -> QualityModel:
     documents = described.where("views.has_words").select("doc_id", *(f"views.{view}" for view in VIEWS))
-    sample = _labelled_sample(documents, labels, settings.max_labelled)
     known = _collect(documents.join(F.broadcast(sample), "doc_id"), F.xxhash64("doc_id"), settings.max_labelled)
     is_good = known["is_good"].to_numpy()
     if is_good.all() or not is_good.any():
-        return QualityModel({}, None, dict.fromkeys(VIEWS, 0))
+        return QualityModel(evidence, {}, None, dict.fromkeys(VIEWS, 0))
 
     fitting, held_out = _split(is_good)
     features = {view: _matrix(known[view]) for view in VIEWS}
@@ -165,7 +169,8 @@ def _co_train(described: DataFrame, labels: DataFrame, settings: CoTraining) ->
             taught[pupil].append(examples)
             views[pupil] = calibrated(pupil)
     blend = _calibrate([views[view].log_odds(features[view][held_out]) for view in VIEWS], is_good[held_out])
-    return QualityModel(views, blend, {view: sum(len(more.targets) for more in taught[view][1:]) for view in VIEWS})
+    pseudo_labels = {view: sum(len(more.targets) for more in taught[view][1:]) for view in VIEWS}
+    return QualityModel(evidence, views, blend, pseudo_labels)
 
 
 def _labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from gistmill.llm.rows import utf8_of
+from gistmill.llm.word_evidence import WordEvidence
 from gistmill.llm.words import Words
 
 VIEWS = ("content", "metadata")
@@ -29,11 +30,12 @@ _LANGUAGE_SLOTS = 16
 _LENGTH_OCTAVES = 20
 
 
-def document_views() -> Column:
+def document_views(evidence: WordEvidence) -> Column:
     """A struct of ``has_words`` and a feature vector for each view, from ``text``, ``source`` and ``lang``.
 
-    ``content`` says which characters the text is made of and how its words and lines repeat. ``metadata`` knows
-    no character or word: it has the page's source and language, its size, and the shape of its lines.
+    ``content`` says which characters the text is made of, how its words and lines repeat, and what ``evidence`` its
+    words give. ``metadata`` knows no character or word: it has the page's source and language, its size, and the shape
+    of its lines.
     """
 
     @F.arrow_udf("has_words BOOLEAN, content ARRAY<FLOAT>, metadata ARRAY<FLOAT>")
@@ -42,7 +44,7 @@ def document_views() -> Column:
         for text, source, language in zip(utf8_of(texts), utf8_of(sources), utf8_of(languages)):
             words = Words(text)
             has_words.append(len(words) > 0)
-            content.append(_content_features(text, words))
+            content.append(_content_features(text, words, evidence))
             metadata.append(_metadata_features(text, words, source, language))
         vectors = (pa.array(rows, pa.list_(pa.float32())) for rows in (content, metadata))
         return pa.StructArray.from_arrays([pa.array(has_words, pa.bool_()), *vectors], ["has_words", *VIEWS])
@@ -50,7 +52,7 @@ def document_views() -> Column:
     return views("text", F.col("source").cast("string"), F.col("lang").cast("string"))
 
 
-def _content_features(text: bytes, words: Words) -> np.ndarray:
+def _content_features(text: bytes, words: Words, evidence: WordEvidence) -> np.ndarray:
     byte_shares = _IN_CLASS @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(len(text), 1)
     hashes = words.hashes(np.arange(len(words)), 1)
     pairs = hashes[:-1] * 3 + hashes[1:]
@@ -60,7 +62,7 @@ def _content_features(text: bytes, words: Words) -> np.ndarray:
     word_shares = np.array([*repeats, commonest]) / max(len(words), 1)
     lines = text.splitlines()
     line_share = 1 - len(set(lines)) / max(len(lines), 1)
-    return _compact(np.sqrt([*byte_shares, *word_shares, line_share]))
+    return _compact(np.sqrt([*byte_shares, *word_shares, line_share, *evidence.weigh(hashes)]))
 
 
 def _metadata_features(text: bytes, words: Words, source: bytes, language: bytes) -> np.ndarray:

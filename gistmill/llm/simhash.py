@@ -7,6 +7,9 @@ of those. A bucket is one shard or, if crowded, several shards of bounded size,
 A tree is broadcast only to the shards of its own bucket, since no other fingerprint needs it, and through a join,
 since a broadcast variable would take every fingerprint through one machine. The search is exact. Its matches are
 reduced to a spanning forest inside the task, so a dense group never turns into all its pairs.
+
+Sending trees around would take quadratic work in a bucket that holds a large share of the corpus. The shards of such
+a bucket are linked at midpoints instead, with the same result, so the work for a fingerprint is bounded everywhere.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,6 +24,7 @@ from xxhash import xxh64_intdigest
 
 from gistmill.graph.components import label_components
 from gistmill.llm.bk_trees import grow_trees, search_trees
+from gistmill.llm.midpoints import link_at_midpoints, midpoints_per_value
 from gistmill.llm.rows import unwrap, utf8_of, wrap
 from gistmill.llm.words import Words
 from gistmill.operators.joins import lookup
@@ -41,6 +45,9 @@ _SHINGLES_AT_A_TIME = 65_535
 _TYPICAL_BUCKET = 128
 _MAX_BUCKETS_PER_FINGERPRINT = 128
 
+# Each further shard of its bucket costs a fingerprint about as much as visiting so many midpoints.
+_MIDPOINTS_PER_SHARD = 64
+
 
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """A text's 64-bit fingerprint, as a BIGINT: the bits that are set in over half of its shingles' XXH64 hashes.
@@ -97,9 +104,14 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, shard
     distinct = store(prints, "distinct-fingerprints")
     trees = _shard_trees(distinct.frame, bucket_masks(distinct.rows, max_distance), shard_size)
     searches = trees.frame.select("values", "parents", F.col("values").alias("probes"))
-    if trees.metrics["crowded"]:
-        searches = searches.unionByName(_sent_to_sibling_shards(trees.frame.where(F.col("shards") > 1)))
+    most_shards, max_siblings = trees.metrics["shards"] or 0, midpoints_per_value(max_distance) // _MIDPOINTS_PER_SHARD
+    siblings = F.col("shards") - 1
+    if most_shards > 1:
+        searches = searches.unionByName(_sent_to_sibling_shards(trees.frame.where(siblings.between(1, max_siblings))))
     links = searches.mapInArrow(partial(_spanning_links, radius=max_distance), "source_id BIGINT, target_id BIGINT")
+    if most_shards - 1 > max_siblings:
+        overcrowded = trees.frame.where(siblings > max_siblings).select(F.explode("values").alias("fingerprint"))
+        links = links.unionByName(link_at_midpoints(overcrowded, max_distance))
     linked = label_components(distinct.frame, "fingerprint", links)
     distinct.release()
     trees.release()
@@ -144,7 +156,7 @@ def _shard_trees(prints: DataFrame, masks: list[int], shard_size: int) -> Stored
     grouped = shards.repartition(shuffle_partitions(prints.sparkSession), "bucket", "shard").groupBy("bucket", "shard")
     listed = grouped.agg(F.max("shards").alias("shards"), F.sort_array(F.collect_list("fingerprint")).alias("values"))
     grown = listed.withColumn("parents", F.arrow_udf(_parents_in_trees, "array<int>")("values"))
-    trees = store(grown, "bk-trees", crowded=F.count_if(F.col("shards") > 1))
+    trees = store(grown, "bk-trees", shards=F.max("shards"))
     crowded.release()
     return trees
 

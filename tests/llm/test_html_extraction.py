@@ -55,6 +55,18 @@ PAGES = {
         <button>Share</button><span hidden>secret</span><!-- <p>gone --> end.</P>""",
         ["A bold &lt; link, café 😀 1 < 2 end."],
     ),
+    "names that declare no furniture": (
+        f"""<article><h2><span id="Social_life">Social life</span></h2><p>{LONG}</p>
+        <h3><a class="header" href="#gauge">The gauge</a></h3><pre>rise() <i class="comment"># fast</i></pre>
+        <table><thead><tr class="header"><th>Year<tbody><tr><th class="row-header">Worst<td>1910</table>
+        <h4><a href="/next">Read on</a></h4></article>""",
+        ["Social life", LONG, "The gauge", "rise() # fast", "Year", "Worst", "1910"],
+    ),
+    "furniture by compound names and microdata": (
+        f"""<article><h1>Flood <a class="share" href="/mail">Mail</a></h1><div class="toolbar">Print, or save.</div>
+        <p>{LONG}</p><ol class="commentlist"><li>{RANT}</ol><div itemprop="comment"><p>{RANT}</div></article>""",
+        ["Flood", LONG],
+    ),
     "shorter than its furniture": (f"<article><p>Hi</article><footer>{RANT}</footer>", ["Hi"]),
     "only furniture": (f"<nav>{MENU}</nav><article></article><footer>{LONG}</footer>", []),
     "no markup": ("just  words", ["just words"]),

@@ -1,5 +1,8 @@
 """The co-trained quality classifier, judged on documents whose labels it never saw."""
 
+import random
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +39,27 @@ def test_the_content_view_teaches_the_metadata_view_about_sources_without_labels
     assert metadata_error(rounds=2) < 0.1 < 0.3 < metadata_error(rounds=0)
 
 
+def test_the_content_view_tells_texts_apart_that_differ_only_in_their_words(spark):
+    # Every text has 80 different words of four letters. In the bad ones, a fifth come from a list of their own.
+    chance, words = random.Random(3), ["".join(letters) for letters in product("abcde", repeat=4)]
+
+    def text(is_good: int) -> str:
+        telling = 0 if is_good else 16
+        return " ".join(chance.sample(words[:60], telling) + chance.sample(words[60:], 80 - telling))
+
+    docs = documents(spark, [(number, text(number % 2)) for number in range(800)])
+    labels = small_table(spark, [(number, number % 2) for number in range(300)], CORPUS_SCHEMAS["labels"])
+    judged = score_documents(docs, labels).where("doc_id >= 300").toPandas()
+    assert (judged.kept == judged.doc_id % 2).mean() > 0.98
+
+
+def test_labels_that_say_nothing_are_not_learned_by_heart(spark):
+    docs = documents(spark, [(number, prose(number, 100)) for number in range(600)])
+    labels = small_table(spark, [(number, number % 2) for number in range(600)], CORPUS_SCHEMAS["labels"])
+    judged = score_documents(docs, labels, settings=CoTraining(rounds=0)).toPandas()
+    assert (judged.kept == judged.doc_id % 2).mean() < 0.65
+
+
 def test_a_bounded_sample_of_labels_is_enough_and_filtering_needs_no_shuffle(spark):
     texts = [(number, prose(number, 20 + number) if number % 5 else junk(number, 40)) for number in range(600)]
     docs = with_clashing_columns(documents(spark, texts))

@@ -2,14 +2,16 @@
 
 import random
 from collections import Counter
+from collections.abc import Iterable
 from itertools import combinations
 
 import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from gistmill.llm import queries
+from gistmill.llm import queries, simhash
 from gistmill.llm.bk_trees import grow_trees, search_trees
+from gistmill.llm.midpoints import link_at_midpoints
 from gistmill.llm.simhash import bucket_masks, drop_near_duplicates, link_fingerprints
 from gistmill.sources.tables import small_table
 from tests.comparison import plan_of
@@ -23,10 +25,15 @@ def plain_simhash(text: str | None) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
-def plain_groups(prints: set[int]) -> dict[int, frozenset[int]]:
+def plain_groups(prints: set[int], radius: int = 4) -> dict[int, frozenset[int]]:
+    pairs = combinations(prints, 2)
+    return connected(prints, (pair for pair in pairs if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= radius))
+
+
+def connected(prints: set[int], links: Iterable[tuple[int, int]]) -> dict[int, frozenset[int]]:
     groups = {value: frozenset([value]) for value in prints}
-    for first, second in combinations(prints, 2):
-        if ((first ^ second) % 2**64).bit_count() <= 4 and groups[first] is not groups[second]:
+    for first, second in links:
+        if groups[first] is not groups[second]:
             united = groups[first] | groups[second]
             groups.update(dict.fromkeys(united, united))
     return groups
@@ -56,6 +63,27 @@ def test_crowded_buckets_are_sharded_without_losing_a_link(spark, no_broadcasts)
     assert dict(linked.collect()) == {value: min(group) for value, group in plain_groups(set(prints)).items()}
 
 
+def test_a_bucket_with_a_third_of_the_fingerprints_sends_no_trees_and_loses_no_link(spark, monkeypatch):
+    sent_from, send = set(), simhash._sent_to_sibling_shards
+
+    def watched_send(trees):
+        sent_from.update(row.shards for row in trees.select("shards").collect())
+        return send(trees)
+
+    monkeypatch.setattr(simhash, "_sent_to_sibling_shards", watched_send)
+    prints = clustered_prints(900)
+    linked = link_fingerprints(small_table(spark, zip(prints), "fingerprint BIGINT"), shard_size=2)
+    assert dict(linked.collect()) == {value: min(group) for value, group in plain_groups(set(prints)).items()}
+    assert 1 < max(sent_from) <= 33
+
+
+@pytest.mark.parametrize("radius", range(5))
+def test_midpoints_connect_exactly_the_values_within_the_radius(spark, radius):
+    prints = set(clustered_prints(200))
+    links = link_at_midpoints(small_table(spark, zip([*prints, *prints]), "fingerprint BIGINT"), radius)
+    assert connected(prints, links.distinct().collect()) == plain_groups(prints, radius)
+
+
 def test_a_tree_search_finds_exactly_the_values_within_the_radius():
     values = np.array(clustered_prints(1500)).view(np.uint64)
     roots = np.where(np.arange(len(values)) < 700, 0, 700)
