@@ -25,6 +25,9 @@ _BYTE_CLASSES = [
 ]
 _IN_CLASS = np.array([[byte in members for byte in range(256)] for members in _BYTE_CLASSES], np.float64)
 
+# On so small a scale, the ridge penalty lets words decide only where the other features cannot tell texts apart.
+_EVIDENCE_SCALE = 0.02
+
 _SOURCE_SLOTS = 64
 _LANGUAGE_SLOTS = 16
 _LENGTH_OCTAVES = 20
@@ -62,7 +65,8 @@ def _content_features(text: bytes, words: Words, evidence: WordEvidence) -> np.n
     word_shares = np.array([*repeats, commonest]) / max(len(words), 1)
     lines = text.splitlines()
     line_share = 1 - len(set(lines)) / max(len(lines), 1)
-    return _compact(np.sqrt([*byte_shares, *word_shares, line_share, *evidence.weigh(hashes)]))
+    shares = np.sqrt([*byte_shares, *word_shares, line_share])
+    return _compact(np.append(shares, _EVIDENCE_SCALE * evidence.weigh(hashes)))
 
 
 def _metadata_features(text: bytes, words: Words, source: bytes, language: bytes) -> np.ndarray:

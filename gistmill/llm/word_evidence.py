@@ -20,8 +20,10 @@ from gistmill.llm.words import Words
 _FOLDS = 4
 _SLOTS = 1 << 17
 
-# Every word is taken to occur in so many further documents, which favour neither class.
+# Every word is taken to occur in so many further documents, and every text to have so many further words, which
+# favour neither class. Rare words and short texts then say little.
 _NEUTRAL_DOCUMENTS = 10
+_NEUTRAL_WORDS = 50
 
 
 @dataclass(frozen=True)
