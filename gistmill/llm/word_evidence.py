@@ -35,9 +35,7 @@ class WordEvidence:
     @classmethod
     def learn(cls, labelled: DataFrame) -> Self:
         """Count the distinct words of ``(text, is_good)`` rows. Copies with the same label count once."""
-        texts = labelled.select("is_good", F.arrow_udf(_cells, "array<int>")("text").alias("cells")).distinct()
-        uses = texts.select(F.col("is_good").cast("int"), F.explode("cells").alias("cell"))
-        is_good, cell, count = (column.to_numpy() for column in uses.groupBy("is_good", "cell").count().toArrow())
+        is_good, cell, count = (column.to_numpy() for column in count_cells(labelled).toArrow().columns)
         counts = np.zeros((2, _FOLDS, _SLOTS), np.float32)
         counts[is_good, cell // _SLOTS, cell % _SLOTS] = count
 
@@ -46,10 +44,18 @@ class WordEvidence:
         bad, good = np.log(elsewhere * totals.sum(axis=0) / totals + _NEUTRAL_DOCUMENTS)
         return cls(good - bad)
 
-    def weigh(self, word_hashes: np.ndarray) -> np.ndarray:
-        """How much a text's words speak for it and against it, on average. Unknown words do neither."""
+    def weigh(self, word_hashes: np.ndarray) -> float:
+        """How much a text's words speak for it on average, or against it if negative. Unknown words do neither."""
         evidence = self.table[_fold(word_hashes)][word_hashes % _SLOTS]
-        return np.array([evidence[evidence > 0].sum(), -evidence[evidence < 0].sum()]) / max(len(evidence), 1)
+        return float(evidence.sum()) / (len(evidence) + _NEUTRAL_WORDS)
+
+
+def count_cells(labelled: DataFrame) -> DataFrame:
+    """``(is_good, cell, count)``: how many different texts of a class have a word in each place of the table."""
+    texts = labelled.select("is_good", F.arrow_udf(_cells, "array<int>")("text").alias("cells")).distinct()
+    # From a plain explode, Spark infers a filter that it would apply to the whole corpus, before labels are joined.
+    uses = texts.select(F.col("is_good").cast("int"), F.explode_outer("cells").alias("cell"))
+    return uses.where(F.isnotnull("cell")).groupBy("is_good", "cell").count()
 
 
 def _fold(word_hashes: np.ndarray) -> int:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gistmill.llm import queries
 from gistmill.llm.quality import CoTraining, drop_low_quality, score_documents, train_quality_model
 from gistmill.llm.tables import CORPUS_SCHEMAS, read_corpus_table
+from gistmill.llm.word_evidence import count_cells
 from gistmill.sources.tables import small_table
 from tests.comparison import plan_of
 from tests.llm.corpora import documents, junk, odd_texts, prose, read_rows, rows_of, with_clashing_columns, words_of
@@ -60,6 +61,12 @@ def test_labels_that_say_nothing_are_not_learned_by_heart(spark):
     assert (judged.kept == judged.doc_id % 2).mean() < 0.65
 
 
+def test_words_are_counted_in_the_labelled_documents_alone(spark, sample_dir):
+    sample = F.broadcast(small_table(spark, [(1, True)], "doc_id BIGINT, is_good BOOLEAN"))
+    labelled = read_corpus_table(spark, sample_dir, "documents").join(sample, "doc_id")
+    assert plan_of(count_cells(labelled)).count("_cells(") == 1
+
+
 def test_a_bounded_sample_of_labels_is_enough_and_filtering_needs_no_shuffle(spark):
     texts = [(number, prose(number, 20 + number) if number % 5 else junk(number, 40)) for number in range(600)]
     docs = with_clashing_columns(documents(spark, texts))
