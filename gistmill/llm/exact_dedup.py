@@ -2,8 +2,9 @@
 
 Records are partitioned by a hash of their content, and each bucket streams through an open-addressing table of
 bounded size that compares complete contents. What a full table cannot take is written to spill files in the shared
-folder, partitioned again with another hash, and so on until every bucket has fitted. Each task collapses its own
-copies before the first shuffle, so a text with any number of copies reaches its bucket as one record per table.
+folder, partitioned again with another hash, and so on until every bucket has fitted. The number of buckets follows
+the measured size of the records, so few of them spill, however large the corpus. Each task collapses its own copies
+before the first shuffle, so a text with any number of copies reaches its bucket as one record per table.
 
 Texts are equal if they are the same once each run of white space is one space. A null text equals an empty one.
 A null ``doc_id`` ranks after every other.
@@ -13,13 +14,14 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from gistmill.llm.rows import small_batches, unwrap, utf8_of, wrap
+from gistmill.llm.rows import small_batches, split_at_changes, unwrap, utf8_of, wrap
 from gistmill.llm.words import single_spaced, single_spaced_bytes
 from gistmill.operators.joins import lookup
 from gistmill.session import shuffle_partitions
@@ -30,6 +32,9 @@ TABLE_BYTES = 32 << 20
 # What a group costs in the table beside its content.
 _GROUP_BYTES = 256
 
+# A task takes its buckets one after the other, so small tables do not mean millions of small tasks.
+_BUCKETS_PER_TASK = 16
+
 
 def drop_exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """Of each group of equal texts, the row with the smallest ``doc_id``, with all its columns unchanged.
@@ -56,22 +61,31 @@ def exact_duplicate_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> D
 
 def _one_per_content(docs: DataFrame, final_text: Column, table_bytes: int) -> DataFrame:
     """The first record of each group with its number of ``copies``, and with ``final_text`` in place of its text."""
-    blank = {"copies": F.lit(1).cast("bigint"), "content_hash": F.lit(0).cast("bigint"), "spilled": F.lit(False)}
-    records = wrap(docs, "doc_id", "text", **blank)
-    pending = records.mapInArrow(partial(_collapse_copies, table_bytes=table_bytes), records.schema)
-    buckets, levels = shuffle_partitions(docs.sparkSession), []
+    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    records = wrap(docs, "doc_id", "text", copies=one, content_hash=zero, bucket=F.lit(0), spilled=F.lit(False))
+    room = F.coalesce(F.octet_length("text"), zero) + _GROUP_BYTES
     text = F.when(F.col("spilled"), F.col("text")).otherwise(final_text)
-    room = F.when(F.col("spilled"), F.coalesce(F.octet_length("text"), F.lit(0)) + _GROUP_BYTES)
-    while buckets:
-        dealt = pending.repartition(buckets, F.xxhash64("content_hash", F.lit(len(levels))))
-        probed = dealt.mapInArrow(partial(_deduplicate_bucket, table_bytes=table_bytes), records.schema)
-        level = store(probed.withColumn("text", text), "grace-level", spilled_bytes=F.sum(room))
+    pending = records.mapInArrow(partial(_collapse_copies, table_bytes=table_bytes), records.schema)
+    pending_bytes, levels = records.agg(F.sum(room)).first()[0] or 1, []
+    while pending_bytes:
+        dealt = _in_buckets(pending, math.ceil(2 * pending_bytes / table_bytes), seed=len(levels))
+        probed = dealt.mapInArrow(partial(_deduplicate_buckets, table_bytes=table_bytes), dealt.schema)
+        spilled_bytes = F.sum(F.when(F.col("spilled"), room))
+        level = store(probed.withColumn("text", text), "grace-level", spilled_bytes=spilled_bytes)
         levels.append(level.frame.where(~F.col("spilled")))
-        pending = level.frame.where("spilled")
-        buckets = math.ceil(2 * (level.metrics["spilled_bytes"] or 0) / table_bytes)
+        pending, pending_bytes = level.frame.where("spilled"), level.metrics["spilled_bytes"]
     return reduce(DataFrame.unionByName, levels)
 
 
+def _in_buckets(records: DataFrame, least_buckets: int, seed: int) -> DataFrame:
+    """Give every task equally many buckets, with the records of each ``bucket`` in one run."""
+    tasks = max(shuffle_partitions(records.sparkSession), math.ceil(least_buckets / _BUCKETS_PER_TASK))
+    buckets = tasks * math.ceil(least_buckets / tasks)
+    bucket = F.pmod(F.xxhash64("content_hash", F.lit(seed)), F.lit(buckets)).cast("int")
+    dealt = records.withColumn("bucket", bucket).repartitionById(tasks, "bucket")
+    return dealt.sortWithinPartitions("bucket") if buckets > tasks else dealt
+
+
 def _collapse_copies(batches: Iterable[pa.RecordBatch], table_bytes: int) -> Iterator[pa.RecordBatch]:
     table = ContentTable(table_bytes)
     for batch in small_batches(batches):
@@ -82,11 +96,13 @@ def _collapse_copies(batches: Iterable[pa.RecordBatch], table_bytes: int) -> Ite
     yield from table.first_records()
 
 
-def _deduplicate_bucket(batches: Iterable[pa.RecordBatch], table_bytes: int) -> Iterator[pa.RecordBatch]:
+def _deduplicate_buckets(batches: Iterable[pa.RecordBatch], table_bytes: int) -> Iterator[pa.RecordBatch]:
     """A full table takes no new content, so the records of a group are either all counted or all spilled."""
-    table = ContentTable(table_bytes)
-    yield from map(table.absorb, small_batches(batches))
-    yield from table.first_records()
+    parts = (part for batch in small_batches(batches) for part in split_at_changes(batch, batch["bucket"].to_numpy()))
+    for _, bucket in groupby(parts, lambda part: part["bucket"][0].as_py()):
+        table = ContentTable(table_bytes)
+        yield from map(table.absorb, bucket)
+        yield from table.first_records()
 
 
 @dataclass(slots=True)

@@ -37,9 +37,13 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """The same rows, in batches of at most two megabytes of ``text`` beside their first row."""
     for batch in batches:
         stretch = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64) // _WORKING_BYTES
-        starts = np.flatnonzero(np.diff(stretch, prepend=-1)).tolist()
-        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
-            yield batch.slice(start, end - start)
+        yield from split_at_changes(batch, stretch)
+
+
+def split_at_changes(batch: pa.RecordBatch, numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A slice for each run of rows that have the same one of ``numbers``, which are not negative."""
+    starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
+    return (batch.slice(start, end - start) for start, end in zip(starts, [*starts[1:], batch.num_rows]))
 
 
 def utf8_of(texts: pa.Array) -> Iterator[bytes]:

@@ -12,18 +12,46 @@ def test_groups_equal_their_sql(spark, any_corpus):
     assert_matches_sql(queries.exact_duplicates(spark, any_corpus), queries_sql.EXACT_DUPLICATES, any_corpus)
 
 
-def test_buckets_that_overflow_are_partitioned_again_with_the_same_result(spark, monkeypatch, no_broadcasts):
-    docs = documents(spark, [(900 - number, prose(number % 400 if number % 3 else 0, 30)) for number in range(900)])
-    roomy = rows_of(exact_duplicate_groups(docs))
-    labels, store = [], exact_dedup.store
+@pytest.fixture
+def spills(monkeypatch) -> list[int]:
+    """The bytes that each level of partitioning passes on to the next."""
+    recorded, store = [], exact_dedup.store
 
     def recording_store(frame, label, **metrics):
-        labels.append(label)
-        return store(frame, label, **metrics)
+        table = store(frame, label, **metrics)
+        recorded.extend(spilled or 0 for spilled in table.metrics.values())
+        return table
 
     monkeypatch.setattr(exact_dedup, "store", recording_store)
+    return recorded
+
+
+def texts_with_a_hot_copy(spark, words: int):
+    return documents(spark, [(900 - number, prose(number % 400 if number % 3 else 0, words)) for number in range(900)])
+
+
+def test_buckets_that_overflow_are_partitioned_again_with_the_same_result(spark, monkeypatch, spills, no_broadcasts):
+    docs, in_buckets = texts_with_a_hot_copy(spark, 30), exact_dedup._in_buckets
+    roomy = rows_of(exact_duplicate_groups(docs))
+    spills.clear()
+    monkeypatch.setattr(exact_dedup, "_in_buckets", lambda rows, n, seed: in_buckets(rows, n if seed else 1, seed))
     assert rows_of(exact_duplicate_groups(docs, table_bytes=12_000)) == roomy
-    assert labels.count("grace-level") > 1
+    assert len(spills) > 1
+
+
+def test_texts_that_fill_a_table_alone_spill_less_at_every_level(spark, spills):
+    docs = texts_with_a_hot_copy(spark, 300)
+    roomy = rows_of(drop_exact_duplicates(docs))
+    spills.clear()
+    assert rows_of(drop_exact_duplicates(docs, table_bytes=1_000)) == roomy
+    assert len(spills) > 2 and spills == sorted(set(spills), reverse=True)
+
+
+def test_a_corpus_of_many_tables_for_each_task_is_shuffled_once(spark, spills):
+    docs = documents(spark, [(number, prose(number % 3000, 30)) for number in range(4000)])
+    kept = drop_exact_duplicates(docs, table_bytes=24_000)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(3000))
+    assert spills == [0]
 
 
 def test_contents_with_the_same_hash_stay_apart():
