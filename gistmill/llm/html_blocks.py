@@ -29,18 +29,27 @@ _FURNITURE_TAGS = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus footer header login
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply respond
-    share sidebar sidenav signup social sponsor sponsored submenu subnav subscribe toolbar topbar topnav""".split()
+    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr
+    header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies
+    reply respond share sidebar sidenav signup social sponsor sponsored submenu subnav subscribe toolbar topbar
+    topnav""".split()
 )
 _NAMING_ATTRIBUTES = ("class", "id", "itemprop", "role")
 
+# These declare furniture only as a whole name: page builders wrap articles in the likes of "text-widget".
+_FURNITURE_NAMES = frozenset(("side", "widget", "widgets"))
+
+# Tags, roles and item properties that mark out the content, and the customary class names for it.
+_LANDMARKS = {"article": "article", "articleBody": "article", "main": "main"}
+_CONTENT_NAME = re.compile(r"(?i)(?<!\S)(?:(?:article|entry|main|post|story)(?:[-_]*(?:body|content))?|content)(?!\S)")
+_HIDING_STYLE = re.compile(r"(?i)display\s*+:\s*+none|visibility\s*+:\s*+hidden")
+
 # In listings and the heads of tables, names such as "comment" and "header" describe the content itself.
 _LITERAL_TAGS = ("pre", "thead", "th")
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</(?P=raw)[^>]*+>?|\Z)
+    | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>])(?![^<>]*+(?<=/)>).*?(?:</(?P=raw)[^>]*+>?|\Z)
     | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
     | <[!?/][^>]*+>?
     | (?P<text>[^<]++|<)""",
@@ -62,6 +71,7 @@ class Element:
     parent: "Element | None"
     path: int
     block: "Element | None" = None
+    landmark: str | None = None
     is_furniture: bool = False
     is_linked: bool = False
     is_hidden: bool = False
@@ -119,12 +129,14 @@ class Page:
             attributes = _without_bookmark(attributes)
         is_block, is_link = tag in _BLOCK_TAGS, tag == "a" and "href" in attributes
         is_furniture = tag in _FURNITURE_TAGS or _is_named_furniture(tag, attributes) and not self._is_literal(tag)
-        is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-        if is_block or is_link or is_furniture or is_hidden:
+        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        # Within an element of the same tag, even a plain one counts, or its end would be taken for the outer one's.
+        if is_block or is_link or is_furniture or is_hidden or self._open[tag]:
             parent = self._current
             step = (parent.path, tag, *_NAME_WORD.findall(attributes.get("class") or attributes.get("id", "")))
             element = Element(tag, parent, self._paths.setdefault(step, len(self._paths) + 1))
             element.block = element if is_block else parent.block
+            element.landmark = _landmark(tag, attributes)
             element.is_furniture = is_furniture
             element.is_linked = is_link or parent.is_linked
             element.is_hidden = is_hidden or parent.is_hidden or is_furniture and not is_block
@@ -154,7 +166,17 @@ def _is_named_furniture(tag: str, attributes: dict[str, str]) -> bool:
     if not attributes or tag in ("html", "body", "main", *HEADINGS):
         return False
     names = _QUALIFIER.sub("", " ".join(attributes.get(name, "") for name in _NAMING_ATTRIBUTES))
-    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+    words = map(str.lower, _NAME_WORD.findall(names))
+    return not (_FURNITURE_WORDS.isdisjoint(words) and _FURNITURE_NAMES.isdisjoint(names.split()))
+
+
+def _landmark(tag: str, attributes: dict[str, str]) -> str | None:
+    """``article`` or ``main`` for an element that is declared so, and ``named`` for one that is only called so."""
+    for declared in (tag, attributes.get("role"), attributes.get("itemprop")):
+        if declared in _LANDMARKS:
+            return _LANDMARKS[declared]
+    is_named = tag in _REGION_TAGS and any(_CONTENT_NAME.search(attributes.get(name, "")) for name in ("class", "id"))
+    return "named" if is_named else None
 
 
 def _without_bookmark(attributes: dict[str, str]) -> dict[str, str]:

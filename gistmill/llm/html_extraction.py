@@ -7,13 +7,15 @@ The blocks of an article share a few root-to-leaf tag paths, and those paths car
    keeps the headings, lists and short quotations between an article's paragraphs.
 3. **Fuse and threshold.** A block stays if the geometric mean of its two ratios is close to the page's best.
 
-Paths that are mostly links or that the page itself declares as furniture take no part. Pages are independent of each
-other, so the work needs no shuffle.
+Paths that are mostly links or that the page itself declares as furniture take no part. Ratios are raised near the title
+and in what the page marks out as its content, and lowered for a series of signed records, such as reader comments.
+Pages are independent of each other, so the work needs no shuffle.
 """
 
 import math
 import re
 from collections import Counter
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import pyarrow as pa
@@ -27,11 +29,19 @@ THRESHOLD = 0.6
 
 _FADE_PER_LEVEL = 0.25
 _LANDMARK_WEIGHT = 8.0
+_TITLE_WEIGHT = 2.0
 _MAX_LINK_SHARE = 0.5
 
 # Marks that end a sentence or a clause: Latin, Arabic, Devanagari and East Asian.
 _PUNCTUATION = re.compile("[.,;:!?…،؛؟।。、，；：！？]")
 
+# Headings that open a thread of reader comments, in English, German, French and Spanish.
+_THREAD_HEADING = re.compile(
+    r"""(?: (?:\d+\ |reader\ |user\ )? (?:comments|kommentare|commentaires|comentarios) (?:\ \(\d+\))?
+    | \d+\ (?:comment|replies|reply|responses?) | leave\ a\ (?:comment|reply) ) :?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Replace ``html`` by ``text``, the page's content blocks joined by blank lines, and ``n_chars``, its length.
@@ -55,7 +65,7 @@ def main_text(source: Column, threshold: float = THRESHOLD) -> Column:
 
 
 def _content_blocks(page: Page, threshold: float) -> list[Block]:
-    articles = _nearest(page, "article")
+    articles = _nearest(page, lambda element: element.landmark == "article")
     candidates = _candidates(page, articles)
     by_length, by_marks = (_smoothed(page, articles, ratios) for ratios in _path_ratios(page, articles, candidates))
     fused = {element: math.sqrt(by_length[element] * by_marks[element]) for element, _, _ in candidates}
@@ -64,7 +74,17 @@ def _content_blocks(page: Page, threshold: float) -> list[Block]:
         if block.element.tag in HEADINGS and block.element in fused:
             fused[block.element] = max(fused[block.element], fused.get(following.element, 0.0))
     least = threshold * max(fused.values(), default=0.0)
-    return [block for block in candidates if fused[block.element] >= least]
+    chosen = [block for block in candidates if fused[block.element] >= least]
+    return chosen and _lead_in(candidates, chosen[0]) + chosen
+
+
+def _lead_in(candidates: list[Block], first: Block) -> list[Block]:
+    """The blocks from the title up to the ``first`` chosen one, if the part of the page that it heads holds both."""
+    above = set(_lineage(first.element))
+    for start in range(end := candidates.index(first), -1, -1):
+        if candidates[start].element.tag == "h1":
+            return candidates[start:end] if _titled_part(candidates[start].element) in above else []
+    return []
 
 
 def _candidates(page: Page, articles: dict) -> list[Block]:
@@ -76,20 +96,35 @@ def _candidates(page: Page, articles: dict) -> list[Block]:
 
 
 def _path_ratios(page: Page, articles: dict, blocks: list[Block]) -> list[dict[Element, float]]:
-    """For each block's element, the text ratio and the punctuation ratio of its path, raised inside landmarks."""
+    """For each block's element, the text ratio and the punctuation ratio of its path, weighted by where it lies."""
     counts, chars, marks = Counter(), Counter(), Counter()
     for element, text, linked_chars in blocks:
         counts[element.path] += 1
         chars[element.path] += len(text) - linked_chars
         marks[element.path] += len(_PUNCTUATION.findall(text))
-    mains = _nearest(page, "main")
+    mains = _nearest(page, lambda element: element.landmark in ("main", "named"))
+    titled_parts = {_titled_part(block.element) for block in blocks if block.element.tag == "h1"}
+    titled, records = _nearest(page, titled_parts.__contains__), _signed_records(page)
 
-    def ratio(totals: Counter, element: Element) -> float:
-        landmarks = bool(articles[element]) + bool(mains[element])
+    def weight(element: Element) -> float:
+        place = _LANDMARK_WEIGHT ** (bool(articles[element]) + bool(mains[element]))
+        place *= _TITLE_WEIGHT if titled[element] else 1.0
         # Dividing by the root of the count weighs a path's total and its mean per block equally.
-        return _LANDMARK_WEIGHT**landmarks * (totals[element.path] + 1) / math.sqrt(counts[element.path])
+        return place / math.sqrt(counts[element.path]) / max(records[element.path], 1)
 
-    return [{block.element: ratio(totals, block.element) for block in blocks} for totals in (chars, marks)]
+    weights = [(block.element, weight(block.element)) for block in blocks]
+    return [{element: factor * (totals[element.path] + 1) for element, factor in weights} for totals in (chars, marks)]
+
+
+def _signed_records(page: Page) -> Counter:
+    """For each path, in how many parents its blocks come after an opening line of another kind that is no heading."""
+    openers, records = {}, set()
+    for element, _, _ in page.blocks:
+        openers.setdefault(element, element)
+        opener = openers.setdefault(element.parent, element)
+        if opener.path != element.path and opener.tag not in HEADINGS:
+            records.add((element.path, element.parent))
+    return Counter(path for path, _ in records)
 
 
 def _smoothed(page: Page, articles: dict, ratios: dict[Element, float]) -> dict[Element, float]:
@@ -97,7 +132,8 @@ def _smoothed(page: Page, articles: dict, ratios: dict[Element, float]) -> dict[
     regions, best = {}, dict.fromkeys(page.elements, 0.0)
     repeats = Counter(element.path for element in ratios if element.tag == "div")
     for element in page.elements:
-        is_running_text = element.tag in PROSE_TAGS or repeats[element.path] > 1 and element in ratios
+        is_chapter = element.tag == "section" and regions[element.parent].landmark is not None
+        is_running_text = is_chapter or element.tag in PROSE_TAGS or repeats[element.path] > 1 and element in ratios
         region = articles[element] or (regions[element.parent] if is_running_text else element)
         regions[element], best[region] = region, max(best[region], ratios.get(element, 0.0))
     for element in page.elements[:0:-1]:
@@ -107,16 +143,43 @@ def _smoothed(page: Page, articles: dict, ratios: dict[Element, float]) -> dict[
     return best
 
 
-def _nearest(page: Page, tag: str) -> dict[Element, Element | None]:
-    """For each element, the closest one with the tag among itself and its ancestors."""
+def _nearest(page: Page, fits: Callable[[Element], bool]) -> dict[Element, Element | None]:
+    """For each element, the closest one that fits among itself and its ancestors."""
     nearest = {}
     for element in page.elements:
-        nearest[element] = element if element.tag == tag else nearest.get(element.parent)
+        nearest[element] = element if fits(element) else nearest.get(element.parent)
     return nearest
 
 
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _titled_part(heading: Element) -> Element | None:
+    """The element that a heading stands at the head of, unless that is the whole page."""
+    part = heading.parent.parent if heading.parent.tag in ("header", "hgroup") else heading.parent
+    return None if part.tag in ("", "body") else part
+
+
+def _comment_threads(page: Page, articles: dict) -> set[Element]:
+    """Headings that announce comments, with their later siblings, and articles that follow another's text inside it."""
+    headings = (block for block in page.blocks if block.element.tag in HEADINGS and block.element.tag != "h1")
+    threads = {element for element, text, _ in headings if _THREAD_HEADING.fullmatch(text)}
+    announced, with_paragraphs = set(), set()
+    for element in page.elements[1:]:
+        if element in threads:
+            announced.add(element.parent)
+        elif element.parent in announced or element.tag == "article" and articles[element.parent] in with_paragraphs:
+            threads.add(element)
+        elif element.tag == "p" and articles[element] and element.parent.tag != "header":
+            with_paragraphs.add(articles[element])
+    return threads
+
+
 def _furniture(page: Page, articles: dict) -> set[Element]:
-    """The elements in declared furniture, except an article's title.
+    """The elements in declared furniture or in comment threads, except the content's own headings.
 
     A declaration is not believed of an element that holds both the page's content markers and most of its text.
     That is a wrapper, such as a form around the whole page.
@@ -130,11 +193,17 @@ def _furniture(page: Page, articles: dict) -> set[Element]:
         markers[element.parent] += markers[element]
         chars[element.parent] += chars[element]
 
-    root, furniture = page.elements[0], set()
+    root, furniture = page.elements[0], _comment_threads(page, articles)
+    landmarks = _nearest(page, lambda element: element.landmark in ("article", "main"))
     for element in page.elements:
         holds_content = 0 < markers[element] == markers[root] and 2 * chars[element] > chars[root]
         is_wrapper = holds_content and element.tag in ("div", "form", "article")
-        above = articles[element] if element.tag == "h1" and articles[element] else element.parent
+        if element.tag == "h1" and articles[element]:
+            above = articles[element]
+        elif element.tag in HEADINGS and element.parent.tag == "header" and landmarks[element]:
+            above = element.parent.parent
+        else:
+            above = element.parent
         if above in furniture or element.is_furniture and not is_wrapper:
             furniture.add(element)
     return furniture

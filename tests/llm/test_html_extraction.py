@@ -17,6 +17,7 @@ LONG = "The river rose in the night, and by morning the lower town, its mill and
 MORE = "Nobody was hurt, the mayor said, but repairs will take months, perhaps a year, and cost a great deal."
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News, views, and more.</a></ul>'
 RANT = "I disagree, strongly, with this, and with that, and I shall say so at length, again and again. " * 5
+THREAD = f'<div class="c"><div class="d">A reader</div><p>{RANT}</p></div>' * 6
 
 PAGES = {
     "semantic": (
@@ -67,6 +68,47 @@ PAGES = {
         <p>{LONG}</p><ol class="commentlist"><li>{RANT}</ol><div itemprop="comment"><p>{RANT}</div></article>""",
         ["Flood", LONG],
     ),
+    "comments known by their heading": (
+        f"<div><h1>Flood</h1><p>{LONG}<p>{MORE}<h3>2 Comments</h3><p>{RANT}<div><p>{RANT}</div></div>",
+        ["Flood", LONG, MORE],
+    ),
+    "comments known by their form": (
+        f'<div class="a"><h1>Flood</h1>{f"<p>{LONG}<p>{MORE}" * 3}</div><div class="b">{THREAD}</div>',
+        ["Flood", *[LONG, MORE] * 3],
+    ),
+    "comments as inner articles": (
+        f"<article><h1>Flood</h1><p>{LONG}<section><article><h1>No</h1><p>{RANT}</article></section></article>",
+        ["Flood", LONG],
+    ),
+    "an article that only wraps another": (
+        f"<article><header><p>Today</p></header><article><h1>Flood</h1><p>{LONG}</article></article>",
+        ["Flood", LONG],
+    ),
+    "a lead apart from the body": (
+        f"""<div class="a"><h1>Flood</h1><div class="b"><p>In short.</div><div class="c"><p>{LONG}<p>{MORE}</div></div>
+        <div class="d">Elsewhere.</div>""",
+        ["Flood", "In short.", LONG, MORE],
+    ),
+    "the site's name as a title": (
+        f'<div class="a"><h1>The Daily</h1><p>News since 1910</div><div class="b"><p>{LONG}<p>{MORE}</div>',
+        [LONG, MORE],
+    ),
+    "sections with headers": (
+        f"""<header><h2>The Daily</h2></header><main><header><h1>Flood</h1></header><section class="a"><p>{LONG}
+        <p>{MORE}</section><section class="b"><header><h2>Outlook</h2></header><p>Dry.</section></main>""",
+        ["Flood", LONG, MORE, "Outlook", "Dry."],
+    ),
+    "content by role": (f'<div role="main"><p>Hi there, all.</div><div><p>{LONG}</div>', ["Hi there, all."]),
+    "content by name": (f'<div class="entry-content"><p>Hi there, all.</div><div><p>{LONG}</div>', ["Hi there, all."]),
+    "furniture by whole names": (
+        f'<div class="text-widget"><p>{LONG}</div><div class="widget"><p>{RANT}</div><div id="side"><p>{RANT}</div>',
+        [LONG],
+    ),
+    "nested and hidden inline furniture": (
+        """<script src="a.js" /><p>One <span class="share"><span>icon</span> Share</span>two
+        <b style="DISPLAY : none">no</b><i style="visibility: hidden">no</i>three.""",
+        ["One two three."],
+    ),
     "shorter than its furniture": (f"<article><p>Hi</article><footer>{RANT}</footer>", ["Hi"]),
     "only furniture": (f"<nav>{MENU}</nav><article></article><footer>{LONG}</footer>", []),
     "no markup": ("just  words", ["just words"]),
