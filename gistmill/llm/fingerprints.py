@@ -6,10 +6,13 @@ containment, and one estimates the number of distinct shingles. All three are ex
 Pass the same ``k`` to every function.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.functions.strings import let
+from gistmill.functions.strings import let, named
+from gistmill.llm.rows import unwrap, wrap
 from gistmill.llm.words import single_spaced
 from gistmill.operators.ordering import top_per_group
 
@@ -20,6 +23,25 @@ SHINGLE_WORDS = 5
 _HASH_RANGE = float(1 << 63)
 
 
+def fingerprint_documents(
+    docs: DataFrame, compare_with: Sequence[str] = (), k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """Add the ``sketch`` of each row's ``text`` and its number of ``distinct_shingles``, without a shuffle.
+
+    Each further text column ``x`` in ``compare_with``, such as another revision, adds ``x_sketch``, the resemblance
+    ``near_x`` and the containment ``contained_in_x``. A null text is empty. Every row comes back, repeated ones too,
+    with its other columns; an added column replaces its namesake.
+    """
+    texts = {"sketch": "text", **{f"{name.lower()}_sketch": name for name in compare_with}}
+    sketched = wrap(docs, **{added: sketch(named(name), k, shingle_words) for added, name in texts.items()})
+    own = F.col("sketch")
+    estimates = {"distinct_shingles": distinct_shingles(own, k)}
+    for name in map(str.lower, compare_with):
+        estimates[f"near_{name}"] = resemblance(own, F.col(f"{name}_sketch"), k)
+        estimates[f"contained_in_{name}"] = containment(own, F.col(f"{name}_sketch"), k)
+    return unwrap(sketched.withColumns(estimates), docs, *texts, *estimates)
+
+
 def sketch(text: Column, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The sketch of the whole text. Fewer words than a shingle are one shingle; no words, or a null, give ``[]``."""
 

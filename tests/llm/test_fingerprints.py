@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from gistmill.llm import fingerprints
 from gistmill.llm.fingerprints import containment, distinct_shingles, merge, merge_groups, resemblance, sketch
 from gistmill.sources.tables import small_table
-from tests.llm.corpora import documents, odd_texts, prose, with_clashing_columns, words_of
+from tests.comparison import plan_of
+from tests.llm.corpora import documents, odd_texts, prose, rows_of, with_clashing_columns, words_of
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -58,3 +59,21 @@ def test_a_sketch_survives_being_written_as_text(spark):
     sketched = documents(spark, odd_texts()).select(sketch(F.col("text")).alias("hashes"))
     pairs = sketched.select("hashes", fingerprints.from_text(fingerprints.as_text(F.col("hashes")))).collect()
     assert all(written == read for written, read in pairs)
+
+
+def test_every_row_is_fingerprinted_and_keeps_its_columns(spark):
+    docs = with_clashing_columns(documents(spark, odd_texts() * 2))
+    printed = fingerprints.fingerprint_documents(docs.withColumn("sketch", F.lit("stale")))
+    assert printed.columns == [*docs.columns, "sketch", "distinct_shingles"]
+    assert rows_of(printed.drop("distinct_shingles")) == rows_of(docs.withColumn("sketch", sketch(F.col("text"))))
+    assert fingerprints.fingerprint_documents(documents(spark, [])).collect() == []
+
+
+def test_revisions_are_compared_natively_and_each_is_sketched_once(spark):
+    pairs = [(prose(1, 50), f"{prose(1, 50)} {prose(2, 40)}"), (prose(3, 20), None)]
+    revised = small_table(spark, pairs, "text STRING, draft STRING").repartition(2)
+    compared = fingerprints.fingerprint_documents(revised, compare_with=["draft"])
+    measured = {(row.near_draft, row.contained_in_draft, row.distinct_shingles) for row in compared.collect()}
+    assert measured == {exact(*pair) for pair in pairs}
+    plan = plan_of(compared.drop("text"))
+    assert "Python" not in plan and plan.count("regexp_replace(") == 2
