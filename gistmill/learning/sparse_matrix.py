@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.session import busy_task_count, shuffle_partitions
+from gistmill.learning.tiling import store_tiles, unpack
+from gistmill.session import shuffle_partitions
 from gistmill.sources.scratch import Stored, store
 
-ENTRIES_PER_TILE = 250_000
 MAX_PASSES = 50
 
 # Relative to the largest eigenvalue, anything below this is rounding noise.
@@ -50,8 +50,9 @@ def project_rows(
     Those beyond the rank of the matrix are zero. Passes go on until every direction's residual is below ``tolerance``
     times its singular value and no longer grows. If ``max_passes`` do not suffice, that is an error.
     """
-    tiles = _Tiles.of(entries)
-    rows, residual = tiles.random_row_vectors(count + _SPARE_DIRECTIONS, seed), math.inf
+    width = count + _SPARE_DIRECTIONS
+    tiles = _Tiles(store_tiles(entries, width), dict(entries.dtypes))
+    rows, residual = tiles.random_row_vectors(width, seed), math.inf
     for passes in range(1, max_passes + 1):
         columns = tiles.multiply(rows, "row", "column")
         rows = tiles.multiply(columns, "column", "row")
@@ -99,22 +100,19 @@ class _Vectors:
 
 @dataclass(frozen=True)
 class _Tiles:
-    """The entries, each with its ``tile``, in a table that is bucketed by tile."""
+    """The packed entries in a table that is bucketed by tile, and the ``types`` of their columns."""
 
     stored: Stored
-
-    @classmethod
-    def of(cls, entries: DataFrame) -> Self:
-        counted = store(entries.select("row", "column", "weight"), "entries")
-        side = math.ceil(math.sqrt(max(counted.rows / ENTRIES_PER_TILE, busy_task_count(entries.sparkSession))))
-        tile = F.pmod(F.xxhash64("row"), side) * side + F.pmod(F.xxhash64("column"), side)
-        tiled = store(counted.frame.withColumn("tile", tile), "tiles", bucket_by=["tile"])
-        counted.release()
-        return cls(tiled)
+    types: dict[str, str]
 
     def random_row_vectors(self, width: int, seed: int) -> _Vectors:
+        def rows_of_tile(tile: pa.Table) -> pa.Table:
+            keys = unpack(tile)[0]["row"].dictionary
+            return pa.table({"key": keys, "tile": pa.repeat(tile["tile"][0], len(keys))})
+
         vector = F.array(*(F.xxhash64("key", F.lit(seed), F.lit(place)) / 2.0**63 for place in range(width)))
-        keys = self.stored.frame.groupBy(F.col("row").alias("key")).agg(F.collect_set("tile").alias("tiles"))
+        placed = self.stored.frame.groupBy("tile").applyInArrow(rows_of_tile, f"key {self.types['row']}, tile BIGINT")
+        keys = placed.groupBy("key").agg(F.collect_list("tile").alias("tiles"))
         return _Vectors.of(keys.withColumn("vector", vector), width)
 
     def multiply(self, vectors: _Vectors, source: str, target: str) -> _Vectors:
@@ -123,15 +121,20 @@ class _Tiles:
 
         def tile_product(tile: pa.Table, known: pa.Table) -> pa.Table:
             directions = whitening.T @ _matrix(known["vector"].combine_chunks(), len(whitening)).T
-            sources = pc.index_in(tile[source], known["key"].combine_chunks()).to_numpy().astype(np.intp)
-            keys = tile[target].combine_chunks().dictionary_encode()
-            targets, weights = keys.indices.to_numpy().astype(np.intp), tile["weight"].to_numpy()
-            sums = np.column_stack([np.bincount(targets, weights * direction[sources]) for direction in directions])
-            return pa.table({"key": keys.dictionary, "tile": tile["tile"][: len(sums)], "vector": _lists(sums)})
+            batches = unpack(tile)
+            places = pc.index_in(batches[0][source].dictionary, known["key"].combine_chunks()).to_numpy()
+            keys = batches[0][target].dictionary
+            sums = np.zeros((len(directions), len(keys)))
+            for batch in batches:
+                sources = places[batch[source].indices.to_numpy()].astype(np.intp)
+                targets, weights = batch[target].indices.to_numpy().astype(np.intp), batch["weight"].to_numpy()
+                for direction, so_far in zip(directions, sums):
+                    so_far += np.bincount(targets, weights * direction[sources], len(keys))
+            return pa.table({"key": keys, "tile": pa.repeat(tile["tile"][0], len(keys)), "vector": _lists(sums.T)})
 
         sent = vectors.stored.frame.select(F.explode("tiles").alias("tile"), "key", "vector")
         sent = sent.repartition(shuffle_partitions(entries.sparkSession), "tile")
-        schema = f"key {entries.schema[target].dataType.simpleString()}, tile BIGINT, vector ARRAY<DOUBLE>"
+        schema = f"key {self.types[target]}, tile BIGINT, vector ARRAY<DOUBLE>"
         parts = entries.groupBy("tile").cogroup(sent.groupBy("tile")).applyInArrow(tile_product, schema)
         total = F.expr(f"array({', '.join(f'sum(vector[{place}])' for place in range(len(whitening)))})")
         summed = parts.groupBy("key").agg(F.collect_list("tile").alias("tiles"), total.alias("vector"))

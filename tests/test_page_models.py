@@ -1,5 +1,6 @@
 """What is learned from token pages: concepts, topics, word vectors and summary words."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import product
@@ -7,8 +8,10 @@ from itertools import product
 import numpy as np
 import pytest
 
+from gistmill.learning import sparse_matrix
 from gistmill.learning.sparse_matrix import ConvergenceError, project_rows
 from gistmill.queries import models
+from gistmill.sources.scratch import Stored, store
 from tests.quality import mean_pair_product, most_frequent, page_vectors, singular_values
 from tests.samples import sorted_rows, token_lists, write_tables
 
@@ -78,6 +81,29 @@ def test_rare_words_of_one_subject_get_close_vectors(spark, tmp_path):
     assert len(rows) > 100_000 and share_with_a_nearest_word_of_their_subject(rare) > 0.95
 
 
+@pytest.fixture
+def vector_copies(monkeypatch) -> list[float]:
+    """Filled during a decomposition: to how many tiles the average vector goes, for rows and columns in turn."""
+    copies = []
+
+    def counting_store(frame, label: str, **options) -> Stored:
+        stored = store(frame, label, **options)
+        if "tiles" in frame.columns:
+            copies.append(stored.frame.selectExpr("avg(size(tiles))").first()[0])
+        return stored
+
+    monkeypatch.setattr(sparse_matrix, "store", counting_store)
+    return copies
+
+
+def test_more_shuffle_partitions_make_no_more_copies_of_word_vectors(spark, tmp_path, configure, vector_copies):
+    data_dir = write_tables(tmp_path, token_pages=subject_pages(subjects=2, pages_each=30))
+    cores = spark.sparkContext.defaultParallelism
+    configure("spark.sql.shuffle.partitions", 4 * cores)
+    assert models.word_vectors(spark, data_dir).count() == 31
+    assert vector_copies[0] + vector_copies[1] <= 2 * math.ceil(math.sqrt(cores))
+
+
 def test_a_failure_to_converge_is_reported(spark):
     entries = spark.range(3_000).selectExpr("id % 300 AS row", "id % 211 AS column", "sin(id * id) AS weight")
     with pytest.raises(ConvergenceError, match="after 2 passes"):
