@@ -104,6 +104,12 @@ def test_more_shuffle_partitions_make_no_more_copies_of_word_vectors(spark, tmp_
     assert vector_copies[0] + vector_copies[1] <= 2 * math.ceil(math.sqrt(cores))
 
 
+def test_concepts_send_the_vector_of_a_page_to_one_tile(spark, tmp_path, vector_copies):
+    data_dir = write_tables(tmp_path, token_pages=subject_pages(subjects=2, pages_each=1_000))
+    assert_spans_leading_directions(models.latent_concepts(spark, data_dir).collect(), data_dir)
+    assert set(vector_copies[::2]) == {1}
+
+
 def test_a_failure_to_converge_is_reported(spark):
     entries = spark.range(3_000).selectExpr("id % 300 AS row", "id % 211 AS column", "sin(id * id) AS weight")
     with pytest.raises(ConvergenceError, match="after 2 passes"):
