@@ -110,6 +110,14 @@ def test_concepts_send_the_vector_of_a_page_to_one_tile(spark, tmp_path, vector_
     assert set(vector_copies[::2]) == {1}
 
 
+def test_topics_send_the_vector_of_a_page_to_one_tile(spark, tmp_path, vector_copies):
+    data_dir = write_tables(tmp_path, token_pages=subject_pages(subjects=2, pages_each=1_000))
+    rows = models.page_topics(spark, data_dir).collect()
+    subjects = {(row.topic, row.id % 2) for row in rows}
+    assert len(rows) == 2_000 and len(subjects) == len(dict(subjects))
+    assert set(vector_copies[::2]) == {1}
+
+
 def test_a_failure_to_converge_is_reported(spark):
     entries = spark.range(3_000).selectExpr("id % 300 AS row", "id % 211 AS column", "sin(id * id) AS weight")
     with pytest.raises(ConvergenceError, match="after 2 passes"):
