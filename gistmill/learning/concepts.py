@@ -2,14 +2,14 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.functions.token_lists import page_tokens
 from gistmill.learning.sparse_matrix import project_rows, unit_length
 from gistmill.operators.joins import lookup, lookup_by_frequency
 from gistmill.operators.ordering import top_per_group
-from gistmill.operators.word_statistics import term_counts, word_rarities
+from gistmill.operators.word_statistics import tallied_pages, term_counts, word_rarities
 from gistmill.sources.scratch import Stored, store
 
 # The residuals that directions may have. Clustering needs the leading subspace only roughly.
@@ -19,17 +19,20 @@ _TOPIC_TOLERANCE = 0.15
 
 def page_coordinates(token_pages: DataFrame, dimensions: int = 10) -> DataFrame:
     """``(id, distinct_words, coordinates)``: unit TF-IDF vectors projected on their leading singular vectors."""
-    pages = token_pages.select("id", F.size(F.array_distinct(page_tokens())).cast("bigint").alias("distinct_words"))
-    projected = project_rows(_page_entries(token_pages, word_rarities(token_pages)), dimensions, _CONCEPT_TOLERANCE)
+    tallies = tallied_pages(token_pages)
+    pages = tallies.select("id", F.size("tally").cast("bigint").alias("distinct_words"))
+    entries = _page_entries(tallies, word_rarities(tallies, tallied=True))
+    projected = project_rows(entries, dimensions, _CONCEPT_TOLERANCE, unit_rows=True)
     return _with_coordinates(pages, projected, dimensions)
 
 
 def assign_topics(token_pages: DataFrame, topics: int = 10, words_per_topic: int = 10, seed: int = 0) -> DataFrame:
     """``(id, token_count, topic, topic_words)`` for the pages with tokens, by k-means on latent directions."""
+    tallies = tallied_pages(token_pages)
     words = word_rarities(token_pages)
     pages = token_pages.select("id", F.size(page_tokens()).cast("bigint").alias("token_count")).where("token_count > 0")
     # The first direction is what all pages share, so it takes one more than there are topics.
-    projected = project_rows(_page_entries(token_pages, words), topics + 1, _TOPIC_TOLERANCE, seed=seed)
+    projected = project_rows(_page_entries(tallies, words), topics + 1, _TOPIC_TOLERANCE, unit_rows=True, seed=seed)
     points = store(_with_coordinates(pages, projected, topics + 1), "page-directions")
 
     sizes = F.array(*(F.count_if(F.col("topic") == topic) for topic in range(topics)))
@@ -38,12 +41,11 @@ def assign_topics(token_pages: DataFrame, topics: int = 10, words_per_topic: int
     return lookup(assigned.frame, labels, "topic").select("id", "token_count", "topic", "topic_words")
 
 
-def _page_entries(token_pages: DataFrame, words: Stored) -> DataFrame:
-    """The non-zero entries of the pages' unit TF-IDF vectors, with a column for every word."""
+def _page_entries(tallies: DataFrame, words: Stored) -> DataFrame:
+    """The non-zero entries of the pages' TF-IDF vectors, with a column for every word."""
     weight = F.col("term_count") * F.col("rarity")
-    unit_weight = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("id")))
-    weighted = lookup_by_frequency(term_counts(token_pages), words, "word", "pages").where(F.col("rarity") > 0)
-    return weighted.select(F.col("id").alias("row"), F.col("word").alias("column"), unit_weight.alias("weight"))
+    weighted = lookup_by_frequency(term_counts(tallies, tallied=True), words, "word", "pages").where("rarity > 0")
+    return weighted.select(F.col("id").alias("row"), F.col("word").alias("column"), weight.alias("weight"))
 
 
 def _with_coordinates(pages: DataFrame, projected: DataFrame, dimensions: int) -> DataFrame:

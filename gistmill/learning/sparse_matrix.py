@@ -2,7 +2,8 @@
 
 The method is subspace iteration (Halko, Martinsson and Tropp, 2011). The vectors of the rows and those of the columns
 are both tables, so either side may be of any size, and only their small Gram matrices are collected. The entries are
-cut once into a grid of tiles that never move. A frequent word's column thus lies in many tiles.
+cut once into a grid of tiles that never move. A frequent word's column thus lies in many tiles. Where the grid leaves
+the rows or the columns whole, their vectors do not move either: they are stored in the bucket of their tile.
 """
 
 import math
@@ -42,16 +43,26 @@ def unit_length(vector: Column | str) -> Column:
 
 
 def project_rows(
-    entries: DataFrame, count: int, tolerance: float, *, power: float = 1.0, max_passes: int = MAX_PASSES, seed: int = 0
+    entries: DataFrame,
+    count: int,
+    tolerance: float,
+    *,
+    unit_rows: bool = False,
+    power: float = 1.0,
+    max_passes: int = MAX_PASSES,
+    seed: int = 0,
 ) -> DataFrame:
     """From ``(row, column, weight)`` entries, each ``row``'s ``coordinates`` along the leading singular vectors.
 
     Over all rows, the ``count`` coordinates are orthogonal, and their norms are the singular values to the ``power``.
     Those beyond the rank of the matrix are zero. Passes go on until every direction's residual is below ``tolerance``
     times its singular value and no longer grows. If ``max_passes`` do not suffice, that is an error.
+
+    With ``unit_rows``, each row counts as scaled to length 1. Its vector is scaled in place of its entries, which
+    therefore need not be brought together first.
     """
     width = count + _SPARE_DIRECTIONS
-    tiles = _Tiles(store_tiles(entries, width), dict(entries.dtypes))
+    tiles = _Tiles(store_tiles(entries, width), dict(entries.dtypes), unit_rows)
     rows, residual = tiles.random_row_vectors(width, seed), math.inf
     for passes in range(1, max_passes + 1):
         columns = tiles.multiply(rows, "row", "column")
@@ -68,7 +79,10 @@ def project_rows(
 
 @dataclass(frozen=True)
 class _Vectors:
-    """A stored ``(key, tiles, vector)`` table, as a thin matrix: its singular values, and what makes it orthonormal."""
+    """A stored ``(key, tiles, vector)`` table, as a thin matrix: its singular values, and what makes it orthonormal.
+
+    Its ``scale`` is the factor on the key's entries. Keys that the grid leaves whole are bucketed by their ``tile``.
+    """
 
     stored: Stored
     lengths: np.ndarray
@@ -81,7 +95,7 @@ class _Vectors:
             gram = sum((part.T @ part for part in parts), np.zeros((width, width)))
             yield pa.record_batch({"cell": np.arange(gram.size), "product": gram.ravel()})
 
-        stored = store(table, "vectors")
+        stored = store(table, "vectors", bucket_by=["tile"] if "tile" in table.columns else [], partitioned=True)
         cells = stored.frame.select("vector").mapInArrow(gram_of_task, "cell BIGINT, product DOUBLE")
         gram = np.zeros((width, width))
         for cell, product in cells.groupBy("cell").sum("product").collect():
@@ -90,6 +104,14 @@ class _Vectors:
         lengths = np.sqrt(np.where(squares > _NEGLIGIBLE_EIGENVALUE * squares[-1], squares, 0.0))[::-1]
         return cls(stored, lengths, axes[:, ::-1] / np.where(lengths > 0, lengths, np.inf))
 
+    def at_tiles(self) -> DataFrame:
+        """``(tile, key, scale, vector)`` for every tile that needs the vector, partitioned as the tiles are."""
+        table = self.stored.frame
+        if "tile" not in table.columns:
+            copies = table.withColumn("tile", F.explode("tiles"))
+            table = copies.repartition(shuffle_partitions(table.sparkSession), "tile")
+        return table.select("tile", "key", "scale", "vector")
+
     def transformed(self, transform: np.ndarray) -> DataFrame:
         @F.arrow_udf("ARRAY<DOUBLE>")
         def times_transform(vectors: pa.Array) -> pa.Array:
@@ -104,16 +126,15 @@ class _Tiles:
 
     stored: Stored
     types: dict[str, str]
+    unit_rows: bool
 
     def random_row_vectors(self, width: int, seed: int) -> _Vectors:
         def rows_of_tile(tile: pa.Table) -> pa.Table:
-            keys = unpack(tile)[0]["row"].dictionary
-            return pa.table({"key": keys, "tile": pa.repeat(tile["tile"][0], len(keys))})
+            return _keys_of_tile(tile["tile"][0], unpack(tile), "row")
 
         vector = F.array(*(F.xxhash64("key", F.lit(seed), F.lit(place)) / 2.0**63 for place in range(width)))
-        placed = self.stored.frame.groupBy("tile").applyInArrow(rows_of_tile, f"key {self.types['row']}, tile BIGINT")
-        keys = placed.groupBy("key").agg(F.collect_list("tile").alias("tiles"))
-        return _Vectors.of(keys.withColumn("vector", vector), width)
+        placed = self.stored.frame.groupBy("tile").applyInArrow(rows_of_tile, self._key_schema("row"))
+        return _Vectors.of(self._by_key(placed, "row").withColumn("vector", vector), width)
 
     def multiply(self, vectors: _Vectors, source: str, target: str) -> _Vectors:
         """The matrix times the orthonormalized ``vectors`` of one side, which are released: those of the other side."""
@@ -121,6 +142,7 @@ class _Tiles:
 
         def tile_product(tile: pa.Table, known: pa.Table) -> pa.Table:
             directions = whitening.T @ _matrix(known["vector"].combine_chunks(), len(whitening)).T
+            directions *= known["scale"].to_numpy()
             batches = unpack(tile)
             places = pc.index_in(batches[0][source].dictionary, known["key"].combine_chunks()).to_numpy()
             keys = batches[0][target].dictionary
@@ -130,18 +152,38 @@ class _Tiles:
                 targets, weights = batch[target].indices.to_numpy().astype(np.intp), batch["weight"].to_numpy()
                 for direction, so_far in zip(directions, sums):
                     so_far += np.bincount(targets, weights * direction[sources], len(keys))
-            return pa.table({"key": keys, "tile": pa.repeat(tile["tile"][0], len(keys)), "vector": _lists(sums.T)})
-
-        sent = vectors.stored.frame.select(F.explode("tiles").alias("tile"), "key", "vector")
-        sent = sent.repartition(shuffle_partitions(entries.sparkSession), "tile")
-        schema = f"key {self.types[target]}, tile BIGINT, vector ARRAY<DOUBLE>"
-        parts = entries.groupBy("tile").cogroup(sent.groupBy("tile")).applyInArrow(tile_product, schema)
-        total = F.expr(f"array({', '.join(f'sum(vector[{place}])' for place in range(len(whitening)))})")
-        summed = parts.groupBy("key").agg(F.collect_list("tile").alias("tiles"), total.alias("vector"))
-        product = _Vectors.of(summed, len(whitening))
+            return _keys_of_tile(tile["tile"][0], batches, target).append_column("vector", _lists(sums.T))
+
+        def at_each_place(term: str) -> Column:
+            return F.expr(f"array({', '.join(map(term.format, range(len(whitening))))})")
+
+        schema = f"{self._key_schema(target)}, vector ARRAY<DOUBLE>"
+        parts = entries.groupBy("tile").cogroup(vectors.at_tiles().groupBy("tile")).applyInArrow(tile_product, schema)
+        summed = self._by_key(parts, target, at_each_place("sum(vector[{}])").alias("vector"))
+        product = _Vectors.of(summed.withColumn("vector", at_each_place("scale * vector[{}]")), len(whitening))
         vectors.stored.release()
         return product
 
+    def _key_schema(self, side: str) -> str:
+        return f"key {self.types[side]}, tile BIGINT, squares DOUBLE"
+
+    def _by_key(self, parts: DataFrame, side: str, *totals: Column) -> DataFrame:
+        """One row for each key, with its ``tiles`` and ``scale``. Only keys that the grid cuts need the ``totals``."""
+        if self.stored.metrics["whole"][side]:
+            keys = parts.withColumn("tiles", F.array("tile"))
+        else:
+            tiles, squares = F.collect_list("tile").alias("tiles"), F.sum("squares").alias("squares")
+            keys = parts.groupBy("key").agg(tiles, squares, *totals)
+        scaled = F.lit(self.unit_rows and side == "row") & (F.col("squares") > 0)
+        return keys.withColumn("scale", F.when(scaled, 1 / F.sqrt("squares")).otherwise(1.0)).drop("squares")
+
+
+def _keys_of_tile(tile: pa.Scalar, batches: list[pa.RecordBatch], side: str) -> pa.Table:
+    """``(key, tile, squares)``: the rows or columns that have entries in the tile, and their summed squared weights."""
+    keys = batches[0][side].dictionary
+    parts = (np.bincount(part[side].indices.to_numpy(), part["weight"].to_numpy() ** 2, len(keys)) for part in batches)
+    return pa.table({"key": keys, "tile": pa.repeat(tile, len(keys)), "squares": sum(parts)})
+
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(-1, width)

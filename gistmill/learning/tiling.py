@@ -7,7 +7,7 @@ The copies then grow no faster than the entries, whereas a square grid copies ev
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -68,6 +68,7 @@ def store_tiles(entries: DataFrame, width: int) -> Stored:
     """``(row, column, weight)`` entries as ``(tile, piece)`` rows, bucketed by tile, for vectors of that ``width``.
 
     Entries are packed into pieces before they are shuffled: as rows of their own they take over twice the room.
+    The metric ``whole`` says for ``row`` and for ``column`` whether the grid leaves each of them in a single tile.
     """
     spark = entries.sparkSession
     counted = store(entries.select("row", "column", "weight"), "entries")
@@ -78,7 +79,7 @@ def store_tiles(entries: DataFrame, width: int) -> Stored:
     packed = counted.frame.withColumn("tile", tile).mapInArrow(_pack, "tile BIGINT, piece BINARY")
     tiled = store(packed, "tiles", bucket_by=["tile"])
     counted.release()
-    return tiled
+    return replace(tiled, metrics={"whole": {"row": column_blocks == 1, "column": row_blocks == 1}})
 
 
 def unpack(tile: pa.Table) -> list[pa.RecordBatch]:

@@ -15,19 +15,25 @@ from gistmill.sources.scratch import Stored, store
 _SCORE_DECIMALS = 9
 
 
-def term_counts(token_pages: DataFrame) -> DataFrame:
+def tallied_pages(token_pages: DataFrame) -> DataFrame:
+    """``(id, tally)``: how often each page holds each word, stored for jobs that would read the pages many times.
+
+    ``term_counts`` and ``word_rarities`` take this table in place of the pages if told that it is ``tallied``.
+    """
+    return store(token_pages.select("id", tally(page_tokens()).alias("tally")), "page-tallies").frame
+
+
+def term_counts(token_pages: DataFrame, *, tallied: bool = False) -> DataFrame:
     """``(id, word, term_count)`` over the summary and body of each page, without a shuffle."""
-    return token_pages.select("id", F.explode(tally(page_tokens())).alias("word", "term_count"))
+    counts = F.col("tally") if tallied else tally(page_tokens())
+    return token_pages.select("id", F.explode(counts).alias("word", "term_count"))
 
 
-def word_rarities(token_pages: DataFrame) -> Stored:
+def word_rarities(token_pages: DataFrame, *, tallied: bool = False) -> Stored:
     """``(word, pages, rarity)``: how many pages hold each word, and its smoothed inverse document frequency."""
     page_count = token_pages.agg(F.count("*")).scalar()
-    holders = (
-        token_pages.select(F.explode(F.array_distinct(page_tokens())).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("pages"))
-    )
+    words = F.map_keys("tally") if tallied else F.array_distinct(page_tokens())
+    holders = token_pages.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("pages"))
     return store(holders.withColumn("rarity", F.ln((page_count + 1) / (F.col("pages") + 1))), "word-rarities")
 
 

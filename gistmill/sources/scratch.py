@@ -63,10 +63,13 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
-def store(frame: DataFrame, label: str, *, bucket_by: Sequence[str] = (), **metrics: Column) -> Stored:
+def store(
+    frame: DataFrame, label: str, *, bucket_by: Sequence[str] = (), partitioned: bool = False, **metrics: Column
+) -> Stored:
     """Write ``frame`` to the scratch folder, taking its size and the given aggregates in the same pass.
 
     With ``bucket_by``, the table is partitioned once by those columns, and no later join on them moves its rows.
+    Rows that are ``partitioned`` that way already are written from where they are, without a shuffle.
     """
     spark = frame.sparkSession
     folder, release = filesystem.removable_folder(spark, _application_folder(spark), label)
@@ -74,7 +77,7 @@ def store(frame: DataFrame, label: str, *, bucket_by: Sequence[str] = (), **metr
     row_bytes = sum((_memory_bytes(named(field.name), field.dataType) for field in frame.schema), F.lit(_SLOT_BYTES))
     aggregates = {"rows": F.count("*"), "memory_bytes": F.sum(row_bytes), **metrics}
     observation = Observation()
-    dealt = frame.repartition(shuffle_partitions(spark), *bucket_by) if bucket_by else frame
+    dealt = frame.repartition(shuffle_partitions(spark), *bucket_by) if bucket_by and not partitioned else frame
     observed = dealt.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
     stored = _write_buckets(observed, path, bucket_by) if bucket_by else _write(observed, path)
     measured = dict(observation.get)

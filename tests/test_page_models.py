@@ -8,10 +8,11 @@ from itertools import product
 import numpy as np
 import pytest
 
-from gistmill.learning import sparse_matrix
+from gistmill.learning import concepts, sparse_matrix, tiling
 from gistmill.learning.sparse_matrix import ConvergenceError, project_rows
 from gistmill.queries import models
 from gistmill.sources.scratch import Stored, store
+from gistmill.sources.tables import read_table
 from tests.quality import mean_pair_product, most_frequent, page_vectors, singular_values
 from tests.samples import sorted_rows, token_lists, write_tables
 
@@ -118,6 +119,25 @@ def test_topics_send_the_vector_of_a_page_to_one_tile(spark, tmp_path, vector_co
     assert set(vector_copies[::2]) == {1}
 
 
+def test_concepts_shuffle_neither_loose_entries_nor_the_vectors_of_pages(spark, tmp_path, monkeypatch, capsys):
+    shuffles = defaultdict(list)
+
+    def explaining_store(frame, label: str, **options) -> Stored:
+        frame.explain()
+        into_buckets = bool(options.get("bucket_by")) and not options.get("partitioned")
+        shuffles[label].append(capsys.readouterr().out.count("Exchange hashpartitioning") + into_buckets)
+        return store(frame, label, **options)
+
+    for module in (sparse_matrix, tiling):
+        monkeypatch.setattr(module, "store", explaining_store)
+    data_dir = write_tables(tmp_path, token_pages=subject_pages(subjects=2, pages_each=1_000))
+    rows = concepts.page_coordinates(read_table(spark, data_dir, "token_pages")).collect()
+    assert_spans_leading_directions(rows, data_dir)
+    # Each product shuffles the vectors of the words, to the tiles or from them, and nothing else.
+    start, *products = shuffles["vectors"]
+    assert (shuffles["entries"], start, set(products)) == ([0], 0, {1})
+
+
 def test_a_failure_to_converge_is_reported(spark):
     entries = spark.range(3_000).selectExpr("id % 300 AS row", "id % 211 AS column", "sin(id * id) AS weight")
     with pytest.raises(ConvergenceError, match="after 2 passes"):

@@ -42,3 +42,15 @@ def test_coordinates_do_not_depend_on_the_grid(entries, monkeypatch):
     in_large_tiles = magnitudes()
     monkeypatch.setattr(tiling, "grid_shape", lambda *_: (5, 7))
     assert magnitudes() == pytest.approx(in_large_tiles, abs=1e-9)
+
+
+@pytest.mark.parametrize("shape", [(3, 1), (1, 3), (2, 2)], ids=["whole rows", "whole columns", "both cut"])
+def test_unit_rows_match_an_exact_decomposition(spark, monkeypatch, shape):
+    matrix = np.random.default_rng(0).normal(size=(40, 12)) * np.arange(40)[:, None]
+    cells = [(row, column, float(weight)) for (row, column), weight in np.ndenumerate(matrix)]
+    table = spark.createDataFrame(cells, "row BIGINT, column BIGINT, weight DOUBLE")
+    monkeypatch.setattr(tiling, "grid_shape", lambda *_: shape)
+    rows = sorted(project_rows(table, 3, tolerance=0.01, unit_rows=True).collect())
+    matrix[1:] /= np.linalg.norm(matrix[1:], axis=1, keepdims=True)
+    left, values, _ = np.linalg.svd(matrix, full_matrices=False)
+    assert np.abs([row.coordinates for row in rows]) == pytest.approx(np.abs(left * values)[:, :3], abs=1e-9)
