@@ -29,7 +29,7 @@ def page_coordinates(token_pages: DataFrame, dimensions: int = 10) -> DataFrame:
 def assign_topics(token_pages: DataFrame, topics: int = 10, words_per_topic: int = 10, seed: int = 0) -> DataFrame:
     """``(id, token_count, topic, topic_words)`` for the pages with tokens, by k-means on latent directions."""
     tallies = tallied_pages(token_pages)
-    words = word_rarities(token_pages)
+    words = word_rarities(tallies, tallied=True)
     pages = token_pages.select("id", F.size(page_tokens()).cast("bigint").alias("token_count")).where("token_count > 0")
     # The first direction is what all pages share, so it takes one more than there are topics.
     projected = project_rows(_page_entries(tallies, words), topics + 1, _TOPIC_TOLERANCE, unit_rows=True, seed=seed)
@@ -37,7 +37,7 @@ def assign_topics(token_pages: DataFrame, topics: int = 10, words_per_topic: int
 
     sizes = F.array(*(F.count_if(F.col("topic") == topic) for topic in range(topics)))
     assigned = store(_cluster(points, topics, seed).select("id", "token_count", "topic"), "page-topics", sizes=sizes)
-    labels = _characteristic_words(token_pages, assigned, words.frame, words_per_topic)
+    labels = _characteristic_words(tallies, assigned, words.frame, words_per_topic)
     return lookup(assigned.frame, labels, "topic").select("id", "token_count", "topic", "topic_words")
 
 
@@ -62,14 +62,15 @@ def _cluster(points: Stored, topics: int, seed: int) -> DataFrame:
     return k_means.fit(features).transform(features)
 
 
-def _characteristic_words(token_pages: DataFrame, assigned: Stored, words: DataFrame, limit: int) -> DataFrame:
+def _characteristic_words(tallies: DataFrame, assigned: Stored, words: DataFrame, limit: int) -> DataFrame:
     """``(topic, topic_words)``: words that many of the topic's pages hold, and few of the other pages."""
     sizes = assigned.metrics["sizes"]
     inside = F.col("topic_pages") / F.lit(sizes)[F.col("topic")]
     overall = F.col("pages") / assigned.rows
     scored = (
-        token_pages.join(assigned.frame, "id")
-        .select("topic", F.explode(F.array_distinct(page_tokens())).alias("word"))
+        tallies.select("id", F.map_keys("tally").alias("words"))
+        .join(assigned.frame, "id")
+        .select("topic", F.explode("words").alias("word"))
         .groupBy("topic", "word")
         .agg(F.count("*").alias("topic_pages"))
         .join(words, "word")

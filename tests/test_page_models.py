@@ -7,6 +7,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gistmill.learning import concepts, sparse_matrix, tiling
 from gistmill.learning.sparse_matrix import ConvergenceError, project_rows
@@ -138,6 +139,21 @@ def test_concepts_shuffle_neither_loose_entries_nor_the_vectors_of_pages(spark,
     assert (shuffles["entries"], start, set(products)) == ([0], 0, {1})
 
 
+def test_topics_read_the_tokens_of_a_page_only_to_tally_and_to_count_them(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("ARRAY<STRING>")
+    def counted(tokens):
+        reads.add(1)
+        return tokens
+
+    data_dir = write_tables(tmp_path, token_pages=subject_pages(subjects=2, pages_each=30))
+    pages = read_table(spark, data_dir, "token_pages").withColumn("body", counted.asNondeterministic()("body"))
+    rows = concepts.assign_topics(pages, topics=2).collect()
+    assert len(rows) == 60 and all(word.startswith(f"{row.id % 2}-") for row in rows for word in row.topic_words)
+    assert reads.value <= 2 * len(rows)
+
+
 def test_a_failure_to_converge_is_reported(spark):
     entries = spark.range(3_000).selectExpr("id % 300 AS row", "id % 211 AS column", "sin(id * id) AS weight")
     with pytest.raises(ConvergenceError, match="after 2 passes"):
