@@ -38,8 +38,10 @@ def word_rarities(token_pages: DataFrame, *, tallied: bool = False) -> Stored:
 
 
 def top_keywords(token_pages: DataFrame, limit: int = 10) -> DataFrame:
-    """Each page's words with the highest product of count and rarity."""
-    weighted = lookup_by_frequency(term_counts(token_pages), word_rarities(token_pages), "word", "pages")
+    """Each page's words with the highest product of count and rarity. The pages are read and tallied once."""
+    tallies = tallied_pages(token_pages)
+    words = word_rarities(tallies, tallied=True)
+    weighted = lookup_by_frequency(term_counts(tallies, tallied=True), words, "word", "pages")
     scored = weighted.select(
         "id",
         "word",
