@@ -59,12 +59,8 @@ def collocations(token_pages: DataFrame, min_count: int = 5) -> DataFrame:
     Chance is judged from all pairs, including the rare ones that are not reported.
     """
     lists = token_pages.select(F.explode(F.array(*map(present, TEXT_FIELDS))).alias("tokens"))
-    counted = (
-        lists.select(F.inline(ngrams(F.col("tokens"), 2)).alias("first_word", "second_word"))
-        .groupBy("first_word", "second_word")
-        .agg(F.count("*").alias("pair_count"))
-    )
-    pairs = store(counted, "word-pairs", total=F.sum("pair_count"))
+    occurrences = lists.select(F.inline(ngrams(F.col("tokens"), 2)).alias("first_word", "second_word"))
+    pairs = store(_count_pairs(occurrences), "word-pairs", total=F.sum("pair_count"))
 
     frequent = pairs.frame.where(F.col("pair_count") >= min_count)
     for side in ("first_word", "second_word"):
@@ -103,3 +99,19 @@ def summary_overlap(token_pages: DataFrame, sizes: Sequence[int] = (1, 2)) -> Da
         )
         .withColumn("overlap", F.try_divide("matched_grams", "summary_grams"))
     )
+
+
+def _count_pairs(occurrences: DataFrame) -> DataFrame:
+    """``(first_word, second_word, pair_count)``.
+
+    Most pairs are rare, so adding them up in each task removes few rows. They cross the shuffle as one phrase, which
+    compresses better than two strings. A token may hold spaces, so the number in the first tells where to cut again.
+    """
+    space = F.lit(" ")
+    spaces = F.octet_length("first_word") - F.octet_length(F.replace("first_word", space))
+    phrases = occurrences.select(spaces.alias("spaces"), F.concat("first_word", space, "second_word").alias("phrase"))
+    counted = phrases.groupBy("spaces", "phrase").agg(F.count("*").alias("pair_count"))
+    first = F.call_function("substring_index", F.col("phrase"), space, F.col("spaces") + 1)
+    # Cutting by bytes is exact even where a token breaks off within a character.
+    second = F.substr(F.col("phrase").cast("binary"), F.octet_length(first) + 2).cast("string")
+    return counted.select(first.alias("first_word"), second.alias("second_word"), "pair_count")

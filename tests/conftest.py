@@ -1,13 +1,16 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gistmill.session import build_session
+from gistmill.sources import scratch
+from tests.comparison import plan_of
 from tests.odd_tables import odd_tables
 from tests.samples import write_tables
 
@@ -48,6 +51,24 @@ def no_broadcasts(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def shuffle_keys(monkeypatch) -> list[tuple[str, ...]]:
+    """Fills with the key columns of every shuffle that is planned for an intermediate table during one test."""
+    keys = []
+
+    def recording(write: Callable) -> Callable:
+        def recorded(frame: DataFrame, *arguments) -> DataFrame:
+            for columns in re.findall(r"Exchange hashpartitioning\((.*)\)", plan_of(frame)):
+                keys.append(tuple(re.findall(r"(\w+)#", columns)))
+            return write(frame, *arguments)
+
+        return recorded
+
+    for name in ("_write", "_write_buckets"):
+        monkeypatch.setattr(scratch, name, recording(getattr(scratch, name)))
+    return keys
+
+
 def sample_tables(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {scale}", pytrace=False)

@@ -1,11 +1,13 @@
 """Keywords and collocations: what they read and shuffle, and what becomes of odd rows. All pages are made up."""
 
+from collections import Counter
+from itertools import pairwise, product
 from math import log
 
 import pytest
 
 from gistmill import schemas
-from gistmill.operators.word_statistics import top_keywords
+from gistmill.operators.word_statistics import collocations, top_keywords
 from tests.samples import frame, sorted_rows
 
 
@@ -46,3 +48,27 @@ def test_keywords_of_null_empty_and_repeated_pages(spark, any_broadcast_limit):
         (1, 4, "ant", 1, pytest.approx(in_two_rows)),
         *((4, number + 1, f"word{number:02}", 1, pytest.approx(in_one_row)) for number in range(4)),
     ]
+
+
+def test_pairs_are_shuffled_as_one_phrase(spark, shuffle_keys):
+    collocations(frame(spark, [(1, "", None, ["new", "york"] * 5)], schemas.TOKEN_PAGES))
+    assert shuffle_keys[0] == ("spaces", "phrase") and ("first_word", "second_word") not in shuffle_keys
+
+
+def test_collocations_of_odd_tokens_and_of_null_empty_and_repeated_pages(spark, any_broadcast_limit):
+    # The last two tokens are the halves of one character, broken on purpose.
+    tokens = [b"", b" ", b"a", b"a ", b" a", b"a b", b"b", b"b c", b"c", b"\0", "é 日".encode(), b"\xe6", b"\x97\xa5"]
+    pairs = enumerate(product(tokens, repeat=2))
+    pages = [(1, [first, second], [first, None, second] * (number % 4)) for number, (first, second) in pairs]
+    pages += [*pages[:20], (None, [b"a", b"b"], None), (2, None, None), (3, [], [None]), (4, [b"a"], [b"b"])]
+    lists = [[token for token in field or [] if token is not None] for _, *fields in pages for field in fields]
+    counts = Counter(pair for field in lists for pair in pairwise(field))
+    as_first, as_second = map(Counter, zip(*counts.elements()))
+
+    raw = frame(spark, pages, "id BIGINT, summary ARRAY<BINARY>, body ARRAY<BINARY>")
+    found = collocations(raw.withColumns({field: raw[field].cast("array<string>") for field in schemas.TEXT_FIELDS}))
+    assert sorted_rows(found.selectExpr("binary(first_word)", "binary(second_word)", "pair_count", "lift")) == [
+        (first, second, count, count * counts.total() / (as_first[first] * as_second[second]))
+        for (first, second), count in sorted(counts.items())
+        if count >= 5
+    ]
