@@ -62,11 +62,12 @@ def collocations(token_pages: DataFrame, min_count: int = 5) -> DataFrame:
     occurrences = lists.select(F.inline(ngrams(F.col("tokens"), 2)).alias("first_word", "second_word"))
     pairs = store(_count_pairs(occurrences), "word-pairs", total=F.sum("pair_count"))
 
+    totals = store(_word_totals(pairs.frame, min_count), "word-totals")
     frequent = pairs.frame.where(F.col("pair_count") >= min_count)
     for side in ("first_word", "second_word"):
-        totals = pairs.frame.groupBy(side).agg(F.sum("pair_count").alias("total"), F.max("pair_count").alias("highest"))
-        needed = totals.where(F.col("highest") >= min_count)
-        frequent = lookup(frequent, needed.select(side, F.col("total").cast("double").alias(f"{side}_total")), side)
+        # A lookup may read its rows twice, which should repeat neither the scan of all pairs nor the join before it.
+        rows = store(frequent, "frequent-pairs").frame
+        frequent = lookup(rows, totals.narrowed(F.col("word").alias(side), f"{side}_total"), side)
     chance = F.col("first_word_total") * F.col("second_word_total")
     lift = F.col("pair_count") * float(pairs.metrics["total"] or 0) / chance
     return frequent.select("first_word", "second_word", "pair_count", lift.alias("lift"))
@@ -115,3 +116,15 @@ def _count_pairs(occurrences: DataFrame) -> DataFrame:
     # Cutting by bytes is exact even where a token breaks off within a character.
     second = F.substr(F.col("phrase").cast("binary"), F.octet_length(first) + 2).cast("string")
     return counted.select(first.alias("first_word"), second.alias("second_word"), "pair_count")
+
+
+def _word_totals(pairs: DataFrame, min_count: int) -> DataFrame:
+    """``(word, first_word_total, second_word_total)`` over all pairs, for the words of the frequent ones."""
+    words = pairs.select("pair_count", F.posexplode(F.array("first_word", "second_word")).alias("place", "word"))
+    count, place = F.col("pair_count"), F.col("place")
+    totals = words.groupBy("word").agg(
+        F.bool_or(count >= min_count).alias("is_needed"),
+        F.sum(F.when(place == 0, count).otherwise(0)).cast("double").alias("first_word_total"),
+        F.sum(F.when(place == 1, count).otherwise(0)).cast("double").alias("second_word_total"),
+    )
+    return totals.where("is_needed").drop("is_needed")

@@ -8,6 +8,7 @@ import pytest
 
 from gistmill import schemas
 from gistmill.operators.word_statistics import collocations, top_keywords
+from tests.comparison import plan_of
 from tests.samples import frame, sorted_rows
 
 
@@ -55,6 +56,12 @@ def test_pairs_are_shuffled_as_one_phrase(spark, shuffle_keys):
     assert shuffle_keys[0] == ("spaces", "phrase") and ("first_word", "second_word") not in shuffle_keys
 
 
+def test_collocations_total_their_words_in_one_shuffle_and_repeat_no_join(spark, no_broadcasts, shuffle_keys):
+    found = collocations(frame(spark, [(1, "", None, ["new", "york"] * 5)], schemas.TOKEN_PAGES))
+    assert [keys for keys in shuffle_keys if "_salt" not in keys] == [("spaces", "phrase"), ("word",)]
+    assert plan_of(found).count("SortMergeJoin") == 1
+
+
 def test_collocations_of_odd_tokens_and_of_null_empty_and_repeated_pages(spark, any_broadcast_limit):
     # The last two tokens are the halves of one character, broken on purpose.
     tokens = [b"", b" ", b"a", b"a ", b" a", b"a b", b"b", b"b c", b"c", b"\0", "é 日".encode(), b"\xe6", b"\x97\xa5"]
