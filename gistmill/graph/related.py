related_articles: gather each link list once before tiling

Symptom: related_articles wrote 51 MB and read 53 MB of shuffle for 25 MB of articles.
Evidence: Askers and candidates were grouped apart and then shuffled again to be joined by list. That took seven shuffles and 10 MB for 213,000 list members.
Fix: Shuffle the members by list once, store one row per list, and cut that row into the same tiles without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 682 -> 470 s, shuffle 0.71 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.18 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 1547 -> 1045 s, shuffle 3.58 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.95 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 627 -> 676 s, shuffle 0.71 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.18 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -15,7 +15,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.graph.edges import link_lists
@@ -42,10 +42,10 @@ def closest_relatives(
 
     # One more than the limit, because one of them may be the article itself.
     delegates = store(top_per_group(articles.frame, "class", ["id"], limit + 1, "seat"), "delegates")
-    seated = store(lookup(memberships, delegates.narrowed("id", "seat", "reach"), "id"), "memberships")
-    askers, is_busy = seated.frame.where("seat = 1"), F.col("reach") > members_per_tile // _DENSE_FROM
-    tiles = _by_asker(askers.where(~is_busy), seated.frame, members_per_tile).unionByName(
-        _by_asker_and_candidate(askers.where(is_busy), seated.frame, members_per_tile)
+    roles = delegates.narrowed("id", "seat", (F.col("reach") > members_per_tile // _DENSE_FROM).alias("is_busy"))
+    seated = store(_seated_lists(lookup(memberships, roles, "id")), "seated-lists")
+    tiles = _by_asker(seated.frame, members_per_tile).unionByName(
+        _by_asker_and_candidate(seated.frame, members_per_tile)
     )
     dealt = tiles.repartition(busy_task_count(edges.sparkSession), "tile").groupBy("tile")
     schema = "id BIGINT, related_id BIGINT, shared_sources BIGINT"
@@ -74,27 +74,50 @@ def _classes(memberships: DataFrame, min_sources: int) -> Stored:
     return store(articles.where(F.col("sources") >= min_sources).drop("sources"), "article-classes")
 
 
-def _by_asker(askers: DataFrame, candidates: DataFrame, members_per_tile: int) -> DataFrame:
+def _seated_lists(members: DataFrame) -> DataFrame:
+    """``(copies, length, askers, busy_askers, candidates)`` for each list, none longer than the list itself."""
+    asks, is_busy = F.col("seat") == 1, F.col("is_busy")
+    # A list's members arrive scattered over the tasks, so gathering them before the shuffle would merge next to none.
+    by_list = members.where(F.col("list_id").isNotNull()).repartition("list_id").groupBy("list_id", "copies", "length")
+    return by_list.agg(
+        F.collect_list(F.when(asks & ~is_busy, F.col("id"))).alias("askers"),
+        F.collect_list(F.when(asks & is_busy, F.col("id"))).alias("busy_askers"),
+        F.collect_list("id").alias("candidates"),
+    ).drop("list_id")
+
+
+def _by_asker(lists: DataFrame, members_per_tile: int) -> DataFrame:
     """Tiles for askers whose lists are so short that a tile holds all the lists of many of them."""
-    members = askers.agg(F.sum("length")).first()[0] or 0
-    return _tiles("short", askers, members // members_per_tile + 1, candidates, 1)
+    members = lists.agg(F.sum(F.size("askers") * F.col("length").cast("bigint"))).first()[0] or 0
+    return _tiles("short", lists, "askers", members // members_per_tile + 1, 1)
 
 
-def _by_asker_and_candidate(askers: DataFrame, candidates: DataFrame, members_per_tile: int) -> DataFrame:
+def _by_asker_and_candidate(lists: DataFrame, members_per_tile: int) -> DataFrame:
     """Tiles for hubs and for the members of long lists: a bounded share of the askers and one of the candidates."""
-    by_list = askers.groupBy("list_id", "length").count()
-    asking, members = (total or 0 for total in by_list.agg(F.sum("count"), F.sum("length")).first())
-    return _tiles("long", askers, asking // members_per_tile + 1, candidates, members // members_per_tile + 1)
-
-
-def _tiles(kind: str, askers: DataFrame, blocks: int, candidates: DataFrame, parts: int) -> DataFrame:
-    """``(tile, copies, askers, candidates)`` for each list and each tile in which it has both."""
-    block = F.pmod(F.xxhash64("id"), max(blocks, math.ceil(2 * busy_task_count(askers.sparkSession) / parts)))
-    asking = askers.groupBy("list_id", block.alias("block")).agg(F.collect_list("id").alias("askers"))
-    part = F.pmod(F.xxhash64("id"), parts).alias("part")
-    standing = candidates.groupBy("list_id", "copies", part).agg(F.collect_list("id").alias("candidates"))
-    tile = F.concat_ws(" ", F.lit(kind), "block", "part").alias("tile")
-    return asking.join(standing, "list_id").select(tile, "copies", "askers", "candidates")
+    asked = lists.where(F.size("busy_askers") > 0)
+    asking, members = (total or 0 for total in asked.agg(F.sum(F.size("busy_askers")), F.sum("length")).first())
+    return _tiles("long", asked, "busy_askers", asking // members_per_tile + 1, members // members_per_tile + 1)
+
+
+def _tiles(kind: str, lists: DataFrame, askers: str, blocks: int, parts: int) -> DataFrame:
+    """``(tile, copies, askers, candidates)`` for each list and each tile in which it has both, without a shuffle."""
+    blocks = max(blocks, math.ceil(2 * busy_task_count(lists.sparkSession) / parts))
+    return (
+        lists.select("copies", _pieces(askers, blocks).alias("asking"), _pieces("candidates", parts).alias("standing"))
+        .select("*", F.inline("asking").alias("block", "askers"))
+        .select("*", F.inline("standing").alias("part", "candidates"))
+        .select(F.concat_ws(" ", F.lit(kind), "block", "part").alias("tile"), "copies", "askers", "candidates")
+    )
+
+
+def _pieces(ids: str, count: int) -> Column:
+    """A list of ids dealt by hash into ``count`` pieces: the number and the ids of each piece that is not empty."""
+
+    def piece_of(article: Column) -> Column:
+        return F.pmod(F.xxhash64(article), count)
+
+    numbers = F.array_distinct(F.transform(ids, piece_of))
+    return F.transform(numbers, lambda number: F.struct(number, F.filter(ids, lambda other: piece_of(other) == number)))
 
 
 def _best_in_tile(tile: pa.Table, limit: int, min_shared: int) -> pa.Table:

@@ -110,6 +110,29 @@ def test_relatives_are_exact_whatever_the_size_of_tiles(spark, tmp_path, members
     assert_matches_sql(relatives, links_sql.RELATED_ARTICLES, data_dir)
 
 
+def test_lists_are_cut_into_tiles_after_one_shuffle_by_list(spark, no_broadcasts, shuffle_keys):
+    closest_relatives(spark.range(100).selectExpr("id DIV 10 AS source_id", "id % 17 AS target_id"))
+    assert [keys for keys in shuffle_keys if "list_id" in keys] == [("list_id",)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["1m", "-1"])
+def test_relatives_with_null_ends_and_repeated_edges(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    lists = {10: [1, 2, 3, None], 11: [1, 2, 3], 12: [3, 4, 4], 13: [3, 4, 5], 14: [5], 15: [None], None: [1, 2, 6]}
+    edges = [(source, target) for source, targets in lists.items() for target in targets]
+    assert sorted_rows(closest_relatives(frame(spark, edges, "source_id BIGINT, target_id BIGINT"))) == [
+        (1, 1, 2, 2),
+        (1, 2, 3, 2),
+        (2, 1, 1, 2),
+        (2, 2, 3, 2),
+        (3, 1, 1, 2),
+        (3, 2, 2, 2),
+        (3, 3, 4, 2),
+        # Edges are taken to be distinct, so the repeated one counts twice for its target.
+        (4, 1, 3, 3),
+    ]
+
+
 def test_relatives_on_lists_too_long_to_turn_into_pairs(spark):
     members = 200_000
     edges = spark.range(members).selectExpr("explode(array(-1L, -2L)) AS source_id", "id AS target_id")
