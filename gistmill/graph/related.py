related_articles: hand out answers without reshuffling them

Symptom: Once the relatives were ranked, related_articles shuffled them twice more.
Evidence: Every answer was joined to its class of interchangeable articles, joined back to the members and ranked again: 3.7 MB and the task with the most memory, though only 62 of 30,525 articles take another's answer.
Fix: Join only the answers of classes with several members, and strike the article itself from its already ranked answer within the row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 682 -> 470 s, shuffle 0.71 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.18 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 1547 -> 1045 s, shuffle 3.58 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.95 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 627 -> 676 s, shuffle 0.71 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.18 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -15,7 +15,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gistmill.graph.edges import link_lists
@@ -41,7 +41,8 @@ def closest_relatives(
     articles = _classes(memberships, min_shared)
 
     # One more than the limit, because one of them may be the article itself.
-    delegates = store(top_per_group(articles.frame, "class", ["id"], limit + 1, "seat"), "delegates")
+    lowest = top_per_group(articles.frame, "class", ["id"], limit + 1, "seat")
+    delegates = store(lowest.withColumn("asker", F.min("id").over(Window.partitionBy("class"))), "delegates")
     roles = delegates.narrowed("id", "seat", (F.col("reach") > members_per_tile // _DENSE_FROM).alias("is_busy"))
     seated = store(_seated_lists(lookup(memberships, roles, "id")), "seated-lists")
     tiles = _by_asker(seated.frame, members_per_tile).unionByName(
@@ -50,15 +51,27 @@ def closest_relatives(
     dealt = tiles.repartition(busy_task_count(edges.sparkSession), "tile").groupBy("tile")
     schema = "id BIGINT, related_id BIGINT, shared_sources BIGINT"
     counted = dealt.applyInArrow(lambda tile: _best_in_tile(tile, limit + 1, min_shared), schema)
-    best = F.collect_list(F.struct("related_id", "shared_sources")).alias("best")
-    by_asker = _closest(counted, limit + 1).groupBy("id").agg(best)
-    by_class = store(by_asker.join(delegates.frame, "id").select("class", "best"), "relatives")
+    shared_classes = delegates.frame.where("seat = 2").select(F.col("asker").alias("id"), "class")
+    ranked = _closest(counted, limit + 1).join(shared_classes.hint("merge"), "id", "left")
+    best = F.sort_array(F.collect_list(F.struct("related_rank", "related_id", "shared_sources"))).alias("best")
+    answers = store(ranked.groupBy("id", "class").agg(best), "relatives")
     for table in (lists, delegates, seated):
         table.release()
+    return _hand_out(answers.frame, articles.frame, limit)
 
-    offered = lookup(articles.frame, by_class, "class").select("id", F.inline("best"))
-    relatives = _closest(offered.where(F.col("id") != F.col("related_id")), limit)
-    return relatives.select("id", "related_rank", "related_id", "shared_sources")
+
+def _hand_out(answers: DataFrame, articles: DataFrame, limit: int) -> DataFrame:
+    """Give each article the ranked answer of its class, less the article itself.
+
+    An answer has a ``class`` only if several articles share it. Any other belongs to its asker alone and needs no join.
+    """
+    is_shared = F.col("class").isNotNull()
+    shared = lookup(articles.select("id", "class"), answers.where(is_shared).drop("id"), "class")
+    offered = answers.where(~is_shared).unionByName(shared)
+    others = F.filter("best", lambda relative: relative["related_id"] != F.col("id"))
+    relatives = offered.select("id", F.posexplode(F.slice(others, 1, limit)).alias("place", "relative"))
+    rank = (F.col("place") + 1).alias("related_rank")
+    return relatives.select("id", rank, "relative.related_id", "relative.shared_sources")
 
 
 def _closest(candidates: DataFrame, limit: int) -> DataFrame:

@@ -115,6 +115,20 @@ def test_lists_are_cut_into_tiles_after_one_shuffle_by_list(spark, no_broadcasts
     assert [keys for keys in shuffle_keys if "list_id" in keys] == [("list_id",)]
 
 
+def test_relatives_are_not_shuffled_again_for_articles_that_are_alone_in_their_class(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    ring = [(source, (source + step) % 100) for source in range(100, 200) for step in range(3)]
+    twins = [(source, target) for source in (200, 201) for target in (300, 301)]
+    relatives = closest_relatives(frame(spark, [*ring, *twins], "source_id BIGINT, target_id BIGINT"))
+    assert "Exchange hashpartitioning" not in plan_of(relatives)
+    neighbours = [
+        (article, rank, other, 2)
+        for article in range(100)
+        for rank, other in enumerate(sorted([(article - 1) % 100, (article + 1) % 100]), start=1)
+    ]
+    assert sorted_rows(relatives) == [*neighbours, (300, 1, 301, 2), (301, 1, 300, 2)]
+
+
 @pytest.mark.parametrize("broadcast_limit", ["1m", "-1"])
 def test_relatives_with_null_ends_and_repeated_edges(spark, configure, broadcast_limit):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
