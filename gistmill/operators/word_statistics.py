@@ -9,6 +9,7 @@ from gistmill.functions.token_lists import ngram_keys, ngrams, page_tokens, pair
 from gistmill.operators.joins import lookup, lookup_by_frequency
 from gistmill.operators.ordering import top_per_group
 from gistmill.schemas import TEXT_FIELDS
+from gistmill.session import default_settings
 from gistmill.sources.scratch import Stored, store
 
 # Scores that agree to this many decimals count as equal, so ties do not hinge on the last bit of a logarithm.
@@ -50,7 +51,10 @@ def top_keywords(token_pages: DataFrame, limit: int = 10) -> DataFrame:
     )
     order = [F.rint(F.col("score") * 10**_SCORE_DECIMALS).desc(), F.asc("word")]
     ranked = top_per_group(scored, "id", order, limit, "keyword_rank")
-    return ranked.select("id", "keyword_rank", "word", "term_count", "score")
+    # Tallies take less room than pages. With a task for each of their files, none sorts more pages than one tallied.
+    tasks = max(len(tallies.inputFiles()), 1)
+    with default_settings(tallies.sparkSession, {"spark.sql.files.minPartitionNum": str(tasks)}):
+        return store(ranked.select("id", "keyword_rank", "word", "term_count", "score"), "keywords").frame
 
 
 def collocations(token_pages: DataFrame, min_count: int = 5) -> DataFrame:

@@ -31,6 +31,19 @@ def test_keywords_read_each_page_once(spark, any_broadcast_limit):
     assert rows_read.value == 100
 
 
+def test_keywords_are_ranked_in_as_many_tasks_as_the_pages_came_in(spark):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    tasks = 4 * context.defaultParallelism
+    pages = spark.range(0, 10 * tasks, 1, tasks).selectExpr("id", "array('the') AS summary", "array('cat') AS body")
+    earlier_jobs = set(tracker.getJobIdsForGroup())
+    top_keywords(pages).collect()
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier_jobs)
+    stages = filter(None, map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}))
+    # One stage tallies the pages, and one sorts their words.
+    assert sum(stage.numTasks == tasks for stage in stages) >= 2
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_keywords_of_null_empty_and_repeated_pages(spark, any_broadcast_limit):
     pages = [
         (None, "", ["cat"], None),
